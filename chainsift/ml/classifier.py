@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.errors import NoTrainedModel
 from chainsift.ml.features import model_input, with_derived_features
 from chainsift.ml.scaling import Scaling
 from chainsift.settings import Settings, Training
@@ -34,10 +35,6 @@ MODEL_TYPES = {
 _MANIFEST = "classifier.json"
 
 
-class NoTrainedModel(LookupError):
-    """No classifier has been saved yet."""
-
-
 @dataclass(frozen=True)
 class WalletClassifier:
     """A model with its preprocessing. A wallet's probability depends on that wallet's profile alone."""

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from chainsift.errors import BadSettings
 from chainsift.ml.scaling import Scaling
 from chainsift.session import checkpoint
 
@@ -45,7 +46,7 @@ def with_clusters(profiles: DataFrame, naming: str = "centroid", seed: int = 42)
     in every run. Naming by 'index' is there for consumers that depend on the numbers.
     """
     if naming not in ("centroid", "index"):
-        raise ValueError(f"cluster naming is 'centroid' or 'index', not {naming!r}")
+        raise BadSettings(f"cluster naming is 'centroid' or 'index', not {naming!r}")
     profiles = checkpoint(profiles)
     if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(None).cast("int"), "category": F.lit(None).cast("string")})

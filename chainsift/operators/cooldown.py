@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.errors import BadSettings
 from chainsift.functions.clock import MICROS_PER_SECOND
 from chainsift.operators.rows import first_per_key
 from chainsift.operators.skew import lookup_join, split_hot
@@ -36,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def passing_times(events: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
     """The keys and time of every pass. Keys must not be null, and `events` is read more than once."""
     if seconds < 1:
-        raise ValueError("the cooldown must be at least one second")
+        raise BadSettings("the cooldown must be at least one second")
     cooldown = seconds * MICROS_PER_SECOND
     ordinary, oversized = split_hot(events.select(*keys, F.unix_micros(time).alias("start")), keys)
     passes = _walk(ordinary.withColumn("end", F.col("start")), keys, cooldown)

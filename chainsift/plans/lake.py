@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.errors import SchemaMismatch
 from chainsift.functions.clock import utc_date
 from chainsift.operators import quality
 from chainsift.operators.blocks import ingested_transactions, rejected_entries
@@ -15,10 +16,6 @@ from chainsift.settings import Settings
 from chainsift.sources.warehouse import Warehouse
 
 
-class SchemaMismatch(ValueError):
-    """A table's columns are not the declared ones."""
-
-
 def ingest_blocks(blocks: DataFrame, receipts: DataFrame, warehouse: Warehouse) -> None:
     """Land whole days of blocks in the lake. Those days are replaced and no other is touched."""
     transactions = ingested_transactions(blocks, receipts)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from chainsift.operators import marts
 from chainsift.operators.alerts import arrived_later, history_entries
-from chainsift.operators.periods import latest_time
+from chainsift.operators.periods import between, latest_time
 from chainsift.operators.scoring import scored_wallets
 from chainsift.operators.transactions import alerted_transactions
 from chainsift.session import checkpoint
@@ -16,16 +18,16 @@ from chainsift.sources.warehouse import Warehouse
 
 def refresh_production(
     transactions: DataFrame,
-    changed_days: DataFrame,
     balances: DataFrame,
     warehouse: Warehouse,
     settings: Settings = Settings(),
+    since: date | None = None,
 ) -> None:
     """Bring all production tables up to date, scoring the wallets once for all of them.
 
-    Wallets are scored on all `transactions`. The tables by day are renewed only for `changed_days`,
-    which holds the whole days among them that are new or were repaired.
+    Wallets are scored on all `transactions`. The tables by day are renewed only from the date `since` on.
     """
+    changed_days = between(transactions, since)
     features = warehouse.wallet_features.read()
     scored = checkpoint(scored_wallets(transactions, settings.scoring))
     publish_wallets(transactions, scored, features, warehouse)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift import schemas
+from chainsift.errors import TooFewWallets
 from chainsift.functions.signals import holds
 from chainsift.ml import features, metrics, selection, training
 from chainsift.ml.classifier import (
@@ -46,7 +47,7 @@ def _needs_a_model(schema: str) -> Callable[[_Query], _Query]:
         def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
             try:
                 return query(spark, data_dir)
-            except training.TooFewWallets as reason:
+            except TooFewWallets as reason:
                 log.warning("nothing was trained: %s", reason)
                 return no_rows(spark, schema)
 

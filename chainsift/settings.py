@@ -5,6 +5,8 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, fields, replace
 
+from chainsift.errors import BadSettings
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -91,7 +93,7 @@ class Locations:
         """The named location, or an error that says which setting is missing."""
         location = getattr(self, name)
         if not location:
-            raise ValueError(f"this job needs the setting locations.{name}")
+            raise BadSettings(f"this job needs the setting locations.{name}")
         return location
 
 
@@ -127,7 +129,7 @@ class Settings:
 def _refuse_unknown(section: object, values: dict, prefix: str) -> None:
     unknown = sorted(set(values) - {field.name for field in fields(section)})
     if unknown:
-        raise ValueError("unknown settings: " + ", ".join(prefix + name for name in unknown))
+        raise BadSettings("unknown settings: " + ", ".join(prefix + name for name in unknown))
 
 
 # Score thresholds in common use, by the name that reports show for them.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift import schemas
+from chainsift.errors import BadSettings
 from chainsift.settings import Streaming
 from chainsift.sources.folders import Folder
 from chainsift.sources.inputs import stream_files
@@ -64,6 +65,18 @@ class KafkaTopic:
         records.write.format("kafka").options(**self._connection, topic=self._name).save()
 
 
+class ConsoleTopic:
+    """An output that prints the first messages of each batch, for trying a stream out."""
+
+    def subscribe(self) -> DataFrame:
+        """There is nothing to read."""
+        raise BadSettings("the console can only be an output topic")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Print the payloads."""
+        rows.select("payload").show(truncate=False)
+
+
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. The id is unique in the topic and keeps each partition's order."""
     return records.select(
@@ -75,10 +88,12 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, location: str, streaming: Streaming = Streaming()) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else in the folder of that name."""
+    """The topic that a location names: `kafka://host:port[,host:port]/name`, `console`, or else a folder."""
+    if location == "console":
+        return ConsoleTopic()
     if not location.startswith("kafka://"):
         return FileTopic(Folder(spark, location), streaming)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"a Kafka topic is written kafka://host:port/name, not {location}")
+        raise BadSettings(f"a Kafka topic is written kafka://host:port/name, not {location}")
     return KafkaTopic(spark, servers, name, streaming)

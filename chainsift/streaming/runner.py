@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chainsift.errors import BadSettings
 from chainsift.settings import Streaming
 from chainsift.sources.folders import Folder
 from chainsift.sources.logs import BatchLog, KeyedLog
@@ -31,7 +32,7 @@ def start(
         if isinstance(output, BatchLog):
             # A new checkpoint counts from batch 0 again, and the log would skip those batches as done.
             if not checkpoint.exists() and output.batches():
-                raise RuntimeError(f"{output.folder.path} was written under another checkpoint than {checkpoint.path}")
+                raise BadSettings(f"{output.folder.path} was written under another checkpoint than {checkpoint.path}")
             output.folder.create()
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
