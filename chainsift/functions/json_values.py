@@ -25,8 +25,7 @@ def parse_object(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of one variant per field; null unless the payload is exactly one JSON object.
 
     The payload is read as the first item of a list whose second is an end mark, so trailing text is
-    noticed. The result is a one-row generator, for use in `select`: filters are not pushed through
-    generators, so the text is parsed once however many conditions test the struct.
+    noticed. The result is `computed_once`.
     """
     item = ", ".join([*(f"{name}: variant" for name in fields), f"{_END_MARK}: boolean"])
     listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":true}}]'))
@@ -34,7 +33,16 @@ def parse_object(payload: Column, fields: Sequence[str]) -> Column:
     def only_object(items: Column) -> Column:
         return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
-    return F.explode(F.transform(F.array(F.from_json(listed, f"array<struct<{item}>>", _STRICT)), only_object))
+    return computed_once(F.transform(F.array(F.from_json(listed, f"array<struct<{item}>>", _STRICT)), only_object)[0])
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator, to be selected as a column of its own.
+
+    The optimizer copies an ordinary column's expression into every filter that tests it. Filters are not
+    pushed through generators, so this one is evaluated once per row however many conditions use it.
+    """
+    return F.explode(F.array(value))
 
 
 def text(value: Column) -> Column:
@@ -44,28 +52,32 @@ def text(value: Column) -> Column:
 
 def number(value: Column, result_type: str) -> Column:
     """A JSON number, rounded half up to the given type; null for any other type or on overflow."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast(result_type))
+    # Of all JSON types but the string, only a number has a text that reads as a number.
+    return F.when(F.schema_of_variant(value) != "STRING", value.cast("string").try_cast(result_type))
 
 
 def whole_number(value: Column, result_type: str = "bigint") -> Column:
     """A JSON number that the integer type holds without loss; otherwise null."""
-    whole = value.try_cast(result_type)
-    return F.when((F.schema_of_variant(value) == "BIGINT") | (number(value, "decimal(38,18)") == whole), whole)
+    expanded = number(value, "decimal(38,18)")
+    return F.when(~_is_double(value), number(value, result_type)).when(expanded % 1 == 0, expanded.try_cast(result_type))
 
 
-def amount(payload: Column, document: Column, field: str) -> Column:
-    """A JSON number as ETH, to the wei; null for any other type or on overflow.
+def amount(payload: Column, document: Column, field: str, exact: bool = False) -> Column:
+    """A JSON number as ETH; null for any other type, on overflow and, if `exact`, for fractions of a wei.
 
     A variant holds a number with an exponent as a double. Those rare fields are read again from
     the text, as decimals, unless the exponent is so extreme that expanding it would stall the task.
     """
     value = document[field]
-    size = F.abs(value.try_cast("double"))
-    lost_digits = (F.schema_of_variant(value) == "DOUBLE") & size.between(1e-19, 1e18)
-    return F.when(lost_digits, F.from_json(payload, f"{field} {schemas.AMOUNT}")[field]).otherwise(
+    nearest = number(value, "double")
+    reread = F.from_json(payload, f"{field} {schemas.AMOUNT}")[field]
+    rounded = F.when(_is_double(value) & F.abs(nearest).between(1e-19, 1e18), reread).otherwise(
         number(value, schemas.AMOUNT)
     )
+    is_whole_wei = F.when(_is_double(value), rounded.cast("double") == nearest).otherwise(
+        ~value.cast("string").rlike(r"\.\d{19}")
+    )
+    return F.when(is_whole_wei, rounded) if exact else rounded
 
 
 def is_true(value: Column, key: str) -> Column:
@@ -86,3 +98,7 @@ def to_payload(record: Column, time_format: str) -> Column:
 def from_payload(payload: Column, schema: str) -> Column:
     """The inverse of `to_payload`, for messages that this library wrote itself."""
     return F.from_json(payload, schema, {"timeZone": "UTC", "mode": "FAILFAST"})
+
+
+def _is_double(value: Column) -> Column:
+    return F.schema_of_variant(value) == "DOUBLE"

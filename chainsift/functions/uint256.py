@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,10 +30,13 @@ def is_amount(text: Column) -> Column:
 
 def to_limbs(digits: Column) -> list[Column]:
     """The limbs of an amount, or of a sum of amounts, whose extra digits go to the top limb."""
-    padded = _padded(digits)
-    top = _LIMB_DIGITS + _CARRY_DIGITS
-    spans = [(top + _LIMB_DIGITS + 1, _LIMB_DIGITS), (top + 1, _LIMB_DIGITS), (1, top)]
-    return [F.substring(padded, start, length).cast(_LIMB_TYPE) for start, length in spans]
+
+    def limb(index: int) -> Column:
+        remaining = F.length(digits) - index * _LIMB_DIGITS
+        own = remaining if index == LIMBS - 1 else F.least(remaining, F.lit(_LIMB_DIGITS))
+        return F.when(remaining > 0, F.substring(digits, remaining - own + 1, own).cast(_LIMB_TYPE)).otherwise(0)
+
+    return [limb(index) for index in range(LIMBS)]
 
 
 def from_limbs(limbs: Sequence[Column]) -> Column:
@@ -45,7 +48,9 @@ def from_limbs(limbs: Sequence[Column]) -> Column:
         return F.concat(head, F.substring(digits, _CARRY_DIGITS + 1, _WIDTH))
 
     digits = F.aggregate(F.array(*limbs), F.lit("0" * _CARRY_DIGITS), add_limb)
-    return F.regexp_replace(digits, r"\A0+(?=\d)", "")
+    lowest, *higher = limbs
+    fits_one_limb = reduce(and_, (limb == 0 for limb in higher))
+    return F.when(fits_one_limb, lowest.cast("string")).otherwise(F.regexp_replace(digits, r"\A0+(?=\d)", ""))
 
 
 def from_hex(hex_digits: Column) -> Column:

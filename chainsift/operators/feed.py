@@ -28,10 +28,9 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     null in `stated_value` and `stated_gas_price`.
     """
     document = F.col("_document")
-    value = json.amount(F.col("payload"), document, "value")
+    value = json.amount(F.col("payload"), document, "value", exact=True)
     numbers = {"stated_value": value, "stated_gas_price": json.whole_number(document["gas_price"])}
-    is_whole_wei = F.col("stated_value").cast("double").eqNullSafe(document["value"].try_cast("double"))
-    bad_value = document["value"].isNotNull() & (F.col("stated_value").isNull() | ~is_whole_wei)
+    bad_value = document["value"].isNotNull() & F.col("stated_value").isNull()
     bad_gas_price = document["gas_price"].isNotNull() & F.col("stated_gas_price").isNull()
     reason = F.when(document.isNull(), "not_object").when(bad_value | bad_gas_price, "bad_number")
 
@@ -52,7 +51,7 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     return (
         messages.select(*ARRIVAL_ORDER, "payload", json.parse_object(F.col("payload"), _FIELDS).alias("_document"))
         .withColumns(numbers)
-        .withColumn("reject_reason", reason)
+        .withColumn("reject_reason", json.computed_once(reason))
         .withColumns({name: F.when(is_accepted, field) for name, field in fields.items()})
         .drop("_document")
     )

@@ -13,9 +13,14 @@ from chainsift.operators.marts import top_wallets
 from chainsift.operators.rows import once_per_hash
 from chainsift.operators.skew import lookup_join
 
+_LIMBS = [f"limb_{index}" for index in range(uint256.LIMBS)]
+
 
 def token_movements(transactions: DataFrame, *columns: str) -> DataFrame:
-    """Two rows per complete token transfer of each distinct transaction: one for either `address`."""
+    """Two rows per complete token transfer of each distinct transaction, one for either `address`.
+
+    The amount is given as its limbs, ready to be summed.
+    """
     transfer = F.col("transfer")
     ends = F.array(
         F.struct(transfer["to_address"].alias("address"), F.lit(True).alias("is_inflow")),
@@ -26,7 +31,8 @@ def token_movements(transactions: DataFrame, *columns: str) -> DataFrame:
         once_per_hash(transactions.where(signals.has_token_transfers()), *columns, "token_transfers")
         .withColumn("transfer", F.explode("token_transfers"))
         .where(has_parties & uint256.is_amount(transfer["value"]))
-        .select(*columns, transfer["contract_address"].alias("token"), transfer["value"].alias("amount"), F.inline(ends))
+        .withColumns(dict(zip(_LIMBS, uint256.to_limbs(transfer["value"]))))
+        .select(*columns, transfer["contract_address"].alias("token"), *_LIMBS, F.inline(ends))
     )
 
 
@@ -34,18 +40,18 @@ def net_flows(movements: DataFrame, keys: Sequence[str] = ("token", "address"))
     """Transfers in and out per key, with the exact `received`, `sent` and `net` amounts as text."""
     inflow = F.col("is_inflow")
 
-    def total(counted: Column) -> Column:
-        limbs = uint256.to_limbs(F.col("amount"))
-        return uint256.from_limbs([F.zeroifnull(F.sum(F.when(counted, limb))) for limb in limbs])
+    def sums(counted: Column) -> Column:
+        return F.struct(*(F.zeroifnull(F.sum(F.when(counted, F.col(limb)))).alias(limb) for limb in _LIMBS))
 
     return (
         movements.groupBy(*keys)
         .agg(
             F.count_if(inflow).alias("transfers_in"),
             F.count_if(~inflow).alias("transfers_out"),
-            total(inflow).alias("received"),
-            total(~inflow).alias("sent"),
+            sums(inflow).alias("received"),
+            sums(~inflow).alias("sent"),
         )
+        .withColumns({side: uint256.from_limbs([F.col(side)[limb] for limb in _LIMBS]) for side in ("received", "sent")})
         .withColumn("net", uint256.difference(F.col("received"), F.col("sent")))
     )
 
