@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -155,8 +154,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chainsift").setLevel(logging.INFO)
     try:
-        settings = Settings.load(settings_file) if settings_file else Settings()
-        settings = settings.updated(tomllib.loads("\n".join(overrides)))
+        settings = Settings.load(settings_file, overrides)
         command(Commands(build_session(f"chainsift {command.__name__}"), settings), **given)
     except JobError as problem:
         log.error("%s", problem)

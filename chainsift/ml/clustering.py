@@ -54,8 +54,9 @@ def with_clusters(profiles: DataFrame, naming: str = "centroid", seed: int = 42)
     scaling = Scaling.unit_deviation(profiles, CLUSTER_FEATURES)
     points = profiles.withColumn("_point", F.array(*map(scaling.scaled, CLUSTER_FEATURES)))
     points = points.withColumn("features", array_to_vector("_point"))
-    model = KMeans(k=len(CATEGORIES), seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster").fit(points)
-    clustered, centroids = _fill_empty_clusters(model.transform(points))
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=len(CATEGORIES), seed=seed, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="cluster")
+    clustered, centroids = _fill_empty_clusters(k_means.fit(points).transform(points))
 
     names = _names_by_centroid(centroids) if naming == "centroid" else dict(enumerate(CATEGORIES))
     category = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))[F.col("cluster")]

@@ -19,11 +19,12 @@ from chainsift.sources.warehouse import Warehouse
 def ingest_blocks(blocks: DataFrame, receipts: DataFrame, warehouse: Warehouse) -> None:
     """Land whole days of blocks in the lake. Those days are replaced and no other is touched."""
     transactions = ingested_transactions(blocks, receipts)
+    days = blocks.select(utc_date(F.timestamp_seconds("block_time")).alias("block_date"))
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.transactions.replace_days(transactions),
-            lambda: warehouse.rejected_entries.replace_days(rejected_entries(blocks)),
+            lambda: warehouse.transactions.replace_days(transactions, covered=days),
+            lambda: warehouse.rejected_entries.replace_days(rejected_entries(blocks), covered=days),
         ],
     )
 

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, is_dataclass, replace
+from pathlib import Path
+from typing import get_type_hints
 
 from chainsift.errors import BadSettings
 
+# Score thresholds in common use, by the name that reports show for them.
+THRESHOLD_PRESETS = {"loose": 0.5, "default": 0.8, "production": 0.85}
+
+_ALSO_ACCEPTED = {float: int | float, tuple[str, ...]: list | tuple}
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -109,28 +117,32 @@ class Settings:
     locations: Locations = Locations()
 
     @classmethod
-    def load(cls, path: str) -> Settings:
-        """Read a TOML file; whatever it leaves out keeps its default."""
-        with open(path, "rb") as file:
-            return cls().updated(tomllib.load(file))
+    def load(cls, path: str | Path | None = None, overrides: Sequence[str] = ()) -> Settings:
+        """Read a TOML file, then single TOML lines that override it. Whatever they leave out keeps its default."""
+        settings = cls()
+        for text in [Path(path).read_text() if path else "", *overrides]:
+            try:
+                settings = settings.updated(tomllib.loads(text))
+            except tomllib.TOMLDecodeError as problem:
+                raise BadSettings(f"the settings are not valid TOML: {problem}") from problem
+        return settings
 
     def updated(self, sections: dict[str, dict]) -> Settings:
-        """A copy with the given values. A misspelt name is an error, not a silent default."""
-        _refuse_unknown(self, sections, prefix="")
-        changed = {}
-        for name, values in sections.items():
-            section = getattr(self, name)
-            _refuse_unknown(section, values, prefix=f"{name}.")
-            frozen = {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}
-            changed[name] = replace(section, **frozen)
-        return replace(self, **changed)
-
-
-def _refuse_unknown(section: object, values: dict, prefix: str) -> None:
-    unknown = sorted(set(values) - {field.name for field in fields(section)})
-    if unknown:
-        raise BadSettings("unknown settings: " + ", ".join(prefix + name for name in unknown))
+        """A copy with the given values. A misspelt name or a wrong type is an error, not a silent default."""
+        return _updated(self, sections, prefix="")
 
 
-# Score thresholds in common use, by the name that reports show for them.
-THRESHOLD_PRESETS = {"loose": 0.5, "default": 0.8, "production": 0.85}
+def _updated[T](section: T, values: dict, prefix: str) -> T:
+    declared = get_type_hints(type(section))
+    if unknown := sorted(set(values) - set(declared)):
+        raise BadSettings("unknown settings: " + ", ".join(prefix + name for name in unknown))
+    changes = {}
+    for name, value in values.items():
+        current = getattr(section, name)
+        if is_dataclass(current) and isinstance(value, dict):
+            changes[name] = _updated(current, value, prefix=f"{name}.")
+        elif isinstance(value, _ALSO_ACCEPTED.get(declared[name], declared[name])):
+            changes[name] = tuple(value) if isinstance(value, list) else value
+        else:
+            raise BadSettings(f"{prefix}{name} cannot be {value!r}")
+    return replace(section, **changes)

@@ -96,10 +96,16 @@ class DayTable(Table):
         """The days that the given rows belong to."""
         return [row[0] for row in rows.select(self.day).distinct().collect()]
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day that occurs in `rows` by those rows, which must not be read from this table."""
+    def replace_days(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
+        """Replace every day that occurs in `rows` by those rows, which must not be read from this table.
+
+        `covered` has the days that the rows were computed for. One that now has no rows is emptied.
+        """
         self._finish_stopped_merge()
-        self._overwrite(rows)
+        if covered is None or not self.folder.exists():
+            self._overwrite(rows)
+        else:
+            self._rewrite(self._conform(rows), self.days_in(covered))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key the table lacks. `rows` must be unique by key."""
@@ -139,7 +145,7 @@ class DayTable(Table):
             self._rewrite(kept.unionByName(changes.drop("_day_left")), days)
 
     def _rewrite(self, rows: DataFrame, days: list[date]) -> None:
-        """Replace days by rows that were computed from them.
+        """Make `rows`, which may be computed from this table, the whole content of the given days.
 
         Spark swaps a day's folder in two steps, and a stop between them would lose the day. So the new
         content is saved to a journal entry first, from which the next writer can finish the work.

@@ -7,18 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from chainsift.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from chainsift.session import build_session
 from chainsift.sources.warehouse import Warehouse
-from tests.support import configured
-
-# Under these settings small tables take the plans that large, skewed ones would.
-AS_IF_LARGE = {
-    HOT_KEY_ROWS: "5",
-    BROADCAST_ROWS: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from chainsift.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from chainsift.sources.dataset import INPUT_SCHEMAS
+from chainsift.sources.folders import Folder
+
+# Under these settings small tables take the plans that large, skewed ones would.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS: "5",
+    BROADCAST_ROWS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @contextmanager
@@ -68,6 +78,18 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert not differing, f"{differing} in {mine}"
 
 
+def assert_near_rank(estimate: int, values, percent: int, one_in: int) -> None:
+    """The estimate is one of the values, and stands within n / `one_in` places of that percentile."""
+    ordered = sorted(values)
+    place, slack = math.ceil(percent * len(ordered) / 100), math.ceil(len(ordered) / one_in)
+    assert estimate in ordered[max(place - slack - 1, 0) : place + slack]
+
+
+def data_files(folder: Folder) -> set[tuple[Path, int]]:
+    """The Parquet files below a folder, each with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder.path).rglob("*.parquet")}
+
+
 def _plain(value):
     if isinstance(value, dict):
         return {name: _plain(item) for name, item in value.items()}

@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chainsift.queries.catalog import all_queries, all_statements
-from tests.support import assert_same_rows, configured, rows, sql_rows
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, rows, sql_rows
 
 QUERIES = all_queries()
 STATEMENTS = all_statements()
 
 
-def check(spark, name, data_dir):
-    assert_same_rows(rows(QUERIES[name](spark, str(data_dir))), sql_rows(data_dir, STATEMENTS[name]))
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def results(request, spark, data_root, tmp_path_factory):
+    """Both results of each selected query on one set of tables. Small jobs mostly wait, so several run at once."""
+    settings = {}
+    if request.param == "sample":
+        folder = data_root / "sf0.01"
+    elif request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"), {})
+    else:
+        folder = write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+        settings = AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+
+    def both(name):
+        return rows(QUERIES[name](spark, str(folder))), sql_rows(folder, STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {case["name"]: pool.submit(both, case["name"]) for case in cases if case["results"] == request.param}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_query_matches_its_statement(results, name):
+    assert_same_rows(*results[name].result())
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
+def test_other_queries_give_no_rows_for_empty_tables(spark, tmp_path, name):
+    assert QUERIES[name](spark, str(write_tables(tmp_path, {}))).count() == 0
