@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsift import schemas
 from chainsift.errors import JobError
-from chainsift.operators.periods import between
 from chainsift.plans import lake, models, production
 from chainsift.plans.scoring import score_wallets
 from chainsift.plans.views import register_views
@@ -72,27 +71,32 @@ class Commands:
         lake.validate_transactions(path or self._warehouse.transactions.folder.path, self._warehouse, self._settings)
         self._warehouse.rule_counts.read().show(truncate=False)
 
-    def score(self, start: datetime | None, end: datetime | None) -> None:
-        """Profile, cluster, score and rank a period's senders, and replace the staging tables."""
-        print(score_wallets(self._lake(), self._warehouse, self._settings, start, end))
+    def score(self) -> None:
+        """Profile, cluster, score and rank the senders of the scoring period, and replace the staging tables."""
+        job = self._warehouse, self._settings
+        print(score_wallets(lake.read_scoring_period(*job), *job))
 
     def wallet_stats(self, since: date | None) -> None:
         """Add new transactions to the all-time wallet statistics."""
-        lake.update_wallet_stats(between(self._lake(), since), self._warehouse)
+        lake.update_wallet_stats(lake.read_period(self._warehouse, since), self._warehouse)
 
     def publish(self, since: date | None) -> None:
         """Bring the production tables up to date."""
-        balances = self._input("balances", schemas.BALANCES)
-        production.refresh_production(self._lake(), balances, self._warehouse, self._settings, since)
+        history, balances = self._warehouse.transactions.read(), self._input("balances", schemas.BALANCES)
+        production.refresh_production(history, balances, self._warehouse, self._settings, since)
 
-    def train(self) -> None:
-        """Compare three classifiers on the staging profiles and save the best."""
-        models.train_classifier(self._warehouse.wallet_features.read(), self._warehouse, self._settings).show()
+    def train(self, path: str | None, source_format: str, options: list[tuple[str, str]]) -> None:
+        """Compare three classifiers on the staging profiles, or on another profile table, and save the best."""
+        if path or options:
+            profiles = external.read_table(self._spark, path, source_format, dict(options))
+        else:
+            profiles = self._warehouse.wallet_features.read()
+        models.train_classifier(profiles, self._warehouse, self._settings).show()
 
     def predict(self, start: datetime | None, end: datetime | None) -> None:
         """Apply the saved classifier to a period's senders and store those predicted positive."""
-        predictions = models.predict_wallets(between(self._lake(), start, end), self._warehouse, self._settings)
-        predictions.groupBy("prediction").count().show()
+        period = lake.read_period(self._warehouse, start, end)
+        models.predict_wallets(period, self._warehouse, self._settings).groupBy("prediction").count().show()
 
     def stream(self, names: list[str]) -> None:
         """Run streams side by side, or, without a trigger interval, drain each one's backlog in turn."""
@@ -115,9 +119,6 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._locations.require("warehouse"))
 
-    def _lake(self) -> DataFrame:
-        return self._warehouse.transactions.read()
-
     def _input(self, name: str, schema: str) -> DataFrame:
         return read_files(self._spark, self._locations.require(name), schema)
 
@@ -184,19 +185,22 @@ def _parser() -> argparse.ArgumentParser:
         described = {"metavar": "KEY=VALUE", "help": "option of Spark's reader or writer; may be repeated"}
         job.add_argument("--option", dest="options", type=_key_and_value, action="append", default=[], **described)
 
+    def add_source(job: argparse.ArgumentParser) -> None:
+        job.add_argument("path", nargs="?")
+        job.add_argument("--format", dest="source_format", default="parquet", help="e.g. parquet, delta or jdbc")
+        add_options(job)
+
     add(Commands.ingest).add_argument("--merge", action="store_true", help="merge, instead of replacing whole days")
-    importer = add(Commands.import_lake)
-    importer.add_argument("path", nargs="?")
-    importer.add_argument("--format", dest="source_format", default="parquet", help="e.g. parquet, delta or jdbc")
-    add_options(importer)
+    add_source(add(Commands.import_lake))
     add(Commands.import_wallets).add_argument("path")
     add(Commands.validate).add_argument("path", nargs="?")
-    for job in add(Commands.score), add(Commands.predict):
-        for bound in "--start", "--end":
-            job.add_argument(bound, type=datetime.fromisoformat, help="UTC, included; a date is its first instant")
+    add(Commands.score)
     for job in add(Commands.wallet_stats), add(Commands.publish):
         job.add_argument("--since", type=date.fromisoformat, help="first date that is new or has changed")
-    add(Commands.train)
+    add_source(add(Commands.train))
+    predict = add(Commands.predict)
+    for bound in "--start", "--end":
+        predict.add_argument(bound, type=datetime.fromisoformat, help="UTC, included; a date is its first instant")
     add(Commands.stream).add_argument("names", nargs="+", choices=STREAMS)
 
     sql, query = add(Commands.sql), add(Commands.query)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,19 @@ def training_set(profiles: DataFrame, scoring: Scoring = Scoring()) -> DataFrame
     return profiles.where(F.col("transaction_count") >= scoring.min_transactions).withColumn("label", label(scoring))
 
 
-def label(scoring: Scoring = Scoring()) -> Column:
-    """1 for a large, successful, high-scoring wallet that shows at least one sign of skill; otherwise 0."""
+def label(scoring: Scoring = Scoring(), read: Callable[[str], Column] = F.col) -> Column:
+    """1 for a large, successful, high-scoring wallet that shows at least one sign of skill; otherwise 0.
+
+    `read` gives the two scores by name. Freshly computed ones should be read through `scores.comparable`.
+    """
     is_strong = (
         (F.col("total_volume") >= eth(scoring.min_volume))
         & (F.col("success_rate") >= scoring.min_success_rate)
-        & (F.col("score") >= scores.TOP_WALLET_SCORE)
+        & (read("score") >= scores.TOP_WALLET_SCORE)
     )
     shows_skill = (
         F.col("category").isin(*SKILLED_CATEGORIES)
-        | (F.col("mev_score") > 0.3)
+        | (read("mev_score") > 0.3)
         | (F.col("avg_gas_price") > 50 * WEI_PER_GWEI)
         | (F.col("contract_interaction_rate") > 0.5)
     )
@@ -67,18 +72,20 @@ def with_derived_features(profiles: DataFrame, upper_gas_price: float | None) ->
     """Add the nine derived features. One is null where an input is null or the result is undefined."""
     count, volume = F.col("transaction_count").cast("double"), F.col("total_volume").cast("double")
     counterparties = F.col("unique_recipients").cast("double") + F.col("unique_contracts")
-    return profiles.withColumns(
-        {
-            "gas_efficiency": F.try_divide("avg_gas_price", F.lit(upper_gas_price) + 1e-6),
-            "volume_per_transaction": F.try_divide(volume, count),
-            "contracts_per_transaction": F.try_divide("unique_contracts", count),
-            "high_gas_ratio": F.try_divide("high_gas_transactions", count),
-            "sandwich_ratio": F.try_divide("potential_sandwich_attacks", count),
-            "activity_intensity": F.log1p("transactions_per_day") * F.col("success_rate"),
-            "risk_adjusted_volume": volume * F.col("success_rate"),
-            "diversification_index": F.try_divide(counterparties, count + 1),
-        }
-    ).withColumn("sophistication_score", scores.weighted_sum(SOPHISTICATION_WEIGHTS))
+    high_gas_ratio = F.try_divide("high_gas_transactions", count)
+    signs = {name: F.col(name) for name in SOPHISTICATION_WEIGHTS} | {"high_gas_ratio": high_gas_ratio}
+    derived = {
+        "gas_efficiency": F.try_divide("avg_gas_price", F.lit(upper_gas_price) + 1e-6),
+        "volume_per_transaction": F.try_divide(volume, count),
+        "contracts_per_transaction": F.try_divide("unique_contracts", count),
+        "high_gas_ratio": high_gas_ratio,
+        "sandwich_ratio": F.try_divide("potential_sandwich_attacks", count),
+        "activity_intensity": F.log1p("transactions_per_day") * F.col("success_rate"),
+        "sophistication_score": scores.weighted_sum(SOPHISTICATION_WEIGHTS, signs),
+        "risk_adjusted_volume": volume * F.col("success_rate"),
+        "diversification_index": F.try_divide(counterparties, count + 1),
+    }
+    return profiles.withColumns({name: F.nanvl(value, F.lit(None)) for name, value in derived.items()})
 
 
 def model_input(feature: str) -> Column:

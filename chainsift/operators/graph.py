@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from chainsift.functions import signals
 from chainsift.functions.amounts import eth
 from chainsift.operators.candidates import watched_addresses
-from chainsift.operators.skew import join_counted, lookup_join
+from chainsift.operators.skew import lookup_join
 from chainsift.session import checkpoint, write_through
 
 # A plain transfer of more ETH than this suggests a common owner or a trading circle.
 LINKING_VALUE_ETH = 100
 
+# Most searches end within this many passes, and for those, rewriting the links would cost more than it saves.
+_SHALLOW_PASSES = 16
+
 
 def fund_trace(transactions: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Every address that successful large transfers lead to from a tracked wallet, at any depth."""
@@ -35,22 +38,28 @@ def linked_groups(transactions: DataFrame) -> DataFrame:
 
 
 def reachable(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search along directed (address, neighbour) links.
+    """Each address that directed (address, neighbour) links lead to, with its fewest `hops` from a source.
 
-    Gives each address reached with the fewest `hops` from a source, and the smallest such source as `origin`.
+    `origin` is the smallest source at that distance. Every pass follows the links of the addresses that the
+    last one improved. Funds are often peeled through thousands of one-off addresses, so a search that
+    turns out deep also starts to bypass such addresses, which halves every chain of them in each pass.
     """
-    links = checkpoint(links.distinct())
-    reached = checkpoint(sources.select("address", F.lit(0).alias("hops"), F.col("address").alias("origin")))
-    for hops in count():
-        frontier = reached.where(F.col("hops") == hops).drop("hops")
+    links = checkpoint(links.distinct().withColumn("length", F.lit(1)))
+    start = F.struct(F.lit(0).alias("hops"), F.col("address").alias("origin"), F.lit(0).alias("found_in"))
+    reached = checkpoint(sources.select("address", start.alias("path")))
+    for passes in count():
+        frontier = reached.where(F.col("path.found_in") == passes)
         size = frontier.count()
         if size == 0:
-            return reached
-        onward = join_counted(links, frontier, size, ["address"], spread_by="neighbour", how="inner").select(
-            F.col("neighbour").alias("address"), F.lit(hops + 1).alias("hops"), "origin"
-        )
-        nearest = reached.unionByName(onward).groupBy("address").agg(F.min(F.struct("hops", "origin")).alias("path"))
-        reached = checkpoint(nearest.select("address", "path.*"))
+            return reached.select("address", "path.hops", "path.origin")
+        if passes >= _SHALLOW_PASSES:
+            links = _bypass_relays(links, reached)
+
+        hops = F.col("path.hops") + F.col("length")
+        longer = F.struct(hops.alias("hops"), "path.origin", F.lit(passes + 1).alias("found_in"))
+        onward = lookup_join(links, frontier, ["address"], spread_by="neighbour", how="inner", lookup_rows=size)
+        paths = reached.union(onward.select("neighbour", longer))
+        reached = checkpoint(paths.groupBy("address").agg(F.min("path").alias("path")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -84,6 +93,24 @@ def components(links: DataFrame) -> DataFrame:
     return pairs.union(centres).toDF("address", "group_id")
 
 
+def _bypass_relays(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """Links that leave an unreached address with a single way in start one link further back instead."""
+    relays = (
+        links.groupBy(F.col("neighbour").alias("relay"))
+        .agg(F.count("*").alias("ways_in"), F.min("address").alias("before"), F.min("length").alias("lead_in"))
+        .where(F.col("ways_in") == 1)
+        .withColumnRenamed("relay", "address")
+        .join(reached, "address", "left_anti")
+    )
+    # In a closed ring of relays the lengths double without end. Nothing reaches it, so overflow may drop it.
+    return write_through(
+        lookup_join(links, relays, ["address"], spread_by="neighbour")
+        .groupBy(F.coalesce("before", "address").alias("address"), "neighbour")
+        .agg(F.min(F.try_add("length", F.zeroifnull("lead_in"))).alias("length"))
+        .where((F.col("address") != F.col("neighbour")) & F.col("length").isNotNull())
+    )
+
+
 def _only_stars(pairs: DataFrame) -> bool:
     """Whether every address that points anywhere has that one link and no other."""
     ends = pairs.select(F.posexplode(F.array("address", "neighbour")).alias("end", "address"))

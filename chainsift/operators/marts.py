@@ -108,7 +108,8 @@ def enriched_transactions(transactions: DataFrame, scored: DataFrame, features:
     senders = _with_category(scored, features).select(
         "from_address", "is_qualified", F.col("score").alias("confidence"), F.col("category").alias("wallet_tier")
     )
-    return lookup_join(once_per_hash(transactions, *kept), senders, ["from_address"], spread_by="hash").select(
+    distinct = once_per_hash(transactions, *kept)
+    return lookup_join(distinct, senders, ["from_address"], spread_by="hash", skewed_like=transactions).select(
         F.col("hash").alias("transaction_hash"),
         *kept,
         wei_to_eth(fee_wei()).alias("transaction_fee"),

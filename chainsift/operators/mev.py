@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainsift.functions import signals, uint256
 from chainsift.operators.ordering import with_neighbours
 from chainsift.operators.rows import once_per_hash
-from chainsift.operators.skew import lookup_join, split_hot
+from chainsift.operators.skew import split_hot, stored_for
 from chainsift.operators.tokens import net_flows, token_movements
 
 # Method ids and event topics of a liquidation in the public interfaces of Aave and Compound.
@@ -82,16 +82,12 @@ def liquidation_gains(transactions: DataFrame, receipts: DataFrame) -> DataFrame
     A liquidation is a successful transaction that calls a lending protocol's liquidation method, or
     whose receipt holds its liquidation event, as when a bot goes through a contract of its own.
     """
-    logged = (
-        receipts.where(F.exists("logs", lambda log: F.lower(F.get(log["topics"], 0)).isin(*LIQUIDATION_TOPICS)))
-        .select(F.col("transaction_hash").alias("hash"), F.lit(True).alias("is_logged"))
-        .distinct()
-    )
+    has_event = F.exists("logs", lambda log: F.lower(F.get(log["topics"], 0)).isin(*LIQUIDATION_TOPICS))
+    logged = receipts.where(has_event).select(F.col("transaction_hash").alias("hash"))
     settled = transactions.where(signals.succeeded() & signals.has_token_transfers())
-    settled = once_per_hash(settled, "from_address", signals.method_id(), "token_transfers")
-    liquidations = lookup_join(settled, logged, ["hash"], spread_by="hash").where(
-        F.col("is_logged") | F.col("method_id").isin(*LIQUIDATION_METHODS)
-    )
+    needed = "from_address", "token_transfers"
+    by_method = settled.where(signals.method_id().isin(*LIQUIDATION_METHODS)).select("hash", *needed)
+    liquidations = by_method.union(stored_for(once_per_hash(settled, *needed), logged, ["hash"]))
     own_side = token_movements(liquidations, "from_address").where(F.col("address") == F.col("from_address"))
     return net_flows(own_side).select(
         F.col("address").alias("liquidator"),

@@ -4,7 +4,7 @@ A window function puts a whole group in one task. Here the rows are first cut in
 segments of about equal size by range partitioning, so a huge group, or the whole table, spreads
 over many tasks. The window runs inside each segment. Only a group that crosses a seam needs to know
 anything of other segments, and one group at most crosses each seam. What has to be passed on
-therefore has at most two rows per shuffle partition, whatever the data, and is broadcast.
+therefore has at most two rows per shuffle partition, whatever the data.
 """
 
 from __future__ import annotations
@@ -26,19 +26,24 @@ def with_running_totals(
 
     `order` must tell all rows of a group apart, and the values must not be null.
     """
-    segments = _segments(frame, keys, order)
-    subtotals = segments.groupBy(_SEGMENT, *keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    segments = _segments(frame.withColumns(totals), keys, order)
     earlier = Window.partitionBy(*keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.when(
-        F.count(F.lit(1)).over(earlier) > 0, F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
+    carried = (
+        segments.groupBy(_SEGMENT, *keys)
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .withColumns({name: F.sum(name).over(earlier) for name in totals})
+        .dropna(subset=list(totals))
     )
 
-    so_far = Window.partitionBy(_SEGMENT, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    types = dict(subtotals.dtypes)
-    running = {
-        name: _add(F.sum(value).over(so_far), F.col("_seam")[name], types[name]) for name, value in totals.items()
-    }
-    return _join_seams(segments, subtotals, keys, carried).withColumns(running).drop(_SEGMENT, "_seam")
+    # What earlier segments add up to enters as an extra first row.
+    so_far = Window.partitionBy(_SEGMENT, *keys).orderBy("_is_own", *order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        segments.withColumn("_is_own", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .where("_is_own")
+        .drop(_SEGMENT, "_is_own")
+    )
 
 
 def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -53,30 +58,19 @@ def with_neighbours(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
         F.min_by(value, F.struct(*order)).alias("head"), F.max_by(value, F.struct(*order)).alias("tail")
     )
     across = Window.partitionBy(*keys).orderBy(_SEGMENT)
-    before, after = F.lag("tail").over(across), F.lead("head").over(across)
-    beyond = F.when(before.isNotNull() | after.isNotNull(), F.struct(before.alias("before"), after.alias("after")))
+    part = F.struct(_SEGMENT, *keys)
+    seams = ends.select(
+        part.alias("_part"), F.lag("tail").over(across).alias("_before"), F.lead("head").over(across).alias("_after")
+    ).dropna(how="all", subset=["_before", "_after"])
 
     inside = Window.partitionBy(_SEGMENT, *keys).orderBy(*order)
-    neighbours = {
-        "previous": F.coalesce(F.lag(value).over(inside), "_seam.before"),
-        "following": F.coalesce(F.lead(value).over(inside), "_seam.after"),
-    }
-    return _join_seams(segments, ends, keys, beyond).withColumns(neighbours).drop(_SEGMENT, "_seam")
+    return segments.join(F.broadcast(seams), part == F.col("_part"), "left").select(
+        *frame.columns,
+        F.coalesce(F.lag(value).over(inside), "_before").alias("previous"),
+        F.coalesce(F.lead(value).over(inside), "_after").alias("following"),
+    )
 
 
 def _segments(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range bounds are drawn anew for every job, so they are pinned before being read twice.
     return checkpoint(frame.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id()))
-
-
-def _join_seams(segments: DataFrame, summaries: DataFrame, keys: Sequence[str], passed_on: Column) -> DataFrame:
-    """Add `_seam`: what other segments pass on to this part of the group, null if it crosses no seam."""
-    part = F.struct(_SEGMENT, *keys)
-    seams = summaries.select(part.alias("_part"), passed_on.alias("_seam")).where(F.col("_seam").isNotNull())
-    return segments.join(F.broadcast(seams), part == F.col("_part"), "left").drop("_part")
-
-
-def _add(total: Column, carried: Column, sum_type: str) -> Column:
-    # Spark gives up a decimal place to add two 38-digit decimals, but none to add two of 37 digits.
-    exact_type = sum_type.replace("decimal(38,", "decimal(37,")
-    return (total.cast(exact_type) + F.coalesce(carried, F.lit(0)).cast(exact_type)).cast(sum_type)

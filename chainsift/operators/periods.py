@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.clock import as_instant, utc_date
+from chainsift.settings import Scoring
 
 
 def between(
@@ -30,11 +32,11 @@ def between(
     return transactions
 
 
-def date_span(transactions: DataFrame) -> tuple[date, date] | None:
-    """The first and last UTC date that have transactions; None if there are none."""
+def date_span(transactions: DataFrame) -> tuple[date | None, date | None]:
+    """The first and last UTC date that have transactions; both None if there are none."""
     day = F.col("block_date") if "block_date" in transactions.columns else utc_date("block_timestamp")
     first, last = transactions.agg(F.min(day), F.max(day)).first()
-    return None if first is None else (first, last)
+    return first, last
 
 
 def latest_time(transactions: DataFrame) -> datetime | None:
@@ -43,13 +45,12 @@ def latest_time(transactions: DataFrame) -> datetime | None:
     return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
-def recent(
-    transactions: DataFrame, days: int, start: date | datetime | None = None, end: date | datetime | None = None
-) -> DataFrame:
-    """The input of a batch run. It ends by default on the latest date, and starts `days` before its end."""
-    if end is None:
-        span = date_span(transactions)
-        if span is None:
-            return transactions
-        end = span[1]
-    return between(transactions, start or end - timedelta(days=days), end)
+def scoring_period(scoring: Scoring, find_last_day: Callable[[], date | None]) -> tuple[date | None, date | None]:
+    """Start and end of a scoring run. Unless they are set, it is the window that ends on the data's last day."""
+    end = scoring.end or find_last_day()
+    return scoring.start or (end and end - timedelta(days=scoring.window_days)), end
+
+
+def in_scoring_period(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+    """Those of the transactions that a scoring run works on."""
+    return between(transactions, *scoring_period(scoring, lambda: date_span(transactions)[1]))

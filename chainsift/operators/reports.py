@@ -25,7 +25,7 @@ _PERCENTILE_ACCURACY = 4_000
 
 def activity_spikes(transactions: DataFrame) -> DataFrame:
     """Days on which a sender was far more active than in the week before. The first week only sets the base."""
-    first_day, _ = date_span(transactions) or (None, None)
+    first_day, _ = date_span(transactions)
     daily = (
         once_per_hash(transactions, "from_address", _block_date(), "value")
         .groupBy("from_address", "block_date")
@@ -68,13 +68,13 @@ def contract_usage(transactions: DataFrame, published: DataFrame) -> DataFrame:
     calls = transactions.where(signals.is_filled("to_address") & (F.length("input_data") >= signals.METHOD_ID_LENGTH))
     per_caller = (
         once_per_hash(calls, "to_address", signals.method_id(), "from_address", "value", "gas_used", "status")
-        .groupBy(F.col("to_address").alias("contract"), "method_id", F.col("from_address").alias("wallet_address"))
+        .groupBy(F.col("to_address").alias("contract"), "method_id", "from_address")
         .agg(*_call_totals("gas_used"))
         .withColumn("method", F.struct("contract", "method_id"))
     )
-    top = top_wallets(published).select("wallet_address", F.lit(True).alias("is_top"))
+    top = top_wallets(published).select(F.col("wallet_address").alias("from_address"), F.lit(True).alias("is_top"))
     return (
-        lookup_join(per_caller, top, ["wallet_address"], spread_by="method")
+        lookup_join(per_caller, top, ["from_address"], spread_by="method", skewed_like=calls)
         .groupBy("contract", "method_id")
         .agg(
             F.sum("calls").alias("calls"),

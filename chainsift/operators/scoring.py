@@ -54,7 +54,7 @@ def run_summary(scored: DataFrame, thresholds: Mapping[str, float], scoring: Sco
 
 def daily_score_history(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """What the batch run would have given on every past date, all dates in one pass over the lake."""
-    first, last = date_span(transactions) or (None, None)
+    first, last = date_span(transactions)
     # A run ends on the midnight that starts its date, so only a row at midnight is in its own date's run.
     days_ahead = F.sequence((~is_utc_midnight("block_timestamp")).cast("int"), F.lit(scoring.window_days))
     in_runs = (
@@ -71,7 +71,7 @@ def daily_score_history(transactions: DataFrame, scoring: Scoring = Scoring()) -
 def behaviour_changes(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """Each active wallet's score in the last whole week against the week before, and the trend."""
     week = scoring.window_days
-    _, today = date_span(transactions) or (None, None)
+    _, today = date_span(transactions)
     if today is not None:
         transactions = between(transactions, today - timedelta(days=2 * week), today)
     age = F.datediff(F.lit(today), utc_date("block_timestamp"))

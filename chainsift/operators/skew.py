@@ -42,25 +42,28 @@ def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFra
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    *,
+    lookup_rows: int | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup table that has few rows per key.
 
-    The lookup is computed once and counted. A small one is broadcast. Otherwise the facts of each hot
-    key are dealt over several tasks by their `spread_by` column, and that key's lookup rows are copied
-    to each. `how` is any join type that does not keep unmatched lookup rows.
+    The lookup is computed once and counted, unless `lookup_rows` says how large it is. A small one is
+    broadcast. Otherwise the facts of each hot key are dealt over several tasks by their `spread_by`
+    column, and that key's lookup rows are copied to each. Hot keys are looked for in `skewed_like`, if the
+    facts derive from such a cheaper frame. `how` is any join type that does not keep unmatched lookup rows.
     """
-    lookup = checkpoint(lookup)
-    return join_counted(facts, lookup, lookup.count(), keys, spread_by, how)
-
-
-def join_counted(
-    facts: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], spread_by: str, how: str
-) -> DataFrame:
-    """`lookup_join` for a lookup table that is already known to have at most `lookup_rows` rows."""
+    if lookup_rows is None:
+        lookup = checkpoint(lookup)
+        lookup_rows = lookup.count()
     if lookup_rows <= _limit(facts, BROADCAST_ROWS):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(facts, keys)
+    hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
     if hot is None:
         return facts.join(lookup, list(keys), how)
 
@@ -76,15 +79,20 @@ def join_counted(
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, unique by key, whose key a large table lacks.
+def stored_for(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large keyed table whose key occurs in `wanted`.
 
-    A plain anti join would shuffle the whole table for a handful of rows. Looking their keys up in it
-    first needs only a scan of its key columns.
+    Few keys, as in a micro-batch, are broadcast, so that the table is only scanned and not shuffled.
     """
+    wanted = checkpoint(wanted.select(*keys).distinct())
+    is_small = wanted.count() <= _limit(wanted, BROADCAST_ROWS)
+    return stored.join(F.broadcast(wanted) if is_small else wanted, list(keys), "left_semi")
+
+
+def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, unique by key, whose key a large table lacks."""
     rows = checkpoint(rows)
-    known = join_counted(stored.select(*keys), rows.select(*keys), rows.count(), keys, keys[0], "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    return rows.join(stored_for(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
 def _limit(frame: DataFrame, setting: str) -> int:

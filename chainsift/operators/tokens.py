@@ -58,26 +58,23 @@ def net_flows(movements: DataFrame, keys: Sequence[str] = ("token", "address"))
 
 def top_wallet_tokens(transactions: DataFrame, published: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's tokens that the most top wallets received, whoever sent the transaction."""
-    transfers = transactions.select(
-        "hash", utc_date("block_timestamp").alias("block_date"), F.posexplode("token_transfers").alias("position", "move")
-    )
-    inflows = (
-        once_per_hash(
-            transfers,
+    transfers = (
+        transactions.select("hash", "block_timestamp", F.posexplode("token_transfers").alias("position", "transfer"))
+        .select(
+            "hash",
             "position",
-            "block_date",
-            F.col("move.contract_address").alias("token"),
-            F.col("move.to_address").alias("wallet_address"),
+            utc_date("block_timestamp").alias("block_date"),
+            F.col("transfer.contract_address").alias("token"),
+            F.col("transfer.to_address").alias("wallet_address"),
         )
         .dropna()
-        .groupBy("block_date", "token", "wallet_address")
-        .count()
     )
+    inflows = transfers.distinct().groupBy("block_date", "token", "wallet_address").count()
     top = top_wallets(published).select("wallet_address")
     # Spark applies the rank limit in each task before it shuffles, so no task sees all of a day's tokens.
     best_first = Window.partitionBy("block_date").orderBy(F.desc("wallets"), F.desc("transfers"), "token")
     return (
-        lookup_join(inflows, top, ["wallet_address"], spread_by="token", how="left_semi")
+        lookup_join(inflows, top, ["wallet_address"], spread_by="token", how="left_semi", skewed_like=transfers)
         .groupBy("block_date", "token")
         .agg(F.count("*").alias("wallets"), F.sum("count").alias("transfers"))
         .select("block_date", F.row_number().over(best_first).alias("rank"), "token", "wallets", "transfers")

@@ -1,14 +1,17 @@
-"""Jobs that fill, repair and check the transaction lake, and keep all-time wallet statistics."""
+"""Jobs that fill, repair, read and check the transaction lake, and keep all-time wallet statistics."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.errors import SchemaMismatch
-from chainsift.functions.clock import utc_date
+from chainsift.functions.clock import as_instant, utc_date
 from chainsift.operators import quality
 from chainsift.operators.blocks import ingested_transactions, rejected_entries
+from chainsift.operators.periods import between, scoring_period
 from chainsift.operators.profiles import additive_totals
 from chainsift.operators.rows import once_per_hash
 from chainsift.session import checkpoint, run_together
@@ -43,6 +46,19 @@ def import_transactions(transactions: DataFrame, warehouse: Warehouse, keep_repe
     warehouse.transactions.replace_days(dated)
 
 
+def read_period(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The lake's transactions from `start` to `end`, as in `between`. No other day is listed or opened."""
+    first = date.min if start is None else as_instant(start).date()
+    last = date.max if end is None else as_instant(end).date()
+    table = warehouse.transactions
+    return between(table.read(day for day in table.days() if first <= day <= last), start, end)
+
+
+def read_scoring_period(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
+    """The lake's transactions that a scoring run with these settings works on."""
+    return read_period(warehouse, *scoring_period(settings.scoring, warehouse.transactions.last_day))
+
+
 def validate_transactions(path: str, warehouse: Warehouse, settings: Settings = Settings()) -> None:
     """Check the Parquet table at `path`, and store its violations and the count for each rule."""
     # This one reader takes the schema from the files, because that is what is being checked.

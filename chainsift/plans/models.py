@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift import schemas
+from chainsift.functions.scores import comparable
 from chainsift.ml import features, metrics, training
 from chainsift.ml.classifier import WalletClassifier, load_classifier, save_classifier
 from chainsift.operators.rows import literal_rows
@@ -65,8 +66,10 @@ def record_metrics(assessments: Iterable[training.Assessment], warehouse: Wareho
 
 def record_importances(classifier: WalletClassifier, warehouse: Warehouse) -> None:
     """Replace the importance table. A linear model leaves it empty, so that it never describes an older model."""
-    rows = literal_rows(warehouse.spark, classifier.importances(), schemas.FEATURE_IMPORTANCES)
-    warehouse.feature_importances.replace(rows)
+    importances = classifier.importances()
+    for rank, feature, share in importances:
+        log.info("feature %d: %s (%.4f)", rank, feature, share)
+    warehouse.feature_importances.replace(literal_rows(warehouse.spark, importances, schemas.FEATURE_IMPORTANCES))
 
 
 def predict_wallets(transactions: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
@@ -82,7 +85,7 @@ def predict_wallets(transactions: DataFrame, warehouse: Warehouse, settings: Set
             "from_address",
             "transaction_count",
             "score",
-            features.label(settings.scoring).alias("rule_label"),
+            features.label(settings.scoring, read=comparable).alias("rule_label"),
             "probability",
             (F.col("probability") >= settings.scoring.threshold).cast("int").alias("prediction"),
         )

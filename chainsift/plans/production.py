@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from chainsift.functions.clock import utc_date
-from chainsift.operators import marts
+from chainsift.operators import exposure, marts
 from chainsift.operators.alerts import arrived_later, history_entries
 from chainsift.operators.periods import between, latest_time
 from chainsift.operators.scoring import scored_wallets
@@ -36,6 +36,8 @@ def refresh_production(
     publish_enriched_transactions(changed_days, scored, features, warehouse, settings)
     publish_alerted_transactions(changed_days, warehouse, settings)
     publish_daily_performance(changed_days, warehouse)
+    warehouse.daily_pnl.replace_days(exposure.daily_pnl(changed_days, balances))
+    warehouse.wallet_risk.replace(exposure.risk_scores(transactions, warehouse.wallets.read()))
 
 
 def import_wallets(published: DataFrame, warehouse: Warehouse) -> None:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from chainsift.ml.clustering import with_clusters
-from chainsift.operators.periods import recent
 from chainsift.operators.scoring import rank_qualified, run_summary, scored_wallets
 from chainsift.settings import Settings
 from chainsift.sources.warehouse import Warehouse
@@ -26,19 +24,12 @@ class ScoringReport:
     qualified_rate: float = 0.0
 
 
-def score_wallets(
-    transactions: DataFrame,
-    warehouse: Warehouse,
-    settings: Settings = Settings(),
-    start: date | datetime | None = None,
-    end: date | datetime | None = None,
-) -> ScoringReport:
-    """Profile, cluster, score and rank a period's senders, and replace both staging tables.
+def score_wallets(period: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> ScoringReport:
+    """Profile, cluster, score and rank the senders of a period's transactions, and replace both staging tables.
 
-    The period is by default the window that ends on the latest date. An empty one writes nothing.
+    An empty period writes nothing.
     """
     scoring = settings.scoring
-    period = recent(transactions, scoring.window_days, start, end)
     if period.isEmpty():
         log.warning("no transactions in the period; the staging tables stay as they are")
         return ScoringReport()

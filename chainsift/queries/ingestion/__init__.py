@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift import schemas
-from chainsift.operators import blocks, candidates, periods
+from chainsift.operators import blocks, candidates
 from chainsift.operators.feed import read_payloads
 from chainsift.operators.transactions import catch_up_alerts
 from chainsift.plans import lake
-from chainsift.settings import Scoring
 from chainsift.sources.dataset import Dataset
 from chainsift.sources.topics import FileTopic
 from chainsift.sources.warehouse import Warehouse
@@ -51,7 +50,7 @@ def scan_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week that a batch run reads, taken from a lake partitioned by date."""
     warehouse = Warehouse.scratch(spark)
     lake.import_transactions(Dataset(spark, data_dir).transactions(), warehouse, keep_repeats=True)
-    return periods.recent(warehouse.transactions.read(), Scoring().window_days).drop("has_receipt", "block_date")
+    return lake.read_scoring_period(warehouse).drop("has_receipt", "block_date")
 
 
 def stream_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from chainsift.functions.scores import BATCH_WEIGHTS
 from chainsift.ml import clustering
 from chainsift.operators import profiles, running, scoring
 from chainsift.operators.blocks import ingested_transactions
+from chainsift.operators.periods import in_scoring_period
 from chainsift.plans.lake import update_wallet_stats
 from chainsift.plans.scoring import score_wallets
 from chainsift.settings import THRESHOLD_PRESETS
@@ -61,7 +62,7 @@ def cluster_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_wallet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging profiles that the scheduled run writes for the last seven days, with each wallet's rank."""
     warehouse = Warehouse.scratch(spark)
-    score_wallets(Dataset(spark, data_dir).transactions(), warehouse)
+    score_wallets(in_scoring_period(Dataset(spark, data_dir).transactions()), warehouse)
     staged = warehouse.wallet_features.read().select(
         "from_address",
         "transaction_count",

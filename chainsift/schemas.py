@@ -100,6 +100,12 @@ DAILY_ALERT_STATS = f"""block_date date, transaction_count bigint, unique_wallet
 DAILY_PERFORMANCE = f"""wallet_address string, date_recorded date, daily_volume {TOTAL}, daily_transactions bigint,
     daily_success_rate double, daily_gas_spent {TOTAL}, daily_mev_opportunities bigint"""
 
+DAILY_PNL = f"""wallet_address string, date_recorded date, eth_received {TOTAL}, eth_sent {TOTAL},
+    gas_spent {TOTAL}, pnl_estimate {TOTAL}, balance {TOTAL}, return_on_balance double"""
+
+WALLET_RISK = """wallet_address string, observed_transactions bigint, failure_rate double, high_gas_share double,
+    counterparty_concentration double, largest_transfer_share double, thin_history double, risk_score double"""
+
 ENRICHED_TRANSACTIONS = f"""transaction_hash string, block_number bigint, block_timestamp timestamp,
     from_address string, to_address string, value {AMOUNT}, gas_price bigint, gas_used bigint,
     transaction_fee {TOTAL}, blockchain string, is_qualified boolean, confidence double, wallet_tier string,

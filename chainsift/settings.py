@@ -5,6 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass, is_dataclass, replace
+from datetime import date
 from pathlib import Path
 from typing import get_type_hints
 
@@ -27,6 +28,9 @@ class Scoring:
     min_balance: float = 100
     whale_balance: float = 1_000
     window_days: int = 7
+    # Dates or UTC times, both included. By default a run covers the window that ends on the latest date.
+    start: date | None = None
+    end: date | None = None
     # When set, a bare "0x" is a plain transfer rather than a contract interaction.
     strict_calldata: bool = False
     # "centroid" names each cluster by what marks it; "index" names it by its number.

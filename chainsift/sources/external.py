@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from chainsift import schemas
-from chainsift.errors import SchemaMismatch
+from chainsift.errors import BadSettings, SchemaMismatch
 from chainsift.sources.inputs import STRICT_READING
 
 # Formats that have no nested columns. Those are written to them as JSON text.
 FLAT_FORMATS = ("jdbc", "csv")
 
 
+def read_table(
+    spark: SparkSession, path: str | None, source_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A foreign table under its own schema. A database table has no path; the options name it."""
+    return spark.read.format(source_format).options(**STRICT_READING | dict(options or {})).load(path)
+
+
 def read_transactions(
     spark: SparkSession, path: str | None, source_format: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -26,7 +33,7 @@ def read_transactions(
 
     It may hold values as doubles and token transfers as maps or JSON text, and may lack optional columns.
     """
-    table = spark.read.format(source_format).options(**STRICT_READING, **(options or {})).load(path)
+    table = read_table(spark, path, source_format, options)
     if missing := [name for name in schemas.REQUIRED_TRANSACTION_COLUMNS if name not in table.columns]:
         raise SchemaMismatch(f"the transaction table has no column {', '.join(missing)}")
 
@@ -41,6 +48,8 @@ def read_transactions(
 
 def export(rows: DataFrame, target_format: str, options: Mapping[str, str], mode: str = "errorifexists") -> None:
     """Write rows to another system. The options name the target: `path`, or for JDBC `url` and `dbtable`."""
+    if mode == "overwrite" and target_format != "jdbc":
+        raise BadSettings("an export never replaces files; give it a new path")
     if target_format in FLAT_FORMATS:
         nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
         rows = rows.withColumns({name: F.to_json(name, {"ignoreNullFields": "false"}) for name in nested})

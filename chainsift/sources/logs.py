@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.operators.rows import last_per_key
-from chainsift.operators.skew import lookup_join, without_stored
+from chainsift.operators.skew import stored_for, without_stored
 from chainsift.sources.folders import Folder
 from chainsift.sources.tables import Table
 
@@ -42,13 +42,19 @@ class BatchLog(Table):
         """Write a batch in place of whatever an earlier attempt at it left."""
         self._batch(batch_id).write_rows(self._conform(rows), mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        return self._load(self._batch(number) for number in self.batches() if before is None or number < before)
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._rows_before(self.next_batch())
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The rows, unique by key, whose key is in no batch before the given one."""
-        return without_stored(rows, self.read(before), keys) if before > 0 else rows
+        return without_stored(rows, self._rows_before(before), keys) if before > 0 else rows
+
+    def _rows_before(self, batch_id: int) -> DataFrame:
+        return self._load(map(self._batch, self._needed_before(batch_id)))
+
+    def _needed_before(self, batch_id: int) -> Sequence[int]:
+        return [number for number in self.batches() if number < batch_id]
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch-{batch_id:010d}"
@@ -71,22 +77,20 @@ class KeyedLog(BatchLog):
         stamp = {"batch_id": F.lit(batch_id)}
         rows = self._conform(rows.withColumns(stamp))
         if batch_id > 0 and batch_id % self.fold_every == 0:
-            rows = last_per_key(self._changes(batch_id).unionByName(rows), self.keys, ["batch_id"])
+            rows = last_per_key(self._rows_before(batch_id).unionByName(rows), self.keys, ["batch_id"])
         super().append(rows, batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, now or as they stood before a batch; with `matching`, only for its keys."""
         if before is None:
             before = self.next_batch()
-        changes = self._changes(before)
+        changes = self._rows_before(before)
         if matching is not None and before > 0:
-            changes = lookup_join(changes, matching.select(*self.keys).distinct(), self.keys, "batch_id", "left_semi")
-        if len(self._since_fold(before)) > 1:
+            changes = stored_for(changes, matching, self.keys)
+        if len(self._needed_before(before)) > 1:
             changes = last_per_key(changes, self.keys, ["batch_id"])
         return changes.select(*self.schema.names).drop("batch_id")
 
-    def _changes(self, before: int) -> DataFrame:
-        return self._load(self._batch(number) for number in self._since_fold(before))
-
-    def _since_fold(self, before: int) -> range:
-        return range(max(before - 1, 0) // self.fold_every * self.fold_every, before)
+    def _needed_before(self, batch_id: int) -> Sequence[int]:
+        last_fold = max(batch_id - 1, 0) // self.fold_every * self.fold_every
+        return range(last_fold, batch_id)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainsift.operators.skew import without_stored
+from chainsift.operators.skew import stored_for, without_stored
 from chainsift.session import checkpoint
 from chainsift.sources.folders import Folder, WorkFolder
 from chainsift.sources.inputs import STRICT_READING, no_rows
@@ -35,11 +35,12 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _load(self, folders: Iterable[Folder]) -> DataFrame:
+    def _load(self, folders: Iterable[Folder], **options: str) -> DataFrame:
         paths = [folder.path for folder in folders]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).options(**STRICT_READING).parquet(*paths).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).options(**STRICT_READING, **options)
+        return reader.parquet(*paths).select(*self.schema.names)
 
 
 class SnapshotTable(Table):
@@ -87,10 +88,19 @@ class DayTable(Table):
         self._journal = folder / "_journal"
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days. Other days' files are not opened."""
+        """All rows, or those of some days. Other days' files are not even listed."""
         if days is None:
             return self._load([self.folder] if self.folder.exists() else [])
-        return self.read().where(F.col(self.day).isin(list(days)))
+        stored = set(days).intersection(self.days())
+        return self._load(map(self._day_folder, sorted(stored)), basePath=self.folder.path)
+
+    def days(self) -> list[date]:
+        """The days that have a folder, in order."""
+        return [date.fromisoformat(day) for day in self.folder.children(f"{self.day}=")]
+
+    def last_day(self) -> date | None:
+        """The latest day that has rows."""
+        return next((day for day in reversed(self.days()) if not self.read([day]).isEmpty()), None)
 
     def days_in(self, rows: DataFrame) -> list[date]:
         """The days that the given rows belong to."""
@@ -132,7 +142,8 @@ class DayTable(Table):
             return
 
         rows = checkpoint(self._conform(rows))
-        stored = self.read(self.days_in(rows) if key_fixes_day else None).select(*keys, F.struct("*").alias("stored"))
+        searched = self.read(self.days_in(rows) if key_fixes_day else None)
+        stored = stored_for(searched, rows, keys).select(*keys, F.struct("*").alias("stored"))
         incoming, earlier = F.struct(*rows.columns), F.col("stored")
         changes = checkpoint(
             rows.join(stored, list(keys), "left")
@@ -165,10 +176,13 @@ class DayTable(Table):
     def _apply(self, entry: Folder) -> None:
         rows = self._load([entry / "rows"])
         self._overwrite(rows)
-        for emptied in set(entry.read_json("days.json")) - {day.isoformat() for day in self.days_in(rows)}:
-            (self.folder / f"{self.day}={emptied}").write_rows(rows.drop(self.day).limit(0), mode="overwrite")
+        for emptied in set(map(date.fromisoformat, entry.read_json("days.json"))) - set(self.days_in(rows)):
+            self._day_folder(emptied).write_rows(rows.drop(self.day).limit(0), mode="overwrite")
         entry.write_json("applied.json", True)
 
+    def _day_folder(self, day: date) -> Folder:
+        return self.folder / f"{self.day}={day.isoformat()}"
+
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 

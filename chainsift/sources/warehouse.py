@@ -39,6 +39,8 @@ class Warehouse:
         self.alerted_transactions = DayTable(production / "alerted_transactions", schemas.ALERTED_TRANSACTIONS)
         self.enriched_transactions = DayTable(production / "enriched_transactions", schemas.ENRICHED_TRANSACTIONS)
         self.daily_performance = DayTable(production / "daily_performance", schemas.DAILY_PERFORMANCE, "date_recorded")
+        self.daily_pnl = DayTable(production / "daily_pnl", schemas.DAILY_PNL, "date_recorded")
+        self.wallet_risk = SnapshotTable(production / "wallet_risk", schemas.WALLET_RISK)
 
         models = self.root / "models"
         self.classifiers = models / "classifiers"
@@ -48,7 +50,7 @@ class Warehouse:
         self.predicted_wallets = SnapshotTable(models / "predicted_wallets", schemas.PREDICTED_WALLETS)
 
         live = self.root / "live"
-        self.published_blocks = BatchLog(live / "published_blocks", "block_number bigint")
+        self.published_blocks = KeyedLog(live / "published_blocks", "block_number bigint", ["block_number"])
         self.unpublished_entries = BatchLog(live / "unpublished_entries", schemas.REJECTED_ENTRIES)
         self.unscored_messages = BatchLog(live / "unscored_messages", schemas.REJECTED_MESSAGES)
         self.unstaged_messages = BatchLog(live / "unstaged_messages", schemas.REJECTED_MESSAGES)

@@ -13,7 +13,6 @@ from chainsift import schemas
 from chainsift.errors import SchemaMismatch
 from chainsift.ml.features import STORED_FEATURES
 from chainsift.operators.marts import top_wallets
-from chainsift.operators.periods import between
 from chainsift.operators.rows import literal_rows
 from chainsift.plans import lake, production
 from chainsift.plans.scoring import ScoringReport, score_wallets
@@ -69,7 +68,7 @@ def test_a_scan_opens_no_day_outside_its_range(spark, warehouse):
     for day in ("2024-03-01", "2024-03-04"):
         Path(warehouse.transactions.folder.path, f"block_date={day}", "damaged.parquet").write_text("made-up junk")
 
-    in_range = between(warehouse.transactions.read(), at(days=1).date(), at(days=2).date())
+    in_range = lake.read_period(warehouse, at(days=1).date(), at(days=2).date())
     assert tuples(in_range, "hash") == [("0x1",), ("0x2",)]
     with pytest.raises(Exception, match="FAILED_READ"):
         warehouse.transactions.read().collect()
@@ -135,14 +134,21 @@ def test_wallet_stats_survive_repeated_and_stopped_loads(spark, warehouse, monke
 def test_a_scoring_run_replaces_the_staging_tables_unless_its_period_is_empty(spark, warehouse):
     whale = [transaction("0xwhale", 1_000, gas_price=200 * GWEI) for _ in range(10)]
     sent = transactions(spark, *whale, transaction("0xsmall"), transaction("0xlater", block_timestamp=at(days=30)))
-    assert score_wallets(sent, warehouse, end=at(days=20).date()) == ScoringReport(0, 0, 0.0)
-    assert not warehouse.root.exists()
 
-    assert score_wallets(sent, warehouse, end=at(days=7).date()) == ScoringReport(2, 1, 0.5)
+    def run(**period):
+        settings = Settings().updated({"scoring": period})
+        return score_wallets(lake.read_scoring_period(warehouse, settings), warehouse, settings)
+
+    assert run() == ScoringReport(0, 0, 0.0)
+    lake.import_transactions(sent, warehouse)
+    assert run(end=at(days=20).date()) == ScoringReport(0, 0, 0.0)
+    assert not (warehouse.root / "staging").exists()
+
+    assert run(end=at(days=7).date()) == ScoringReport(2, 1, 0.5)
     assert {*STORED_FEATURES, "category"} <= set(warehouse.wallet_features.read().columns)
     assert tuples(warehouse.ranked_wallets.read(), "from_address", "rank") == [("0xwhale", 1)]
 
-    assert score_wallets(sent, warehouse) == ScoringReport(1, 0, 0.0)
+    assert run() == ScoringReport(1, 0, 0.0)
     assert tuples(warehouse.wallet_features.read(), "from_address") == [("0xlater",)]
     assert warehouse.ranked_wallets.read().isEmpty()
 
@@ -153,10 +159,11 @@ def test_refreshing_production_again_changes_nothing(spark, warehouse):
     sent = transactions(spark, transaction("0xa", 20, gas_price=200 * GWEI), transaction("0xnew", block_timestamp=at(days=1)))
     balances = table(spark, schemas.BALANCES, [{"address": "0xA", "balance_wei": 1_000 * ETH, "fetched_at": START}])
     names = ("wallets", "wallet_insights", "enriched_transactions", "alerted_transactions", "daily_performance")
+    names += ("daily_pnl", "wallet_risk")
 
     production.refresh_production(sent, balances, warehouse)
     before = {name: tuples(warehouse.tables()[name].read()) for name in names}
-    assert [len(found) for found in before.values()] == [3, 2, 2, 1, 2]
+    assert [len(found) for found in before.values()] == [3, 2, 2, 1, 2, 4, 3]
     production.import_wallets(table(spark, schemas.PUBLISHED_WALLETS, known), warehouse)
     production.refresh_production(sent, balances, warehouse, since=at(days=1).date())
     assert {name: tuples(warehouse.tables()[name].read()) for name in names} == before

@@ -131,6 +131,18 @@ def test_the_trace_finds_the_nearest_then_smallest_source(spark, at_any_size):
     assert {address: (hops, origin) for address, hops, origin in tuples(found)} == search(links, sources)
 
 
+def test_the_trace_follows_chains_of_thousands_of_hops(spark):
+    links = tangle(seed=5, chain_length=3_000)
+    chain = [address for address, _ in links[:2_999]]
+    # A way back, a detour that is shorter by one hop, and a second source whose own chain joins at a tie.
+    rival = [f"0x {number}" for number in range(104)]
+    links += [(chain[900], chain[40]), (chain[2_000], "0xdetour"), ("0xdetour", chain[2_003])]
+    links += zip(rival, [*rival[1:], chain[1_600]])
+    sources = [chain[0], rival[0]]
+    found = graph.reachable(literal_rows(spark, links, "address string, neighbour string"), watchlist(spark, *sources))
+    assert {address: (hops, origin) for address, hops, origin in tuples(found)} == search(links, sources)
+
+
 def test_components_span_paths_of_any_length(spark, at_any_size):
     links = tangle(seed=4, chain_length=300)
     both_ways = [link for pair in links if pair[0] != pair[1] for link in (pair, pair[::-1])]

@@ -115,7 +115,7 @@ def test_a_period_includes_both_its_midnights(spark):
     def kept(frame):
         return [time for (time,) in tuples(frame, "block_timestamp")]
 
-    assert kept(periods.recent(sent, days=7)) == times[1:3]
+    assert kept(periods.in_scoring_period(sent)) == times[1:3]
     assert kept(periods.between(sent, start=at(days=1).date())) == times[1:]
     assert kept(periods.between(sent, end=at(days=8).replace(tzinfo=None))) == times[:3]
 
