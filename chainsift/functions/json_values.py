@@ -59,7 +59,8 @@ def number(value: Column, result_type: str) -> Column:
 def whole_number(value: Column, result_type: str = "bigint") -> Column:
     """A JSON number that the integer type holds without loss; otherwise null."""
     expanded = number(value, "decimal(38,18)")
-    return F.when(~_is_double(value), number(value, result_type)).when(expanded % 1 == 0, expanded.try_cast(result_type))
+    from_exponent = F.when(expanded % 1 == 0, expanded.try_cast(result_type))
+    return F.when(_is_double(value), from_exponent).otherwise(number(value, result_type))
 
 
 def amount(payload: Column, document: Column, field: str, exact: bool = False) -> Column:

@@ -33,7 +33,8 @@ def daily_pnl(transactions: DataFrame, balances: DataFrame) -> DataFrame:
     nothing = F.lit(0).cast(schemas.TOTAL)
 
     def entry(address: Column, received: Column = nothing, sent: Column = nothing, gas: Column = nothing) -> Column:
-        return F.struct(address.alias("wallet_address"), received.alias("received"), sent.alias("sent"), gas.alias("gas"))
+        amounts = received.alias("received"), sent.alias("sent"), gas.alias("gas")
+        return F.struct(address.alias("wallet_address"), *amounts)
 
     moved = F.when(signals.succeeded(), F.col("value")).otherwise(nothing)
     entries = F.array(

@@ -43,6 +43,9 @@ def net_flows(movements: DataFrame, keys: Sequence[str] = ("token", "address"))
     def sums(counted: Column) -> Column:
         return F.struct(*(F.zeroifnull(F.sum(F.when(counted, F.col(limb)))).alias(limb) for limb in _LIMBS))
 
+    def digits(summed: str) -> Column:
+        return uint256.from_limbs([F.col(summed)[limb] for limb in _LIMBS])
+
     return (
         movements.groupBy(*keys)
         .agg(
@@ -51,7 +54,7 @@ def net_flows(movements: DataFrame, keys: Sequence[str] = ("token", "address"))
             sums(inflow).alias("received"),
             sums(~inflow).alias("sent"),
         )
-        .withColumns({side: uint256.from_limbs([F.col(side)[limb] for limb in _LIMBS]) for side in ("received", "sent")})
+        .withColumns({"received": digits("received"), "sent": digits("sent")})
         .withColumn("net", uint256.difference(F.col("received"), F.col("sent")))
     )
 

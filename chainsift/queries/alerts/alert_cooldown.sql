@@ -10,6 +10,7 @@ WITH RECURSIVE queue AS MATERIALIZED (
     SELECT q.*, q.received_at >= v.last_passed_at + INTERVAL 1 HOUR,
            if(q.received_at >= v.last_passed_at + INTERVAL 1 HOUR, q.received_at, v.last_passed_at)
     FROM verdicts v JOIN queue q
-      ON q.alert_type = v.alert_type AND q.wallet_address IS NOT DISTINCT FROM v.wallet_address AND q.place = v.place + 1
+      ON q.alert_type = v.alert_type AND q.wallet_address IS NOT DISTINCT FROM v.wallet_address
+     AND q.place = v.place + 1
 )
 SELECT * EXCLUDE (place) FROM verdicts

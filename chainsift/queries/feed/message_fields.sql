@@ -8,7 +8,8 @@ WITH objects AS (
     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
 )
 SELECT feed, message_id, received_at, payload, names,
-       map(names, [CASE WHEN json_type(payload, name) = 'VARCHAR' THEN payload ->> name END FOR name IN names]) AS texts,
+       map(names, [CASE WHEN json_type(payload, name) = 'VARCHAR' THEN payload ->> name END FOR name IN names])
+           AS texts,
        map(regexp_extract_all(outline, '"(\w+)"\s*:\s*-?[0-9]', 1),
            regexp_extract_all(outline, '"\w+"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)) AS numbers
 FROM objects

@@ -8,7 +8,8 @@ WITH judged AS (
            (SELECT count(*) FROM judged WHERE label = class) AS support
     FROM (VALUES (0), (1)) labels(class)
 ), figures AS (
-    SELECT entry, "precision", recall, coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1, support
+    SELECT entry, "precision", recall, coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
+           support
     FROM classes
 ), overall AS (
     SELECT coalesce(avg(if(label = prediction, 1, 0)), 0) AS accuracy, count(*) AS support FROM judged

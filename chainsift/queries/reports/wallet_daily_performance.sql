@@ -1,6 +1,7 @@
 -- uses: distinct_transactions
 WITH sent AS (
-    SELECT *, row_number() OVER (PARTITION BY from_address, to_address, date_trunc('hour', block_timestamp)) AS place_in_hour
+    SELECT *, row_number() OVER (PARTITION BY from_address, to_address, date_trunc('hour', block_timestamp))
+           AS place_in_hour
     FROM distinct_transactions
 )
 SELECT from_address AS wallet_address, block_date AS date_recorded, sum(value) AS daily_volume,

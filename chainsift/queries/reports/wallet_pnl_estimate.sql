@@ -4,11 +4,13 @@ WITH entries AS (
            (gas_price::HUGEINT * gas_used)::DECIMAL(38, 0) * 0.000000000000000001 AS gas
     FROM distinct_transactions
     UNION ALL
-    SELECT to_address, block_date, value, 0, 0 FROM distinct_transactions WHERE status = 1 AND value > 0 AND to_address <> ''
+    SELECT to_address, block_date, value, 0, 0
+    FROM distinct_transactions WHERE status = 1 AND value > 0 AND to_address <> ''
 ), days AS (
     SELECT wallet_address, block_date AS date_recorded, sum(received) AS eth_received, sum(sent) AS eth_sent,
            sum(gas) AS gas_spent, sum(received - sent - gas) AS pnl_estimate
     FROM entries GROUP BY ALL
 )
-SELECT days.*, coalesce(b.balance, 0) AS balance, pnl_estimate::DOUBLE / nullif(b.balance, 0)::DOUBLE AS return_on_balance
+SELECT days.*, coalesce(b.balance, 0) AS balance,
+       pnl_estimate::DOUBLE / nullif(b.balance, 0)::DOUBLE AS return_on_balance
 FROM days LEFT JOIN latest_balances b ON holder = lower(wallet_address)

@@ -4,7 +4,8 @@ WITH observed AS (
            avg(if(gas_price > 100000000000, 1, 0)) AS high_gas_share,
            max(to_counterparty)::DOUBLE / nullif(sum(value), 0)::DOUBLE AS counterparty_concentration,
            max(value)::DOUBLE / nullif(sum(value), 0)::DOUBLE AS largest_transfer_share
-    FROM (SELECT *, sum(value) OVER (PARTITION BY from_address, to_address) AS to_counterparty FROM distinct_transactions)
+    FROM (SELECT *, sum(value) OVER (PARTITION BY from_address, to_address) AS to_counterparty
+          FROM distinct_transactions)
     GROUP BY from_address
 ), signs AS (
     SELECT wallet_address, coalesce(transactions, 0) AS observed_transactions,

@@ -55,8 +55,8 @@ def scale_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's behaviour cluster and category, with the four features that the categories are named by."""
-    clustered = clustering.with_clusters(_profiles(spark, data_dir).select("from_address", *clustering.CLUSTER_FEATURES))
-    return clustered.select("from_address", "cluster", "category", *clustering.MARKS.values())
+    features = _profiles(spark, data_dir).select("from_address", *clustering.CLUSTER_FEATURES)
+    return clustering.with_clusters(features).select("from_address", "cluster", "category", *clustering.MARKS.values())
 
 
 def batch_wallet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

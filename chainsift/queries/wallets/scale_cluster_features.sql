@@ -6,5 +6,6 @@ WITH features AS (
     FROM wallet_profiles p JOIN wallet_mev_features USING (from_address)
 )
 SELECT from_address,
-       coalesce(COLUMNS(* EXCLUDE (from_address)) / nullif(stddev_samp(COLUMNS(* EXCLUDE (from_address))) OVER (), 0), 0)
+       coalesce(COLUMNS(* EXCLUDE (from_address))
+                / nullif(stddev_samp(COLUMNS(* EXCLUDE (from_address))) OVER (), 0), 0)
 FROM features

@@ -1,5 +1,6 @@
 -- uses: period_scores
-SELECT from_address, coalesce(p.transaction_count, 0) AS previous_count, coalesce(c.transaction_count, 0) AS current_count,
+SELECT from_address, coalesce(p.transaction_count, 0) AS previous_count,
+       coalesce(c.transaction_count, 0) AS current_count,
        p.score AS previous_score, c.score AS current_score,
        CASE WHEN previous_count = 0 THEN 'appeared'
             WHEN current_count = 0 THEN 'vanished'

@@ -38,8 +38,8 @@ def read_transactions(
         raise SchemaMismatch(f"the transaction table has no column {', '.join(missing)}")
 
     if "token_transfers" in table.columns:
-        transfers = F.col("token_transfers")
-        as_text = transfers if isinstance(table.schema["token_transfers"].dataType, StringType) else F.to_json(transfers)
+        is_text = isinstance(table.schema["token_transfers"].dataType, StringType)
+        as_text = F.col("token_transfers") if is_text else F.to_json("token_transfers")
         table = table.withColumn("token_transfers", F.from_json(as_text, schemas.TOKEN_TRANSFERS))
     declared = StructType.fromDDL(schemas.TRANSACTIONS)
     complete = table.withColumns({name: F.lit(None) for name in declared.names if name not in table.columns})

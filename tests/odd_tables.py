@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chainsift.sources.dataset import INPUT_SCHEMAS
-from tests.builders import ABSENT, ETH, GWEI, at, transfer, transfer_log
+from tests.builders import ABSENT, ETH, GWEI, at, published, receipt, transfer, transfer_log
 
 SENDERS = ["0xhot"] * 5 + ["0xHOT", "0xa", "0xb", "0xc", " 0xa", "", "unknown"]
 ADDRESSES = [*SENDERS, None, "0xpool", "0xpool", "0xpool"]
@@ -48,7 +48,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         return at(days=pick([0, 1, 2, 7, 8, 9, 9, 9, 15, 16]), minutes=minute, microseconds=pick([0, 0, 0, 1, 999_999]))
 
     def some(make):
-        return pick([None, [], *([pick([None, *(make() for _ in range(8))]) for _ in range(size)] for size in (1, 2, 2, 9))])
+        size = pick([None, 0, 1, 2, 2, 9])
+        return None if size is None else [make() if rng.random() < 0.9 else None for _ in range(size)]
 
     def with_copies(records):
         return rng.sample(repeated := records + rng.choices(records, k=len(records) // 4), len(repeated))
@@ -163,7 +164,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ),
         "raw_receipts": with_copies(
             [
-                {"transaction_hash": f"0x{number:x}", "gas_used": pick([0, 7]), "status": pick([0, 1]), "logs": some(log)}
+                receipt(f"0x{number:x}", some(log), gas_used=pick([0, 7]), status=pick([0, 1]))
                 for number in range(580, 720)
             ]
         ),
@@ -176,11 +177,12 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "wallet_features": [profile(number) for number in range(100)],
         "published_wallets": [
-            {"wallet_address": address, "score": pick(SCORES), "wallet_category": pick(CATEGORIES), "first_detected": time()}
+            published(address, pick(SCORES), wallet_category=pick(CATEGORIES))
             for address in ("0xhot", "0xHOT", "0xa", "0xb", "", "0xpool", "0xsilent")
         ],
         "watchlist": [{"address": address} for address in (None, "", "0XC", "0xc", " 0xb", "0xnever")],
         "alert_recipients": [
-            {"channel": pick(["chat", "email", "Chat", None]), "recipient": pick(["one", "two", "", None])} for _ in range(20)
+            {"channel": pick(["chat", "email", "Chat", None]), "recipient": pick(["one", "two", "", None])}
+            for _ in range(20)
         ],
     }

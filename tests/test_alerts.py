@@ -21,7 +21,9 @@ def decode(spark, on_alerts=(), on_wallets=()):
 
 
 def test_either_name_of_a_field_is_taken(spark):
-    fallbacks = {"alert_type": "", "type": "x", "wallet_address": 7, "from_address": "0xA", "trigger_transaction": "0x1"}
+    fallbacks = {
+        "alert_type": "", "type": "x", "wallet_address": 7, "from_address": "0xA", "trigger_transaction": "0x1"
+    }
     empty_hash = {"transaction_hash": "", "trigger_transaction": "0x1", "from_address": "", "value": "5", "score": None}
     decoded = decode(spark, [message(fallbacks), message(None), message("[{}]")], [message(empty_hash)])
     assert tuples(decoded, "feed", "alert_type", "wallet_address", "transaction_hash", "value", "score") == [
@@ -47,7 +49,8 @@ def test_each_type_has_its_own_ladder(spark):
 
 
 def test_the_cooldown_spans_both_feeds_and_ignores_severity(spark):
-    mild, grave = TRANSACTION | {"from_address": "0xa", "value": 11}, TRANSACTION | {"from_address": "0xa", "value": 5000}
+    mild = TRANSACTION | {"from_address": "0xa", "value": 11}
+    grave = mild | {"value": 5000}
     on_wallets = [message(mild, message_id=1), message(grave, at(minutes=1), message_id=2)]
     on_alerts = [
         message(mild, message_id=3),
@@ -77,13 +80,17 @@ def test_routes_by_severity(spark, at_any_size):
 
 
 def test_chat_messages_round_the_written_number_half_up(spark):
-    sent = TRANSACTION | {"transaction_hash": "0x%s", "value": 12345.00005, "score": 0.8005, "gas_price": 31_450_000_000}
+    sent = TRANSACTION | {
+        "transaction_hash": "0x%s", "value": 12345.00005, "score": 0.8005, "gas_price": 31_450_000_000
+    }
     update = UPDATE | {"from_address": "0xa", "total_volume": 2.675, "transaction_count": "82", "success_rate": 0.9875}
     decoded = decode(spark, [message(sent, at(seconds=1.9))], [message(update)])
     found = keyed(notifications.chat_messages(decoded), "title")
 
     critical, medium = found["Transaction Alert (CRITICAL)"], found["Wallet Update (MEDIUM)"]
-    assert [field["value"] for field in critical["fields"]] == ["`0x%s`", "12345.0001 ETH", "`N/A`", "0.801", "31.5 Gwei"]
+    assert [field["value"] for field in critical["fields"]] == [
+        "`0x%s`", "12345.0001 ETH", "`N/A`", "0.801", "31.5 Gwei"
+    ]
     assert [field["value"] for field in medium["fields"]] == ["`N/A`", "0.000", "2.68 ETH", "0", "98.8%"]
     assert (critical["color"], critical["ts"]) == ("#FF0000", at(seconds=1).timestamp())
     assert json.loads(critical["message"]) == {
@@ -93,7 +100,9 @@ def test_chat_messages_round_the_written_number_half_up(spark):
 
 def test_emails_print_what_is_missing_as_none(spark):
     flags = {"is_large_transaction": True, "is_high_gas": "true", "has_contract_interaction": 1}
-    sent = TRANSACTION | {"value": 1.5e2, "gas_price": None, "block_number": "7", "to_address": "", "characteristics": flags}
+    sent = TRANSACTION | {
+        "value": 1.5e2, "gas_price": None, "block_number": "7", "to_address": "", "characteristics": flags
+    }
     decoded = decode(spark, [message(sent), message(TRANSACTION | {"value": 11})])
     (email,) = rows(notifications.emails(decoded, Alerting(explorer_url="https://explorer.invalid/")))
     assert email["subject"] == "[HIGH] Alert - transaction"
@@ -131,7 +140,8 @@ def test_the_last_alert_to_arrive_wins_its_id_in_any_order_of_writing(spark, war
 def test_gauges_keep_the_latest_reading(spark):
     values = [message(TRANSACTION | {"value": value}, at(hours=hour)) for hour, value in enumerate((5, 7, 0))]
     updates = [message(UPDATE | {"wallet_address": "0xa", "score": score}) for score in (0.9, 0.85)] + [message(UPDATE)]
-    assert tuples(alert_metrics.latest_gauges(decode(spark, values, updates)), "gauge", "wallet_address", "reading") == [
+    gauges = alert_metrics.latest_gauges(decode(spark, values, updates))
+    assert tuples(gauges, "gauge", "wallet_address", "reading") == [
         ("transaction_value", "unknown", 7.0),
         ("wallet_score", "0xa", 0.85),
         ("wallet_score", "unknown", 0.0),
@@ -141,5 +151,6 @@ def test_gauges_keep_the_latest_reading(spark):
 def test_the_histogram_includes_its_bounds_and_skips_unknown_durations(spark):
     timed = messages(spark, *(message(None, processing_seconds=s) for s in (0.005, 0.0051, 10.0, 11.0, None, math.nan)))
     histogram = keyed(alert_metrics.latency_histogram(timed), "bucket")
-    assert [histogram[bound]["cumulative_count"] for bound in ("0.005", "0.01", "7.5", "10.0", "+Inf")] == [1, 2, 2, 3, 4]
+    bounds = "0.005", "0.01", "7.5", "10.0", "+Inf"
+    assert [histogram[bound]["cumulative_count"] for bound in bounds] == [1, 2, 2, 3, 4]
     assert {(row["total_count"], round(row["total_seconds"], 4)) for row in histogram.values()} == {(4, 21.0101)}

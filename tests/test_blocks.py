@@ -44,10 +44,11 @@ def test_entries_are_normalised(spark):
 
 
 def test_every_entry_is_either_kept_or_rejected_with_a_reason(spark):
+    required = "from_address", "gas_price", "gas", "value_wei"
     bad = [
         (None, "null_entry"),
         (entry(None), "missing_hash"),
-        *((entry("0x1", **{name: None}), f"missing_{name}") for name in ("from_address", "gas_price", "gas", "value_wei")),
+        *((entry("0x1", **{name: None}), f"missing_{name}") for name in required),
         *((entry("0x1", value_wei=text), "bad_value_wei") for text in ("", "-1", "1e5", "0x1", "1\n", "9" * 37)),
     ]
     listed = block(1, [*(each for each, _ in bad), entry("0xgood", value_wei="9" * 36)])
@@ -107,7 +108,9 @@ def test_lost_ranges_and_halts(spark, at_any_size):
 
 
 def test_reconciliation_counts_rejected_entries_too(spark):
-    landed = blocks(spark, block(5, [entry("0x1"), entry("0x2", gas=None), None, entry(None)]), block(4, [entry("0x1")]))
+    landed = blocks(
+        spark, block(5, [entry("0x1"), entry("0x2", gas=None), None, entry(None)]), block(4, [entry("0x1")])
+    )
     unmatched = chain.unmatched_receipts(landed, receipts(spark, receipt("0x2"), receipt("0x3"), receipt("0x3")))
     assert tuples(unmatched) == [("0x1", "no_receipt", 4), ("0x3", "no_transaction", None)]
 
@@ -133,7 +136,9 @@ def test_a_candidate_is_a_step_above_a_limit_or_watched(spark, at_any_size):
 
 def test_block_summaries_list_three_candidates_and_empty_blocks(spark, at_any_size):
     large = {"value_wei": str(11 * ETH)}
-    busy = block(1, [entry("0x9", **large), entry("0x8"), entry("0x7"), entry("0x6", from_address="0xW"), entry("0x5", **large)])
+    busy = block(
+        1, [entry("0x9", **large), entry("0x8"), entry("0x7"), entry("0x6", from_address="0xW"), entry("0x5", **large)]
+    )
     summaries = block_summaries(
         blocks(spark, busy, busy, block(2, None), block(3, [None])),
         receipts(spark, receipt("0x7", [transfer_log()]), receipt("0x8", [transfer_log(log_data="0x")])),

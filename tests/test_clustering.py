@@ -22,7 +22,9 @@ def profiles(spark, by_address: dict[str, dict]):
 def test_planted_groups_get_the_right_names(spark):
     marked = {category: {feature: 9.0} for category, feature in MARKS.items()} | {"retail": {}}
     planted = profiles(spark, {f"{category} {n}": own for category, own in marked.items() for n in range(20)})
-    assert all(address.startswith(category) for address, category in tuples(with_clusters(planted), "from_address", "category"))
+    assert all(
+        address.startswith(category) for address, category in tuples(with_clusters(planted), "from_address", "category")
+    )
     assert set(tuples(with_clusters(planted, naming="index"), "cluster", "category")) == set(enumerate(CATEGORIES))
 
 
@@ -36,7 +38,7 @@ def test_every_cluster_is_used_if_there_are_enough_distinct_wallets(spark, disti
 
 
 def test_a_constant_feature_scales_to_zero(spark):
-    scaled = scaled_features(profiles(spark, {"0xa": {"total_volume": 1.0}, "0xb": {"total_volume": 3.0}, "0xc": {"total_volume": 5.0}}))
+    scaled = scaled_features(profiles(spark, {f"0x{volume}": {"total_volume": volume} for volume in (1.0, 3.0, 5.0)}))
     assert tuples(scaled, "total_volume", "mev_score") == [(0.5, 0.0), (1.5, 0.0), (2.5, 0.0)]
 
 
@@ -61,5 +63,7 @@ def test_the_scheduled_run_equals_the_last_run_of_the_backfill(spark, data_root)
     last_run = f"""SELECT {columns}, rank IS NOT NULL AS is_qualified FROM ({all_statements()["backfill_daily_scores"]})
         QUALIFY run_date = max(run_date) OVER ()"""
     staged = wallets.batch_wallet_scoring(spark, str(data_root / "sf0.01"))
-    assert_same_rows(rows(staged.select(*columns.split(", "), "is_qualified")), sql_rows(data_root / "sf0.01", last_run))
+    assert_same_rows(
+        rows(staged.select(*columns.split(", "), "is_qualified")), sql_rows(data_root / "sf0.01", last_run)
+    )
     assert sorted(category for _, category in set(tuples(staged, "cluster", "category"))) == sorted(CATEGORIES)

@@ -30,7 +30,8 @@ def test_active_wallets_on_the_sample_tables(spark, data_root):
 
 
 def test_a_week_is_seven_calendar_days_whether_or_not_they_have_rows(spark):
-    sent = [transaction(f"0x{day}", block_timestamp=at(days=day), to_address=to) for day, to in ((0, "0xb"), (6, ""), (7, None))]
+    recipients = {0: "0xb", 6: "", 7: None}
+    sent = [transaction(f"0x{day}", block_timestamp=at(days=day), to_address=to) for day, to in recipients.items()]
     assert [row[1:] for row in tuples(active_wallet_estimates(transactions(spark, *sent)))] == [
         (1, 1, 1, 1),
         (1, 2, 0, 1),
@@ -57,7 +58,8 @@ def test_estimates_hold_beyond_the_sizes_that_sketches_count_exactly(spark):
 
 
 def test_gas_price_bands_on_the_sample_tables(spark, data_root):
-    per_hour = "SELECT date_trunc('hour', block_timestamp) AS hour, list(gas_price) AS paid FROM blockchain_transactions GROUP BY ALL"
+    per_hour = """SELECT date_trunc('hour', block_timestamp) AS hour, list(gas_price) AS paid
+        FROM blockchain_transactions GROUP BY ALL"""
     prices = {row["hour"]: row["paid"] for row in sql_rows(data_root / "sf0.1", per_hour)}
     bands = keyed(reports.approx_gas_price_bands(spark, str(data_root / "sf0.1")), "hour_start")
     assert set(bands) == set(prices)

@@ -22,7 +22,9 @@ def read(spark, column, payloads):
 
 
 def test_anything_but_exactly_one_object_is_rejected(spark):
-    broken = [None, "", " ", "null", "5", '"{}"', "[]", "[{}]", "{bad", '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
+    broken = [
+        None, "", " ", "null", "5", '"{}"', "[]", "[{}]", "{bad", '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}'
+    ]
     broken += ['{"a": 01}', '{"a": "x\ty"}', "{} x", "{}{}", "{},{}", "{}]", "{}}", "{},", "{}\n{}", "{} // note"]
     assert read(spark, "reject_reason", broken) == dict.fromkeys(broken, "not_object")
     fine = ["{}", ' \n{ "memo" : [1, {"value": null}] }\t', '{"Value": "x"}', '{"memo": 1, "memo": 2}']
@@ -54,7 +56,9 @@ def test_numbers_are_read_as_written(spark):
 
 
 def test_other_fields_of_the_wrong_type_are_null(spark):
-    wrong = {"hash": 5, "from_address": ["0xa"], "to_address": True, "block_number": "7", "gas_used": 1.5, "status": 2**31}
+    wrong = {
+        "hash": 5, "from_address": ["0xa"], "to_address": True, "block_number": "7", "gas_used": 1.5, "status": 2**31
+    }
     (row,) = rows(parse(spark, [payload(**wrong)]))
     assert row["reject_reason"] is None
     assert {name: row[name] for name in wrong} == dict.fromkeys(wrong)
@@ -62,7 +66,9 @@ def test_other_fields_of_the_wrong_type_are_null(spark):
 
 
 def test_block_time_is_utc_text_of_one_form(spark):
-    unreadable = ["2024-03-01 02:30:00", "2024-03-01T02:30:00Z", "2024-03-01T02:30:00.5", "2024-03-01", "2024-3-1T2:30:00"]
+    unreadable = [
+        "2024-03-01 02:30:00", "2024-03-01T02:30:00Z", "2024-03-01T02:30:00.5", "2024-03-01", "2024-3-1T2:30:00"
+    ]
     unreadable += ["2024-02-30T00:00:00", "2024-03-01T24:00:00", "2024-03-01T02:30:00\n", 1709260200, None]
     expected = {payload(block_timestamp=text): None for text in unreadable}
     expected[payload(block_timestamp="2024-03-10T02:30:00")] = at(days=9, hours=2, minutes=30)
@@ -82,7 +88,9 @@ def test_scores_of_messages(spark):
         '{"value": 11, "gas_price": 2e11, "token_transfers": [{}]}': 1.0,
     }
     assert keyed(score_messages(parse(spark, [*expected, "[]"])), "payload", "score") == expected
-    strict = score_messages(parse(spark, ["{}", '{"input_data": "0x"}', '{"input_data": "0x1"}']), Scoring(strict_calldata=True))
+    strict = score_messages(
+        parse(spark, ["{}", '{"input_data": "0x"}', '{"input_data": "0x1"}']), Scoring(strict_calldata=True)
+    )
     assert tuples(strict, "score") == [(0.0,), (0.0,), (0.3,)]
 
 
@@ -111,7 +119,8 @@ def test_an_alert_writes_its_nulls_out(spark):
 def test_monitoring_limits_are_strict(spark):
     on_limits = payload(value=100, gas_price=500 * GWEI)
     beyond = payload(value=100.5, gas_price=500 * GWEI + 1, token_transfers=[{}])
-    assert tuples(threshold_alerts(score_messages(parse(spark, [on_limits, beyond]))), "rule", "observed", "threshold") == [
+    raised = threshold_alerts(score_messages(parse(spark, [on_limits, beyond])))
+    assert tuples(raised, "rule", "observed", "threshold") == [
         ("high_confidence", 1.0, 0.9),
         ("large_transaction", 100.5, 100.0),
         ("unusual_gas", 500.000000001, 500.0),

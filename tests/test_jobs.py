@@ -56,7 +56,8 @@ def test_unreadable_blocks_fail_the_run(spark, warehouse, tmp_path, landing_form
     # A deliberately damaged file, made up for the test.
     damaged = tmp_path / "blocks"
     damaged.write_text('{"block_number": 1, "block_time": 1, "txs": [{"ha')
-    with configured(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Exception, match="FAILED_READ"):
+    lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
+    with configured(spark, lenient), pytest.raises(Exception, match="FAILED_READ"):
         lake.ingest_blocks(read_files(spark, str(damaged), schemas.BLOCKS, landing_format), receipts(spark), warehouse)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_files(spark, str(tmp_path / "missing"), schemas.BLOCKS, landing_format)
@@ -106,7 +107,7 @@ def test_validation_lists_and_counts_every_rule(spark, warehouse, tmp_path):
         ("twice", "value_too_low", 2),
     ]
     counts = keyed(warehouse.rule_counts.read(), "rule", "violations")
-    assert [counts[rule] for rule in ("gas_price_too_high", "value_too_low", "null_gas_limit", "null_hash")] == [0, 1, 1, 0]
+    assert counts.items() >= {"gas_price_too_high": 0, "value_too_low": 1, "null_gas_limit": 1, "null_hash": 0}.items()
 
     sent.drop("status").withColumn("value", F.col("value").cast("double")).write.parquet(str(tmp_path / "drifted"))
     with pytest.raises(SchemaMismatch, match="value should be .* but is double; status should be int but is missing"):
@@ -127,7 +128,9 @@ def test_wallet_stats_survive_repeated_and_stopped_loads(spark, warehouse, monke
         lake.update_wallet_stats(second, warehouse)
     for load in (first, second, second):
         lake.update_wallet_stats(load, warehouse)
-    stats = tuples(warehouse.wallet_stats.read(), "from_address", "transaction_count", "total_volume", "unique_recipients")
+    stats = tuples(
+        warehouse.wallet_stats.read(), "from_address", "transaction_count", "total_volume", "unique_recipients"
+    )
     assert stats == [("0xa", 3, 7, 2), ("0xquiet", 1, 5, 0)]
 
 
@@ -156,7 +159,9 @@ def test_a_scoring_run_replaces_the_staging_tables_unless_its_period_is_empty(sp
 def test_refreshing_production_again_changes_nothing(spark, warehouse):
     known = [published("0xa", 0.1, wallet_category="whale"), published("0xsilent", 0.7)]
     production.import_wallets(table(spark, schemas.PUBLISHED_WALLETS, known), warehouse)
-    sent = transactions(spark, transaction("0xa", 20, gas_price=200 * GWEI), transaction("0xnew", block_timestamp=at(days=1)))
+    sent = transactions(
+        spark, transaction("0xa", 20, gas_price=200 * GWEI), transaction("0xnew", block_timestamp=at(days=1))
+    )
     balances = table(spark, schemas.BALANCES, [{"address": "0xA", "balance_wei": 1_000 * ETH, "fetched_at": START}])
     names = ("wallets", "wallet_insights", "enriched_transactions", "alerted_transactions", "daily_performance")
     names += ("daily_pnl", "wallet_risk")
@@ -203,6 +208,8 @@ def test_a_foreign_table_may_hold_doubles_and_maps(spark, tmp_path):
 
 
 def test_nested_columns_survive_a_flat_format(spark, tmp_path):
-    sent = transactions(spark, transaction(value="1.000000000000000001", token_transfers=[transfer("0xa", None, 2**200)]))
+    sent = transactions(
+        spark, transaction(value="1.000000000000000001", token_transfers=[transfer("0xa", None, 2**200)])
+    )
     external.export(sent, "csv", {"path": str(tmp_path / "flat"), "header": "true"})
     assert rows(external.read_transactions(spark, str(tmp_path / "flat"), "csv", {"header": "true"})) == rows(sent)

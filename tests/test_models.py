@@ -62,7 +62,9 @@ def test_f_statistics_of_degenerate_features(spark):
     wallets = [(0, 0.1, 1.0, 1.0), (0, 0.1, 1.0, None), (1, 0.1, 2.0, 2.0), (1, 0.1, 2.0, 5.0)]
     labelled = literal_rows(spark, wallets, "label int, constant double, perfect double, usual double")
     names = ["constant", "perfect", "usual"]
-    assert selection.f_statistics(labelled, names) == {"constant": None, "perfect": math.inf, "usual": pytest.approx(3.6)}
+    assert selection.f_statistics(labelled, names) == {
+        "constant": None, "perfect": math.inf, "usual": pytest.approx(3.6)
+    }
     assert selection.f_statistics(labelled.where("label = 1"), names) == dict.fromkeys(names)
 
 
@@ -73,7 +75,9 @@ def test_features_can_be_excluded(prepared):
 
 def test_roc_area_counts_ties_half_in_every_group(spark, at_any_size):
     rng = np.random.default_rng(5)
-    judged = [{"run": run, "label": int(rng.integers(2)), "x": float(rng.integers(20))} for run in "ab" for _ in range(200)]
+    judged = [
+        {"run": run, "label": int(rng.integers(2)), "x": float(rng.integers(20))} for run in "ab" for _ in range(200)
+    ]
     frame = literal_rows(spark, [*(row.values() for row in judged), ("c", 1, 0.0)], "run string, label int, x double")
     expected = {run: pairwise_auc([row for row in judged if row["run"] == run], score="x") for run in "ab"}
     assert keyed(metrics.roc_auc(frame, "x", ["run"]), "run", "auc") == pytest.approx(expected | {"c": None})
@@ -93,7 +97,9 @@ def test_each_classifier_ranks_held_out_wallets_well(spark, folder, query):
     judged = keyed(query(spark, folder), "from_address")
     split = keyed(models.stratified_split(spark, folder), "from_address", "split")
     assert {address: row["split"] for address, row in judged.items()} == split
-    assert all(0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in judged.values())
+    assert all(
+        0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in judged.values()
+    )
     assert pairwise_auc([row for row in judged.values() if row["split"] == "test"]) >= 0.9
 
 

@@ -44,10 +44,14 @@ def test_net_flows_are_exact_and_skip_incomplete_transfers(spark):
 
 
 def test_top_tokens_rank_by_wallets_then_transfers_then_name(spark, at_any_size):
-    takers = {"two wallets": ["0xa", "0xb"], "thrice": ["0xa"] * 3, "b": ["0xa"], "a": ["0xb", "0xlow"], "no": ["0xlow"]}
+    takers = {
+        "two wallets": ["0xa", "0xb"], "thrice": ["0xa"] * 3, "b": ["0xa"], "a": ["0xb", "0xlow"], "no": ["0xlow"]
+    }
     sent = transaction(token_transfers=[transfer(None, to, None, token) for token, own in takers.items() for to in own])
     wallets = [published("0xa", 0.7), published("0xb", 0.9), published("0xlow", 0.69)]
-    ranked = tokens.top_wallet_tokens(transactions(spark, sent, sent), table(spark, schemas.PUBLISHED_WALLETS, wallets), 3)
+    ranked = tokens.top_wallet_tokens(
+        transactions(spark, sent, sent), table(spark, schemas.PUBLISHED_WALLETS, wallets), 3
+    )
     assert tuples(ranked.drop("block_date")) == [(1, "two wallets", 2, 2), (2, "thrice", 1, 3), (3, "a", 1, 1)]
 
 
@@ -86,9 +90,13 @@ def test_arbitrage_needs_an_unbroken_profitable_loop(spark):
 
 
 def test_liquidations_are_known_by_method_or_by_event(spark):
-    moves = {"token_transfers": [transfer("0xa", "0xpool", 100, "debt"), transfer("0xborrower", "0xa", 7, "collateral")]}
+    moves = {
+        "token_transfers": [transfer("0xa", "0xpool", 100, "debt"), transfer("0xborrower", "0xa", 7, "collateral")]
+    }
     direct = {"input_data": mev.LIQUIDATION_METHODS[0].upper() + "00", **moves}
-    sent = [transaction(**direct), transaction(hash="0xbot", **moves), transaction(status=0, **direct), transaction(**moves)]
+    sent = [
+        transaction(**direct), transaction(hash="0xbot", **moves), transaction(status=0, **direct), transaction(**moves)
+    ]
     logged = receipts(spark, receipt("0xbot", [None, transfer_log(topics=[mev.LIQUIDATION_TOPICS[1]])]))
     assert tuples(mev.liquidation_gains(transactions(spark, *sent, *sent), logged)) == [
         ("0xa", "collateral", 0, 2, "0", "14", "14", True),
@@ -119,8 +127,12 @@ def search(links, sources):
         onward[address].append(neighbour)
     reached, level = {}, sorted((0, source, source) for source in sources)
     while level:
-        fresh = {address: reached.setdefault(address, (hops, origin)) for hops, origin, address in level if address not in reached}
-        level = sorted((hops + 1, origin, other) for address, (hops, origin) in fresh.items() for other in onward[address])
+        following = []
+        for hops, origin, address in level:
+            if address not in reached:
+                reached[address] = hops, origin
+                following += [(hops + 1, origin, neighbour) for neighbour in onward[address]]
+        level = sorted(following)
     return reached
 
 
@@ -172,7 +184,9 @@ def test_which_transfers_make_links(spark):
 def test_profit_is_what_came_in_less_what_went_out_and_gas(spark):
     gas = {"gas_price": 10**6 * GWEI, "gas_used": 100}
     paid = transaction("0xa", 5, **gas)
-    sent = transactions(spark, paid, paid, transaction("0xa", 99, status=0, **gas), transaction("0xb", 2, to_address="0xa", **gas))
+    sent = transactions(
+        spark, paid, paid, transaction("0xa", 99, status=0, **gas), transaction("0xb", 2, to_address="0xa", **gas)
+    )
     balances = table(spark, schemas.BALANCES, [{"address": "0xA", "balance_wei": 32 * ETH, "fetched_at": START}])
     assert tuples(exposure.daily_pnl(sent, balances), "wallet_address", "pnl_estimate", "return_on_balance") == [
         ("0xa", Decimal("-3.2"), -0.1),
@@ -182,8 +196,12 @@ def test_profit_is_what_came_in_less_what_went_out_and_gas(spark):
 
 def test_risk_runs_from_steady_to_reckless(spark):
     steady = [transaction("steady", to_address=f"0x{number}") for number in range(100)]
-    sent = transactions(spark, *steady, transaction("reckless", status=0, gas_price=900 * GWEI), transaction("unpublished"))
+    sent = transactions(
+        spark, *steady, transaction("reckless", status=0, gas_price=900 * GWEI), transaction("unpublished")
+    )
     wallets = [published("steady", 0.9), published("reckless", 0.9), published("unknown", 0.9)]
     wallets.append(published("dormant", 0.9, success_rate=0.5, transaction_count=50))
-    risks = keyed(exposure.risk_scores(sent, table(spark, schemas.PUBLISHED_WALLETS, wallets)), "wallet_address", "risk_score")
+    risks = keyed(
+        exposure.risk_scores(sent, table(spark, schemas.PUBLISHED_WALLETS, wallets)), "wallet_address", "risk_score"
+    )
     assert risks == pytest.approx({"steady": 0.0035, "dormant": 0.5, "reckless": 0.998, "unknown": 1.0})

@@ -86,7 +86,9 @@ def test_each_block_is_published_once(replay, warehouse, topic):
     replay.run(start, "raw_blocks")
     published = read_payloads(topic.read(), schemas.TRANSACTIONS).drop("message_id")
     assert_same_rows(rows(published), replay.expected("stream_new_blocks"))
-    assert_same_rows(rows(warehouse.unpublished_entries.read().drop("entry")), replay.expected("rejected_block_entries"))
+    assert_same_rows(
+        rows(warehouse.unpublished_entries.read().drop("entry")), replay.expected("rejected_block_entries")
+    )
 
 
 def test_scoring_carries_wallet_state_across_restarts(replay, warehouse, topic):
@@ -131,7 +133,8 @@ def test_the_live_tables(replay, warehouse):
     for query, table in stored.items():
         assert_same_rows(rows(table), replay.expected(query))
 
-    per_hour = f"""SELECT date_trunc('hour', received_at) AS hour, list(epoch_ms(received_at) - epoch_ms(block_timestamp)) AS ms
+    per_hour = f"""SELECT date_trunc('hour', received_at) AS hour,
+               list(epoch_ms(received_at) - epoch_ms(block_timestamp)) AS ms
         FROM ({STATEMENTS["parse_transaction_feed"]}) JOIN transaction_feed USING (message_id)
         WHERE block_timestamp IS NOT NULL GROUP BY ALL"""
     delays = {row["hour"]: row["ms"] for row in sql_rows(replay.source, per_hour)}
@@ -219,6 +222,8 @@ def test_topic_locations(spark, capsys):
 
 def test_kafka_records_get_distinct_ids_in_offset_order(spark):
     records = [(1, 7, START, b"second"), (0, 8, START, b"third"), (0, 7, START, "första".encode())]
-    found = messages_from_kafka(literal_rows(spark, records, "partition int, offset bigint, timestamp timestamp, value binary"))
+    found = messages_from_kafka(
+        literal_rows(spark, records, "partition int, offset bigint, timestamp timestamp, value binary")
+    )
     assert [text for _, text in tuples(found, "message_id", "payload")] == ["första", "second", "third"]
     assert found.dtypes == messages(spark).dtypes

@@ -72,7 +72,8 @@ def test_equal_scores_rank_by_address(spark, at_any_size):
 
 def test_limits_come_from_the_settings(spark):
     sent = transactions(spark, *strong(count=2))
-    assert scoring.scored_wallets(sent, Scoring(threshold=0.7, min_volume=2_000, min_transactions=2)).first().is_qualified
+    lenient = Scoring(threshold=0.7, min_volume=2_000, min_transactions=2)
+    assert scoring.scored_wallets(sent, lenient).first().is_qualified
 
 
 def test_the_latest_successful_balance_reading_counts(spark):
