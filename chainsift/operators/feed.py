@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,12 +11,13 @@ from pyspark.sql.types import StructType
 from chainsift import schemas
 from chainsift.functions import json_values as json
 from chainsift.functions.clock import parse_utc
+from chainsift.session import checkpoint
 
 ARRIVAL_ORDER = ("received_at", "message_id")
 
 _TEXT_FIELDS = ("hash", "from_address", "to_address", "input_data", "contract_address")
 _WHOLE_FIELDS = {"block_number": "bigint", "gas_used": "bigint", "gas_limit": "bigint", "status": "int"}
-_FIELDS = (*_TEXT_FIELDS, *_WHOLE_FIELDS, "block_timestamp", "value", "gas_price", "token_transfers")
+FIELDS = (*_TEXT_FIELDS, *_WHOLE_FIELDS, "block_timestamp", "value", "gas_price", "token_transfers")
 
 _POSITION_BITS = 24
 
@@ -49,7 +52,7 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     }
     is_accepted = F.col("reject_reason").isNull()
     return (
-        messages.select(*ARRIVAL_ORDER, "payload", json.parse_object(F.col("payload"), _FIELDS).alias("_document"))
+        messages.select(*ARRIVAL_ORDER, "payload", json.parse_object(F.col("payload"), FIELDS).alias("_document"))
         .withColumns(numbers)
         .withColumn("reject_reason", json.computed_once(reason))
         .withColumns({name: F.when(is_accepted, field) for name, field in fields.items()})
@@ -62,9 +65,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull())
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The messages with a reject reason."""
-    return parsed.where(F.col("reject_reason").isNotNull())
+def sort_out(parsed: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The accepted messages with the given fields, and the rejected ones with their payload, from one parse."""
+    is_rejected = F.col("reject_reason").isNotNull()
+    payload = F.when(is_rejected, F.col("payload")).alias("payload")
+    both = checkpoint(parsed.select(*ARRIVAL_ORDER, "reject_reason", payload, *fields))
+    return accepted(both), both.where(is_rejected)
 
 
 def require_stored_columns(parsed: DataFrame) -> DataFrame:

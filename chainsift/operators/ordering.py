@@ -40,6 +40,7 @@ def with_running_totals(
     return (
         segments.withColumn("_is_own", F.lit(True))
         .unionByName(carried, allowMissingColumns=True)
+        .transform(_task_per_segment, segments)
         .withColumns({name: F.sum(name).over(so_far) for name in totals})
         .where("_is_own")
         .drop(_SEGMENT, "_is_own")
@@ -64,7 +65,8 @@ def with_neighbours(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     ).dropna(how="all", subset=["_before", "_after"])
 
     inside = Window.partitionBy(_SEGMENT, *keys).orderBy(*order)
-    return segments.join(F.broadcast(seams), part == F.col("_part"), "left").select(
+    joined = segments.join(F.broadcast(seams), part == F.col("_part"), "left")
+    return _task_per_segment(joined, segments).select(
         *frame.columns,
         F.coalesce(F.lag(value).over(inside), "_before").alias("previous"),
         F.coalesce(F.lead(value).over(inside), "_after").alias("following"),
@@ -74,3 +76,8 @@ def with_neighbours(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
 def _segments(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range bounds are drawn anew for every job, so they are pinned before being read twice.
     return checkpoint(frame.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id()))
+
+
+def _task_per_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    # Left to itself, the window would hash the segments and pile several of them into one task.
+    return rows.repartitionById(max(segments.rdd.getNumPartitions(), 1), _SEGMENT)

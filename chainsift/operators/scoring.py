@@ -14,6 +14,7 @@ from chainsift.functions.clock import is_utc_midnight, utc_date
 from chainsift.operators.ordering import with_position
 from chainsift.operators.periods import between, date_span
 from chainsift.operators.profiles import full_profiles
+from chainsift.operators.skew import split_hot
 from chainsift.session import checkpoint
 from chainsift.settings import Scoring
 
@@ -53,17 +54,27 @@ def run_summary(scored: DataFrame, thresholds: Mapping[str, float], scoring: Sco
 
 
 def daily_score_history(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """What the batch run would have given on every past date, all dates in one pass over the lake."""
+    """What the batch run would have given on every past date, for all dates at once.
+
+    Every transaction belongs to a week of runs. An ordinary wallet's transactions are brought together
+    before they are copied into their runs, so that the copies are aggregated without being shuffled.
+    """
     first, last = date_span(transactions)
-    # A run ends on the midnight that starts its date, so only a row at midnight is in its own date's run.
-    days_ahead = F.sequence((~is_utc_midnight("block_timestamp")).cast("int"), F.lit(scoring.window_days))
-    in_runs = (
-        transactions.withColumn("_days_ahead", F.explode(days_ahead))
-        .withColumn("run_date", F.date_add(utc_date("block_timestamp"), "_days_ahead"))
-        .where((F.col("run_date") > F.lit(first)) & (F.col("run_date") <= F.lit(last)))
-    )
     columns = ["run_date", "from_address", "transaction_count", "total_volume", "score"]
-    scored = checkpoint(scored_wallets(in_runs, scoring, per=["run_date"]).select(*columns, "is_qualified"))
+
+    def score_every_run(rows: DataFrame) -> DataFrame:
+        # A run ends on the midnight that starts its date, so only a row at midnight is in its own date's run.
+        days_ahead = F.sequence((~is_utc_midnight("block_timestamp")).cast("int"), F.lit(scoring.window_days))
+        in_runs = (
+            rows.withColumn("_days_ahead", F.explode(days_ahead))
+            .withColumn("run_date", F.date_add(utc_date("block_timestamp"), "_days_ahead"))
+            .where((F.col("run_date") > F.lit(first)) & (F.col("run_date") <= F.lit(last)))
+        )
+        return scored_wallets(in_runs, scoring, per=["run_date"]).select(*columns, "is_qualified")
+
+    ordinary, oversized = split_hot(transactions, ["from_address"])
+    scored = score_every_run(ordinary.repartition("from_address"))
+    scored = checkpoint(scored if oversized is None else scored.union(score_every_run(oversized)))
     unranked = scored.where(~F.col("is_qualified"))
     return rank_qualified(scored, ["run_date"]).unionByName(unranked, allowMissingColumns=True).select(*columns, "rank")
 

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark drops the files of a checkpoint once no DataFrame needs them, which long streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same plans in every micro-batch, and they outgrow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,6 +5,7 @@ Each table expects one writer at a time. A table that was never written reads as
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
@@ -122,7 +123,9 @@ class DayTable(Table):
         self._finish_stopped_merge()
         if self.folder.exists():
             rows = without_stored(rows, self.read(), keys)
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        # All jobs stage their files under attempt 0 by default, where this one would pick up those of a killed one.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.folder.path)
 
     def merge(
         self,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.operators import blocks as chain
 from chainsift.operators.feed import transaction_messages
-from chainsift.operators.skew import stored_for
+from chainsift.operators.skew import lookup_join, stored_for
 from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
 from chainsift.sources.topics import Topic
@@ -37,7 +37,7 @@ def start_block_publisher(
         transactions = chain.block_transactions(fresh)
         # When the batch is small, Spark moves this filter down to the scan and no other receipt is shuffled.
         outcomes = stored_for(chain.receipt_outcomes(read_receipts()), transactions, ["hash"])
-        complete = chain.assume_missing_receipts(transactions.join(outcomes, "hash", "left"))
+        complete = chain.assume_missing_receipts(lookup_join(transactions, outcomes, ["hash"], "block_number"))
         run_together(
             batch.sparkSession,
             [

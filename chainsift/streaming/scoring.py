@@ -14,6 +14,10 @@ from chainsift.sources.topics import Topic
 from chainsift.sources.warehouse import Warehouse
 from chainsift.streaming.runner import start
 
+_COMMON_FIELDS = ("hash", "from_address", "to_address", "value", "gas_price")
+_ALERT_FIELDS = (*_COMMON_FIELDS, "stated_gas_price", "block_number", "call_data", "moves_tokens")
+_WALLET_FIELDS = (*_COMMON_FIELDS, "status")
+
 
 def start_scoring(
     messages: DataFrame, alert_topic: Topic, wallet_topic: Topic, warehouse: Warehouse, settings: Settings = Settings()
@@ -32,11 +36,10 @@ def start_transaction_alerts(
     quarantine = warehouse.unscored_messages
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_transactions(batch)
-        alerts = alert_messages(score_messages(parsed, settings.scoring), settings.scoring)
+        accepted, rejected = feed.sort_out(feed.parse_transactions(batch), _ALERT_FIELDS)
+        alerts = alert_messages(score_messages(accepted, settings.scoring), settings.scoring)
         run_together(
-            batch.sparkSession,
-            [lambda: topic.append(alerts, batch_id), lambda: quarantine.append(feed.rejected(parsed), batch_id)],
+            batch.sparkSession, [lambda: topic.append(alerts, batch_id), lambda: quarantine.append(rejected, batch_id)]
         )
 
     outputs = [topic, quarantine]
@@ -66,6 +69,5 @@ def start_wallet_updates(
             ],
         )
 
-    needed = [*feed.ARRIVAL_ORDER, "hash", "from_address", "to_address", "value", "status", "gas_price"]
-    sent = sent_by_someone(feed.parse_transactions(messages)).select(*needed)
+    sent = sent_by_someone(feed.parse_transactions(messages)).select(*feed.ARRIVAL_ORDER, *_WALLET_FIELDS)
     return start(sent, advance, warehouse.checkpoints / "wallet_updates", [topic, state], settings.streaming)

@@ -23,18 +23,13 @@ def start_staging_load(messages: DataFrame, warehouse: Warehouse, settings: Sett
     table, quarantine = warehouse.staged_transactions, warehouse.unstaged_messages
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked = feed.require_stored_columns(feed.parse_transactions(batch))
-        valid = (
-            feed.accepted(checked)
-            .withColumns({"created_at": F.col("received_at"), "block_date": utc_date("block_timestamp")})
-            .select(*table.schema.names, "message_id")
+        valid, invalid = feed.sort_out(feed.require_stored_columns(feed.parse_transactions(batch)), feed.FIELDS)
+        rows = first_per_key(valid, ["hash"], feed.ARRIVAL_ORDER).withColumns(
+            {"created_at": F.col("received_at"), "block_date": utc_date("block_timestamp")}
         )
         run_together(
             batch.sparkSession,
-            [
-                lambda: table.insert_missing(first_per_key(valid, ["hash"], ["created_at", "message_id"]), ["hash"]),
-                lambda: quarantine.append(feed.rejected(checked), batch_id),
-            ],
+            [lambda: table.insert_missing(rows, ["hash"]), lambda: quarantine.append(invalid, batch_id)],
         )
 
     return start(messages, load, warehouse.checkpoints / "staging_load", [quarantine], settings.streaming)

@@ -67,6 +67,13 @@ def test_inserting_skips_keys_stored_on_any_day(folder, dated, at_any_size):
     assert amounts(table) == {"a": 1, "b": 2}
 
 
+def test_inserting_ignores_what_a_killed_insert_left_uncommitted(folder, dated):
+    table, rows = DayTable(folder, SCHEMA), dated(("a", 1, 0))
+    rows.write.partitionBy("block_date").parquet((folder / "_temporary/0/task_0_0000_m_000000").path)
+    table.insert_missing(rows, ["key"])
+    assert amounts(table) == {"a": 1}
+
+
 def test_a_merge_can_move_the_only_row_of_a_day(folder, dated):
     table = DayTable(folder, SCHEMA)
     table.replace_days(dated(("stays", 5, 0), ("moves", 1, 1), ("beside", 1, 2)))
