@@ -151,12 +151,13 @@ class Commands:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     given = vars(_parser().parse_args(arguments))
-    command, settings_file, overrides = given.pop("command"), given.pop("settings"), given.pop("set")
+    command = given.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chainsift").setLevel(logging.INFO)
     try:
-        settings = Settings.load(settings_file, overrides)
-        command(Commands(build_session(f"chainsift {command.__name__}"), settings), **given)
+        settings = Settings.load(given.pop("settings"), given.pop("set"))
+        spark = build_session(f"chainsift {command.__name__}", dict(given.pop("conf")))
+        command(Commands(spark, settings), **given)
     except JobError as problem:
         log.error("%s", problem)
         return 1
@@ -174,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chainsift", description="Wallet analytics on Apache Spark.")
     parser.add_argument("--settings", metavar="FILE", help="TOML settings file")
     parser.add_argument("--set", action="append", default=[], metavar="LINE", help="e.g. scoring.threshold=0.85")
+    pairs = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="Spark setting", **pairs)
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(command: Callable) -> argparse.ArgumentParser:
@@ -182,8 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     def add_options(job: argparse.ArgumentParser) -> None:
-        described = {"metavar": "KEY=VALUE", "help": "option of Spark's reader or writer; may be repeated"}
-        job.add_argument("--option", dest="options", type=_key_and_value, action="append", default=[], **described)
+        job.add_argument("--option", dest="options", help="option of Spark's reader or writer", **pairs)
 
     def add_source(job: argparse.ArgumentParser) -> None:
         job.add_argument("path", nargs="?")

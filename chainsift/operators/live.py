@@ -1,12 +1,14 @@
 """Running figures of the transaction topic. Each function takes parsed messages, as a stream or a table.
 
 The aggregates combine in every task before they reach the state store, so a busy sender costs no more
-than a quiet one. They set no watermark: a message counts however late it comes.
+than a quiet one. Unless a lateness is given, a message counts however late it comes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions import scores, signals
@@ -51,7 +53,7 @@ def counterparty_totals(parsed: DataFrame) -> DataFrame:
 def wallet_state(counterparties: DataFrame) -> DataFrame:
     """Stored `counterparty_totals`, rolled up to one row per sender."""
 
-    def sums(*names: str) -> list:
+    def sums(*names: str) -> list[Column]:
         return [F.sum(name).alias(name) for name in names]
 
     return counterparties.groupBy("address").agg(
@@ -63,16 +65,11 @@ def wallet_state(counterparties: DataFrame) -> DataFrame:
     )
 
 
-def hourly_bursts(parsed: DataFrame) -> DataFrame:
+def hourly_bursts(parsed: DataFrame, max_lateness_hours: int | None = None) -> DataFrame:
     """Senders that hit one recipient more than five times in a clock hour of block time."""
     return (
-        sent_by_someone(parsed)
-        .where(F.col("block_timestamp").isNotNull())
-        .groupBy(
-            "from_address",
-            F.coalesce("to_address", F.lit("")).alias("to_address"),
-            utc_hour("block_timestamp").alias("hour_start"),
-        )
+        _with_hour_start(sent_by_someone(parsed), "block_timestamp", max_lateness_hours)
+        .groupBy("from_address", F.coalesce("to_address", F.lit("")).alias("to_address"), "hour_start")
         .agg(
             F.count("*").alias("transaction_count"),
             F.sum("value").alias("total_volume"),
@@ -82,14 +79,13 @@ def hourly_bursts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def feed_delay(parsed: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
+def feed_delay(parsed: DataFrame, alerting: Alerting = Alerting(), max_lateness_hours: int | None = None) -> DataFrame:
     """Per hour of arrival: messages, those that missed the latency goal, and the median and 99th-percentile delay."""
     delay = F.unix_millis("received_at") - F.unix_millis("block_timestamp")
     percentiles = F.percentile_approx(delay, [0.5, 0.99], _DELAY_ACCURACY)
     return (
-        accepted(parsed)
-        .where(F.col("block_timestamp").isNotNull())
-        .groupBy(utc_hour("received_at").alias("hour_start"))
+        _with_hour_start(accepted(parsed), "received_at", max_lateness_hours)
+        .groupBy("hour_start")
         .agg(
             F.count("*").alias("messages"),
             F.count_if(delay >= alerting.latency_goal_ms).alias("slow_messages"),
@@ -114,3 +110,13 @@ def known_wallet_moves(parsed: DataFrame, watchlist: DataFrame, published: DataF
     return lookup_join(moves, known, ["wallet_address"], spread_by="message_id", how="inner").select(
         "message_id", "wallet_address", "is_watched", "wallet_score", "wallet_category", "hash", "to_address", "value"
     )
+
+
+def _with_hour_start(messages: DataFrame, time: str, max_lateness_hours: int | None) -> DataFrame:
+    timed = messages.where(F.col("block_timestamp").isNotNull()).withColumn("hour_start", utc_hour(time))
+    if max_lateness_hours is None:
+        return timed
+    # One time from the far future would move the watermark past every real one.
+    believable = timed.where(F.col(time) <= F.col("received_at") + timedelta(hours=1))
+    # The two extra hours allow for that margin, and for the hour that lies between a bucket's start and end.
+    return believable.withWatermark("hour_start", f"{max_lateness_hours + 2} hours")

@@ -17,7 +17,8 @@ RULES = ("gas_price_too_high", "value_too_low", "block_time_gap", "repeated_hash
 
 def schema_problems(actual: StructType, declared: str = schemas.TRANSACTIONS) -> list[str]:
     """A sentence for each declared column that is missing or has another type. Extra columns are fine."""
-    found = {field.name: field.dataType.simpleString() for field in actual}
+    # Writers differ in whether they mark a time as UTC; it is read as UTC either way.
+    found = {field.name: field.dataType.simpleString().replace("timestamp_ntz", "timestamp") for field in actual}
     expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(declared)}
     return [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"

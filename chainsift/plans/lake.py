@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift import schemas
 from chainsift.errors import SchemaMismatch
 from chainsift.functions.clock import as_instant, utc_date
 from chainsift.operators import quality
@@ -16,6 +17,7 @@ from chainsift.operators.profiles import additive_totals
 from chainsift.operators.rows import once_per_hash
 from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
+from chainsift.sources.inputs import read_files
 from chainsift.sources.warehouse import Warehouse
 
 
@@ -61,10 +63,10 @@ def read_scoring_period(warehouse: Warehouse, settings: Settings = Settings()) -
 
 def validate_transactions(path: str, warehouse: Warehouse, settings: Settings = Settings()) -> None:
     """Check the Parquet table at `path`, and store its violations and the count for each rule."""
-    # This one reader takes the schema from the files, because that is what is being checked.
-    transactions = warehouse.spark.read.option("mergeSchema", True).parquet(path)
-    if problems := quality.schema_problems(transactions.schema):
+    in_files = warehouse.spark.read.option("mergeSchema", True).parquet(path).schema
+    if problems := quality.schema_problems(in_files):
         raise SchemaMismatch(f"{path} does not have the declared columns: {'; '.join(problems)}")
+    transactions = read_files(warehouse.spark, path, schemas.TRANSACTIONS)
     warehouse.violations.replace(quality.violations(transactions, settings.validation))
     warehouse.rule_counts.replace(quality.rule_counts(transactions, warehouse.violations.read()))
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
-from graphlib import TopologicalSorter
+from collections.abc import Callable, Iterator
+from functools import cache
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +28,27 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def all_statements() -> dict[str, str]:
-    """For each query that has one, a DuckDB statement over views named like the input tables.
+    """The `statement` of every query that has one."""
+    return {name: statement(name) for name in all_queries() if name in _sql_files()}
+
+
+def statement(name: str) -> str:
+    """A query's result as a DuckDB statement, for a UTC session with views named like the input tables.
 
     A `.sql` file names the files that it builds on in a `-- uses:` line; they become its common tables.
     """
-    files = {
-        entry.name.removesuffix(".sql"): entry.read_text()
-        for area in AREAS
-        for entry in resources.files(area).iterdir()
-        if entry.name.endswith(".sql")
-    }
-    uses = {name: [used for line in _USES.findall(sql) for used in line.split(", ")] for name, sql in files.items()}
+    tables = (f"{part} AS (\n{_sql_files()[part]})" for part in dict.fromkeys(_parts(name)))
+    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
+
 
-    def needed(name: str) -> dict[str, list[str]]:
-        return {name: uses[name]} | {part: own for used in uses[name] for part, own in needed(used).items()}
+def _parts(name: str) -> Iterator[str]:
+    for line in _USES.findall(_sql_files()[name]):
+        for used in line.split(", "):
+            yield from _parts(used)
+    yield name
 
-    def statement(name: str) -> str:
-        tables = (f"{part} AS (\n{files[part]})" for part in TopologicalSorter(needed(name)).static_order())
-        return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
 
-    return {name: statement(name) for name in all_queries() if name in files}
+@cache
+def _sql_files() -> dict[str, str]:
+    entries = (entry for area in AREAS for entry in resources.files(area).iterdir())
+    return {entry.name.removesuffix(".sql"): entry.read_text() for entry in entries if entry.name.endswith(".sql")}

@@ -1,4 +1,4 @@
-"""Declared schemas of everything that is read or stored. Nothing is ever inferred from the data."""
+"""Declared schemas of everything that is read or stored."""
 
 # ETH, exact to the wei: one value, and a sum of values.
 AMOUNT = "decimal(36,18)"

@@ -82,7 +82,10 @@ class Streaming:
     trigger_seconds: int | None = None
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
+    starting_offsets: str = "earliest"
     start_block: int | None = None
+    # When set, the hourly tables forget the state of older hours and ignore messages that are later still.
+    max_lateness_hours: int | None = None
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ class Topic(Protocol):
 
 
 class FileTopic(BatchLog):
-    """A topic of Parquet files. Each message is published exactly once."""
+    """A topic of Parquet files, which holds each published message exactly once."""
 
     def __init__(self, folder: Folder, streaming: Streaming = Streaming()):
         super().__init__(folder, schemas.MESSAGES)
@@ -50,14 +50,19 @@ class KafkaTopic:
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers}
         self._name = name
-        self._offsets_per_trigger = streaming.max_offsets_per_trigger
+        self._streaming = streaming
 
     def subscribe(self) -> DataFrame:
-        """The messages as a stream, from the oldest one that the topic still holds."""
-        reader = self._spark.readStream.format("kafka").options(**self._connection)
-        if self._offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", self._offsets_per_trigger)
-        return messages_from_kafka(reader.options(subscribe=self._name, startingOffsets="earliest").load())
+        """The messages as a stream, read by all cores however few partitions the topic has."""
+        reader = self._spark.readStream.format("kafka").options(
+            **self._connection,
+            subscribe=self._name,
+            startingOffsets=self._streaming.starting_offsets,
+            minPartitions=self._spark.sparkContext.defaultParallelism,
+        )
+        if self._streaming.max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", self._streaming.max_offsets_per_trigger)
+        return messages_from_kafka(reader.load())
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the payloads, without keys."""

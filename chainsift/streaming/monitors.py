@@ -25,13 +25,13 @@ def start_wallet_state(messages: DataFrame, warehouse: Warehouse, settings: Sett
 
 def start_hourly_bursts(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the table of hourly bursts. Counts only grow, so a burst once listed is never withdrawn."""
-    bursts = live.hourly_bursts(parse_transactions(messages))
+    bursts = live.hourly_bursts(parse_transactions(messages), settings.streaming.max_lateness_hours)
     return start_aggregate(bursts, warehouse.hourly_bursts, warehouse.checkpoints / "hourly_bursts", settings.streaming)
 
 
 def start_feed_delay(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the hourly figures on how long transactions take to arrive."""
-    delay = live.feed_delay(parse_transactions(messages), settings.alerting)
+    delay = live.feed_delay(parse_transactions(messages), settings.alerting, settings.streaming.max_lateness_hours)
     return start_aggregate(delay, warehouse.feed_delay, warehouse.checkpoints / "feed_delay", settings.streaming)
 
 

@@ -24,7 +24,7 @@ from chainsift.streaming.alerts import start_alert_handling
 from chainsift.streaming.blocks import start_block_publisher
 from chainsift.streaming.runner import wait_for
 from chainsift.streaming.staging import start_staging_load
-from tests.builders import ABSENT, START, block, entry, message, messages, payload, receipts
+from tests.builders import ABSENT, START, at, block, entry, message, messages, payload, receipts
 from tests.support import assert_near_rank, assert_same_rows, rows, sql_rows, tuples
 
 STATEMENTS = all_statements()
@@ -189,6 +189,21 @@ def test_staging_keeps_the_first_valid_message_of_a_hash(spark, warehouse, topic
     assert set(tuples(warehouse.unstaged_messages.read(), "reject_reason")) == {("missing_value",)}
 
 
+@pytest.mark.parametrize("max_lateness_hours, counted", [(None, 7), (30, 7), (24, 6)])
+def test_a_late_message_counts_in_its_own_hour_unless_it_is_too_late(
+    spark, warehouse, topic, max_lateness_hours, counted
+):
+    next_day = at(hours=30)
+    stamps = "2024-03-02T06:00:00", "2999-01-01T00:00:00"
+    in_time = [message(payload()) for _ in range(6)]
+    in_time += [message(payload(block_timestamp=stamp), next_day) for stamp in stamps]
+    settings = Settings().updated({"streaming": {"max_lateness_hours": max_lateness_hours}})
+    for batch_id, batch in enumerate((in_time, [message(payload(), next_day)])):
+        topic.append(messages(spark, *batch), batch_id)
+        wait_for(monitors.start_hourly_bursts(topic.subscribe(), warehouse, settings))
+    assert tuples(warehouse.hourly_bursts.read(), "hour_start", "transaction_count") == [(START, counted)]
+
+
 def test_a_failing_query_stops_the_others_and_both_resume(spark, warehouse, topic, monkeypatch):
     def fail(*_):
         raise InterruptedError("the topic is down")
