@@ -17,7 +17,7 @@ from chainsift import schemas
 SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _END_MARK = "__end_of_message__"
 
 
@@ -25,15 +25,19 @@ def parse_object(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of one variant per field; null unless the payload is exactly one JSON object.
 
     The payload is read as the first item of a list whose second is an end mark, so trailing text is
-    noticed. The result is `computed_once`.
+    noticed. An error inside a field, from which Spark would recover, shows as a corrupt record.
+    The result is `computed_once`.
     """
     item = ", ".join([*(f"{name}: variant" for name in fields), f"{_END_MARK}: boolean"])
-    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":true}}]'))
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"' + _END_MARK + '":true}]}'))
+    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _STRICT)
 
-    def only_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+    def only_object(result: Column) -> Column:
+        items = result["items"]
+        return F.when(result["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
-    return computed_once(F.transform(F.array(F.from_json(listed, f"array<struct<{item}>>", _STRICT)), only_object)[0])
+    # As the argument of a lambda, the parse runs once although its result is used four times.
+    return computed_once(F.transform(F.array(parsed), only_object)[0])
 
 
 def computed_once(value: Column) -> Column:

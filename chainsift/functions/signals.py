@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainsift.functions.amounts import WEI_PER_GWEI, eth
+from chainsift.functions.clock import utc_date
 
 # A transaction is large above this many ETH, and urgent above this gas price.
 LARGE_VALUE_ETH = 10
@@ -41,6 +42,11 @@ def recipient() -> Column:
     return F.when(is_filled("to_address"), F.col("to_address"))
 
 
+def block_date() -> Column:
+    """The UTC date of its block."""
+    return utc_date("block_timestamp").alias("block_date")
+
+
 def method_id() -> Column:
     """Which method it calls, in lower case."""
     return F.lower(F.substring("input_data", 1, METHOD_ID_LENGTH)).alias("method_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainsift.errors import BadSettings
+from chainsift.functions.literals import literal_map
 from chainsift.ml.scaling import Scaling
 from chainsift.session import checkpoint
 
@@ -59,7 +60,7 @@ def with_clusters(profiles: DataFrame, naming: str = "centroid", seed: int = 42)
     clustered, centroids = _fill_empty_clusters(k_means.fit(points).transform(points))
 
     names = _names_by_centroid(centroids) if naming == "centroid" else dict(enumerate(CATEGORIES))
-    category = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))[F.col("cluster")]
+    category = literal_map(names)[F.col("cluster")]
     return clustered.select(*profiles.columns, "cluster", category.alias("category"))
 
 
@@ -76,7 +77,7 @@ def _fill_empty_clusters(clustered: DataFrame) -> tuple[DataFrame, dict[int, Row
         mixed = [row[0] for row in clustered.groupBy("cluster").agg(is_mixed).collect() if row[1]]
         if not mixed:
             break
-        centres = F.create_map(*(F.lit(part) for number in mixed for part in (number, centroids[number]["centre"])))
+        centres = literal_map({number: centroids[number]["centre"] for number in mixed})
         squares = F.zip_with("_point", centres[F.col("cluster")], lambda own, centre: (own - centre) ** 2)
         distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
         outlier = clustered.agg(F.max_by("_point", distance)).first()[0]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from chainsift.operators.ordering import with_running_totals
 
 
-def roc_auc(judged: DataFrame, score: str, per: Sequence[str] = ()) -> DataFrame:
+def roc_auc(rated: DataFrame, score: str, per: Sequence[str] = ()) -> DataFrame:
     """The area under the ROC curve: the share of positive-negative pairs that `score` puts in the right order.
 
     Ties count one half. No pair is ever formed: each distinct score needs only the negatives below it.
     """
-    levels = judged.groupBy(*per, score).agg(
+    levels = rated.groupBy(*per, score).agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
     beaten = F.col("negatives_so_far") - F.col("negatives") / 2
@@ -31,7 +31,7 @@ def roc_auc(judged: DataFrame, score: str, per: Sequence[str] = ()) -> DataFrame
     )
 
 
-def classification_report(judged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def classification_report(rated: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of `prediction` for each class, then accuracy and the two means."""
 
     def count(label: int, prediction: int) -> Column:
@@ -67,4 +67,4 @@ def classification_report(judged: DataFrame, per: Sequence[str] = ()) -> DataFra
         for label in (0, 1)
         for prediction in (0, 1)
     )
-    return judged.groupBy(*per).agg(*confusion).select(*per, F.inline(entries))
+    return rated.groupBy(*per).agg(*confusion).select(*per, F.inline(entries))

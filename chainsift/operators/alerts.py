@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chainsift.functions import json_values as json
 from chainsift.functions import scores, signals
 from chainsift.functions.clock import MICROS_PER_SECOND
+from chainsift.functions.literals import literal_map
 from chainsift.operators import cooldown
 from chainsift.operators.rows import last_per_key
 from chainsift.operators.running import WALLET_UPDATE
@@ -22,7 +23,7 @@ ARRIVAL_ORDER = ("received_at", "feed", "message_id")
 COOLDOWN_KEY = ("alert_type", "cooldown_wallet")
 
 # The severities that each channel announces.
-CHANNEL_SEVERITIES = {"chat": ("CRITICAL", "HIGH", "MEDIUM"), "email": ("CRITICAL", "HIGH")}
+CHANNEL_SEVERITIES = {"chat": ["CRITICAL", "HIGH", "MEDIUM"], "email": ["CRITICAL", "HIGH"]}
 
 _FIELDS = (
     "alert_type", "type", "wallet_address", "from_address", "transaction_hash", "trigger_transaction",
@@ -124,10 +125,10 @@ def announced_on(passed: DataFrame, channel: str) -> DataFrame:
 
 def deliveries(passed: DataFrame, recipients: DataFrame) -> DataFrame:
     """One row per alert, channel that announces it, and distinct recipient on that channel."""
-    announced = F.create_map(*(F.lit(part) for name, to in CHANNEL_SEVERITIES.items() for part in (name, list(to))))
+    announced = literal_map(CHANNEL_SEVERITIES)[F.col("channel")]
     routes = (
         recipients.where(signals.is_filled("recipient"))
-        .select("channel", "recipient", F.explode(announced[F.col("channel")]).alias("severity"))
+        .select("channel", "recipient", F.explode(announced).alias("severity"))
         .distinct()
     )
     routed = lookup_join(passed.select("feed", "message_id", "severity"), routes, ["severity"], "message_id", "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainsift import schemas
 from chainsift.functions import uint256
 from chainsift.functions.amounts import wei_to_eth
-from chainsift.functions.clock import utc_date
+from chainsift.functions.signals import block_date
 from chainsift.operators.ordering import with_neighbours
 from chainsift.operators.rows import first_per_key
 from chainsift.settings import Validation
@@ -53,7 +53,7 @@ def rejected_entries(blocks: DataFrame) -> DataFrame:
             *CHAIN_POSITION,
             "reject_reason",
             F.to_json("entry", {"ignoreNullFields": "false"}).alias("entry"),
-            utc_date("block_timestamp").alias("block_date"),
+            block_date(),
         )
         .distinct()
     )
@@ -101,7 +101,7 @@ def ingested_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     transactions = first_per_key(block_transactions(blocks), ["hash"], CHAIN_POSITION)
     joined = transactions.join(receipt_outcomes(receipts), "hash", "left")
-    return assume_missing_receipts(joined).withColumn("block_date", utc_date("block_timestamp"))
+    return assume_missing_receipts(joined).withColumn("block_date", block_date())
 
 
 def continuity_problems(blocks: DataFrame, validation: Validation = Validation()) -> DataFrame:

@@ -61,7 +61,7 @@ def risk_scores(transactions: DataFrame, published: DataFrame) -> DataFrame:
 
     The signs are shares: of transactions that fail, of those that bid high for gas, of the volume that
     goes to one counterparty, of the volume in one transfer, and of an established history still missing.
-    A wallet without transactions is judged by its published figures. Signs that cannot be told are null
+    A wallet without transactions is rated by its published figures. Signs that cannot be told are null
     and the other weights grow to fill their place.
     """
     needed = ["from_address", "to_address", "block_timestamp", "value", "status", "gas_price"]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions import json_values as json
+from chainsift.functions.literals import literal_map
 from chainsift.operators.alerts import announced_on
 from chainsift.operators.transactions import TRANSACTION_ALERT
 from chainsift.settings import Alerting
@@ -46,7 +47,6 @@ def chat_messages(passed: DataFrame) -> DataFrame:
         "Gas Price": _gwei("gas_price"),
     }
     wallet = {"Wallet Address": code("wallet_address"), **_wallet_figures()}
-    colors = F.create_map(*(F.lit(part) for pair in COLORS.items() for part in pair))
     heading = _by_type(F.lit("Transaction Alert"), F.lit("Wallet Update"))
     attachments = F.array(F.struct("color", "title", "fields", "ts"))
     return (
@@ -54,7 +54,7 @@ def chat_messages(passed: DataFrame) -> DataFrame:
         .select(
             "feed",
             "message_id",
-            colors[F.col("severity")].alias("color"),
+            literal_map(COLORS)[F.col("severity")].alias("color"),
             F.format_string("%s (%s)", heading, "severity").alias("title"),
             _by_type(titled(transaction), titled(wallet)).alias("fields"),
             F.unix_seconds("received_at").alias("ts"),

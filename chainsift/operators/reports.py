@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions import signals
-from chainsift.functions.clock import utc_date, utc_hour
+from chainsift.functions.clock import utc_hour
 from chainsift.operators.marts import top_wallets
 from chainsift.operators.periods import date_span
 from chainsift.operators.rows import once_per_hash
@@ -20,14 +20,14 @@ SPIKE_FACTOR = 3
 # 2^15 registers estimate a distinct count with a standard error of 0.6%.
 _SKETCH_BITS = 15
 # A percentile sketch is off by at most one position in this many.
-_PERCENTILE_ACCURACY = 4_000
+_PERCENTILE_ACCURACY = 2_000
 
 
 def activity_spikes(transactions: DataFrame) -> DataFrame:
     """Days on which a sender was far more active than in the week before. The first week only sets the base."""
     first_day, _ = date_span(transactions)
     daily = (
-        once_per_hash(transactions, "from_address", _block_date(), "value")
+        once_per_hash(transactions, "from_address", signals.block_date(), "value")
         .groupBy("from_address", "block_date")
         .agg(F.count("*").alias("transaction_count"), F.sum("value").alias("total_volume"))
     )
@@ -46,7 +46,7 @@ def category_activity(transactions: DataFrame, published: DataFrame) -> DataFram
     """Per day and published category of the sender: transactions, wallets, volume, gas price and success rate."""
     # Reducing to one row per sender and day first leaves nothing skewed to join.
     per_sender = (
-        once_per_hash(transactions, "from_address", _block_date(), "value", "gas_price", "status")
+        once_per_hash(transactions, "from_address", signals.block_date(), "value", "gas_price", "status")
         .groupBy(F.col("from_address").alias("wallet_address"), "block_date")
         .agg(*_call_totals("gas_price"))
     )
@@ -93,7 +93,7 @@ def active_wallet_estimates(transactions: DataFrame) -> DataFrame:
     One pass builds a HyperLogLog sketch per day; a week is the union of its days' sketches.
     """
     sides = {"senders": F.col("from_address"), "recipients": signals.recipient()}
-    sketches = transactions.groupBy(_block_date()).agg(
+    sketches = transactions.groupBy(signals.block_date()).agg(
         *(F.hll_sketch_agg(address, _SKETCH_BITS).alias(side) for side, address in sides.items())
     )
     is_own_day = F.col("days_later") == 0
@@ -120,10 +120,6 @@ def gas_price_bands(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _block_date() -> Column:
-    return utc_date("block_timestamp").alias("block_date")
-
-
 def _call_totals(gas: str) -> list[Column]:
     return [
         F.count("*").alias("calls"),

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions import signals, uint256
-from chainsift.functions.clock import utc_date
 from chainsift.operators.marts import top_wallets
 from chainsift.operators.rows import once_per_hash
 from chainsift.operators.skew import lookup_join
@@ -66,7 +65,7 @@ def top_wallet_tokens(transactions: DataFrame, published: DataFrame, per_day: in
         .select(
             "hash",
             "position",
-            utc_date("block_timestamp").alias("block_date"),
+            signals.block_date(),
             F.col("transfer.contract_address").alias("token"),
             F.col("transfer.to_address").alias("wallet_address"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainsift.functions import json_values as json
 from chainsift.functions import scores, signals
 from chainsift.functions.amounts import WEI_PER_GWEI, eth
-from chainsift.functions.clock import utc_date
+from chainsift.functions.literals import literal_map
 from chainsift.operators.blocks import CHAIN_POSITION
 from chainsift.operators.cooldown import passing_events, passing_times
 from chainsift.operators.feed import accepted
@@ -68,7 +68,7 @@ def alert_records(alerted: DataFrame, *further_columns: str) -> DataFrame:
         "score",
         scores.transaction_severity().alias("severity"),
         F.struct(*FLAGS).alias("characteristics"),
-        utc_date("block_timestamp").alias("block_date"),
+        signals.block_date(),
         *further_columns,
     )
 
@@ -137,10 +137,10 @@ def backtest_thresholds(
     """Per named threshold and day: the alerts raised, those that pass the cooldown, and their senders."""
     candidates = reaching(score_transactions(transactions, scoring), min(thresholds.values()))
     candidates = checkpoint(once_per_hash(candidates, "from_address", "block_timestamp", "score").drop("hash"))
-    settings = F.create_map(*(F.lit(part) for name, limit in thresholds.items() for part in (name, float(limit))))
-    raised = reaching(candidates.select("*", F.explode(settings).alias("setting", "limit")), F.col("limit"))
+    under_each = candidates.select("*", F.explode(literal_map(thresholds)).alias("setting", "threshold"))
+    raised = reaching(under_each, F.col("threshold"))
 
-    per_day = "setting", utc_date("block_timestamp").alias("block_date")
+    per_day = "setting", signals.block_date()
     passes = passing_times(raised, ["setting", "from_address"], "block_timestamp", alerting.cooldown_seconds)
     return (
         raised.groupBy(*per_day)

@@ -39,7 +39,7 @@ def train_classifier(profiles: DataFrame, warehouse: Warehouse, settings: Settin
 
     record_metrics(assessments, warehouse)
     tested = (
-        training.judge(each.classifier, data.unseen_rows()).withColumn("model", F.lit(each.classifier.kind))
+        training.classify(each.classifier, data.unseen_rows()).withColumn("model", F.lit(each.classifier.kind))
         for each in assessments
     )
     warehouse.classification_reports.replace(metrics.classification_report(reduce(DataFrame.union, tested), ["model"]))

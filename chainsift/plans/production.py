@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from chainsift.functions.clock import utc_date
+from chainsift.functions.signals import block_date
 from chainsift.operators import exposure, marts
 from chainsift.operators.alerts import arrived_later, history_entries
 from chainsift.operators.periods import between, latest_time
@@ -70,7 +70,7 @@ def publish_enriched_transactions(
 
 def publish_alerted_transactions(whole_days: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> None:
     """Replace the given days of the table of alerted transactions."""
-    days = whole_days.select(utc_date("block_timestamp").alias("block_date"))
+    days = whole_days.select(block_date())
     warehouse.alerted_transactions.replace_days(alerted_transactions(whole_days, settings.scoring), covered=days)
 
 

@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 _Query = Callable[[SparkSession, str], DataFrame]
 
-_JUDGED = "from_address string, label int, split string, probability double, prediction int"
+_CLASSIFIED = "from_address string, label int, split string, probability double, prediction int"
 _RELOADED = "from_address string, probability_before double, probability_after double, prediction int"
 _PREDICTED = """from_address string, transaction_count bigint, score double, rule_label int, probability double,
     prediction int"""
@@ -108,22 +108,22 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_labelled(spark, data_dir).withColumn("prediction", prediction))
 
 
-@_needs_a_model(_JUDGED)
+@_needs_a_model(_CLASSIFIED)
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's prediction for every labelled wallet."""
-    return _fit_and_judge(spark, data_dir, RANDOM_FOREST)
+    return _fit_and_classify(spark, data_dir, RANDOM_FOREST)
 
 
-@_needs_a_model(_JUDGED)
+@_needs_a_model(_CLASSIFIED)
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient-boosted trees' prediction for every labelled wallet."""
-    return _fit_and_judge(spark, data_dir, GRADIENT_BOOSTING)
+    return _fit_and_classify(spark, data_dir, GRADIENT_BOOSTING)
 
 
-@_needs_a_model(_JUDGED)
+@_needs_a_model(_CLASSIFIED)
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic regression's prediction for every labelled wallet."""
-    return _fit_and_judge(spark, data_dir, LOGISTIC_REGRESSION)
+    return _fit_and_classify(spark, data_dir, LOGISTIC_REGRESSION)
 
 
 @_needs_a_model(schemas.MODEL_COMPARISON)
@@ -146,7 +146,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles, warehouse = _profiles(spark, data_dir), Warehouse.scratch(spark)
     data = training.prepare(profiles)
     trained = training.fit(data, LOGISTIC_REGRESSION)
-    auc = metrics.roc_auc(training.judge(trained, data.unseen_rows()), "probability").first().auc
+    auc = metrics.roc_auc(training.classify(trained, data.unseen_rows()), "probability").first().auc
     models.record_metrics([training.Assessment(trained, auc)], warehouse)
     save_classifier(trained, warehouse.classifiers)
 
@@ -181,6 +181,6 @@ def _engineered(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_derived_features(labelled, features.gas_quantile(labelled))
 
 
-def _fit_and_judge(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _fit_and_classify(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     data = training.prepare(_profiles(spark, data_dir))
-    return training.judge(training.fit(data, kind), data.wallets)
+    return training.classify(training.fit(data, kind), data.wallets)

@@ -1,18 +1,18 @@
 -- uses: label_wallets
-WITH judged AS (
+WITH rated AS (
     SELECT label, if(score > 0.5, 1, 0) AS prediction FROM label_wallets JOIN wallet_features USING (from_address)
 ), classes AS (
     SELECT class::VARCHAR AS entry,
-           coalesce((SELECT avg(if(label = class, 1, 0)) FROM judged WHERE prediction = class), 0) AS "precision",
-           coalesce((SELECT avg(if(prediction = class, 1, 0)) FROM judged WHERE label = class), 0) AS recall,
-           (SELECT count(*) FROM judged WHERE label = class) AS support
+           coalesce((SELECT avg(if(label = class, 1, 0)) FROM rated WHERE prediction = class), 0) AS "precision",
+           coalesce((SELECT avg(if(prediction = class, 1, 0)) FROM rated WHERE label = class), 0) AS recall,
+           (SELECT count(*) FROM rated WHERE label = class) AS support
     FROM (VALUES (0), (1)) labels(class)
 ), figures AS (
     SELECT entry, "precision", recall, coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
            support
     FROM classes
 ), overall AS (
-    SELECT coalesce(avg(if(label = prediction, 1, 0)), 0) AS accuracy, count(*) AS support FROM judged
+    SELECT coalesce(avg(if(label = prediction, 1, 0)), 0) AS accuracy, count(*) AS support FROM rated
 )
 SELECT * FROM figures
 UNION ALL

@@ -1,8 +1,8 @@
 -- Compares every positive wallet with every negative one.
 -- uses: label_wallets
-WITH judged AS (
+WITH rated AS (
     SELECT label, coalesce(score, 0) AS score FROM label_wallets JOIN wallet_features USING (from_address)
 )
 SELECT count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
-       (SELECT avg((sign(p.score - n.score) + 1) / 2) FROM judged p JOIN judged n ON p.label > n.label) AS auc
-FROM judged
+       (SELECT avg((sign(p.score - n.score) + 1) / 2) FROM rated p JOIN rated n ON p.label > n.label) AS auc
+FROM rated

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainsift.functions.clock import utc_date
+from chainsift.functions.signals import block_date
 from chainsift.operators import feed
 from chainsift.operators.rows import first_per_key
 from chainsift.session import run_together
@@ -25,7 +25,7 @@ def start_staging_load(messages: DataFrame, warehouse: Warehouse, settings: Sett
     def load(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = feed.sort_out(feed.require_stored_columns(feed.parse_transactions(batch)), feed.FIELDS)
         rows = first_per_key(valid, ["hash"], feed.ARRIVAL_ORDER).withColumns(
-            {"created_at": F.col("received_at"), "block_date": utc_date("block_timestamp")}
+            {"created_at": F.col("received_at"), "block_date": block_date()}
         )
         run_together(
             batch.sparkSession,

@@ -74,7 +74,7 @@ def test_every_job_feeds_the_next(spark, data_root, warehouse, tmp_path, capsys)
     run("ingest", "--merge")
     assert "repeated_hash" in run("validate")
     run("wallet-stats")
-    assert "qualified_wallets" in run("score", "--start", "2024-03-01")
+    assert "qualified_wallets" in run("--set", "scoring.start=2024-03-01", "score")
     run("publish")
     assert "random_forest" in run("train")
     run("predict")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
 
 from chainsift import schemas
@@ -31,6 +32,27 @@ def test_anything_but_exactly_one_object_is_rejected(spark):
     assert read(spark, "reject_reason", fine) == dict.fromkeys(fine)
 
 
+def test_damaged_payloads_are_objects_only_if_a_strict_parser_agrees(spark):
+    rng = random.Random(0)
+    whole = '{"hash": "a", "memo": ["b", {}], "token_transfers": [{"value": 1}, true], "status": 1, "input_data": "c"}'
+
+    def damaged():
+        text = whole
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(text))
+            text = text[:place] + rng.choice(["", *'{}[]",:\\0-.ex \t']) + text[place + rng.choice([0, 1, 1, 4]) :]
+        return text
+
+    def verdict(text):
+        try:
+            return None if isinstance(json.loads(text), dict) else "not_object"
+        except json.JSONDecodeError:
+            return "not_object"
+
+    found = read(spark, "reject_reason", {damaged() for _ in range(20_000)})
+    assert [text for text, reason in found.items() if reason != verdict(text)] == []
+
+
 def test_value_and_gas_price_must_be_numbers_that_fit(spark):
     values = ["null", '"5"', "true", "[5]", "{}", "1e18", "1" + "0" * 18, "1e400", "1e-19", "0.1234567890123456789"]
     prices = ["null", '"5"', "false", "1.5", "15e-1", str(2**63), "1e19"]

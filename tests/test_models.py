@@ -40,8 +40,8 @@ def prepared(profiles):
     return training.prepare(profiles, SMALL)
 
 
-def pairwise_auc(judged, label="label", score="probability"):
-    positives, negatives = (np.array([row[score] for row in judged if row[label] == wanted]) for wanted in (1, 0))
+def pairwise_auc(rated, label="label", score="probability"):
+    positives, negatives = (np.array([row[score] for row in rated if row[label] == wanted]) for wanted in (1, 0))
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
@@ -75,11 +75,11 @@ def test_features_can_be_excluded(prepared):
 
 def test_roc_area_counts_ties_half_in_every_group(spark, at_any_size):
     rng = np.random.default_rng(5)
-    judged = [
+    rated = [
         {"run": run, "label": int(rng.integers(2)), "x": float(rng.integers(20))} for run in "ab" for _ in range(200)
     ]
-    frame = literal_rows(spark, [*(row.values() for row in judged), ("c", 1, 0.0)], "run string, label int, x double")
-    expected = {run: pairwise_auc([row for row in judged if row["run"] == run], score="x") for run in "ab"}
+    frame = literal_rows(spark, [*(row.values() for row in rated), ("c", 1, 0.0)], "run string, label int, x double")
+    expected = {run: pairwise_auc([row for row in rated if row["run"] == run], score="x") for run in "ab"}
     assert keyed(metrics.roc_auc(frame, "x", ["run"]), "run", "auc") == pytest.approx(expected | {"c": None})
 
 
@@ -94,13 +94,13 @@ def test_z_scores_are_fitted_on_the_training_rows(spark, folder):
 
 @pytest.mark.parametrize("query", [models.train_random_forest, models.train_boosted_trees, models.train_logistic])
 def test_each_classifier_ranks_held_out_wallets_well(spark, folder, query):
-    judged = keyed(query(spark, folder), "from_address")
+    rated = keyed(query(spark, folder), "from_address")
     split = keyed(models.stratified_split(spark, folder), "from_address", "split")
-    assert {address: row["split"] for address, row in judged.items()} == split
+    assert {address: row["split"] for address, row in rated.items()} == split
     assert all(
-        0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in judged.values()
+        0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in rated.values()
     )
-    assert pairwise_auc([row for row in judged.values() if row["split"] == "test"]) >= 0.9
+    assert pairwise_auc([row for row in rated.values() if row["split"] == "test"]) >= 0.9
 
 
 def test_the_logistic_fit_minimises_the_weighted_penalised_loss(prepared):
