@@ -11,7 +11,7 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-_ISO_SECONDS = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+_ISO_SECONDS = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 
 def utc_date(timestamp: Column | str) -> Column:

@@ -10,6 +10,7 @@ import pytest
 
 from chainsift.cli import STREAMS, main
 from chainsift.errors import BadSettings
+from chainsift.queries.catalog import all_queries
 from chainsift.session import shared_folder
 from chainsift.settings import Locations, Settings
 
@@ -38,6 +39,11 @@ def test_the_example_settings_show_the_defaults():
     assert replace(example, locations=Locations()) == Settings()
 
 
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.__doc__} |" not in listed] == []
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

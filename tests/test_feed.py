@@ -92,7 +92,7 @@ def test_block_time_is_utc_text_of_one_form(spark):
         "2024-03-01 02:30:00", "2024-03-01T02:30:00Z", "2024-03-01T02:30:00.5", "2024-03-01", "2024-3-1T2:30:00"
     ]
     unreadable += ["2024-02-30T00:00:00", "2024-03-01T24:00:00", "2024-03-01T02:30:00\n", 1709260200, None]
-    expected = {payload(block_timestamp=text): None for text in unreadable}
+    expected = {payload(block_timestamp=text): None for text in [*unreadable, "0000-01-01T00:00:00"]}
     expected[payload(block_timestamp="2024-03-10T02:30:00")] = at(days=9, hours=2, minutes=30)
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert read(spark, "block_timestamp", expected) == expected
