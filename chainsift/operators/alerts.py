@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions import json_values as json
+from chainsift.functions import json_values as J
 from chainsift.functions import scores, signals
 from chainsift.functions.clock import MICROS_PER_SECOND
 from chainsift.functions.literals import literal_map
@@ -48,7 +48,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     payload, document = F.col("payload"), F.col("_document")
 
     def text(field: str) -> Column:
-        return json.text(document[field])
+        return J.text(document[field])
 
     def first_filled(*fields: str) -> Column:
         return F.coalesce(*(F.nullif(text(field), F.lit("")) for field in fields))
@@ -60,7 +60,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
         .otherwise("LOW")
     )
     return (
-        messages.select("*", json.parse_object(payload, _FIELDS).alias("_document"))
+        messages.select("*", J.parse_object(payload, _FIELDS).alias("_document"))
         .where(document.isNotNull())
         .select(
             "feed",
@@ -69,10 +69,10 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
             F.coalesce(first_filled("alert_type", "type"), F.lit("unknown")).alias("alert_type"),
             first_filled("wallet_address", "from_address").alias("wallet_address"),
             F.coalesce(text("transaction_hash"), text("trigger_transaction")).alias("transaction_hash"),
-            F.zeroifnull(json.amount(payload, document, "value")).alias("value"),
-            F.zeroifnull(json.amount(payload, document, "total_volume")).alias("total_volume"),
-            F.zeroifnull(json.whole_number(document["gas_price"])).alias("gas_price"),
-            F.zeroifnull(json.number(document["score"], "double")).alias("score"),
+            F.zeroifnull(J.amount(payload, document, "value")).alias("value"),
+            F.zeroifnull(J.amount(payload, document, "total_volume")).alias("total_volume"),
+            F.zeroifnull(J.whole_number(document["gas_price"])).alias("gas_price"),
+            F.zeroifnull(J.number(document["score"], "double")).alias("score"),
             "payload",
         )
         .withColumn("severity", severity)
@@ -82,7 +82,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
 def broken_messages(messages: DataFrame) -> DataFrame:
     """The messages that `decode_alerts` leaves out."""
     return (
-        messages.select("*", json.parse_object(F.col("payload"), ()).alias("_document"))
+        messages.select("*", J.parse_object(F.col("payload"), ()).alias("_document"))
         .where(F.col("_document").isNull())
         .select(*messages.columns, F.lit("not_object").alias("reject_reason"))
     )
@@ -141,10 +141,10 @@ def history_entries(passed: DataFrame) -> DataFrame:
     The id is the producer's timestamp, the wallet and the type. `alert_date` is read from the id alone,
     so all alerts with one id fall on one day of the history table.
     """
-    stamp = json.text(F.col("_document")["timestamp"])
+    stamp = J.text(F.col("_document")["timestamp"])
     parts = (F.coalesce(part, F.lit("None")) for part in (stamp, F.col("wallet_address"), F.col("alert_type")))
     stated_day = F.regexp_extract("alert_id", r"\A20\d\d-\d\d-\d\d", 0).try_cast("date")
-    entries = passed.select("*", json.parse_object(F.col("payload"), ["timestamp"]).alias("_document")).select(
+    entries = passed.select("*", J.parse_object(F.col("payload"), ["timestamp"]).alias("_document")).select(
         F.concat_ws("_", *parts).alias("alert_id"),
         "alert_type",
         "severity",

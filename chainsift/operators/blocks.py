@@ -11,6 +11,7 @@ from chainsift.functions.amounts import wei_to_eth
 from chainsift.functions.signals import block_date
 from chainsift.operators.ordering import with_neighbours
 from chainsift.operators.rows import first_per_key
+from chainsift.operators.skew import lookup_join, stored_for
 from chainsift.settings import Validation
 
 # First topic of an ERC-20 `Transfer(address,address,uint256)` log.
@@ -71,37 +72,21 @@ def token_transfers(receipts: DataFrame) -> DataFrame:
     )
 
 
-def receipt_outcomes(receipts: DataFrame) -> DataFrame:
-    """What each receipt adds to its transaction, one row per hash."""
-    return receipts.select(
-        F.col("transaction_hash").alias("hash"),
-        "gas_used",
-        "status",
-        F.lower("contract_address").alias("contract_address"),
-        F.transform(F.filter("logs", is_transfer_log), _decode_transfer).alias("token_transfers"),
-    ).dropDuplicates(["hash"])
-
-
-def assume_missing_receipts(joined: DataFrame) -> DataFrame:
-    """After a left join to `receipt_outcomes`: without a receipt, a transaction passes as a free success."""
-    return joined.withColumns(
-        {
-            "has_receipt": F.col("status").isNotNull(),
-            "gas_used": F.coalesce("gas_used", F.lit(0)),
-            "status": F.coalesce("status", F.lit(1)),
-            "token_transfers": F.coalesce("token_transfers", F.array().cast(schemas.TOKEN_TRANSFERS)),
-        }
-    )
-
-
 def ingested_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
     """Lake rows: each hash once, at its first place in the chain, with its receipt data and its date.
 
     Both sides are reduced to one row per hash, and the join reuses those two shuffles.
     """
     transactions = first_per_key(block_transactions(blocks), ["hash"], CHAIN_POSITION)
-    joined = transactions.join(receipt_outcomes(receipts), "hash", "left")
-    return assume_missing_receipts(joined).withColumn("block_date", block_date())
+    joined = transactions.join(_receipt_outcomes(receipts), "hash", "left")
+    return _assume_missing_receipts(joined).withColumn("block_date", block_date())
+
+
+def look_up_receipts(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Add receipt data to a batch of transactions. For a small batch, no other receipt is decoded or shuffled."""
+    key = ["transaction_hash"]
+    own = stored_for(receipts.dropDuplicates(key), transactions.withColumnRenamed("hash", *key), key)
+    return _assume_missing_receipts(lookup_join(transactions, _receipt_outcomes(own), ["hash"], "block_number"))
 
 
 def continuity_problems(blocks: DataFrame, validation: Validation = Validation()) -> DataFrame:
@@ -146,6 +131,29 @@ def is_transfer_log(log: Column) -> Column:
     )
 
 
+def _receipt_outcomes(receipts: DataFrame) -> DataFrame:
+    """What each receipt adds to its transaction, one row per hash."""
+    return receipts.select(
+        F.col("transaction_hash").alias("hash"),
+        "gas_used",
+        "status",
+        F.lower("contract_address").alias("contract_address"),
+        F.transform(F.filter("logs", is_transfer_log), _decode_transfer).alias("token_transfers"),
+    ).dropDuplicates(["hash"])
+
+
+def _assume_missing_receipts(joined: DataFrame) -> DataFrame:
+    """After a left join to `_receipt_outcomes`: without a receipt, a transaction passes as a free success."""
+    return joined.withColumns(
+        {
+            "has_receipt": F.col("status").isNotNull(),
+            "gas_used": F.coalesce("gas_used", F.lit(0)),
+            "status": F.coalesce("status", F.lit(1)),
+            "token_transfers": F.coalesce("token_transfers", F.array().cast(schemas.TOKEN_TRANSFERS)),
+        }
+    )
+
+
 def _is_hex(text: Column, digits: str) -> Column:
     return text.rlike(rf"\A0[xX]\p{{XDigit}}{digits}\z")
 

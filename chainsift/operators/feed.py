@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainsift import schemas
-from chainsift.functions import json_values as json
+from chainsift.functions import json_values as J
 from chainsift.functions.clock import parse_utc
 from chainsift.session import checkpoint
 
@@ -31,30 +31,30 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     null in `stated_value` and `stated_gas_price`.
     """
     document = F.col("_document")
-    value = json.amount(F.col("payload"), document, "value", exact=True)
-    numbers = {"stated_value": value, "stated_gas_price": json.whole_number(document["gas_price"])}
+    value = J.amount(F.col("payload"), document, "value", exact=True)
+    numbers = {"stated_value": value, "stated_gas_price": J.whole_number(document["gas_price"])}
     bad_value = document["value"].isNotNull() & F.col("stated_value").isNull()
     bad_gas_price = document["gas_price"].isNotNull() & F.col("stated_gas_price").isNull()
     reason = F.when(document.isNull(), "not_object").when(bad_value | bad_gas_price, "bad_number")
 
     fields = {
-        **{name: json.text(document[name]) for name in _TEXT_FIELDS},
-        **{name: json.whole_number(document[name], kind) for name, kind in _WHOLE_FIELDS.items()},
+        **{name: J.text(document[name]) for name in _TEXT_FIELDS},
+        **{name: J.whole_number(document[name], kind) for name, kind in _WHOLE_FIELDS.items()},
         **{name: F.col(name) for name in numbers},
-        "block_timestamp": parse_utc(json.text(document["block_timestamp"])),
+        "block_timestamp": parse_utc(J.text(document["block_timestamp"])),
         "value": F.coalesce("stated_value", F.lit(0)),
         "gas_price": F.coalesce("stated_gas_price", F.lit(0)),
         # Producers leave the call data of a plain transfer out.
-        "call_data": F.when(document["input_data"].isNull(), "0x").otherwise(json.text(document["input_data"])),
-        "moves_tokens": json.has_items(document["token_transfers"]),
+        "call_data": F.when(document["input_data"].isNull(), "0x").otherwise(J.text(document["input_data"])),
+        "moves_tokens": J.has_items(document["token_transfers"]),
         # Read from the text again, and only if selected: a variant would turn 78 digits into a double.
         "token_transfers": F.from_json("payload", f"token_transfers {schemas.TOKEN_TRANSFERS}")["token_transfers"],
     }
     is_accepted = F.col("reject_reason").isNull()
     return (
-        messages.select(*ARRIVAL_ORDER, "payload", json.parse_object(F.col("payload"), FIELDS).alias("_document"))
+        messages.select(*ARRIVAL_ORDER, "payload", J.parse_object(F.col("payload"), FIELDS).alias("_document"))
         .withColumns(numbers)
-        .withColumn("reject_reason", json.computed_once(reason))
+        .withColumn("reject_reason", J.computed_once(reason))
         .withColumns({name: F.when(is_accepted, field) for name, field in fields.items()})
         .drop("_document")
     )
@@ -89,13 +89,13 @@ def transaction_messages(transactions: DataFrame) -> DataFrame:
     return transactions.select(
         (F.shiftleft("block_number", _POSITION_BITS) + F.col("transaction_index")).alias("message_id"),
         F.col("block_timestamp").alias("received_at"),
-        _unquote_token_amounts(json.to_payload(record, json.SECONDS_FORMAT)).alias("payload"),
+        _unquote_token_amounts(J.to_payload(record, J.SECONDS_FORMAT)).alias("payload"),
     )
 
 
 def read_payloads(messages: DataFrame, schema: str) -> DataFrame:
     """The id and the fields of messages that this library published."""
-    return messages.select("message_id", F.inline(F.array(json.from_payload(F.col("payload"), schema))))
+    return messages.select("message_id", F.inline(F.array(J.from_payload(F.col("payload"), schema))))
 
 
 def _unquote_token_amounts(payload: Column) -> Column:

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions import json_values as json
+from chainsift.functions import json_values as J
 from chainsift.functions.literals import literal_map
 from chainsift.operators.alerts import announced_on
 from chainsift.operators.transactions import TRANSACTION_ALERT
@@ -70,7 +70,7 @@ def emails(passed: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
         return F.array(*(F.concat(F.lit(f"{label}: "), value) for label, value in values.items()))
 
     def flag(name: str) -> Column:
-        return F.when(json.is_true(_field("characteristics"), name), "True").otherwise("False")
+        return F.when(J.is_true(_field("characteristics"), name), "True").otherwise("False")
 
     transaction = {
         "Transaction Hash": _text("transaction_hash"),
@@ -79,7 +79,7 @@ def emails(passed: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
         "Value": _ether("value", 4),
         "Score": _fixed("score", 3),
         "Gas Price": _gwei("gas_price"),
-        "Block Number": F.coalesce(json.whole_number(_field("block_number")).cast("string"), F.lit("None")),
+        "Block Number": F.coalesce(J.whole_number(_field("block_number")).cast("string"), F.lit("None")),
         "Timestamp": _text("timestamp"),
         **{label: flag(name) for name, label in FLAG_LABELS.items()},
     }
@@ -112,7 +112,7 @@ def emails(passed: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
 
 
 def _with_document(alerts: DataFrame) -> DataFrame:
-    return alerts.select("*", json.parse_object(F.col("payload"), _FIELDS).alias("_document"))
+    return alerts.select("*", J.parse_object(F.col("payload"), _FIELDS).alias("_document"))
 
 
 def _by_type(for_transaction: Column, for_wallet: Column) -> Column:
@@ -133,12 +133,12 @@ def _field(name: str) -> Column:
 
 
 def _text(field: str, absent: str = "None") -> Column:
-    return F.coalesce(json.text(_field(field)), F.lit(absent))
+    return F.coalesce(J.text(_field(field)), F.lit(absent))
 
 
 def _decimal(field: str, places: int) -> Column:
     # Rounding the decimal that was written prints 2.675 as 2.68; its nearest double would give 2.67.
-    return F.zeroifnull(json.number(_field(field), f"decimal(28,{places})"))
+    return F.zeroifnull(J.number(_field(field), f"decimal(28,{places})"))
 
 
 def _fixed(field: str, places: int) -> Column:

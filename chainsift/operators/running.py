@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions import json_values as json
+from chainsift.functions import json_values as J
 from chainsift.functions import scores, signals
 from chainsift.operators.ordering import with_running_totals
 from chainsift.operators.rows import once_per_hash
@@ -97,5 +97,5 @@ def update_messages(history: DataFrame, scoring: Scoring = Scoring()) -> DataFra
         F.col("hash").alias("trigger_transaction"),
     )
     return history.where(scores.comparable("score") > scoring.threshold).select(
-        "message_id", "received_at", json.to_payload(update, json.MICROS_FORMAT).alias("payload")
+        "message_id", "received_at", J.to_payload(update, J.MICROS_FORMAT).alias("payload")
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions import json_values as json
+from chainsift.functions import json_values as J
 from chainsift.functions import scores, signals
 from chainsift.functions.amounts import WEI_PER_GWEI, eth
 from chainsift.functions.literals import literal_map
@@ -51,7 +51,7 @@ def alert_messages(scored_messages: DataFrame, scoring: Scoring = Scoring()) ->
         F.col("received_at").alias("timestamp"),
         F.struct(*FLAGS).alias("characteristics"),
     )
-    payload = json.to_payload(alert, json.MICROS_FORMAT)
+    payload = J.to_payload(alert, J.MICROS_FORMAT)
     return reaching(scored_messages, scoring.threshold).select("message_id", "received_at", payload.alias("payload"))
 
 

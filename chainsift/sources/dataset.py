@@ -35,12 +35,22 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """The input as a table."""
-        return read_files(self._spark, self.path(name), INPUT_SCHEMAS[name])
+        return self._on_all_cores(self._files(name), name)
 
     def stream(self, name: str) -> DataFrame:
         """The input as a stream. Its files have no order, so they are offered all at once."""
-        return stream_files(self._spark, self.path(name), INPUT_SCHEMAS[name])
+        return self._on_all_cores(stream_files(self._spark, self.path(name), INPUT_SCHEMAS[name]), name)
 
     def transactions(self) -> DataFrame:
         """The transaction history, which most queries start from."""
         return self.table("blockchain_transactions")
+
+    def _files(self, name: str) -> DataFrame:
+        return read_files(self._spark, self.path(name), INPUT_SCHEMAS[name])
+
+    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
+        """Messages cost far more to parse than to move, so those of a few files are dealt out first."""
+        cores = self._spark.sparkContext.defaultParallelism
+        if INPUT_SCHEMAS[name] == schemas.MESSAGES and len(self._files(name).inputFiles()) < cores:
+            return rows.repartition(cores, "message_id")
+        return rows

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsift.operators import blocks as chain
 from chainsift.operators.feed import transaction_messages
-from chainsift.operators.skew import lookup_join, stored_for
 from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
 from chainsift.sources.topics import Topic
@@ -34,14 +33,11 @@ def start_block_publisher(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fresh = checkpoint(ledger.unseen(chain.distinct_blocks(batch), ["block_number"], before=batch_id))
-        transactions = chain.block_transactions(fresh)
-        # When the batch is small, Spark moves this filter down to the scan and no other receipt is shuffled.
-        outcomes = stored_for(chain.receipt_outcomes(read_receipts()), transactions, ["hash"])
-        complete = chain.assume_missing_receipts(lookup_join(transactions, outcomes, ["hash"], "block_number"))
+        transactions = chain.look_up_receipts(chain.block_transactions(fresh), read_receipts())
         run_together(
             batch.sparkSession,
             [
-                lambda: topic.append(transaction_messages(complete), batch_id),
+                lambda: topic.append(transaction_messages(transactions), batch_id),
                 lambda: quarantine.append(chain.rejected_entries(fresh), batch_id),
                 lambda: ledger.append(fresh, batch_id),
             ],

@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
+import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from chainsift.operators.periods import between
 from chainsift.queries.catalog import all_queries
-from chainsift.sources.dataset import Dataset
+from chainsift.sources.dataset import INPUT_SCHEMAS, Dataset
 from tests.builders import at
 from tests.support import configured
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, data_root, tmp_path_factory):
+    """The smallest sample tables, each cut into a file per core as large tables are."""
+    folder, cores = tmp_path_factory.mktemp("many_files"), spark.sparkContext.defaultParallelism
+    for name in INPUT_SCHEMAS:
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        size = math.ceil(len(table) / cores)
+        for part in range(cores):
+            pq.write_table(table.slice(part * size, size), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
-def plan(spark, data_root, capsys):
+def plan(spark, many_files, capsys):
     """The physical plan of a query when no table is small enough to be broadcast unasked."""
 
     def explain(name: str) -> str:
         with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            all_queries()[name](spark, str(data_root / "sf0.001")).explain("formatted")
+            all_queries()[name](spark, many_files).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -51,6 +66,11 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(plan, name,
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", text)
 
 
+def test_a_feed_in_a_single_file_is_parsed_on_all_cores(spark, data_root):
+    parsed = all_queries()["parse_transaction_feed"](spark, str(data_root / "sf0.001"))
+    assert parsed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(plan):
     assert plan("score_transactions").count("from_json(StructField(items") == 1
 
