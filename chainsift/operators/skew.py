@@ -53,7 +53,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup table that has few rows per key.
 
-    The lookup is computed once and counted, unless `lookup_rows` says how large it is. A small one is
+    The lookup is computed once and counted, unless `lookup_rows` gives a bound on its size. A small one is
     broadcast. Otherwise the facts of each hot key are dealt over several tasks by their `spread_by`
     column, and that key's lookup rows are copied to each. Hot keys are looked for in `skewed_like`, if the
     facts derive from such a cheaper frame. `how` is any join type that does not keep unmatched lookup rows.

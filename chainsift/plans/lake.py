@@ -11,7 +11,7 @@ from chainsift import schemas
 from chainsift.errors import SchemaMismatch
 from chainsift.functions.clock import as_instant, utc_date
 from chainsift.operators import quality
-from chainsift.operators.blocks import ingested_transactions, rejected_entries
+from chainsift.operators.blocks import CHAIN_POSITION, ingested_transactions, rejected_entries
 from chainsift.operators.periods import between, scoring_period
 from chainsift.operators.profiles import additive_totals
 from chainsift.operators.rows import once_per_hash
@@ -37,8 +37,13 @@ def ingest_blocks(blocks: DataFrame, receipts: DataFrame, warehouse: Warehouse)
 def merge_blocks(blocks: DataFrame, receipts: DataFrame, warehouse: Warehouse) -> None:
     """Merge any set of blocks into the lake. A stored transaction gives way only to one with a receipt."""
     transactions = ingested_transactions(blocks, receipts)
-    warehouse.transactions.merge(transactions, ["hash"], replaces=lambda incoming, stored: incoming["has_receipt"])
-    warehouse.rejected_entries.insert_missing(rejected_entries(blocks), ["block_number", "transaction_index"])
+    run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse.transactions.merge(transactions, ["hash"], replaces=lambda new, _: new["has_receipt"]),
+            lambda: warehouse.rejected_entries.insert_missing(rejected_entries(blocks), CHAIN_POSITION),
+        ],
+    )
 
 
 def import_transactions(transactions: DataFrame, warehouse: Warehouse, keep_repeats: bool = False) -> None:

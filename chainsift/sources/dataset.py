@@ -50,7 +50,9 @@ class Dataset:
 
     def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
         """Messages cost far more to parse than to move, so those of a few files are dealt out first."""
-        cores = self._spark.sparkContext.defaultParallelism
-        if INPUT_SCHEMAS[name] == schemas.MESSAGES and len(self._files(name).inputFiles()) < cores:
-            return rows.repartition(cores, "message_id")
-        return rows
+        if INPUT_SCHEMAS[name] != schemas.MESSAGES:
+            return rows
+        files, cores = self._files(name), self._spark.sparkContext.defaultParallelism
+        if len(files.inputFiles()) >= cores:
+            return rows
+        return rows.repartition(max(cores, files.rdd.getNumPartitions()), "message_id")
