@@ -109,7 +109,8 @@ def enriched_transactions(transactions: DataFrame, scored: DataFrame, features:
         "from_address", "is_qualified", F.col("score").alias("confidence"), F.col("category").alias("wallet_tier")
     )
     distinct = once_per_hash(transactions, *kept)
-    return lookup_join(distinct, senders, ["from_address"], spread_by="hash", skewed_like=transactions).select(
+    per_sender = transactions.groupBy("from_address").count()
+    return lookup_join(distinct, senders, ["from_address"], spread_by="hash", key_counts=per_sender).select(
         F.col("hash").alias("transaction_hash"),
         *kept,
         wei_to_eth(fee_wei()).alias("transaction_fee"),

@@ -50,7 +50,7 @@ def violations(transactions: DataFrame, validation: Validation = Validation()) -
     )
     rules = F.array(*(F.when(condition, rule) for rule, condition in zip(RULES, broken)))
     return (
-        lookup_join(per_hash, late, stamp, spread_by="hash", skewed_like=transactions)
+        lookup_join(per_hash, late, stamp, spread_by="hash", key_counts=transactions.groupBy(*stamp).count())
         .select("hash", F.explode(rules).alias("rule"), "block_number", "row_count")
         .where(F.col("rule").isNotNull())
     )

@@ -73,8 +73,9 @@ def contract_usage(transactions: DataFrame, published: DataFrame) -> DataFrame:
         .withColumn("method", F.struct("contract", "method_id"))
     )
     top = top_wallets(published).select(F.col("wallet_address").alias("from_address"), F.lit(True).alias("is_top"))
+    per_sender = calls.groupBy("from_address").count()
     return (
-        lookup_join(per_caller, top, ["from_address"], spread_by="method", skewed_like=calls)
+        lookup_join(per_caller, top, ["from_address"], spread_by="method", key_counts=per_sender)
         .groupBy("contract", "method_id")
         .agg(
             F.sum("calls").alias("calls"),

@@ -20,17 +20,24 @@ HOT_KEY_ROWS = "spark.chainsift.hotKeyRows"
 BROADCAST_ROWS = "spark.chainsift.broadcastRows"
 _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_ROWS: 200_000}
 
-# Only the largest keys are split, which bounds their list. Any other key holds at most this fraction
-# of the rows and goes the ordinary way.
-_MAX_HOT_KEYS = 50_000
 _MAX_SALTS = 4_096
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The oversized keys with their row `count`, ready to broadcast; None if there are none."""
-    oversized = frame.groupBy(*keys).count().where(F.col("count") > _limit(frame, HOT_KEY_ROWS))
-    found = oversized.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).toArrow()
-    return F.broadcast(frame.sparkSession.createDataFrame(found, oversized.schema)) if found.num_rows else None
+    """The oversized keys with their row `count`, ready to join; None if there are none."""
+    return oversized(frame.groupBy(*keys).count())
+
+
+def oversized(key_counts: DataFrame) -> DataFrame | None:
+    """Like `hot_keys`, from a frame that already has each key's `count`."""
+    found = checkpoint(key_counts.where(F.col("count") > _limit(key_counts, HOT_KEY_ROWS)))
+    size = found.count()
+    return broadcast_if_few(found, size) if size else None
+
+
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """A frame of at most so many rows, marked for broadcast if that is few enough."""
+    return F.broadcast(frame) if rows <= _limit(frame, BROADCAST_ROWS) else frame
 
 
 def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -49,21 +56,22 @@ def lookup_join(
     how: str = "left",
     *,
     lookup_rows: int | None = None,
-    skewed_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup table that has few rows per key.
 
     The lookup is computed once and counted, unless `lookup_rows` gives a bound on its size. A small one is
     broadcast. Otherwise the facts of each hot key are dealt over several tasks by their `spread_by`
-    column, and that key's lookup rows are copied to each. Hot keys are looked for in `skewed_like`, if the
-    facts derive from such a cheaper frame. `how` is any join type that does not keep unmatched lookup rows.
+    column, and that key's lookup rows are copied to each. `key_counts` gives each key's `count` of facts,
+    where there is a cheaper way to it than counting them. `how` is any join type that does not keep unmatched
+    lookup rows.
     """
     if lookup_rows is None:
         lookup = checkpoint(lookup)
         lookup_rows = lookup.count()
     if lookup_rows <= _limit(facts, BROADCAST_ROWS):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
+    hot = hot_keys(facts, keys) if key_counts is None else oversized(key_counts)
     if hot is None:
         return facts.join(lookup, list(keys), how)
 
@@ -85,8 +93,7 @@ def stored_for(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     Few keys, as in a micro-batch, are broadcast, so that the table is only scanned and not shuffled.
     """
     wanted = checkpoint(wanted.select(*keys).distinct())
-    is_small = wanted.count() <= _limit(wanted, BROADCAST_ROWS)
-    return stored.join(F.broadcast(wanted) if is_small else wanted, list(keys), "left_semi")
+    return stored.join(broadcast_if_few(wanted, wanted.count()), list(keys), "left_semi")
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

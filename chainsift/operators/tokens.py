@@ -75,8 +75,9 @@ def top_wallet_tokens(transactions: DataFrame, published: DataFrame, per_day: in
     top = top_wallets(published).select("wallet_address")
     # Spark applies the rank limit in each task before it shuffles, so no task sees all of a day's tokens.
     best_first = Window.partitionBy("block_date").orderBy(F.desc("wallets"), F.desc("transfers"), "token")
+    per_wallet = transfers.groupBy("wallet_address").count()
     return (
-        lookup_join(inflows, top, ["wallet_address"], spread_by="token", how="left_semi", skewed_like=transfers)
+        lookup_join(inflows, top, ["wallet_address"], spread_by="token", how="left_semi", key_counts=per_wallet)
         .groupBy("block_date", "token")
         .agg(F.count("*").alias("wallets"), F.sum("count").alias("transfers"))
         .select("block_date", F.row_number().over(best_first).alias("rank"), "token", "wallets", "transfers")

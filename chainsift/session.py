@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.errors import BadSettings
+from chainsift.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +37,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_applications_with_library: set[str] = set()
+
 
 def build_session(app_name: str = "chainsift", options: dict[str, str] | None = None) -> SparkSession:
     """A session with the defaults these jobs are tuned for. The library runs on any other too."""
@@ -73,8 +80,31 @@ def write_through(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that their Python tasks need no installed copy."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_library:
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, module in _modules(resources.files(__package__), __package__):
+            archive.writestr(name, module.read_bytes())
+    folder, name = Folder(spark, scratch_folder(spark)), f"chainsift-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, packed.getvalue())
+    context.addPyFile((folder / name).uri())
+    _applications_with_library.add(context.applicationId)
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _modules(package: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry

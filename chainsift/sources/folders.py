@@ -45,12 +45,21 @@ class Folder:
         """Write Parquet files, and last of all the marker that `is_complete` looks for."""
         rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
 
+    def uri(self) -> str:
+        """The location with its scheme, as libraries other than Spark need it."""
+        files, path = self._hadoop()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def write_json(self, name: str, content: Any) -> None:
+        """Write a small new JSON file that appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file that appears whole or not at all."""
         files, draft = (self / f".{name}.draft")._hadoop()
         stream = files.create(draft)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not files.rename(draft, (self / name)._hadoop()[1]):
