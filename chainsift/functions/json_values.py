@@ -7,7 +7,8 @@ read as a variant instead, which keeps its JSON type, and is converted only if t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,26 +19,33 @@ SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_END_MARK = "__end_of_message__"
+# Drawn anew in every process, so that no payload can imitate what is wrapped around it.
+_ITEMS, _END_MARK = (f"{name}_{secrets.token_hex(8)}" for name in ("items", "end"))
+
+_NUMBER_MARK = f"number_{secrets.token_hex(8)}:"
+# Sign, whole digits, fraction and exponent. A longer exponent would take too much room to write out.
+_MARKED_NUMBER = rf"\A{_NUMBER_MARK}(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?0*\d{{1,3}}))?\z"
 
 
 def parse_object(payload: Column, fields: Sequence[str]) -> Column:
     """A struct of one variant per field; null unless the payload is exactly one JSON object.
 
-    The payload is read as the first item of a list whose second is an end mark, so trailing text is
-    noticed. An error inside a field, from which Spark would recover, shows as a corrupt record.
-    The result is `computed_once`.
+    Whether a variant may hold an object that repeats a key depends on the session. So a payload that fails is read
+    again with its fields as text, which settles whether it is well-formed, and then field by field. Of a field that
+    repeats a key, only its type and that it is not empty are kept. The result is `computed_once`.
     """
-    item = ", ".join([*(f"{name}: variant" for name in fields), f"{_END_MARK}: boolean"])
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"' + _END_MARK + '":true}]}'))
-    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _STRICT)
 
-    def only_object(result: Column) -> Column:
-        items = result["items"]
-        return F.when(result["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+    def field_by_field(texts: Column) -> Column:
+        def field(name: str) -> Column:
+            outline = F.when(texts[name].startswith("["), "[{}]").when(texts[name].startswith("{"), "{}")
+            return F.coalesce(F.from_json(payload, f"{name} variant")[name], F.parse_json(outline)).alias(name)
+
+        return F.when(texts.isNotNull(), F.struct(*map(field, fields), texts[_END_MARK].alias(_END_MARK)))
 
-    # As the argument of a lambda, the parse runs once although its result is used four times.
-    return computed_once(F.transform(F.array(parsed), only_object)[0])
+    document = _only_object(payload, fields, "variant")
+    if fields:
+        document = F.coalesce(document, _using(_only_object(payload, fields, "string"), field_by_field))
+    return computed_once(document)
 
 
 def computed_once(value: Column) -> Column:
@@ -85,9 +93,25 @@ def amount(payload: Column, document: Column, field: str, exact: bool = False) -
     return F.when(is_whole_wei, rounded) if exact else rounded
 
 
-def is_true(value: Column, key: str) -> Column:
-    """Whether a JSON object holds the boolean true under the key."""
-    return F.to_json(F.try_variant_get(value, f"$.{key}", "variant")).eqNullSafe("true")
+def records(payload: Column, field: str, schema: str, number_field: str) -> Column:
+    """A list of records of text fields, with the exact digits of one that holds numbers of any size.
+
+    Spark would read a number with a point or an exponent as a double, so those are first quoted, under a mark.
+    """
+    inexact = rf'("{number_field}"\s*:\s*)(-?\d++[.eE][\d.eE+-]*+)'
+    found = F.from_json(F.regexp_replace(payload, inexact, f'$1"{_NUMBER_MARK}$2"'), f"{field} {schema}")[field]
+
+    def exact(record: Column) -> Column:
+        number = record[number_field]
+        written_out = record.withField(number_field, _without_exponent(number))
+        return F.when(number.startswith(_NUMBER_MARK), written_out).otherwise(record)
+
+    return F.transform(found, exact)
+
+
+def is_true(payload: Column, field: str, key: str) -> Column:
+    """Whether a field of the payload is an object that holds the boolean true under the key."""
+    return F.to_json(F.from_json(payload, f"{field} struct<{key}: variant>")[field][key]).eqNullSafe("true")
 
 
 def has_items(value: Column) -> Column:
@@ -107,3 +131,32 @@ def from_payload(payload: Column, schema: str) -> Column:
 
 def _is_double(value: Column) -> Column:
     return F.schema_of_variant(value) == "DOUBLE"
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, a value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _only_object(payload: Column, fields: Sequence[str], field_type: str) -> Column:
+    """The payload is read as the first item of a list whose second is an end mark, so trailing text is noticed.
+
+    An error inside a field, from which Spark would recover, shows as a corrupt record.
+    """
+    item = ", ".join([*(f"{name}: {field_type}" for name in fields), f"{_END_MARK}: boolean"])
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), payload, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+
+    def first_of_two(result: Column) -> Column:
+        items = result[_ITEMS]
+        return F.when(result["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
+
+    return _using(F.from_json(wrapped, f"{_ITEMS} array<struct<{item}>>, corrupt string", _STRICT), first_of_two)
+
+
+def _without_exponent(marked: Column) -> Column:
+    sign, whole, fraction, exponent = (F.regexp_extract(marked, _MARKED_NUMBER, group) for group in (1, 2, 3, 4))
+    point = 1000 + F.length(whole) + F.zeroifnull(exponent.try_cast("int"))
+    zeros = F.repeat(F.lit("0"), 1000)
+    padded = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), point + 1, 0)
+    plain = F.concat(sign, F.regexp_replace(F.rtrim(padded, F.lit("0")), r"\A0+(?=\d)|\.\z", ""))
+    return F.when(whole != "", plain).otherwise(F.replace(marked, F.lit(_NUMBER_MARK)))

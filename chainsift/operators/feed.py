@@ -48,7 +48,7 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
         "call_data": F.when(document["input_data"].isNull(), "0x").otherwise(J.text(document["input_data"])),
         "moves_tokens": J.has_items(document["token_transfers"]),
         # Read from the text again, and only if selected: a variant would turn 78 digits into a double.
-        "token_transfers": F.from_json("payload", f"token_transfers {schemas.TOKEN_TRANSFERS}")["token_transfers"],
+        "token_transfers": J.records(F.col("payload"), "token_transfers", schemas.TOKEN_TRANSFERS, "value"),
     }
     is_accepted = F.col("reject_reason").isNull()
     return (
@@ -67,10 +67,14 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def sort_out(parsed: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The accepted messages with the given fields, and the rejected ones with their payload, from one parse."""
-    is_rejected = F.col("reject_reason").isNotNull()
-    payload = F.when(is_rejected, F.col("payload")).alias("payload")
-    both = checkpoint(parsed.select(*ARRIVAL_ORDER, "reject_reason", payload, *fields))
-    return accepted(both), both.where(is_rejected)
+    both = checkpoint(without_accepted_payloads(parsed, fields))
+    return accepted(both), both.where(F.col("reject_reason").isNotNull())
+
+
+def without_accepted_payloads(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each message with the given fields, and with its payload only if it is rejected."""
+    payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload")
+    return parsed.select(*ARRIVAL_ORDER, "reject_reason", payload, *fields)
 
 
 def require_stored_columns(parsed: DataFrame) -> DataFrame:

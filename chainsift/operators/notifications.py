@@ -26,7 +26,7 @@ FLAG_LABELS = {
 
 _FIELDS = (
     "transaction_hash", "from_address", "to_address", "value", "gas_price", "score", "block_number", "timestamp",
-    "characteristics", "wallet_address", "total_volume", "transaction_count", "success_rate", "trigger_transaction",
+    "wallet_address", "total_volume", "transaction_count", "success_rate", "trigger_transaction",
 )
 
 
@@ -70,7 +70,7 @@ def emails(passed: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
         return F.array(*(F.concat(F.lit(f"{label}: "), value) for label, value in values.items()))
 
     def flag(name: str) -> Column:
-        return F.when(J.is_true(_field("characteristics"), name), "True").otherwise("False")
+        return F.when(J.is_true(F.col("payload"), "characteristics", name), "True").otherwise("False")
 
     transaction = {
         "Transaction Hash": _text("transaction_hash"),

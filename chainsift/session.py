@@ -25,8 +25,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 type, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this, a message that repeats a key inside a nested object would be rejected as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark drops the files of a checkpoint once no DataFrame needs them, which long streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream runs the same plans in every micro-batch, and they outgrow the default of 100 compiled classes.

@@ -6,6 +6,8 @@ import json
 import random
 from decimal import Decimal
 
+import pytest
+
 from chainsift import schemas
 from chainsift.operators import feed
 from chainsift.operators.transactions import alert_messages, score_messages, threshold_alerts
@@ -32,6 +34,40 @@ def test_anything_but_exactly_one_object_is_rejected(spark):
     assert read(spark, "reject_reason", fine) == dict.fromkeys(fine)
 
 
+def test_a_payload_cannot_imitate_what_is_wrapped_around_it(spark):
+    forged = ['{"value":50},{"__end_of_message__":true}]} junk', '{}],"items":[{"value":50}']
+    assert read(spark, "reject_reason", forged) == dict.fromkeys(forged, "not_object")
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_a_key_may_repeat_inside_a_field_in_any_session(spark, allowed):
+    text = '{"value":1.000000000000000001,"status":{"a":1,"a":2},"token_transfers":[{"value":1,"value":2}],"hash":"[5"}'
+    with configured(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        parsed = parse(spark, [text, text + "}", '{"value":{"a":1,"a":2}}'])
+        assert tuples(parsed, "reject_reason", "value", "status", "moves_tokens", "hash") == [
+            (None, Decimal("1.000000000000000001"), None, True, "[5"),
+            ("bad_number", None, None, None, None),
+            ("not_object", None, None, None, None),
+        ]
+
+
+def test_token_amounts_are_written_out_in_their_exact_digits(spark):
+    amounts = {
+        "1e30": "1" + "0" * 30,
+        "1.234567890123456789012345E+40": "1234567890123456789012345" + "0" * 16,
+        "100.0": "100",
+        "2500e-2": "25",
+        "-5e-3": "-0.005",
+        "0.0": "0",
+        "1e99999": "1e99999",
+        '"1e30"': "1e30",
+        str(2**256 - 1): str(2**256 - 1),
+    }
+    text = '{"token_transfers": [' + ", ".join(f'{{"value" : {amount}}}' for amount in amounts) + ", null]}"
+    *moved, last = read(spark, "token_transfers", [text])[text]
+    assert [each["value"] for each in moved] == list(amounts.values()) and last is None
+
+
 def test_damaged_payloads_are_objects_only_if_a_strict_parser_agrees(spark):
     rng = random.Random(0)
     whole = '{"hash": "a", "memo": ["b", {}], "token_transfers": [{"value": 1}, true], "status": 1, "input_data": "c"}'
