@@ -15,12 +15,12 @@ ordinary key simply walks through its sorted times. An oversized key is split wi
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.errors import BadSettings
@@ -30,7 +30,7 @@ from chainsift.operators.skew import lookup_join, split_hot
 
 _LANES = 100
 
-# The lane functions travel with their tasks, so executors need no copy of this package.
+# The walks travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -53,6 +53,23 @@ def passing_events(events: DataFrame, keys: Sequence[str], order: Sequence[str],
     return first_per_key(events, moment, order[1:]).join(passes, moment, "left_semi")
 
 
+def clear_of(
+    events: DataFrame, passes: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int
+) -> DataFrame:
+    """The events that lie a full cooldown before or after every `passed_at` that `passes` has for their key."""
+    cooldown = seconds * MICROS_PER_SECOND
+    micros, passed = F.unix_micros(order[0]), F.unix_micros("passed_at")
+    period = F.floor(passed / cooldown)
+    near = (
+        passes.withColumn("_period", F.explode(F.sequence(period - 1, period + 1)))
+        .groupBy(*keys, "_period")
+        .agg(F.collect_set(passed).alias("_passes"))
+    )
+    too_near = F.exists("_passes", lambda each: F.abs(micros - each) < cooldown)
+    joined = lookup_join(events.withColumn("_period", F.floor(micros / cooldown)), near, [*keys, "_period"], order[-1])
+    return joined.where(~too_near.eqNullSafe(True)).select(*events.columns)
+
+
 def with_verdicts(events: DataFrame, keys: Sequence[str], order: Sequence[str], seconds: int) -> DataFrame:
     """Every event with `passed`, and with `last_passed_at`, the time of the pass that it is or falls under."""
     cooldown = seconds * MICROS_PER_SECOND
@@ -77,13 +94,19 @@ def with_verdicts(events: DataFrame, keys: Sequence[str], order: Sequence[str],
 def _walk(runs: DataFrame, keys: Sequence[str], cooldown: int) -> DataFrame:
     """The `start` of each run that begins at least a cooldown after the `end` of the last run taken."""
 
-    def take_if_due(taken: Column, run: Column) -> Column:
-        too_soon = run["start"] < F.try_element_at(taken, F.lit(-1))["end"] + cooldown
-        return F.when(too_soon, taken).otherwise(F.array_append(taken, run))
-
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    taken = F.aggregate(in_order, F.array().cast("array<struct<start:bigint,end:bigint>>"), take_if_due)
-    return runs.groupBy(*keys).agg(taken.alias("taken")).select(*keys, F.inline("taken")).drop("end")
+    def take_if_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = 0
+        for batch in batches:
+            taken = []
+            steps = zip(*(batch[name].to_numpy().tolist() for name in ("_place", "start", "end")))
+            for row, (place, start, end) in enumerate(steps):
+                if place == 1 or start >= due:
+                    taken.append(row)
+                    due = end + cooldown
+            yield batch.select([*keys, "start"]).take(np.array(taken, np.int64))
+
+    numbered = runs.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("start")))
+    return numbered.sortWithinPartitions(*keys, "start").mapInArrow(take_if_due, runs.select(*keys, "start").schema)
 
 
 def _walk_in_lanes(times: DataFrame, keys: Sequence[str], cooldown: int) -> DataFrame:

@@ -136,6 +136,15 @@ def test_cooldown_matches_a_walk_through_all_events(spark, at_any_size, seconds)
     assert verdicts(spark, events, seconds) == one_by_one(events, seconds)
 
 
+def test_a_key_with_tens_of_thousands_of_passes_is_walked_like_any_other(spark):
+    events = [("bot", at(minutes=60 * step + (step % 9 == 0)), step) for step in range(45_000)]
+    assert verdicts(spark, events) == one_by_one(events)
+
+
+def test_every_oversized_key_is_found(spark, as_if_large):
+    assert skew.hot_keys(spark.range(360_000).select((F.col("id") % 60_000).alias("key")), ["key"]).count() == 60_000
+
+
 def test_a_cooldown_must_take_time(spark):
     with pytest.raises(BadSettings):
         verdicts(spark, [], seconds=0)
