@@ -17,6 +17,7 @@ from chainsift.functions.amounts import wei_to_eth
 from chainsift.functions.clock import utc_date, utc_hour
 from chainsift.operators.quantiles import observed_quantiles
 from chainsift.operators.rows import last_per_key
+from chainsift.session import checkpoint
 from chainsift.settings import Scoring
 
 ACTIVITY_COLUMNS = (
@@ -40,63 +41,34 @@ def additive_totals() -> list[Column]:
     ]
 
 
-def wallet_profiles(transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The activity and MEV columns of each sender, or of each sender within the `per` columns.
+def wallet_profiles(transactions: DataFrame) -> DataFrame:
+    """The activity and MEV columns of each sender.
 
     `unique_contracts` counts contracts created. `potential_sandwich_attacks` counts hourly bursts to one
-    recipient. The parts are joined on the key that they are grouped by, which needs no further shuffle,
-    and the optimizer drops a part whose columns are not selected.
+    recipient. The deviation takes a scan of its own, which the optimizer drops unless it is selected.
     """
-    keys = [*per, "from_address"]
-    totals = transactions.groupBy(*keys).agg(
-        *additive_totals(),
-        F.stddev_samp("value").alias("value_volatility"),
-        F.avg("gas_price").alias("avg_gas_price"),
-    )
-    recipients = (
-        transactions.groupBy(*keys, "to_address", utc_hour("block_timestamp"))
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.count_distinct("to_address").alias("unique_recipients"),
-            F.count_if(F.col("count") > signals.BURST_LIMIT).alias("potential_sandwich_attacks"),
-        )
-    )
-    created = (
-        transactions.where(F.col("contract_address").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count_distinct("contract_address").alias("unique_contracts"))
-    )
+    spread = transactions.groupBy("from_address").agg(F.stddev_samp("value").alias("value_volatility"))
+    return _activity(transactions, ["from_address"]).join(spread, "from_address", "left")
 
-    count = F.col("transaction_count")
-    days = F.datediff(utc_date("last_transaction"), utc_date("first_transaction"))
-    return (
-        totals.join(recipients, keys, "left")
-        .join(created, keys, "left")
-        .fillna({"unique_contracts": 0})
-        .withColumns(
-            {
-                "avg_transaction_value": F.col("total_volume").cast("double") / count,
-                "success_rate": F.col("successful_transactions") / count,
-                "recipient_diversity": F.col("unique_recipients") / count,
-                "contract_interaction_rate": F.col("unique_contracts") / count,
-                "activity_days": days,
-                "transactions_per_day": count / F.greatest(days, F.lit(1)),
-                "mev_score": scores.weighted_sum(scores.MEV_WEIGHTS) / count,
-            }
-        )
-    )
+
+def mev_profiles(transactions: DataFrame) -> DataFrame:
+    """Only the MEV columns of each sender, for which no created contract need be read."""
+    plain = transactions.withColumn("contract_address", F.lit(None).cast("string"))
+    return _activity(plain, ["from_address"]).select("from_address", *MEV_COLUMNS)
 
 
 def full_profiles(transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """`wallet_profiles` with the exact 90th-percentile gas price, and the mean price as a share of it."""
+    """All that the batch score needs of each sender, or of each sender within the `per` columns, in two scans.
+
+    The first gives the activity, and with it the hot senders. The second gives the exact 90th-percentile gas price,
+    of which `gas_efficiency` is the mean price's share.
+    """
     keys = [*per, "from_address"]
-    upper_prices = observed_quantiles(transactions, keys, "gas_price", 0.9, "gas_price_90th")
-    return (
-        wallet_profiles(transactions, per)
-        .join(upper_prices, keys, "left")
-        .withColumn("gas_efficiency", F.try_divide("avg_gas_price", "gas_price_90th"))
-    )
+    activity = checkpoint(_activity(transactions, keys))
+    counts = activity.select(*keys, F.col("transaction_count").alias("count"))
+    upper_prices = observed_quantiles(transactions, keys, "gas_price", 0.9, "gas_price_90th", counts)
+    efficiency = F.try_divide("avg_gas_price", "gas_price_90th")
+    return activity.join(upper_prices, keys, "left").withColumn("gas_efficiency", efficiency)
 
 
 def with_balances(wallets: DataFrame, readings: DataFrame, address: str) -> DataFrame:
@@ -123,3 +95,53 @@ def wallet_snapshots(transactions: DataFrame, balances: DataFrame, scoring: Scor
         F.max("block_timestamp").alias("last_seen"),
     )
     return with_balances(activity, balances, "address").withColumn("snapshot_score", scores.snapshot_score(scoring))
+
+
+def _activity(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals and distinct counts from one scan, rolled up from hours to counterparties to senders.
+
+    A contract that a transaction creates is a second counterparty, which carries no totals.
+    """
+    is_created = F.col("is_created")
+    roles = F.when(F.col("contract_address").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    hourly = (
+        transactions.withColumn("is_created", F.explode(roles))
+        .groupBy(
+            *keys,
+            "is_created",
+            F.when(is_created, F.col("contract_address")).otherwise(F.col("to_address")).alias("counterparty"),
+            F.when(~is_created, utc_hour("block_timestamp")).alias("hour"),
+        )
+        .agg(*additive_totals(), F.sum(F.col("gas_price").cast("double")).alias("gas_prices"))
+        .withColumn("potential_sandwich_attacks", (F.col("transaction_count") > signals.BURST_LIMIT).cast("int"))
+    )
+    summed = ("transaction_count", "total_volume", "successful_transactions", "high_gas_transactions", "gas_prices")
+    merges = dict.fromkeys([*summed, "potential_sandwich_attacks"], F.sum)
+    merges |= {"first_transaction": F.min, "last_transaction": F.max}
+    merged = [merge(F.when(~is_created, F.col(name))).alias(name) for name, merge in merges.items()]
+
+    count = F.col("transaction_count")
+    days = F.datediff(utc_date("last_transaction"), utc_date("first_transaction"))
+    return (
+        hourly.groupBy(*keys, "is_created", "counterparty")
+        .agg(*merged)
+        .groupBy(*keys)
+        .agg(
+            *merged,
+            F.count(F.when(~is_created, F.col("counterparty"))).alias("unique_recipients"),
+            F.count_if(is_created).alias("unique_contracts"),
+        )
+        .withColumns(
+            {
+                "avg_gas_price": F.col("gas_prices") / count,
+                "avg_transaction_value": F.col("total_volume").cast("double") / count,
+                "success_rate": F.col("successful_transactions") / count,
+                "recipient_diversity": F.col("unique_recipients") / count,
+                "contract_interaction_rate": F.col("unique_contracts") / count,
+                "activity_days": days,
+                "transactions_per_day": count / F.greatest(days, F.lit(1)),
+                "mev_score": scores.weighted_sum(scores.MEV_WEIGHTS) / count,
+            }
+        )
+        .drop("gas_prices")
+    )

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.operators.ordering import with_running_totals
-from chainsift.operators.skew import hot_keys
+from chainsift.operators.skew import oversized
+from chainsift.session import checkpoint
 
 
-def observed_quantiles(frame: DataFrame, keys: Sequence[str], column: str, share: float, name: str) -> DataFrame:
+def observed_quantiles(
+    frame: DataFrame, keys: Sequence[str], column: str, share: float, name: str, key_counts: DataFrame | None = None
+) -> DataFrame:
     """Per key, the value at position ceil(share * n) of its n sorted values. Nothing may be null.
 
     An ordinary key sorts its few values in an array. The values of an oversized key are counted and
-    sorted across the cluster instead.
+    sorted across the cluster instead. If `key_counts` has each key's `count`, the frame is read only once.
     """
 
     def position(count: Column) -> Column:
@@ -28,18 +31,19 @@ def observed_quantiles(frame: DataFrame, keys: Sequence[str], column: str, share
         return in_order.select(*keys, F.element_at("values", position(F.size("values")).cast("int")).alias(name))
 
     values = frame.select(*keys, column)
-    hot = hot_keys(values, keys)
+    hot = oversized(values.groupBy(*keys).count() if key_counts is None else key_counts)
     if hot is None:
         return by_array(values)
 
-    frequencies = values.join(hot, list(keys)).groupBy(*keys, "count", column).agg(F.count("*").alias("repeats"))
+    frequencies = checkpoint(values.groupBy(*keys, column).agg(F.count("*").alias("repeats")))
     by_sorting = (
-        with_running_totals(frequencies, keys, [column], {"reached": F.col("repeats")})
+        with_running_totals(frequencies.join(hot, list(keys)), keys, [column], {"reached": F.col("repeats")})
         .where(F.col("reached") >= position(F.col("count")))
         .groupBy(*keys)
         .agg(F.min(column).alias(name))
     )
-    return by_array(values.join(hot, list(keys), "left_anti")).unionByName(by_sorting)
+    each = F.explode(F.array_repeat(column, F.col("repeats").cast("int"))).alias(column)
+    return by_array(frequencies.join(hot, list(keys), "left_anti").select(*keys, each)).unionByName(by_sorting)
 
 
 def interpolated_quantile(frame: DataFrame, column: str, share: float) -> float | None:

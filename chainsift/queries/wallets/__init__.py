@@ -23,7 +23,7 @@ def wallet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_mev_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's high-gas transactions and hourly bursts, and the MEV score that they make."""
-    return _profiles(spark, data_dir).select("from_address", *profiles.MEV_COLUMNS)
+    return profiles.mev_profiles(Dataset(spark, data_dir).transactions())
 
 
 def wallet_gas_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chainsift.operators.periods import between
+from chainsift.operators.scoring import scored_wallets
 from chainsift.queries.catalog import all_queries
 from chainsift.sources.dataset import INPUT_SCHEMAS, Dataset
 from tests.builders import at
@@ -72,7 +73,9 @@ def test_a_feed_in_a_single_file_is_parsed_on_all_cores(spark, data_root):
 
 
 def test_a_message_is_parsed_once_however_it_is_filtered(plan):
-    assert plan("score_transactions").count("from_json(StructField(items") == 1
+    parses = re.findall(r"from_json\(StructField\(items\S+?\(hash,(\w+)", plan("score_transactions"))
+    # The second reading, as text, is only for payloads that the first one fails on.
+    assert parses == ["VariantType", "StringType"]
 
 
 def test_scoring_never_reads_call_data_or_transfers(plan):
@@ -80,6 +83,18 @@ def test_scoring_never_reads_call_data_or_transfers(plan):
     assert read and not any("input_data" in columns or "token_transfers" in columns for columns in read)
 
 
+def test_scoring_reads_the_transactions_twice_in_all_its_jobs(spark, data_root, at_any_size):
+    stored, seen = Dataset(spark, str(data_root / "sf0.001")).transactions(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    scored_wallets(stored.mapInArrow(counted, stored.schema)).collect()
+    assert seen.value == 2 * stored.count()
+
+
 def test_parts_of_a_profile_that_are_not_selected_are_not_computed(plan):
     assert "contract_address" not in plan("wallet_mev_features")
 
