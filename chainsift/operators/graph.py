@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainsift.functions import signals
 from chainsift.functions.amounts import eth
 from chainsift.operators.candidates import watched_addresses
-from chainsift.operators.skew import lookup_join
+from chainsift.operators.skew import lookup_join, stored_for
 from chainsift.session import checkpoint, write_through
 
 # A plain transfer of more ETH than this suggests a common owner or a trading circle.
@@ -18,6 +18,8 @@ LINKING_VALUE_ETH = 100
 
 # Most searches end within this many passes, and for those, rewriting the links would cost more than it saves.
 _SHALLOW_PASSES = 16
+# Links into settled addresses are dropped once that is likely to rid the search of this share of them.
+_PRUNING_SHARE = 0.1
 
 
 def fund_trace(transactions: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -41,25 +43,38 @@ def reachable(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each address that directed (address, neighbour) links lead to, with its fewest `hops` from a source.
 
     `origin` is the smallest source at that distance. Every pass follows the links of the addresses that the
-    last one improved. Funds are often peeled through thousands of one-off addresses, so a search that
-    turns out deep also starts to bypass such addresses, which halves every chain of them in each pass.
+    last one improved, and stores only those that it improves itself. Funds are often peeled through thousands of
+    one-off addresses, so a search that turns out deep also starts to bypass such addresses, which halves every
+    chain of them in each pass.
     """
-    links = checkpoint(links.distinct().withColumn("length", F.lit(1)))
-    start = F.struct(F.lit(0).alias("hops"), F.col("address").alias("origin"), F.lit(0).alias("found_in"))
-    reached = checkpoint(sources.select("address", start.alias("path")))
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("address").agg(F.min("path").alias("path"))
+
+    links = write_through(links.distinct().withColumn("length", F.lit(1)))
+    start = F.struct(F.lit(0).alias("hops"), F.col("address").alias("origin"))
+    reached = frontier = checkpoint(sources.select("address", start.alias("path")))
+    n_links, n_improved = links.count(), 0
     for passes in count():
-        frontier = reached.where(F.col("path.found_in") == passes)
         size = frontier.count()
         if size == 0:
-            return reached.select("address", "path.hops", "path.origin")
+            return shortest(reached).select("address", "path.hops", "path.origin")
+        n_improved += size
+        if n_improved > n_links * _PRUNING_SHARE:
+            # All paths of so few hops have been tried, so no link into their ends can improve anything.
+            settled = reached.where(F.col("path.hops") <= passes).select(F.col("address").alias("neighbour"))
+            links = write_through(lookup_join(links, settled, ["neighbour"], spread_by="address", how="left_anti"))
+            n_links, n_improved = links.count(), 0
         if passes >= _SHALLOW_PASSES:
             links = _bypass_relays(links, reached)
 
-        hops = F.col("path.hops") + F.col("length")
-        longer = F.struct(hops.alias("hops"), "path.origin", F.lit(passes + 1).alias("found_in"))
+        longer = F.struct((F.col("path.hops") + F.col("length")).alias("hops"), "path.origin")
         onward = lookup_join(links, frontier, ["address"], spread_by="neighbour", how="inner", lookup_rows=size)
-        paths = reached.union(onward.select("neighbour", longer))
-        reached = checkpoint(paths.groupBy("address").agg(F.min("path").alias("path")))
+        offers = checkpoint(shortest(onward.select(F.col("neighbour").alias("address"), longer.alias("path"))))
+        known = shortest(stored_for(reached, offers, ["address"])).withColumnRenamed("path", "known")
+        improved = offers.join(known, "address", "left").where("known IS NULL OR path < known")
+        frontier = write_through(improved.drop("known"))
+        reached = reached.union(frontier)
 
 
 def components(links: DataFrame) -> DataFrame:
