@@ -160,7 +160,10 @@ def _phone_mention(mention: Column, surrogate: Column) -> Column:
 # Where two shapes match, the earlier one decides.
 STRUCTURED = {
     "email": Kind(
-        rf"[{_WORD}][{_WORD}.%+-]{{0,255}}+@(?:[{_WORD}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}", _email, F.lower, _in_case_of
+        rf"[{_WORD}][{_WORD}.%+-]{{0,255}}+@(?:[{_WORD}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}",
+        _email,
+        F.lower,
+        _in_case_of,
     ),
     "iban": Kind(
         r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?)",

@@ -216,7 +216,8 @@ def _count_trigrams(languages: list[str], batches: Iterator[pa.RecordBatch]) ->
 def _score_texts(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         bounds, features = _trigrams(rows["text"])
-        logs = np.array([weights.value.take(features[a:b], axis=1).sum(axis=1, dtype=float) for a, b in pairwise(bounds)])
+        texts = (features[start:stop] for start, stop in pairwise(bounds))
+        logs = np.array([weights.value.take(own, axis=1).sum(axis=1, dtype=float) for own in texts])
         # Every letter is in three trigrams, and should count once.
         likelihood = np.exp((logs - logs.max(axis=1, keepdims=True)) / 3)
         likelihood /= likelihood.sum(axis=1, keepdims=True)

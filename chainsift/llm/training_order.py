@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -182,14 +182,12 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
     padding = np.full(layout.sequence_length, layout.end_id, layout.dtype).tobytes()
-    pieces = (
-        piece for rows in slices(batches, "packed") for piece in zip(rows["slot"].to_pylist(), rows["packed"].to_pylist())
-    )
+    pieces = chain.from_iterable(zip(batch["slot"].to_pylist(), batch["packed"]) for batch in batches)
     for shard, own in groupby(pieces, lambda piece: piece[0] // layout.shard_sequences):
         sizes, checksums = [], []
         with new_file(_shard_uri(uri, shard)) as records:
             for _, parts in groupby(own, itemgetter(0)):
-                ids = b"".join(decompressor.decompress(packed) for _, packed in parts)
+                ids = b"".join(decompressor.decompress(packed.as_buffer()) for _, packed in parts)
                 record = ids + padding[len(ids) :]
                 records.write(record)
                 sizes.append(len(ids) * layout.sequence_length // layout.stride)

@@ -27,7 +27,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "shard row columns unwanted stratum level group digest ids count original n_words n_replaced a.b".split()
+CLASHING_COLUMNS = """
+    shard row columns unwanted stratum level group digest ids count original n_words n_replaced a.b
+""".split()
 
 
 def words_of(text: str | None) -> list[str]:

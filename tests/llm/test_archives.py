@@ -16,13 +16,13 @@ LARGE, SMALL = b"x" * 1000, b"y" * 999
 TRICKY = b"\nhttp://fake.example/ 1.2.3.4 19990101000000 text/html 5\n\r\n\r\n\xff\x00"
 
 
-def record(version: int, url: str, block: bytes, date: str = "20010203040506", content_type: str = "text/html") -> bytes:
+def record(version: int, url: str, block: bytes, date: str = "20010203040506", mime: str = "text/html") -> bytes:
     more = " 200 - - 0 some.arc" if version == 2 else ""
-    return f"{url} 192.0.2.1 {date} {content_type}{more} {len(block)}\n".encode() + block + b"\n"
+    return f"{url} 192.0.2.1 {date} {mime}{more} {len(block)}\n".encode() + block + b"\n"
 
 
 def arc(version: int, *captures: tuple) -> list[bytes]:
-    head = record(version, "filedesc://some.arc", f"{version} 0 test\nfields\n".encode(), content_type="text/plain")
+    head = record(version, "filedesc://some.arc", f"{version} 0 test\nfields\n".encode(), mime="text/plain")
     return [head, *(record(version, *capture) for capture in captures)]
 
 

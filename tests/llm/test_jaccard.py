@@ -58,7 +58,8 @@ def corpus() -> list[tuple]:
 @given(st.lists(st.sets(st.integers(0, 15), min_size=1).map(sorted)), st.integers(1, 6))
 def test_the_heap_merge_finds_every_value_on_enough_lists(lists, least):
     entries, bounds = list(chain(*lists)), [0, *accumulate(map(len, lists))]
-    assert list(merge_skip(entries, bounds, least)) == sorted(item for item in Counter(entries).items() if item[1] >= least)
+    expected = sorted((value, count) for value, count in Counter(entries).items() if count >= least)
+    assert list(merge_skip(entries, bounds, least)) == expected
 
 
 @pytest.mark.parametrize(("width", "threshold", "shard_shingles"), [(4, 0.85, 500_000), (5, 0.8, 1_000)])

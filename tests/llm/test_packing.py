@@ -24,7 +24,8 @@ def assert_packed(pieces: list[dict], corpus: list[tuple], length: int) -> None:
         own, stop = ids[piece["doc_id"]], start + piece["length"]
         assert (piece["sequence_id"], piece["offset"]) == divmod(position, length)
         assert 0 < piece["length"] <= length - piece["offset"]
-        assert (piece["start"], piece["doc_tokens"], piece["ids_crc32"]) == (start, len(own), zlib.crc32(own[start:stop]))
+        assert (piece["start"], piece["doc_tokens"]) == (start, len(own))
+        assert piece["ids_crc32"] == zlib.crc32(own[start:stop])
         position, start = position + piece["length"], stop % len(own)
         finished += [piece["doc_id"]] * (start == 0)
     assert sorted(finished) == sorted(doc_id for doc_id, _ in corpus)
@@ -50,7 +51,9 @@ def test_odd_long_and_repeated_rows_are_packed_alike_on_any_partitions(spark, at
 
 def test_neighbours_on_the_curve_share_their_topic(spark):
     chance = random.Random(8)
-    topics = ["cat dog bird fish horse", "red green blue pink grey", "one two three four five", "sun rain snow wind fog"]
+    topics = [
+        "cat dog bird fish horse", "red green blue pink grey", "one two three four five", "sun rain snow wind fog"
+    ]
     corpus = [(i, " ".join(chance.choices(topics[i % 4].split(), k=80))) for i in range(200)]
     order = tuples(pack_along_curve(documents(spark, corpus), queries.tokenizer_path(), 2), "curve_key", "doc_id")
     assert np.mean([a % 4 == b % 4 for (_, a), (_, b) in pairwise(order)]) > 0.9

@@ -87,7 +87,7 @@ def test_the_guarantee_holds_in_all_strata_at_once_although_bad_documents_pull_c
 def test_a_stratum_needs_enough_distinct_labels_to_reject_anything(spark):
     chance = random.Random(4)
     corpus = [(i, " ".join(prose(chance, 30))) for i in range(110)]
-    corpus += [(-1, "### ".join(prose(chance, 30))), (-2, "### ".join(prose(chance, 30))), (200, "### " * 3 + corpus[0][1])]
+    corpus += [(i, "### ".join(prose(chance, 30))) for i in (-1, -2, 200)]
     frame = documents(spark, corpus).withColumn("lang", F.when(F.col("doc_id") < 100, "many").otherwise("few"))
     known = labels(spark, [(i, 1) for i in range(110)] * 20 + [(-1, 0), (-2, None), (None, 1), (200, 0)])
     kept = drop_low_quality(frame, known)
