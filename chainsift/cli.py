@@ -26,6 +26,7 @@ from chainsift.sources.warehouse import Warehouse
 from chainsift.streaming import monitors
 from chainsift.streaming.alerts import start_alert_handling
 from chainsift.streaming.blocks import start_block_publisher
+from chainsift.streaming.live_path import start_live_path
 from chainsift.streaming.runner import wait_for
 from chainsift.streaming.scoring import start_scoring
 from chainsift.streaming.staging import start_staging_load
@@ -41,7 +42,7 @@ TOPIC_STREAMS = {
     "daily-stats": monitors.start_daily_stats,
     "delay": monitors.start_feed_delay,
 }
-STREAMS = ("blocks", "scoring", "alerts", "known-wallets", *TOPIC_STREAMS)
+STREAMS = ("blocks", "scoring", "alerts", "live", "known-wallets", *TOPIC_STREAMS)
 
 
 class Commands:
@@ -52,10 +53,11 @@ class Commands:
         self._settings = settings
         self._locations = settings.locations
 
-    def ingest(self, merge: bool) -> None:
+    def ingest(self, merge: bool, first: date | None, last: date | None) -> None:
         """Land raw blocks and receipts in the lake."""
         blocks, receipts = self._landed("blocks", schemas.BLOCKS), self._landed("receipts", schemas.RECEIPTS)
-        (lake.merge_blocks if merge else lake.ingest_blocks)(blocks, receipts, self._warehouse)
+        land = lake.merge_blocks if merge else lake.ingest_blocks
+        land(lake.blocks_of_days(blocks, first, last), receipts, self._warehouse)
 
     def import_lake(self, path: str | None, source_format: str, options: list[tuple[str, str]]) -> None:
         """Move an existing transaction table into the lake."""
@@ -74,7 +76,7 @@ class Commands:
     def score(self) -> None:
         """Profile, cluster, score and rank the senders of the scoring period, and replace the staging tables."""
         job = self._warehouse, self._settings
-        print(score_wallets(lake.read_scoring_period(*job), *job))
+        print(score_wallets(lake.read_scoring_period(*job), *job, run_time=lake.latest_block_time(self._warehouse)))
 
     def wallet_stats(self, since: date | None) -> None:
         """Add new transactions to the all-time wallet statistics."""
@@ -82,8 +84,24 @@ class Commands:
 
     def publish(self, since: date | None) -> None:
         """Bring the production tables up to date."""
-        history, balances = self._warehouse.transactions.read(), self._input("balances", schemas.BALANCES)
-        production.refresh_production(history, balances, self._warehouse, self._settings, since)
+        balances = self._input("balances", schemas.BALANCES)
+        production.refresh_production(*self._lake_job(), balances=balances, since=since)
+
+    def refresh(self, since: date | None) -> None:
+        """Score and publish in one run, and print control totals of the stored tables."""
+        balances = self._input("balances", schemas.BALANCES) if self._locations.balances else None
+        production.refresh_warehouse(*self._lake_job(), balances=balances, since=since).show(truncate=False)
+
+    def earnings(self) -> None:
+        """Work out what wallets earn by arbitrage, sandwich attacks and liquidations."""
+        history, prices, warehouse, _ = self._lake_job()
+        lending = self._input("lending_transactions", schemas.LENDING_TRANSACTIONS)
+        markets = self._input("lending_markets", schemas.LENDING_MARKETS)
+        production.publish_mev_earnings(history, lending, markets, prices, warehouse)
+
+    def compact(self) -> None:
+        """Merge what the alert service has appended into the alert history's days."""
+        self._warehouse.alert_history.compact()
 
     def train(self, path: str | None, source_format: str, options: list[tuple[str, str]]) -> None:
         """Compare three classifiers on the staging profiles, or on another profile table, and save the best."""
@@ -119,29 +137,39 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._locations.require("warehouse"))
 
+    def _lake_job(self) -> tuple[DataFrame, DataFrame, Warehouse, Settings]:
+        prices = self._input("prices", schemas.TOKEN_PRICES)
+        return self._warehouse.transactions.read(), prices, self._warehouse, self._settings
+
     def _input(self, name: str, schema: str) -> DataFrame:
         return read_files(self._spark, self._locations.require(name), schema)
 
     def _landed(self, name: str, schema: str) -> DataFrame:
         return read_files(self._spark, self._locations.require(name), schema, self._locations.landing_format)
 
+    def _landing(self, name: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+        path, file_format = self._locations.require(name), self._locations.landing_format
+        return stream_files(self._spark, path, schema, file_format, files_per_trigger)
+
     def _topic(self, name: str) -> Topic:
         return open_topic(self._spark, self._locations.require(f"{name}_topic"), self._settings.streaming)
 
     def _start(self, name: str) -> list[StreamingQuery]:
         job = self._warehouse, self._settings
+        recipients = partial(self._input, "recipients", schemas.RECIPIENTS)
         if name == "blocks":
-            landing = self._locations.require("blocks"), schemas.BLOCKS, self._locations.landing_format
-            blocks = stream_files(self._spark, *landing, self._settings.streaming.max_files_per_trigger)
-            receipts = partial(self._landed, "receipts", schemas.RECEIPTS)
+            blocks = self._landing("blocks", schemas.BLOCKS, self._settings.streaming.max_files_per_trigger)
+            receipts = self._landing("receipts", schemas.RECEIPTS)
             return [start_block_publisher(blocks, receipts, self._topic("transaction"), *job)]
         if name == "alerts":
             feeds = self._topic("alert").subscribe(), self._topic("wallet").subscribe()
-            return [start_alert_handling(*feeds, partial(self._input, "recipients", schemas.RECIPIENTS), *job)]
+            return [start_alert_handling(*feeds, recipients, *job)]
 
         messages = self._topic("transaction").subscribe()
         if name == "scoring":
             return start_scoring(messages, self._topic("alert"), self._topic("wallet"), *job)
+        if name == "live":
+            return start_live_path(messages, self._topic("alert"), self._topic("wallet"), recipients, *job)
         if name == "known-wallets":
             watchlist = partial(self._input, "watchlist", schemas.WATCHLIST)
             return [monitors.start_known_wallet_moves(messages, watchlist, self._warehouse.wallets.read, *job)]
@@ -192,12 +220,17 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--format", dest="source_format", default="parquet", help="e.g. parquet, delta or jdbc")
         add_options(job)
 
-    add(Commands.ingest).add_argument("--merge", action="store_true", help="merge, instead of replacing whole days")
+    ingest = add(Commands.ingest)
+    ingest.add_argument("--merge", action="store_true", help="merge, instead of replacing whole days")
+    for bound in "--first", "--last":
+        ingest.add_argument(bound, type=date.fromisoformat, help="UTC day of the blocks to take, included")
     add_source(add(Commands.import_lake))
     add(Commands.import_wallets).add_argument("path")
     add(Commands.validate).add_argument("path", nargs="?")
     add(Commands.score)
-    for job in add(Commands.wallet_stats), add(Commands.publish):
+    add(Commands.earnings)
+    add(Commands.compact)
+    for job in add(Commands.wallet_stats), add(Commands.publish), add(Commands.refresh):
         job.add_argument("--since", type=date.fromisoformat, help="first date that is new or has changed")
     add_source(add(Commands.train))
     predict = add(Commands.predict)

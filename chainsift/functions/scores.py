@@ -128,9 +128,9 @@ def transaction_severity() -> Column:
     )
 
 
-def wallet_severity() -> Column:
+def wallet_severity(score: Column) -> Column:
     """How urgent a wallet update is; it takes both score and volume to raise it."""
-    volume, score = F.col("total_volume"), F.col("score")
+    volume = F.col("total_volume")
     return (
         F.when((score > 0.9) & (volume > 500), "CRITICAL")
         .when((score > 0.8) & (volume > 100), "HIGH")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions import json_values as J
 from chainsift.functions import scores, signals
-from chainsift.functions.clock import MICROS_PER_SECOND
+from chainsift.functions.clock import utc_date
 from chainsift.functions.literals import literal_map
 from chainsift.operators import cooldown
 from chainsift.operators.rows import last_per_key
@@ -19,6 +17,7 @@ from chainsift.operators.transactions import TRANSACTION_ALERT
 from chainsift.session import checkpoint
 from chainsift.settings import Alerting
 
+FEEDS = ("alerts", "wallets")
 ARRIVAL_ORDER = ("received_at", "feed", "message_id")
 COOLDOWN_KEY = ("alert_type", "cooldown_wallet")
 
@@ -29,21 +28,25 @@ _FIELDS = (
     "alert_type", "type", "wallet_address", "from_address", "transaction_hash", "trigger_transaction",
     "value", "total_volume", "gas_price", "score",
 )
-_UNDATED = date(1970, 1, 1)
 
 
 def merge_feeds(transaction_alerts: DataFrame, wallet_updates: DataFrame) -> DataFrame:
     """The messages of both topics, each marked with its `feed`. It works on streams too."""
-    return transaction_alerts.withColumn("feed", F.lit("alerts")).unionByName(
-        wallet_updates.withColumn("feed", F.lit("wallets"))
-    )
+    first, second = map(F.lit, FEEDS)
+    return transaction_alerts.withColumn("feed", first).unionByName(wallet_updates.withColumn("feed", second))
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
-    """The messages that are JSON objects, in one shape and with their `severity`.
+    """Those of `decode_messages` that are alerts."""
+    return decode_messages(messages).where(F.col("reject_reason").isNull())
+
+
+def decode_messages(messages: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
+    """Every message in one shape and with its `severity`, or with a `reject_reason` if it is no JSON object.
 
     The two topics name the type, the wallet and the transaction differently, and either name is taken.
-    A field of the wrong JSON type counts as absent, and an absent number as 0.
+    A field of the wrong JSON type counts as absent, and an absent number as 0. Scores that the
+    scoring job has added up are graded without their floating-point noise.
     """
     payload, document = F.col("payload"), F.col("_document")
 
@@ -54,14 +57,14 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
         return F.coalesce(*(F.nullif(text(field), F.lit("")) for field in fields))
 
     kind = F.col("alert_type")
+    score = scores.comparable("score") if alerting.feeds_from_scoring else F.col("score")
     severity = (
         F.when(kind == TRANSACTION_ALERT, scores.transaction_severity())
-        .when(kind == WALLET_UPDATE, scores.wallet_severity())
+        .when(kind == WALLET_UPDATE, scores.wallet_severity(score))
         .otherwise("LOW")
     )
     return (
         messages.select("*", J.parse_object(payload, _FIELDS).alias("_document"))
-        .where(document.isNotNull())
         .select(
             "feed",
             "message_id",
@@ -74,18 +77,17 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
             F.zeroifnull(J.whole_number(document["gas_price"])).alias("gas_price"),
             F.zeroifnull(J.number(document["score"], "double")).alias("score"),
             "payload",
+            "processing_seconds",
+            F.when(document.isNull(), "not_object").alias("reject_reason"),
         )
         .withColumn("severity", severity)
     )
 
 
-def broken_messages(messages: DataFrame) -> DataFrame:
-    """The messages that `decode_alerts` leaves out."""
-    return (
-        messages.select("*", J.parse_object(F.col("payload"), ()).alias("_document"))
-        .where(F.col("_document").isNull())
-        .select(*messages.columns, F.lit("not_object").alias("reject_reason"))
-    )
+def reached_by_both_feeds(alerts: DataFrame) -> Column:
+    """Which of the alerts are older than the latest of each feed, so that no earlier one can still arrive."""
+    latest = alerts.agg(*(F.max(F.when(F.col("feed") == feed, F.unix_micros("received_at"))) for feed in FEEDS)).first()
+    return F.lit(False) if None in tuple(latest) else F.unix_micros("received_at") < min(latest)
 
 
 def cooldown_verdicts(alerts: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
@@ -96,14 +98,14 @@ def cooldown_verdicts(alerts: DataFrame, alerting: Alerting = Alerting()) -> Dat
     )
 
 
-def passed_alerts(alerts: DataFrame, alerting: Alerting = Alerting(), cooldowns: DataFrame | None = None) -> DataFrame:
-    """The alerts that pass the limit, whatever their severity. `cooldowns` carries on from earlier alerts."""
+def passed_alerts(alerts: DataFrame, alerting: Alerting = Alerting(), earlier: DataFrame | None = None) -> DataFrame:
+    """The alerts that pass the limit, whatever their severity.
+
+    `earlier` has the cooldown key and `passed_at` of alerts that have already passed and cannot be taken back.
+    """
     keyed = with_cooldown_key(alerts)
-    if cooldowns is not None:
-        waited = F.unix_micros("received_at") - F.unix_micros("last_passed_at")
-        keyed = lookup_join(keyed, cooldowns, COOLDOWN_KEY, spread_by="message_id").where(
-            waited.isNull() | (waited >= alerting.cooldown_seconds * MICROS_PER_SECOND)
-        )
+    if earlier is not None:
+        keyed = cooldown.clear_of(keyed, earlier, COOLDOWN_KEY, ARRIVAL_ORDER, alerting.cooldown_seconds)
     passed = cooldown.passing_events(checkpoint(keyed), COOLDOWN_KEY, ARRIVAL_ORDER, alerting.cooldown_seconds)
     return passed.select(*alerts.columns)
 
@@ -138,8 +140,8 @@ def deliveries(passed: DataFrame, recipients: DataFrame) -> DataFrame:
 def history_entries(passed: DataFrame) -> DataFrame:
     """The history rows of passed alerts: one per `alert_id`, the last to arrive.
 
-    The id is the producer's timestamp, the wallet and the type. `alert_date` is read from the id alone,
-    so all alerts with one id fall on one day of the history table.
+    The id is the producer's timestamp, the wallet and the type. `alert_date` is the day of that
+    timestamp, or else the day of arrival.
     """
     stamp = J.text(F.col("_document")["timestamp"])
     parts = (F.coalesce(part, F.lit("None")) for part in (stamp, F.col("wallet_address"), F.col("alert_type")))
@@ -156,14 +158,5 @@ def history_entries(passed: DataFrame) -> DataFrame:
     return (
         last_per_key(entries, ["alert_id"], ARRIVAL_ORDER)
         .withColumnRenamed("received_at", "processed_at")
-        .withColumn("alert_date", F.coalesce(stated_day, F.lit(_UNDATED)))
+        .withColumn("alert_date", F.coalesce(stated_day, utc_date("processed_at")))
     )
-
-
-def arrived_later(incoming: Column, stored: Column) -> Column:
-    """Whether one history entry takes the place of another with its id."""
-
-    def arrival(entry: Column) -> Column:
-        return F.struct(*(entry[name].alias(name) for name in ("processed_at", "feed", "message_id")))
-
-    return arrival(incoming) > arrival(stored)

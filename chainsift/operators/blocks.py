@@ -11,7 +11,7 @@ from chainsift.functions.amounts import wei_to_eth
 from chainsift.functions.signals import block_date
 from chainsift.operators.ordering import with_neighbours
 from chainsift.operators.rows import first_per_key
-from chainsift.operators.skew import lookup_join, stored_for
+from chainsift.operators.skew import lookup_join
 from chainsift.settings import Validation
 
 # First topic of an ERC-20 `Transfer(address,address,uint256)` log.
@@ -78,15 +78,24 @@ def ingested_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
     Both sides are reduced to one row per hash, and the join reuses those two shuffles.
     """
     transactions = first_per_key(block_transactions(blocks), ["hash"], CHAIN_POSITION)
-    joined = transactions.join(_receipt_outcomes(receipts), "hash", "left")
+    joined = transactions.join(receipt_outcomes(receipts), "hash", "left")
     return _assume_missing_receipts(joined).withColumn("block_date", block_date())
 
 
-def look_up_receipts(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Add receipt data to a batch of transactions. For a small batch, no other receipt is decoded or shuffled."""
-    key = ["transaction_hash"]
-    own = stored_for(receipts.dropDuplicates(key), transactions.withColumnRenamed("hash", *key), key)
-    return _assume_missing_receipts(lookup_join(transactions, _receipt_outcomes(own), ["hash"], "block_number"))
+def with_outcomes(transactions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add `receipt_outcomes` to a batch of transactions, in which a hash may stand at several places."""
+    return _assume_missing_receipts(lookup_join(transactions, outcomes, ["hash"], spread_by="block_number"))
+
+
+def receipt_outcomes(receipts: DataFrame) -> DataFrame:
+    """What each receipt adds to its transaction, one row per hash."""
+    return receipts.select(
+        F.col("transaction_hash").alias("hash"),
+        "gas_used",
+        "status",
+        F.lower("contract_address").alias("contract_address"),
+        logged_transfers(),
+    ).dropDuplicates(["hash"])
 
 
 def continuity_problems(blocks: DataFrame, validation: Validation = Validation()) -> DataFrame:
@@ -119,6 +128,11 @@ def unmatched_receipts(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def logged_transfers() -> Column:
+    """The `token_transfers` in a receipt's `logs`, in log order."""
+    return F.transform(F.filter("logs", is_transfer_log), _decode_transfer).alias("token_transfers")
+
+
 def is_transfer_log(log: Column) -> Column:
     """Whether a log is a well-formed token transfer. NFT transfers carry no amount and are not."""
     signature, sender, recipient = (F.get(log["topics"], index) for index in range(3))
@@ -131,19 +145,8 @@ def is_transfer_log(log: Column) -> Column:
     )
 
 
-def _receipt_outcomes(receipts: DataFrame) -> DataFrame:
-    """What each receipt adds to its transaction, one row per hash."""
-    return receipts.select(
-        F.col("transaction_hash").alias("hash"),
-        "gas_used",
-        "status",
-        F.lower("contract_address").alias("contract_address"),
-        F.transform(F.filter("logs", is_transfer_log), _decode_transfer).alias("token_transfers"),
-    ).dropDuplicates(["hash"])
-
-
 def _assume_missing_receipts(joined: DataFrame) -> DataFrame:
-    """After a left join to `_receipt_outcomes`: without a receipt, a transaction passes as a free success."""
+    """After a left join to `receipt_outcomes`: without a receipt, a transaction passes as a free success."""
     return joined.withColumns(
         {
             "has_receipt": F.col("status").isNotNull(),

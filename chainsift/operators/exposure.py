@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift import schemas
@@ -11,6 +11,7 @@ from chainsift.functions.amounts import fee_wei, wei_to_eth
 from chainsift.functions.clock import utc_date
 from chainsift.operators.profiles import additive_totals, with_balances
 from chainsift.operators.rows import once_per_hash
+from chainsift.operators.valuation import valued_transfers
 
 # Weight of each warning sign in the risk score.
 RISK_WEIGHTS = {
@@ -23,36 +24,58 @@ RISK_WEIGHTS = {
 # Transactions from which a history no longer counts as thin.
 _ESTABLISHED_HISTORY = 100
 
+_TOKEN_VALUE = "decimal(38,14)"
 
-def daily_pnl(transactions: DataFrame, balances: DataFrame) -> DataFrame:
-    """Per address and day: ETH received, ETH sent and gas paid, and their net as `pnl_estimate`.
 
-    A failed transaction moves nothing but still costs gas. `return_on_balance` sets the net against the
-    latest balance reading. Tokens are left out, as nothing on the chain says what they are worth.
-    """
-    nothing = F.lit(0).cast(schemas.TOTAL)
+def daily_pnl(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per address and day: the ETH and tokens that it received and sent, its gas, and their net as `pnl_estimate`.
 
-    def entry(address: Column, received: Column = nothing, sent: Column = nothing, gas: Column = nothing) -> Column:
-        amounts = received.alias("received"), sent.alias("sent"), gas.alias("gas")
-        return F.struct(address.alias("wallet_address"), *amounts)
-
-    moved = F.when(signals.succeeded(), F.col("value")).otherwise(nothing)
-    entries = F.array(
-        entry(F.col("from_address"), sent=moved, gas=wei_to_eth(fee_wei())),
-        entry(F.when(moved > 0, signals.recipient()), received=moved),
-    )
-    needed = ["block_timestamp", "from_address", "to_address", "value", "status", "gas_price", "gas_used"]
+    All are in ETH, tokens at the last price known when they moved. Those without one are left out and counted in
+    `unvalued_transfers`. A failed transaction moves nothing but still costs gas.
+    """
+    keys = ["wallet_address", "date_recorded"]
+    entries = _eth_entries(transactions).unionByName(_token_entries(transactions, prices), allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in entries.columns if name not in keys)
     received, sent, gas = (F.col(name).cast(schemas.AMOUNT) for name in ("eth_received", "eth_sent", "gas_spent"))
-    days = (
-        once_per_hash(transactions, *needed)
-        .select(utc_date("block_timestamp").alias("date_recorded"), F.inline(entries))
-        .where(F.col("wallet_address").isNotNull())
-        .groupBy("wallet_address", "date_recorded")
-        .agg(F.sum("received").alias("eth_received"), F.sum("sent").alias("eth_sent"), F.sum("gas").alias("gas_spent"))
-        .withColumn("pnl_estimate", received - sent - gas)
+    in_eth, in_tokens = received - sent - gas, F.col("tokens_received") - F.col("tokens_sent")
+    return (
+        entries.groupBy(*keys)
+        .agg(*sums)
+        .withColumn("pnl_estimate", in_eth.cast("double") + in_tokens.cast("double"))
+        .withColumns({name: F.col(name).cast("double") for name in ("tokens_received", "tokens_sent")})
     )
+
+
+def with_return_on_balance(days: DataFrame, balances: DataFrame) -> DataFrame:
+    """Set each row of `daily_pnl` against the address's latest balance reading."""
     return with_balances(days, balances, "wallet_address").withColumn(
-        "return_on_balance", F.try_divide(F.col("pnl_estimate").cast("double"), F.col("balance").cast("double"))
+        "return_on_balance", F.try_divide("pnl_estimate", F.col("balance").cast("double"))
+    )
+
+
+def profit_consistency(days: DataFrame) -> DataFrame:
+    """Per wallet of `daily_pnl`: its share of profitable days, longest winning streak and deepest drawdown.
+
+    Days without activity neither count nor end a streak. The drawdown is the largest fall of the running total,
+    which starts at 0. A wallet has at most one row a day, so the calendar bounds its window.
+    """
+    so_far = Window.partitionBy("wallet_address").orderBy("date_recorded").rowsBetween(Window.unboundedPreceding, 0)
+    is_profitable = scores.comparable("pnl_estimate") > 0
+    last_setback = F.zeroifnull(F.max(F.when(~is_profitable, F.col("place"))).over(so_far))
+    peak = F.greatest(F.max("total").over(so_far), F.lit(0.0))
+    return (
+        days.withColumns({"place": F.count("*").over(so_far), "total": F.sum("pnl_estimate").over(so_far)})
+        .withColumns({"streak": F.col("place") - last_setback, "drawdown": peak - F.col("total")})
+        .groupBy("wallet_address")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.count_if(is_profitable).alias("profitable_days"),
+            (F.count_if(is_profitable) / F.count("*")).alias("win_rate"),
+            F.max("streak").alias("longest_streak"),
+            F.max_by("total", "place").alias("total_pnl"),
+            F.stddev_samp("pnl_estimate").alias("pnl_volatility"),
+            F.max("drawdown").alias("max_drawdown"),
+        )
     )
 
 
@@ -93,3 +116,43 @@ def risk_scores(transactions: DataFrame, published: DataFrame) -> DataFrame:
         )
         .select("wallet_address", "observed_transactions", *RISK_WEIGHTS, (signs / weight_known).alias("risk_score"))
     )
+
+
+def _eth_entries(transactions: DataFrame) -> DataFrame:
+    nothing = F.lit(0).cast(schemas.TOTAL)
+
+    def entry(address: Column, received: Column = nothing, sent: Column = nothing, gas: Column = nothing) -> Column:
+        amounts = received.alias("eth_received"), sent.alias("eth_sent"), gas.alias("gas_spent")
+        return F.struct(address.alias("wallet_address"), *amounts)
+
+    moved = F.when(signals.succeeded(), F.col("value")).otherwise(nothing)
+    entries = F.array(
+        entry(F.col("from_address"), sent=moved, gas=wei_to_eth(fee_wei())),
+        entry(F.when(moved > 0, signals.recipient()), received=moved),
+    )
+    needed = ["block_timestamp", "from_address", "to_address", "value", "status", "gas_price", "gas_used"]
+    return (
+        once_per_hash(transactions, *needed)
+        .select(utc_date("block_timestamp").alias("date_recorded"), F.inline(entries))
+        .where(F.col("wallet_address").isNotNull())
+    )
+
+
+def _token_entries(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+    # As decimals, values add up to the same total in any order.
+    worth, nothing = (value.cast(_TOKEN_VALUE) for value in (F.col("value_eth"), F.lit(0)))
+
+    def entry(address: str, received: Column, sent: Column) -> Column:
+        amounts = received.alias("tokens_received"), sent.alias("tokens_sent")
+        return F.struct(F.col(address).alias("wallet_address"), *amounts)
+
+    return (
+        valued_transfers(transactions.where(signals.succeeded()), prices)
+        .where(F.col("from_address") != F.col("to_address"))
+        .select(
+            utc_date("block_timestamp").alias("date_recorded"),
+            F.inline(F.array(entry("to_address", worth, nothing), entry("from_address", nothing, worth))),
+            worth.isNull().cast("int").alias("unvalued_transfers"),
+        )
+        .where(signals.is_filled("wallet_address"))
+    )

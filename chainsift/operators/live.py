@@ -1,13 +1,11 @@
 """Running figures of the transaction topic. Each function takes parsed messages, as a stream or a table.
 
 The aggregates combine in every task before they reach the state store, so a busy sender costs no more
-than a quiet one. Unless a lateness is given, a message counts however late it comes.
+than a quiet one. A message counts however late it comes.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from chainsift.functions import scores, signals
 from chainsift.functions.clock import utc_hour
 from chainsift.operators.candidates import watched_addresses
 from chainsift.operators.feed import accepted
-from chainsift.operators.skew import lookup_join
+from chainsift.operators.skew import lookup_join, stored_for
+from chainsift.session import checkpoint
 from chainsift.settings import Alerting
 
 # A delay percentile is off by at most one position in this many.
@@ -65,10 +64,10 @@ def wallet_state(counterparties: DataFrame) -> DataFrame:
     )
 
 
-def hourly_bursts(parsed: DataFrame, max_lateness_hours: int | None = None) -> DataFrame:
+def hourly_bursts(parsed: DataFrame) -> DataFrame:
     """Senders that hit one recipient more than five times in a clock hour of block time."""
     return (
-        _with_hour_start(sent_by_someone(parsed), "block_timestamp", max_lateness_hours)
+        _with_hour_start(sent_by_someone(parsed), "block_timestamp")
         .groupBy("from_address", F.coalesce("to_address", F.lit("")).alias("to_address"), "hour_start")
         .agg(
             F.count("*").alias("transaction_count"),
@@ -79,12 +78,12 @@ def hourly_bursts(parsed: DataFrame, max_lateness_hours: int | None = None) -> D
     )
 
 
-def feed_delay(parsed: DataFrame, alerting: Alerting = Alerting(), max_lateness_hours: int | None = None) -> DataFrame:
+def feed_delay(parsed: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
     """Per hour of arrival: messages, those that missed the latency goal, and the median and 99th-percentile delay."""
     delay = F.unix_millis("received_at") - F.unix_millis("block_timestamp")
     percentiles = F.percentile_approx(delay, [0.5, 0.99], _DELAY_ACCURACY)
     return (
-        _with_hour_start(accepted(parsed), "received_at", max_lateness_hours)
+        _with_hour_start(accepted(parsed), "received_at")
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("messages"),
@@ -100,23 +99,19 @@ def known_wallet_moves(parsed: DataFrame, watchlist: DataFrame, published: DataF
     tracked = watched_addresses(watchlist).select(
         F.col("address").alias("wallet_address"), F.lit(True).alias("is_watched")
     )
+    sender = F.lower("from_address").alias("wallet_address")
+    moves = checkpoint(sent_by_someone(parsed).select("message_id", sender, "hash", "to_address", "value"))
     known = (
-        published.select("wallet_address", F.col("score").alias("wallet_score"), "wallet_category")
+        stored_for(published, moves, ["wallet_address"])
+        .select("wallet_address", F.col("score").alias("wallet_score"), "wallet_category")
         .join(tracked, "wallet_address", "full")
         .fillna({"is_watched": False})
         .where(F.col("is_watched") | (F.col("wallet_score") >= scores.TOP_WALLET_SCORE))
     )
-    moves = sent_by_someone(parsed).withColumn("wallet_address", F.lower("from_address"))
     return lookup_join(moves, known, ["wallet_address"], spread_by="message_id", how="inner").select(
         "message_id", "wallet_address", "is_watched", "wallet_score", "wallet_category", "hash", "to_address", "value"
     )
 
 
-def _with_hour_start(messages: DataFrame, time: str, max_lateness_hours: int | None) -> DataFrame:
-    timed = messages.where(F.col("block_timestamp").isNotNull()).withColumn("hour_start", utc_hour(time))
-    if max_lateness_hours is None:
-        return timed
-    # One time from the far future would move the watermark past every real one.
-    believable = timed.where(F.col(time) <= F.col("received_at") + timedelta(hours=1))
-    # The two extra hours allow for that margin, and for the hour that lies between a bucket's start and end.
-    return believable.withWatermark("hour_start", f"{max_lateness_hours + 2} hours")
+def _with_hour_start(messages: DataFrame, time: str) -> DataFrame:
+    return messages.where(F.col("block_timestamp").isNotNull()).withColumn("hour_start", utc_hour(time))

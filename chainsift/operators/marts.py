@@ -54,6 +54,12 @@ def merge_wallets(published: DataFrame, scored: DataFrame, features: DataFrame,
     )
 
 
+def stamped(rows: DataFrame, stored: DataFrame, key: str, first: str, run_time: datetime | None) -> DataFrame:
+    """Rows that replace stored ones, with the time at which their key was `first` stored."""
+    earlier = rows.join(stored.select(key, first), key, "left")
+    return earlier.withColumn(first, F.coalesce(first, F.lit(run_time)))
+
+
 def with_confidence_level(wallets: DataFrame) -> DataFrame:
     """Add the level that the production wallet table stores beside each score."""
     return wallets.withColumn("confidence_level", scores.confidence_level(scores.comparable("score")))

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions import signals, uint256
+from chainsift.functions.amounts import fee_wei, wei_to_eth
+from chainsift.operators.blocks import logged_transfers
 from chainsift.operators.ordering import with_neighbours
 from chainsift.operators.rows import once_per_hash
-from chainsift.operators.skew import split_hot, stored_for
-from chainsift.operators.tokens import net_flows, token_movements
+from chainsift.operators.skew import lookup_join, split_hot, stored_for
+from chainsift.operators.valuation import token_totals, valued_transfers
+from chainsift.session import checkpoint
 
-# Method ids and event topics of a liquidation in the public interfaces of Aave and Compound.
-LIQUIDATION_METHODS = ("0x00a718a9", "0xf5e3c462", "0xaae40a2a")
-LIQUIDATION_TOPICS = (
-    "0xe413a321e8681d831f4dbccbca790d2952b56f977908e45be37335533e005286",
-    "0x298637f684da70674f26509b10f07ec2fbc77a335ab1e7d6215a4b2484d8bb52",
-)
+_NO_TOKENS = {"tokens_received": 0.0, "tokens_sent": 0.0, "unvalued_transfers": 0}
 
 
 def sandwiches(transactions: DataFrame) -> DataFrame:
@@ -76,26 +74,83 @@ def arbitrage(transactions: DataFrame) -> DataFrame:
     )
 
 
-def liquidation_gains(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per liquidator and token: the debt repaid, the collateral seized and the exact net of the two.
+def liquidators(lending: DataFrame, markets: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per wallet that tried to liquidate loans: how often, with what success, and its `profit` in ETH after gas.
 
-    A liquidation is a successful transaction that calls a lending protocol's liquidation method, or
-    whose receipt holds its liquidation event, as when a bot goes through a contract of its own.
+    An attempt calls a listed market's liquidation method, or logs that market's liquidation event, as when a bot
+    goes through a contract of its own. A successful one counts as a liquidation for each event, and at least one.
+    The wallet's side of its token transfers is valued as it happened. A failed attempt only costs gas.
     """
-    has_event = F.exists("logs", lambda log: F.lower(F.get(log["topics"], 0)).isin(*LIQUIDATION_TOPICS))
-    logged = receipts.where(has_event).select(F.col("transaction_hash").alias("hash"))
-    settled = transactions.where(signals.succeeded() & signals.has_token_transfers())
-    needed = "from_address", "token_transfers"
-    by_method = settled.where(signals.method_id().isin(*LIQUIDATION_METHODS)).select("hash", *needed)
-    liquidations = by_method.union(stored_for(once_per_hash(settled, *needed), logged, ["hash"]))
-    own_side = token_movements(liquidations, "from_address").where(F.col("address") == F.col("from_address"))
-    return net_flows(own_side).select(
-        F.col("address").alias("liquidator"),
-        "token",
-        F.col("transfers_out").alias("repayments"),
-        F.col("transfers_in").alias("seizures"),
-        F.col("sent").alias("repaid"),
-        F.col("received").alias("seized"),
-        "net",
-        uint256.is_greater(F.col("received"), F.col("sent")).alias("is_gain"),
+    attempts = checkpoint(_liquidation_attempts(lending, markets))
+    succeeded = attempts.where(signals.succeeded())
+    tokens = valued_transfers(succeeded, prices, "wallet_address").groupBy("wallet_address")
+    borrowers = succeeded.select("wallet_address", F.explode("borrowers").alias("borrower")).groupBy("wallet_address")
+    return (
+        attempts.groupBy("wallet_address")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~signals.succeeded()).alias("failed_attempts"),
+            F.sum(F.when(signals.succeeded(), F.greatest("events", F.lit(1))).otherwise(0)).alias("liquidations"),
+            wei_to_eth(F.sum("fee")).alias("gas_spent"),
+        )
+        .join(borrowers.agg(F.count_distinct("borrower").alias("borrowers")), "wallet_address", "left")
+        .join(tokens.agg(*token_totals("wallet_address")), "wallet_address", "left")
+        .fillna(_NO_TOKENS | {"borrowers": 0})
+        .select("wallet_address", "attempts", "failed_attempts", "liquidations", "borrowers", *_NO_TOKENS, "gas_spent")
+        .withColumn("profit", F.col("tokens_received") - F.col("tokens_sent") - F.col("gas_spent"))
+    )
+
+
+def earnings(transactions: DataFrame, liquidating: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each wallet made or lost by each strategy, in ETH after gas. `liquidating` is a result of `liquidators`.
+
+    Revenue is the tokens that came to the wallet in its extracting transactions, and cost the tokens and ETH that
+    left it. A transaction that closes one sandwich and opens the next counts once.
+    """
+    keys = ["wallet_address", "strategy"]
+    trips = arbitrage(transactions).select("from_address", F.lit("arbitrage"), F.array("hash"))
+    attacks = sandwiches(transactions).select("attacker", F.lit("sandwich"), F.array("front_hash", "back_hash"))
+    extractions = checkpoint(trips.union(attacks).toDF(*keys, "hashes"))
+    legs = extractions.select(*keys, F.explode("hashes").alias("hash")).distinct()
+
+    paid = F.when(~F.col("from_address").eqNullSafe(F.col("to_address")), F.col("value")).alias("paid")
+    needed = transactions.select("hash", "block_timestamp", "token_transfers", paid, fee_wei().alias("fee"))
+    covered = checkpoint(stored_for(needed, legs, ["hash"]).distinct().join(legs, "hash"))
+    spent = covered.groupBy(*keys).agg(F.sum("paid").alias("paid"), wei_to_eth(F.sum("fee")).alias("gas_spent"))
+    tokens = valued_transfers(covered, prices, *keys).groupBy(*keys).agg(*token_totals("wallet_address"))
+
+    cost = F.col("tokens_sent") + F.zeroifnull("paid")
+    by_ordering = extractions.groupBy(*keys).count().join(spent, keys).join(tokens, keys, "left").fillna(_NO_TOKENS)
+    return (
+        by_ordering.select(*keys, "count", "tokens_received", cost, "unvalued_transfers", "gas_spent")
+        .union(liquidating.select("wallet_address", F.lit("liquidation"), "liquidations", *_NO_TOKENS, "gas_spent"))
+        .toDF(*keys, "extractions", "revenue", "cost", "unvalued_transfers", "gas_spent")
+        .withColumn("profit", F.col("revenue") - F.col("cost") - F.col("gas_spent"))
+    )
+
+
+def _liquidation_attempts(lending: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each attempt once, with its number of liquidation `events` and their `borrowers`. Case is ignored."""
+
+    def sign(kind: str, market: Column | str, mark: Column | str, borrower: Column | None = None) -> Column:
+        parts = {"kind": F.lit(kind), "market": market, "mark": mark, "borrower": F.lit(borrower).cast("string")}
+        return F.struct(*(F.lower(part).alias(name) for name, part in parts.items()))
+
+    def event(log: Column) -> Column:
+        return sign("event", log["address"], F.get(log["topics"], 0), F.get(log["topics"], 1))
+
+    listed = F.array(sign("call", "market", "liquidation_method"), sign("event", "market", "liquidation_topic"))
+    known = markets.select(F.inline(listed)).drop("borrower").dropna().distinct()
+    call = sign("call", "to_address", signals.method_id())
+    shown = F.array_append(F.coalesce(F.transform("logs", event), F.array()), call)
+    signs = lending.select("hash", F.posexplode(shown).alias("place", "sign")).select("hash", "place", "sign.*")
+    found = (
+        lookup_join(signs, known, known.columns, spread_by="hash", how="left_semi")
+        .groupBy("hash")
+        .agg(
+            F.size(F.collect_set(F.when(F.col("kind") == "event", F.col("place")))).alias("events"),
+            F.collect_set("borrower").alias("borrowers"),
+        )
     )
+    sender, fee = F.col("from_address").alias("wallet_address"), fee_wei().alias("fee")
+    return once_per_hash(lending, sender, "block_timestamp", "status", fee, logged_transfers()).join(found, "hash")

@@ -15,6 +15,12 @@ from chainsift.operators.skew import lookup_join
 _LIMBS = [f"limb_{index}" for index in range(uint256.LIMBS)]
 
 
+def is_complete_transfer(transfer: Column) -> Column:
+    """Whether a transfer names its token and both parties, and has an amount."""
+    has_parties = F.concat(transfer["contract_address"], transfer["from_address"], transfer["to_address"]).isNotNull()
+    return has_parties & uint256.is_amount(transfer["value"])
+
+
 def token_movements(transactions: DataFrame, *columns: str) -> DataFrame:
     """Two rows per complete token transfer of each distinct transaction, one for either `address`.
 
@@ -25,11 +31,10 @@ def token_movements(transactions: DataFrame, *columns: str) -> DataFrame:
         F.struct(transfer["to_address"].alias("address"), F.lit(True).alias("is_inflow")),
         F.struct(transfer["from_address"].alias("address"), F.lit(False).alias("is_inflow")),
     )
-    has_parties = F.concat(transfer["contract_address"], transfer["from_address"], transfer["to_address"]).isNotNull()
     return (
         once_per_hash(transactions.where(signals.has_token_transfers()), *columns, "token_transfers")
         .withColumn("transfer", F.explode("token_transfers"))
-        .where(has_parties & uint256.is_amount(transfer["value"]))
+        .where(is_complete_transfer(transfer))
         .withColumns(dict(zip(_LIMBS, uint256.to_limbs(transfer["value"]))))
         .select(*columns, transfer["contract_address"].alias("token"), *_LIMBS, F.inline(ends))
     )

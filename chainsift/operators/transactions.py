@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from chainsift.settings import Alerting, Scoring
 
 TRANSACTION_ALERT = "transaction"
 FLAGS = tuple(scores.TRANSACTION_WEIGHTS)
+# What the daily report needs of an alert record.
+REPORTED_COLUMNS = ("block_date", "from_address", "value", "score", "severity")
 
 
 def score_transactions(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
@@ -73,9 +75,12 @@ def alert_records(alerted: DataFrame, *further_columns: str) -> DataFrame:
     )
 
 
-def alerted_transactions(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """The alert record of each stored transaction that reaches the threshold, once per hash."""
-    return alert_records(reaching(score_transactions(transactions, scoring), scoring.threshold)).distinct()
+def alerted_transactions(
+    transactions: DataFrame, scoring: Scoring = Scoring(), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The alert record, or some columns of it, of each stored transaction that reaches the threshold, once per hash."""
+    records = alert_records(reaching(score_transactions(transactions, scoring), scoring.threshold))
+    return (records if columns is None else records.select("transaction_hash", *columns)).distinct()
 
 
 def daily_alert_stats(records: DataFrame) -> DataFrame:
@@ -90,6 +95,16 @@ def daily_alert_stats(records: DataFrame) -> DataFrame:
     )
 
 
+def add_to_daily_stats(earlier: DataFrame, records: DataFrame, new_wallets: DataFrame) -> DataFrame:
+    """Rows of the daily report with new records added. `new_wallets` has a row for each wallet new to its day."""
+    added = daily_alert_stats(records).withColumn("unique_wallets", F.lit(0))
+    wallets = new_wallets.select("block_date", F.lit(1).alias("unique_wallets"))
+    merged = {name: F.sum(name) for name in earlier.columns if name != "block_date"}
+    merged["avg_score"] = F.sum(F.col("avg_score") * F.col("transaction_count")) / F.sum("transaction_count")
+    parts = earlier.unionByName(added).unionByName(wallets, allowMissingColumns=True)
+    return parts.groupBy("block_date").agg(*(figure.alias(name) for name, figure in merged.items()))
+
+
 def threshold_alerts(scored_messages: DataFrame, alerting: Alerting = Alerting()) -> DataFrame:
     """One row for each monitoring limit that a message exceeds."""
 

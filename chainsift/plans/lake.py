@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift import schemas
 from chainsift.errors import SchemaMismatch
-from chainsift.functions.clock import as_instant, utc_date
+from chainsift.functions.clock import SECONDS_PER_DAY, as_instant, utc_date
 from chainsift.operators import quality
 from chainsift.operators.blocks import CHAIN_POSITION, ingested_transactions, rejected_entries
-from chainsift.operators.periods import between, scoring_period
+from chainsift.operators.periods import between, latest_time, scoring_period
 from chainsift.operators.profiles import additive_totals
 from chainsift.operators.rows import once_per_hash
 from chainsift.session import checkpoint, run_together
@@ -20,18 +21,42 @@ from chainsift.settings import Settings
 from chainsift.sources.inputs import read_files
 from chainsift.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def ingest_blocks(blocks: DataFrame, receipts: DataFrame, warehouse: Warehouse) -> None:
-    """Land whole days of blocks in the lake. Those days are replaced and no other is touched."""
-    transactions = ingested_transactions(blocks, receipts)
-    days = blocks.select(utc_date(F.timestamp_seconds("block_time")).alias("block_date"))
+    """Land blocks in the lake. Their days are replaced and no other is touched.
+
+    A stored day with a block that the input lacks is not a replay of that whole day. It is merged into instead,
+    so that nothing stored is lost.
+    """
+    table = warehouse.transactions
+    days, partial = [], []
+    if table.days() or warehouse.rejected_entries.days():
+        landed = checkpoint(blocks.select("block_number", _block_day().alias(table.day)).distinct())
+        days = table.days_in(landed)
+        stored = table.read(days).select("block_number", table.day).distinct()
+        partial = table.days_in(stored.join(landed, "block_number", "left_anti"))
+    whole, replayed = blocks.where(~_block_day().isin(partial)), sorted(set(days) - set(partial))
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.transactions.replace_days(transactions, covered=days),
-            lambda: warehouse.rejected_entries.replace_days(rejected_entries(blocks), covered=days),
+            lambda: table.replace_days(ingested_transactions(whole, receipts), replayed),
+            lambda: warehouse.rejected_entries.replace_days(rejected_entries(whole), replayed),
         ],
     )
+    if partial:
+        log.warning("the blocks cover only part of %s; merging them in", ", ".join(map(str, sorted(partial))))
+        merge_blocks(blocks.where(_block_day().isin(partial)), receipts, warehouse)
+
+
+def blocks_of_days(blocks: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The blocks from the first UTC day to the end of the last. The bounds reach the files' statistics."""
+    if first is not None:
+        blocks = blocks.where(F.col("block_time") >= int(as_instant(first).timestamp()))
+    if last is not None:
+        blocks = blocks.where(F.col("block_time") < int(as_instant(last).timestamp()) + SECONDS_PER_DAY)
+    return blocks
 
 
 def merge_blocks(blocks: DataFrame, receipts: DataFrame, warehouse: Warehouse) -> None:
@@ -66,6 +91,12 @@ def read_scoring_period(warehouse: Warehouse, settings: Settings = Settings()) -
     return read_period(warehouse, *scoring_period(settings.scoring, warehouse.transactions.last_day))
 
 
+def latest_block_time(warehouse: Warehouse) -> datetime | None:
+    """The time that runs on the lake are stamped with. Only the last day is opened."""
+    table = warehouse.transactions
+    return latest_time(table.read([table.last_day()]))
+
+
 def validate_transactions(path: str, warehouse: Warehouse, settings: Settings = Settings()) -> None:
     """Check the Parquet table at `path`, and store its violations and the count for each rule."""
     in_files = warehouse.spark.read.option("mergeSchema", True).parquet(path).schema
@@ -86,9 +117,9 @@ def update_wallet_stats(transactions: DataFrame, warehouse: Warehouse) -> None:
     load = warehouse.wallet_stats.next_batch()
     needed = ["from_address", "to_address", "block_timestamp", "value", "status", "gas_price"]
     pair = ["from_address", "to_address"]
-    fresh = checkpoint(warehouse.counted_hashes.unseen(once_per_hash(transactions, *needed), ["hash"], before=load))
+    fresh = checkpoint(warehouse.counted_hashes.unseen(once_per_hash(transactions, *needed), before=load))
     contacts = fresh.select(*pair).dropna().distinct()
-    contacts = checkpoint(warehouse.counted_recipients.unseen(contacts, pair, before=load))
+    contacts = checkpoint(warehouse.counted_recipients.unseen(contacts, before=load))
 
     parts = (
         fresh.groupBy("from_address")
@@ -111,3 +142,7 @@ def update_wallet_stats(transactions: DataFrame, warehouse: Warehouse) -> None:
         ],
     )
     warehouse.wallet_stats.append(merged, load)
+
+
+def _block_day() -> Column:
+    return utc_date(F.timestamp_seconds("block_time"))

@@ -2,54 +2,117 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainsift.functions.signals import block_date
-from chainsift.operators import exposure, marts
-from chainsift.operators.alerts import arrived_later, history_entries
-from chainsift.operators.periods import between, latest_time
+from chainsift.operators import exposure, marts, mev
+from chainsift.operators.alerts import history_entries
+from chainsift.operators.periods import between, in_scoring_period, latest_time
 from chainsift.operators.scoring import scored_wallets
 from chainsift.operators.transactions import alerted_transactions
-from chainsift.session import checkpoint
+from chainsift.plans.scoring import score_wallets
+from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
 from chainsift.sources.warehouse import Warehouse
 
 
+def refresh_warehouse(
+    transactions: DataFrame,
+    prices: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings = Settings(),
+    *,
+    features: DataFrame | None = None,
+    balances: DataFrame | None = None,
+    since: date | None = None,
+) -> DataFrame:
+    """The scheduled run: score the period into staging, run `refresh_production`, and give the `control_totals`."""
+    score_wallets(in_scoring_period(transactions, settings.scoring), warehouse, settings, latest_time(transactions))
+    refresh_production(transactions, prices, warehouse, settings, features=features, balances=balances, since=since)
+    return control_totals(warehouse)
+
+
 def refresh_production(
     transactions: DataFrame,
-    balances: DataFrame,
+    prices: DataFrame,
     warehouse: Warehouse,
     settings: Settings = Settings(),
+    *,
+    features: DataFrame | None = None,
+    balances: DataFrame | None = None,
     since: date | None = None,
 ) -> None:
-    """Bring all production tables up to date, scoring the wallets once for all of them.
+    """Bring the production tables up to date, scoring the wallets once for all of them.
 
-    Wallets are scored on all `transactions`. The tables by day are renewed only from the date `since` on.
+    Wallets are scored on all `transactions`, and take their category from `features`, by default the staging
+    profiles. The tables by day are renewed only from the date `since` on. With `balances`, the insights and the
+    enriched transactions are renewed too.
     """
-    changed_days = between(transactions, since)
-    features = warehouse.wallet_features.read()
+    changed_days, run_time = between(transactions, since), latest_time(transactions)
+    features = warehouse.wallet_features.read() if features is None else features
     scored = checkpoint(scored_wallets(transactions, settings.scoring))
-    publish_wallets(transactions, scored, features, warehouse)
-    publish_insights(scored, features, balances, warehouse, settings)
-    publish_enriched_transactions(changed_days, scored, features, warehouse, settings)
-    publish_alerted_transactions(changed_days, warehouse, settings)
-    publish_daily_performance(changed_days, warehouse)
-    warehouse.daily_pnl.replace_days(exposure.daily_pnl(changed_days, balances))
-    warehouse.wallet_risk.replace(exposure.risk_scores(transactions, warehouse.wallets.read()))
+    steps = [
+        lambda: publish_wallets(transactions, scored, features, warehouse, run_time),
+        lambda: publish_alerted_transactions(changed_days, warehouse, settings, run_time),
+        lambda: publish_profits(changed_days, prices, warehouse),
+    ]
+    if balances is not None:
+        steps += [
+            lambda: publish_insights(scored, features, balances, warehouse, settings),
+            lambda: publish_enriched_transactions(changed_days, scored, features, warehouse, settings),
+        ]
+    run_together(warehouse.spark, steps)
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """For each main table as it is stored: its rows, the sum of its leading figure, and the span of its stamps."""
+    checked = [
+        ("profiles", warehouse.wallet_features, "score", ["created_at", "updated_at"]),
+        ("ranked", warehouse.ranked_wallets, "score", ["first_detected", "last_updated"]),
+        ("transactions", warehouse.alerted_transactions, "score", ["processed_at"]),
+        ("wallets", warehouse.wallets, "risk_score", ["first_detected", "last_updated"]),
+        ("performance", warehouse.daily_performance, "pnl_estimate", []),
+    ]
+    totals = (
+        table.read().agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(figure)).alias("control_total"),
+            F.min(F.array_min(F.array(*stamps).cast("array<timestamp>"))).alias("earliest_stamp"),
+            F.max(F.array_max(F.array(*stamps).cast("array<timestamp>"))).alias("latest_stamp"),
+        )
+        for name, table, figure, stamps in checked
+    )
+    return reduce(DataFrame.union, totals)
 
 
 def import_wallets(published: DataFrame, warehouse: Warehouse) -> None:
     """Start the production wallet table from an existing one. It does nothing once the table has begun."""
     if warehouse.wallets.version() is None:
-        warehouse.wallets.replace(marts.with_confidence_level(published))
+        unrated = published.withColumn("risk_score", F.lit(None).cast("double"))
+        warehouse.wallets.replace(marts.with_confidence_level(unrated))
 
 
-def publish_wallets(transactions: DataFrame, scored: DataFrame, features: DataFrame, warehouse: Warehouse) -> None:
-    """Merge the wallets that were scored on `transactions` into the production wallet table."""
-    merged = marts.merge_wallets(warehouse.wallets.read(), scored, features, run_time=latest_time(transactions))
-    warehouse.wallets.replace(merged)
+def publish_wallets(
+    transactions: DataFrame,
+    scored: DataFrame,
+    features: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+) -> None:
+    """Merge the wallets that were scored on `transactions` into the production wallet table, and rate every risk.
+
+    The signs behind each `risk_score` are kept in a table of their own.
+    """
+    run_time = run_time or latest_time(transactions)
+    merged = checkpoint(marts.merge_wallets(warehouse.wallets.read().drop("risk_score"), scored, features, run_time))
+    warehouse.wallet_risk.replace(exposure.risk_scores(transactions, merged))
+    risks = warehouse.wallet_risk.read().select("wallet_address", "risk_score")
+    warehouse.wallets.replace(merged.join(risks, "wallet_address", "left"))
 
 
 def publish_insights(
@@ -68,17 +131,44 @@ def publish_enriched_transactions(
     warehouse.enriched_transactions.replace_days(rows)
 
 
-def publish_alerted_transactions(whole_days: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> None:
-    """Replace the given days of the table of alerted transactions."""
-    days = whole_days.select(block_date())
-    warehouse.alerted_transactions.replace_days(alerted_transactions(whole_days, settings.scoring), covered=days)
+def publish_alerted_transactions(
+    whole_days: DataFrame, warehouse: Warehouse, settings: Settings = Settings(), run_time: datetime | None = None
+) -> None:
+    """Replace the given days of the table of alerted transactions. One that was there keeps its `processed_at`."""
+    table = warehouse.alerted_transactions
+    days = table.days_in(whole_days.select(block_date())) if table.days() else []
+    alerted, run_time = alerted_transactions(whole_days, settings.scoring), run_time or latest_time(whole_days)
+    table.replace_days(marts.stamped(alerted, table.read(days), "transaction_hash", "processed_at", run_time), days)
 
 
 def publish_daily_performance(whole_days: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the given days of the table of daily wallet performance."""
-    warehouse.daily_performance.replace_days(marts.daily_performance(whole_days))
+    """Replace the given days of the table of daily wallet performance, with their profit as far as it is stored."""
+    table, keys = warehouse.daily_pnl, ["wallet_address", "date_recorded"]
+    days = table.days_in(whole_days.select(block_date().alias(table.day))) if table.days() else []
+    profits = table.read(days).select(*keys, "pnl_estimate")
+    warehouse.daily_performance.replace_days(marts.daily_performance(whole_days).join(profits, keys, "left"))
+
+
+def publish_profits(whole_days: DataFrame, prices: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the given days of profit and of performance, and judge each wallet's consistency over all days."""
+    warehouse.daily_pnl.replace_days(exposure.daily_pnl(whole_days, prices))
+    run_together(
+        warehouse.spark,
+        [
+            lambda: publish_daily_performance(whole_days, warehouse),
+            lambda: warehouse.profit_consistency.replace(exposure.profit_consistency(warehouse.daily_pnl.read())),
+        ],
+    )
+
+
+def publish_mev_earnings(
+    transactions: DataFrame, lending: DataFrame, markets: DataFrame, prices: DataFrame, warehouse: Warehouse
+) -> None:
+    """Replace the tables of liquidators and of what wallets earn by each extraction strategy."""
+    warehouse.liquidators.replace(mev.liquidators(lending, markets, prices))
+    warehouse.mev_earnings.replace(mev.earnings(transactions, warehouse.liquidators.read(), prices))
 
 
 def record_alerts(passed: DataFrame, warehouse: Warehouse) -> None:
     """Merge passed alerts into the history by id. The one that arrived last wins, whichever is written last."""
-    warehouse.alert_history.merge(history_entries(passed), ["alert_id"], arrived_later, key_fixes_day=True)
+    warehouse.alert_history.merge(history_entries(passed))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainsift.ml.clustering import with_clusters
+from chainsift.operators.marts import stamped
+from chainsift.operators.periods import latest_time
 from chainsift.operators.scoring import rank_qualified, run_summary, scored_wallets
 from chainsift.settings import Settings
+from chainsift.sources.tables import SnapshotTable
 from chainsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,10 +29,13 @@ class ScoringReport:
     qualified_rate: float = 0.0
 
 
-def score_wallets(period: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> ScoringReport:
+def score_wallets(
+    period: DataFrame, warehouse: Warehouse, settings: Settings = Settings(), run_time: datetime | None = None
+) -> ScoringReport:
     """Profile, cluster, score and rank the senders of a period's transactions, and replace both staging tables.
 
-    An empty period writes nothing.
+    Rows are stamped with `run_time`, by default the period's latest block time, and a wallet that stays in a table
+    keeps the time at which it entered. An empty period writes nothing.
     """
     scoring = settings.scoring
     if period.isEmpty():
@@ -35,9 +43,14 @@ def score_wallets(period: DataFrame, warehouse: Warehouse, settings: Settings =
         return ScoringReport()
 
     profiles = with_clusters(scored_wallets(period, scoring), scoring.cluster_naming, settings.training.seed)
-    warehouse.wallet_features.replace(profiles)
+    run_time = run_time or latest_time(period)
+
+    def replace(table: SnapshotTable, rows: DataFrame, first: str, last: str) -> None:
+        table.replace(stamped(rows, table.read(), "from_address", first, run_time).withColumn(last, F.lit(run_time)))
+
+    replace(warehouse.wallet_features, profiles, "created_at", "updated_at")
     staged = warehouse.wallet_features.read()
-    warehouse.ranked_wallets.replace(rank_qualified(staged))
+    replace(warehouse.ranked_wallets, rank_qualified(staged), "first_detected", "last_updated")
 
     summary = run_summary(staged, {"run": scoring.threshold}, scoring).drop("setting", "threshold")
     report = ScoringReport(**summary.first().asDict())

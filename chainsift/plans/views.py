@@ -11,8 +11,13 @@ from chainsift.sources.warehouse import Warehouse
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
-    """Give the session a view of each table as it stands now, and of the three standing reports on them."""
+    """Give the session a view of each table as it stands now, and of the standing reports on them."""
     views = {name: table.read() for name, table in warehouse.tables().items()}
+    # The stream remembers only as many recipients as can move the score, which is no list to report from.
+    views["running_wallets"] = views["running_wallets"].drop("recipients")
+    views["passed_alerts"] = views["handled_alerts"].where("passed")
+    held = views["waiting_alerts"].join(views["handled_alerts"], ["feed", "message_id"], "left_anti")
+    views["waiting_alerts"] = held.distinct()
     views["top_wallets"] = top_wallets(views["wallets"]).orderBy(F.desc("score"))
     views["daily_alert_stats"] = daily_alert_stats(views["alerted_transactions"]).orderBy(F.desc("block_date"))
     views["wallet_state"] = wallet_state(views["counterparty_totals"])

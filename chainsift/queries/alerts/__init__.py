@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chainsift.operators import alert_metrics, alerts, notifications
 from chainsift.plans.production import record_alerts
 from chainsift.sources.dataset import Dataset
+from chainsift.sources.topics import FileTopic
 from chainsift.sources.warehouse import Warehouse
 from chainsift.streaming.alerts import start_alert_handling
+from chainsift.streaming.live_path import start_live_path
 from chainsift.streaming.runner import wait_for
 
 _IDENTITY = ("feed", "message_id", "received_at", "alert_type", "wallet_address")
@@ -77,11 +79,26 @@ def stream_alert_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     feeds = data.stream("alert_feed"), data.stream("wallet_update_feed")
     wait_for(start_alert_handling(*feeds, lambda: data.table("alert_recipients"), warehouse))
+    return _with_deliveries(warehouse.handled_alerts.read().where("passed").select(*_IDENTITY, "severity"), warehouse)
 
+
+def stream_transactions_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert that scoring published, with the alert service's verdict, deliveries and measured time."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    topics = FileTopic(warehouse.root / "alert_topic"), FileTopic(warehouse.root / "wallet_topic")
+    feed = data.stream("transaction_feed")
+    wait_for(*start_live_path(feed, *topics, lambda: data.table("alert_recipients"), warehouse))
+    return _with_deliveries(warehouse.handled_alerts.read(), warehouse).select(
+        *("alert_type", "message_id", F.col("received_at").alias("alert_time"), "wallet_address", "score", "severity"),
+        *("passed", "chat_deliveries", "email_deliveries", "processing_seconds"),
+    )
+
+
+def _with_deliveries(handled: DataFrame, warehouse: Warehouse) -> DataFrame:
     alert = ["feed", "message_id"]
     counts = {f"{name}_deliveries": F.count_if(F.col("channel") == name) for name in alerts.CHANNEL_SEVERITIES}
     queued = warehouse.deliveries.read().groupBy(*alert).agg(*(count.alias(name) for name, count in counts.items()))
-    return warehouse.passed_alerts.read().join(queued, alert, "left").fillna(0, list(counts))
+    return handled.join(queued, alert, "left").fillna(0, list(counts))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction topic, read back, after the raw blocks have been followed as a stream."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     topic = FileTopic(warehouse.root / "transaction_topic")
-    wait_for(start_block_publisher(data.stream("raw_blocks"), lambda: data.table("raw_receipts"), topic, warehouse))
+    wait_for(start_block_publisher(data.stream("raw_blocks"), data.stream("raw_receipts"), topic, warehouse))
     return read_payloads(topic.read(), schemas.TRANSACTIONS).drop("message_id")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainsift.operators import graph, mev, tokens
+from chainsift.operators import graph, mev, tokens, valuation
 from chainsift.sources.dataset import Dataset
 
 
@@ -30,9 +30,21 @@ def arbitrage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liquidation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each wallet repaid, seized and gained of each token by liquidating loans."""
+    """Each wallet's attempts at liquidating loans, and what it made by them in ETH after gas."""
     data = Dataset(spark, data_dir)
-    return mev.liquidation_gains(data.transactions(), data.table("raw_receipts"))
+    return mev.liquidators(*map(data.table, ("lending_transactions", "lending_markets", "token_prices")))
+
+
+def value_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token transfer with its value in ETH at the last price known when it happened."""
+    data = Dataset(spark, data_dir)
+    return valuation.valued_transfers(data.transactions(), data.table("token_prices"))
+
+
+def wallet_mev_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each wallet earns or loses, in ETH after gas, by arbitrage, sandwich attacks and liquidations."""
+    data = Dataset(spark, data_dir)
+    return mev.earnings(data.transactions(), liquidation_patterns(spark, data_dir), data.table("token_prices"))
 
 
 def watchlist_fund_trace(spark: SparkSession, data_dir: str) -> DataFrame:

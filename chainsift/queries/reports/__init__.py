@@ -19,7 +19,15 @@ def publish_production_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     history = data.transactions()
     production.import_wallets(data.table("published_wallets"), warehouse)
     production.publish_wallets(history, scored_wallets(history), data.table("wallet_features"), warehouse)
-    return warehouse.wallets.read()
+    return warehouse.wallets.read().drop("risk_score")
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the staging and production tables after the scheduled run has filled them."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    production.import_wallets(data.table("published_wallets"), warehouse)
+    prices, features = data.table("token_prices"), data.table("wallet_features")
+    return production.refresh_warehouse(data.transactions(), prices, warehouse, features=features)
 
 
 def wallet_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,26 +50,36 @@ def alerted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of high-scoring transactions, with severity and characteristics."""
     warehouse = Warehouse.scratch(spark)
     production.publish_alerted_transactions(Dataset(spark, data_dir).transactions(), warehouse)
-    return warehouse.alerted_transactions.read().drop("block_date")
+    return warehouse.alerted_transactions.read().drop("processed_at", "block_date")
 
 
 def wallet_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each wallet's daily volume, success rate, gas spent and bursts."""
     warehouse = Warehouse.scratch(spark)
     production.publish_daily_performance(Dataset(spark, data_dir).transactions(), warehouse)
-    return warehouse.daily_performance.read()
+    return warehouse.daily_performance.read().drop("pnl_estimate")
 
 
 def wallet_pnl_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's daily profit and loss in ETH, after gas, and its size against the address's balance."""
+    """Each address's stored daily profit and loss in ETH and tokens, after gas, and its size against the balance."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    production.publish_profits(data.transactions(), data.table("token_prices"), warehouse)
+    return exposure.with_return_on_balance(warehouse.daily_pnl.read(), data.table("wallet_balances"))
+
+
+def wallet_profit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's share of profitable days, longest winning streak and deepest drawdown."""
     data = Dataset(spark, data_dir)
-    return exposure.daily_pnl(data.transactions(), data.table("wallet_balances"))
+    return exposure.profit_consistency(exposure.daily_pnl(data.transactions(), data.table("token_prices")))
 
 
 def wallet_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How risky it is to follow each published wallet, with the signs behind the score."""
-    data = Dataset(spark, data_dir)
-    return exposure.risk_scores(data.transactions(), data.table("published_wallets"))
+    """The risk score that a run stores for each production wallet, with the signs behind it."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    history = data.transactions()
+    production.import_wallets(data.table("published_wallets"), warehouse)
+    production.publish_wallets(history, scored_wallets(history), warehouse.wallet_features.read(), warehouse)
+    return warehouse.wallet_risk.read()
 
 
 def top_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +89,8 @@ def top_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_alert_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report on alerted transactions, newest day first."""
-    alerted = transactions.alerted_transactions(Dataset(spark, data_dir).transactions())
+    history = Dataset(spark, data_dir).transactions()
+    alerted = transactions.alerted_transactions(history, columns=transactions.REPORTED_COLUMNS)
     return transactions.daily_alert_stats(alerted).orderBy(F.desc("block_date"))
 
 

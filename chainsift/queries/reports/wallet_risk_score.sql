@@ -1,4 +1,4 @@
--- uses: distinct_transactions
+-- uses: distinct_transactions, publish_production_wallets
 WITH observed AS (
     SELECT from_address AS wallet_address, count(*) AS transactions, avg(if(status = 1, 0, 1)) AS failed,
            avg(if(gas_price > 100000000000, 1, 0)) AS high_gas_share,
@@ -11,7 +11,7 @@ WITH observed AS (
     SELECT wallet_address, coalesce(transactions, 0) AS observed_transactions,
            coalesce(failed, 1 - success_rate) AS failure_rate, high_gas_share, counterparty_concentration,
            largest_transfer_share, 1 - least(greatest(transactions, transaction_count, 0) / 100, 1) AS thin_history
-    FROM published_wallets LEFT JOIN observed USING (wallet_address)
+    FROM publish_production_wallets LEFT JOIN observed USING (wallet_address)
 )
 SELECT *, (SELECT sum(sign * weight) / sum(weight)
            FROM (VALUES (failure_rate, 0.25), (high_gas_share, 0.2), (counterparty_concentration, 0.2),

@@ -16,8 +16,9 @@ BLOCKS = """block_number bigint, block_time bigint,
     txs array<struct<hash:string, from_address:string, to_address:string, value_wei:string,
                      gas_price:bigint, gas:bigint, input_data:string>>"""
 
-RECEIPTS = """transaction_hash string, gas_used bigint, status int, contract_address string,
-    logs array<struct<address:string, topics:array<string>, log_data:string>>"""
+LOGS = "array<struct<address:string, topics:array<string>, log_data:string>>"
+
+RECEIPTS = f"transaction_hash string, gas_used bigint, status int, contract_address string, logs {LOGS}"
 
 TRANSACTIONS = f"""hash string, block_number bigint, transaction_index bigint, block_timestamp timestamp,
     from_address string, to_address string, value {AMOUNT}, gas_price bigint, gas_limit bigint,
@@ -31,6 +32,13 @@ MESSAGES = "message_id bigint, received_at timestamp, payload string, processing
 
 BALANCES = "address string, balance_wei decimal(38,0), fetched_at timestamp"
 
+TOKEN_PRICES = "token string, quoted_at timestamp, price_eth double, decimals int"
+
+LENDING_TRANSACTIONS = f"""hash string, block_timestamp timestamp, from_address string, to_address string,
+    gas_price bigint, gas_used bigint, status int, input_data string, logs {LOGS}"""
+
+LENDING_MARKETS = "market string, liquidation_method string, liquidation_topic string"
+
 WATCHLIST = "address string"
 
 RECIPIENTS = "channel string, recipient string"
@@ -78,30 +86,42 @@ STAGED_PROFILES = f"""from_address string, total_volume {TOTAL}, avg_transaction
     transaction_count bigint, success_rate double, avg_gas_price double, unique_recipients bigint,
     unique_contracts bigint, transactions_per_day double, recipient_diversity double,
     contract_interaction_rate double, mev_score double, high_gas_transactions bigint,
-    potential_sandwich_attacks bigint, cluster int, category string, score double, is_qualified boolean"""
+    potential_sandwich_attacks bigint, cluster int, category string, score double, is_qualified boolean,
+    created_at timestamp, updated_at timestamp"""
 
 RANKED_WALLETS = f"""from_address string, rank bigint, score double, total_volume {TOTAL},
     transaction_count bigint, success_rate double, avg_gas_price double, unique_recipients bigint,
-    unique_contracts bigint, category string"""
+    unique_contracts bigint, category string, first_detected timestamp, last_updated timestamp"""
 
 # Production
 
 PRODUCTION_WALLETS = f"""wallet_address string, score double, wallet_category string, total_volume {TOTAL},
     transaction_count bigint, success_rate double, mev_activity_score double, defi_interaction_score double,
-    confidence_level string, first_detected timestamp, last_activity timestamp, last_updated timestamp"""
+    confidence_level string, first_detected timestamp, last_activity timestamp, last_updated timestamp,
+    risk_score double"""
 
 ALERTED_TRANSACTIONS = f"""transaction_hash string, block_number bigint, block_timestamp timestamp,
     from_address string, to_address string, value {AMOUNT}, gas_price bigint, score double, severity string,
-    characteristics {CHARACTERISTICS}, block_date date"""
+    characteristics {CHARACTERISTICS}, processed_at timestamp, block_date date"""
 
 DAILY_ALERT_STATS = f"""block_date date, transaction_count bigint, unique_wallets bigint, total_volume {TOTAL},
     avg_score double, critical_alerts bigint, high_alerts bigint"""
 
 DAILY_PERFORMANCE = f"""wallet_address string, date_recorded date, daily_volume {TOTAL}, daily_transactions bigint,
-    daily_success_rate double, daily_gas_spent {TOTAL}, daily_mev_opportunities bigint"""
+    daily_success_rate double, daily_gas_spent {TOTAL}, daily_mev_opportunities bigint, pnl_estimate double"""
 
 DAILY_PNL = f"""wallet_address string, date_recorded date, eth_received {TOTAL}, eth_sent {TOTAL},
-    gas_spent {TOTAL}, pnl_estimate {TOTAL}, balance {TOTAL}, return_on_balance double"""
+    gas_spent {TOTAL}, tokens_received double, tokens_sent double, unvalued_transfers bigint, pnl_estimate double"""
+
+PROFIT_CONSISTENCY = """wallet_address string, active_days bigint, profitable_days bigint, win_rate double,
+    longest_streak bigint, total_pnl double, pnl_volatility double, max_drawdown double"""
+
+LIQUIDATORS = f"""wallet_address string, attempts bigint, failed_attempts bigint, liquidations bigint,
+    borrowers bigint, tokens_received double, tokens_sent double, unvalued_transfers bigint, gas_spent {TOTAL},
+    profit double"""
+
+MEV_EARNINGS = f"""wallet_address string, strategy string, extractions bigint, revenue double, cost double,
+    unvalued_transfers bigint, gas_spent {TOTAL}, profit double"""
 
 WALLET_RISK = """wallet_address string, observed_transactions bigint, failure_rate double, high_gas_share double,
     counterparty_concentration double, largest_transfer_share double, thin_history double, risk_score double"""
@@ -130,6 +150,11 @@ PREDICTED_WALLETS = "from_address string, probability double"
 
 # Kept by the transaction streams
 
+RECEIPT_OUTCOMES = f"""hash string, gas_used bigint, status int, contract_address string,
+    token_transfers {TOKEN_TRANSFERS}"""
+
+DAILY_WALLETS = "block_date date, from_address string"
+
 REJECTED_MESSAGES = "message_id bigint, received_at timestamp, payload string, reject_reason string"
 
 RUNNING_WALLETS = f"""from_address string, transaction_count bigint, total_volume {TOTAL},
@@ -153,8 +178,11 @@ FEED_DELAY = "hour_start timestamp, messages bigint, slow_messages bigint, p50_m
 
 REJECTED_ALERTS = f"feed string, {REJECTED_MESSAGES}"
 
-PASSED_ALERTS = """feed string, message_id bigint, received_at timestamp, alert_type string, wallet_address string,
-    severity string"""
+WAITING_ALERTS = f"""feed string, {MESSAGES}, alert_type string, wallet_address string, transaction_hash string,
+    value {AMOUNT}, score double, severity string"""
+
+HANDLED_ALERTS = """feed string, message_id bigint, received_at timestamp, alert_type string, wallet_address string,
+    severity string, score double, passed boolean, processing_seconds double"""
 
 COOLDOWNS = "alert_type string, cooldown_wallet string, last_passed_at timestamp"
 

@@ -56,6 +56,8 @@ class Alerting:
     cooldown_seconds: int = 3_600
     latency_goal_ms: int = 5_000
     explorer_url: str = "https://etherscan.io"
+    # Set this if only the scoring job publishes to the two feeds. They then share no type, and no alert waits.
+    feeds_from_scoring: bool = False
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,10 @@ class Training:
     boosting_depth: int = 8
     learning_rate: float = 0.1
     logistic_iterations: int = 1_000
+    # A fit learns from at most this many wallets, sampled by class. Measuring and predicting always take all.
+    max_labelled_rows: int = 2_000_000
+    # Like the seed, this decides which samples the trees draw.
+    tasks_per_fit: int = 8
 
 
 @dataclass(frozen=True)
@@ -80,12 +86,15 @@ class Streaming:
     """Pace of the streams. Without a trigger interval a stream reads its backlog and stops."""
 
     trigger_seconds: int | None = None
+    # Of landed blocks, this counts files; of a topic in files, whole published batches.
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     starting_offsets: str = "earliest"
     start_block: int | None = None
-    # When set, the hourly tables forget the state of older hours and ignore messages that are later still.
-    max_lateness_hours: int | None = None
+    # When set, every published message is printed as well.
+    echo: bool = False
+    # When unset, alerts that wait for the other feed go on waiting after a backlog, for the next run.
+    backlog_is_complete: bool = True
 
 
 @dataclass(frozen=True)
@@ -98,6 +107,9 @@ class Locations:
     receipts: str | None = None
     landing_format: str = "parquet"
     balances: str | None = None
+    prices: str | None = None
+    lending_transactions: str | None = None
+    lending_markets: str | None = None
     watchlist: str | None = None
     recipients: str | None = None
     transaction_topic: str | None = None

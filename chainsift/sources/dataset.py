@@ -19,6 +19,9 @@ INPUT_SCHEMAS = {
     "published_wallets": schemas.PUBLISHED_WALLETS,
     "watchlist": schemas.WATCHLIST,
     "alert_recipients": schemas.RECIPIENTS,
+    "token_prices": schemas.TOKEN_PRICES,
+    "lending_transactions": schemas.LENDING_TRANSACTIONS,
+    "lending_markets": schemas.LENDING_MARKETS,
 }
 
 

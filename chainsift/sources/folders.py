@@ -37,13 +37,19 @@ class Folder:
         found = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(path))
         return sorted(entry.getName().removeprefix(prefix) for entry in found or [])
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        files, path = self._hadoop()
+        return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
     def is_complete(self) -> bool:
         """Whether a `write_rows` to this folder ran to its end."""
         return (self / SUCCESS).exists()
 
-    def write_rows(self, rows: DataFrame, mode: str = "errorifexists") -> None:
+    def write_rows(self, rows: DataFrame, mode: str = "errorifexists", **options: Any) -> None:
         """Write Parquet files, and last of all the marker that `is_complete` looks for."""
-        rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        rows.write.mode(mode).options(**marked, **options).parquet(self.path)
 
     def uri(self) -> str:
         """The location with its scheme, as libraries other than Spark need it."""

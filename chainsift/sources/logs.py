@@ -7,14 +7,23 @@ skipped and an incomplete one is neither read nor kept, so each batch takes effe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.operators.rows import last_per_key
-from chainsift.operators.skew import stored_for, without_stored
+from chainsift.operators.skew import stored_for
+from chainsift.session import checkpoint
 from chainsift.sources.folders import Folder
-from chainsift.sources.tables import Table
+from chainsift.sources.tables import DayTable, Table
+
+# Small pages without dictionaries let Parquet's page index fetch one key without its neighbours.
+_SEEKABLE = {"parquet.page.row.count.limit": 500, "parquet.enable.dictionary": False, "parquet.block.size": 32 << 20}
+# Fetching a key costs about as much as scanning this many bytes. A scan tests a bounded number of keys.
+_BYTES_PER_FETCH = 32 << 10
+_MOST_FETCHES, _FETCHES_PER_SCAN = 5_000, 250
 
 
 class BatchLog(Table):
@@ -42,19 +51,13 @@ class BatchLog(Table):
         """Write a batch in place of whatever an earlier attempt at it left."""
         self._batch(batch_id).write_rows(self._conform(rows), mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._rows_before(self.next_batch())
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The rows, unique by key, whose key is in no batch before the given one."""
-        return without_stored(rows, self._rows_before(before), keys) if before > 0 else rows
-
-    def _rows_before(self, batch_id: int) -> DataFrame:
-        return self._load(map(self._batch, self._needed_before(batch_id)))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those before a given one."""
+        return self.read_batches([number for number in self.batches() if before is None or number < before])
 
-    def _needed_before(self, batch_id: int) -> Sequence[int]:
-        return [number for number in self.batches() if number < batch_id]
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that some complete batches wrote."""
+        return self._load(map(self._batch, numbers))
 
     def _batch(self, batch_id: int) -> Folder:
         return self.folder / f"batch-{batch_id:010d}"
@@ -63,34 +66,99 @@ class BatchLog(Table):
 class KeyedLog(BatchLog):
     """A table with one current row per key, to which every micro-batch writes the rows that changed.
 
-    Every `fold_every`-th batch writes all current rows instead. A reader so needs that many folders at
-    most, and the ones before the newest fold can be left to expire.
+    Every 8th batch also takes in the 7 before it, every 64th the 63 before it, and so on. A reader so needs few
+    folders, and a row is rewritten only a few times, however long the stream runs. Rows are sorted by a hash of
+    their key, so that the keys of a small batch are fetched from a large table without scanning it.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fold_every: int = 32):
-        super().__init__(folder, f"{schema}, batch_id bigint")
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fold_every: int = 8):
+        super().__init__(folder, f"{schema}, batch_id bigint, key_hash bigint")
         self.keys = list(keys)
         self.fold_every = fold_every
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Make the rows, which must be unique by key, the current ones of their keys."""
-        stamp = {"batch_id": F.lit(batch_id)}
-        rows = self._conform(rows.withColumns(stamp))
-        if batch_id > 0 and batch_id % self.fold_every == 0:
-            rows = last_per_key(self._rows_before(batch_id).unionByName(rows), self.keys, ["batch_id"])
-        super().append(rows, batch_id)
+        rows = self._conform(rows.withColumns({"batch_id": F.lit(batch_id), "key_hash": self._key_hash()}))
+        if folded := [number for number in self._needed_before(batch_id) if number >= self._oldest_in(batch_id)]:
+            rows = last_per_key(self.read_batches(folded).unionByName(rows), self.keys, ["batch_id"])
+            rows = rows.repartitionByRange("key_hash")
+        self._batch(batch_id).write_rows(rows.sortWithinPartitions("key_hash"), mode="overwrite", **_SEEKABLE)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, now or as they stood before a batch; with `matching`, only for its keys."""
-        if before is None:
-            before = self.next_batch()
-        changes = self._rows_before(before)
-        if matching is not None and before > 0:
-            changes = stored_for(changes, matching, self.keys)
-        if len(self._needed_before(before)) > 1:
+        needed = self._needed_before(self.next_batch() if before is None else before)
+        changes = self._changes_to(matching, needed) if matching is not None and needed else self.read_batches(needed)
+        if len(needed) > 1:
             changes = last_per_key(changes, self.keys, ["batch_id"])
-        return changes.select(*self.schema.names).drop("batch_id")
+        return changes.select(*self.schema.names).drop("batch_id", "key_hash")
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows, unique by key, whose key is in no batch before the given one."""
+        if before == 0:
+            return rows
+        rows = checkpoint(rows)
+        return rows.join(self.read(before, matching=rows), self.keys, "left_anti")
+
+    def _changes_to(self, wanted: DataFrame, needed: Sequence[int]) -> DataFrame:
+        changes = self.read_batches(needed)
+        if affordable := min(sum(self._batch(number).size() for number in needed) // _BYTES_PER_FETCH, _MOST_FETCHES):
+            hashes = sorted(row[0] for row in wanted.select(self._key_hash()).distinct().take(affordable + 1))
+            if len(hashes) <= affordable:
+                # Parquet skips pages for a chain of equalities, but tests a list only by its extremes.
+                tests = (" OR ".join(f"key_hash = {h}L" for h in some) for some in batched(hashes, _FETCHES_PER_SCAN))
+                return reduce(DataFrame.union, map(changes.where, tests), changes.limit(0))
+        return stored_for(changes, wanted, self.keys)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+
+    def _oldest_in(self, batch_id: int) -> int:
+        """The first batch whose changes this one's folder holds."""
+        span = 1
+        while batch_id > 0 and batch_id % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return 0 if span == batch_id > 1 else batch_id - span + 1
+
+    def _needed_before(self, batch_id: int) -> list[int]:
+        return [*self._needed_before(self._oldest_in(batch_id - 1)), batch_id - 1] if batch_id > 0 else []
+
+
+class MergedLog(Table):
+    """A table by day with each key's last row by the `order` columns, to which a stream only ever appends.
+
+    Readers merge the appended batches as they read. `compact` does so for good, away from the stream.
+    """
+
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], order: Sequence[str], day: str):
+        super().__init__(folder, schema)
+        self._keys, self._order = keys, order
+        self._days, self._appended = DayTable(folder / "days", schema, day), BatchLog(folder / "appended", schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows, unless they are there already."""
+        self._appended.append(rows, batch_id)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge rows, which must be unique by key, into the days."""
 
-    def _needed_before(self, batch_id: int) -> Sequence[int]:
-        last_fold = max(batch_id - 1, 0) // self.fold_every * self.fold_every
-        return range(last_fold, batch_id)
+        def place(row: Column) -> Column:
+            return F.struct(*(row[name].alias(name) for name in self._order))
+
+        self._days.merge(rows, self._keys, lambda incoming, stored: place(incoming) > place(stored))
+
+    def compact(self) -> None:
+        """Merge the batches that were appended since the last time. The stream may go on meanwhile."""
+        if waiting := self._waiting():
+            self.merge(last_per_key(self._appended.read_batches(waiting), self._keys, self._order))
+            self.folder.write_json(f"compacted-{waiting[-1]:010d}", True)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        waiting, rows = self._waiting(), self._days.read()
+        if not waiting:
+            return rows
+        return last_per_key(rows.union(self._appended.read_batches(waiting)), self._keys, self._order)
+
+    def _waiting(self) -> list[int]:
+        done = max(map(int, self.folder.children("compacted-")), default=-1)
+        return [number for number in self._appended.batches() if number > done]

@@ -89,15 +89,22 @@ class DayTable(Table):
         self._journal = folder / "_journal"
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days. Other days' files are not even listed."""
-        if days is None:
+        """All rows, or those of some days. Other days' files are not even listed.
+
+        Days that a stopped merge was about to swap are read from its journal entry.
+        """
+        entry = self._unfinished_entry()
+        if days is None and entry is None:
             return self._load([self.folder] if self.folder.exists() else [])
-        stored = set(days).intersection(self.days())
-        return self._load(map(self._day_folder, sorted(stored)), basePath=self.folder.path)
+        wanted = set(self.days() if days is None else days)
+        pending = wanted & self._days_of(entry)
+        settled = sorted(wanted.intersection(self._day_folders()) - pending)
+        rows = self._load(map(self._day_folder, settled), basePath=self.folder.path)
+        return rows.union(self._load([entry / "rows"]).where(F.col(self.day).isin(pending))) if pending else rows
 
     def days(self) -> list[date]:
-        """The days that have a folder, in order."""
-        return [date.fromisoformat(day) for day in self.folder.children(f"{self.day}=")]
+        """The days that were ever written, in order."""
+        return sorted(self._days_of(self._unfinished_entry()).union(self._day_folders()))
 
     def last_day(self) -> date | None:
         """The latest day that has rows."""
@@ -107,37 +114,34 @@ class DayTable(Table):
         """The days that the given rows belong to."""
         return [row[0] for row in rows.select(self.day).distinct().collect()]
 
-    def replace_days(self, rows: DataFrame, covered: DataFrame | None = None) -> None:
-        """Replace every day that occurs in `rows` by those rows, which must not be read from this table.
+    def replace_days(self, rows: DataFrame, covered: Sequence[date] = ()) -> None:
+        """Replace every day that occurs in `rows` by those rows.
 
-        `covered` has the days that the rows were computed for. One that now has no rows is emptied.
+        `covered` has all the days that the rows were computed for. One that now has no rows is emptied. Only
+        with it may the rows be computed from this table.
         """
         self._finish_stopped_merge()
-        if covered is None or not self.folder.exists():
-            self._overwrite(rows)
+        if covered and self.folder.exists():
+            self._rewrite(self._conform(rows), covered)
         else:
-            self._rewrite(self._conform(rows), self.days_in(covered))
+            self._overwrite(rows)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key the table lacks. `rows` must be unique by key."""
         self._finish_stopped_merge()
-        if self.folder.exists():
-            rows = without_stored(rows, self.read(), keys)
+        self.insert(without_stored(rows, self.read(), keys) if self.folder.exists() else rows)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows that are known to be new, without reading the table."""
+        self._finish_stopped_merge()
         # All jobs stage their files under attempt 0 by default, where this one would pick up those of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
         self._writer(rows).mode("append").options(**attempt).parquet(self.folder.path)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        replaces: Callable[[Column, Column], Column],
-        key_fixes_day: bool = False,
-    ) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str], replaces: Callable[[Column, Column], Column]) -> None:
         """Insert new keys, and replace a stored row where `replaces(incoming, stored)` holds.
 
-        `rows` must be unique by key. Only days that gain or lose a row are rewritten. If a key always
-        belongs to the same day, say so, and no other day is searched for it.
+        `rows` must be unique by key. Only days that gain or lose a row are rewritten.
         """
         self._finish_stopped_merge()
         if not self.folder.exists():
@@ -145,8 +149,7 @@ class DayTable(Table):
             return
 
         rows = checkpoint(self._conform(rows))
-        searched = self.read(self.days_in(rows) if key_fixes_day else None)
-        stored = stored_for(searched, rows, keys).select(*keys, F.struct("*").alias("stored"))
+        stored = stored_for(self.read(), rows, keys).select(*keys, F.struct("*").alias("stored"))
         incoming, earlier = F.struct(*rows.columns), F.col("stored")
         changes = checkpoint(
             rows.join(stored, list(keys), "left")
@@ -158,7 +161,7 @@ class DayTable(Table):
             kept = self.read(days).join(changes, list(keys), "left_anti")
             self._rewrite(kept.unionByName(changes.drop("_day_left")), days)
 
-    def _rewrite(self, rows: DataFrame, days: list[date]) -> None:
+    def _rewrite(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make `rows`, which may be computed from this table, the whole content of the given days.
 
         Spark swaps a day's folder in two steps, and a stop between them would lose the day. So the new
@@ -171,15 +174,24 @@ class DayTable(Table):
         entry.remove()
 
     def _finish_stopped_merge(self) -> None:
-        for name in self._journal.children():
-            entry = self._journal / name
-            if (entry / "days.json").exists() and not (entry / "applied.json").exists():
-                self._apply(entry)
+        if entry := self._unfinished_entry():
+            self._apply(entry)
+
+    def _unfinished_entry(self) -> Folder | None:
+        """Every writer finishes it first, so there is at most one."""
+        entries = (self._journal / name for name in self._journal.children())
+        return next((e for e in entries if (e / "days.json").exists() and not (e / "applied.json").exists()), None)
+
+    def _days_of(self, entry: Folder | None) -> set[date]:
+        return set(map(date.fromisoformat, entry.read_json("days.json"))) if entry else set()
+
+    def _day_folders(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self.folder.children(f"{self.day}=")]
 
     def _apply(self, entry: Folder) -> None:
         rows = self._load([entry / "rows"])
         self._overwrite(rows)
-        for emptied in set(map(date.fromisoformat, entry.read_json("days.json"))) - set(self.days_in(rows)):
+        for emptied in self._days_of(entry) - set(self.days_in(rows)):
             self._day_folder(emptied).write_rows(rows.drop(self.day).limit(0), mode="overwrite")
         entry.write_json("applied.json", True)
 

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator
+from functools import partial
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainsift import schemas
 from chainsift.errors import BadSettings
+from chainsift.session import ship_library
 from chainsift.settings import Streaming
 from chainsift.sources.folders import Folder
 from chainsift.sources.inputs import stream_files
 from chainsift.sources.logs import BatchLog
 
 _PARTITION_BITS = 16
+_MESSAGES_AT_ONCE = 4_096
 
 
 class Topic(Protocol):
@@ -28,19 +37,38 @@ class Topic(Protocol):
 
 
 class FileTopic(BatchLog):
-    """A topic of Parquet files, which holds each published message exactly once."""
+    """A topic of Parquet files, which holds each published message exactly once.
+
+    The files of one batch are in no order, and may be written again after a stop. So once a batch is whole, one
+    small record in `commits` lists its files, and followers stream those records instead of the files.
+    """
 
     def __init__(self, folder: Folder, streaming: Streaming = Streaming()):
         super().__init__(folder, schemas.MESSAGES)
-        self._files_per_trigger = streaming.max_files_per_trigger
+        self._commits = folder / "commits"
+        self._batches_per_trigger = streaming.max_files_per_trigger
 
     def subscribe(self) -> DataFrame:
-        """The messages as a stream, from the first one on."""
-        return stream_files(self.spark, self.folder.path, schemas.MESSAGES, files_per_trigger=self._files_per_trigger)
+        """The messages as a stream, from the first one on, cut only between published batches.
+
+        A location that another program has filled with plain files has no known order, so it is never paced.
+        """
+        if not self._commits.exists() and not self.folder.children("batch-") and self.folder.size():
+            return stream_files(self.spark, self.folder.path, schemas.MESSAGES)
+        ship_library(self.spark)
+        self._commits.create()
+        files = stream_files(self.spark, self._commits.path, "value string", "text", self._batches_per_trigger)
+        read = partial(_read_files, self.folder.uri(), to_arrow_schema(self.schema))
+        return files.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(read, self.schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Publish a micro-batch, unless it was published before."""
         super().append(rows.withColumn("processing_seconds", F.lit(None).cast("double")), batch_id)
+        batch = self._batch(batch_id)
+        name = posixpath.basename(batch.path)
+        if not (self._commits / name).exists():
+            listed = "".join(f"{name}/part-{file}\n" for file in batch.children("part-"))
+            self._commits.write_bytes(name, listed.encode())
 
 
 class KafkaTopic:
@@ -70,18 +98,6 @@ class KafkaTopic:
         records.write.format("kafka").options(**self._connection, topic=self._name).save()
 
 
-class ConsoleTopic:
-    """An output that prints the first messages of each batch, for trying a stream out."""
-
-    def subscribe(self) -> DataFrame:
-        """There is nothing to read."""
-        raise BadSettings("the console can only be an output topic")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Print the payloads."""
-        rows.select("payload").show(truncate=False)
-
-
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as messages. The id is unique in the topic and keeps each partition's order."""
     return records.select(
@@ -93,12 +109,20 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, location: str, streaming: Streaming = Streaming()) -> Topic:
-    """The topic that a location names: `kafka://host:port[,host:port]/name`, `console`, or else a folder."""
+    """The topic that a location names: `kafka://host:port[,host:port]/name`, or else a folder."""
     if location == "console":
-        return ConsoleTopic()
+        raise BadSettings("the console keeps no messages; name a topic and set streaming.echo to print them too")
     if not location.startswith("kafka://"):
         return FileTopic(Folder(spark, location), streaming)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise BadSettings(f"a Kafka topic is written kafka://host:port/name, not {location}")
     return KafkaTopic(spark, servers, name, streaming)
+
+
+def _read_files(folder: str, schema: pa.Schema, names: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, path = FileSystem.from_uri(folder)
+    for batch in names:
+        for name in batch["value"].to_pylist():
+            with pq.ParquetFile(f"{path}/{name}", filesystem=files, coerce_int96_timestamp_unit="us") as messages:
+                yield from (rows.cast(schema) for rows in messages.iter_batches(_MESSAGES_AT_ONCE, use_threads=False))

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from chainsift import schemas
 from chainsift.session import scratch_folder
 from chainsift.sources.folders import Folder
-from chainsift.sources.logs import BatchLog, KeyedLog
+from chainsift.sources.logs import BatchLog, KeyedLog, MergedLog
 from chainsift.sources.tables import DayTable, SnapshotTable, Table
 
 
@@ -25,8 +25,10 @@ class Warehouse:
         self.violations = SnapshotTable(lake / "violations", schemas.VIOLATIONS)
         self.rule_counts = SnapshotTable(lake / "rule_counts", schemas.RULE_COUNTS)
         self.wallet_stats = KeyedLog(lake / "wallet_stats", schemas.WALLET_STATS, ["from_address"])
-        self.counted_hashes = BatchLog(lake / "counted_hashes", "hash string")
-        self.counted_recipients = BatchLog(lake / "counted_recipients", "from_address string, to_address string")
+        self.counted_hashes = KeyedLog(lake / "counted_hashes", "hash string", ["hash"])
+        self.counted_recipients = KeyedLog(
+            lake / "counted_recipients", "from_address string, to_address string", ["from_address", "to_address"]
+        )
 
         staging = self.root / "staging"
         self.staged_transactions = DayTable(staging / "transactions", schemas.STAGED_TRANSACTIONS)
@@ -41,6 +43,9 @@ class Warehouse:
         self.daily_performance = DayTable(production / "daily_performance", schemas.DAILY_PERFORMANCE, "date_recorded")
         self.daily_pnl = DayTable(production / "daily_pnl", schemas.DAILY_PNL, "date_recorded")
         self.wallet_risk = SnapshotTable(production / "wallet_risk", schemas.WALLET_RISK)
+        self.profit_consistency = SnapshotTable(production / "profit_consistency", schemas.PROFIT_CONSISTENCY)
+        self.liquidators = SnapshotTable(production / "liquidators", schemas.LIQUIDATORS)
+        self.mev_earnings = SnapshotTable(production / "mev_earnings", schemas.MEV_EARNINGS)
 
         models = self.root / "models"
         self.classifiers = models / "classifiers"
@@ -51,6 +56,7 @@ class Warehouse:
 
         live = self.root / "live"
         self.published_blocks = KeyedLog(live / "published_blocks", "block_number bigint", ["block_number"])
+        self.receipt_outcomes = KeyedLog(live / "receipt_outcomes", schemas.RECEIPT_OUTCOMES, ["hash"])
         self.unpublished_entries = BatchLog(live / "unpublished_entries", schemas.REJECTED_ENTRIES)
         self.unscored_messages = BatchLog(live / "unscored_messages", schemas.REJECTED_MESSAGES)
         self.unstaged_messages = BatchLog(live / "unstaged_messages", schemas.REJECTED_MESSAGES)
@@ -64,17 +70,21 @@ class Warehouse:
             live / "hourly_bursts", schemas.HOURLY_BURSTS, ["from_address", "to_address", "hour_start"]
         )
         self.feed_delay = KeyedLog(live / "feed_delay", schemas.FEED_DELAY, ["hour_start"])
-        self.live_alerted_transactions = DayTable(live / "alerted_transactions", schemas.ALERTED_TRANSACTIONS)
+        self.live_alerted_transactions = BatchLog(live / "alerted_transactions", schemas.ALERTED_TRANSACTIONS)
+        self.daily_wallets = KeyedLog(live / "daily_wallets", schemas.DAILY_WALLETS, ["block_date", "from_address"])
         self.live_daily_stats = KeyedLog(live / "daily_stats", schemas.DAILY_ALERT_STATS, ["block_date"])
 
         alerts = self.root / "alerts"
         self.broken_alerts = BatchLog(alerts / "broken", schemas.REJECTED_ALERTS)
-        self.passed_alerts = BatchLog(alerts / "passed", schemas.PASSED_ALERTS)
+        self.waiting_alerts = BatchLog(alerts / "waiting", schemas.WAITING_ALERTS)
+        self.backlog_ends = alerts / "backlog_ends"
+        self.handled_alerts = BatchLog(alerts / "handled", schemas.HANDLED_ALERTS)
         self.cooldowns = KeyedLog(alerts / "cooldowns", schemas.COOLDOWNS, ["alert_type", "cooldown_wallet"])
         self.deliveries = BatchLog(alerts / "deliveries", schemas.DELIVERIES)
         self.chat_outbox = BatchLog(alerts / "chat_outbox", schemas.CHAT_OUTBOX)
         self.email_outbox = BatchLog(alerts / "email_outbox", schemas.EMAIL_OUTBOX)
-        self.alert_history = DayTable(alerts / "history", schemas.ALERT_HISTORY, "alert_date")
+        arrival = ["processed_at", "feed", "message_id"]
+        self.alert_history = MergedLog(alerts / "history", schemas.ALERT_HISTORY, ["alert_id"], arrival, "alert_date")
         self.alert_counts = KeyedLog(alerts / "counts", schemas.ALERT_COUNTS, ["alert_type", "severity"])
         self.alert_gauges = KeyedLog(alerts / "gauges", schemas.GAUGES, ["gauge", "series"])
         self.alert_latency = KeyedLog(alerts / "latency", schemas.LATENCY_HISTOGRAM, ["bucket"])

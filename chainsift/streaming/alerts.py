@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chainsift.functions.clock import MICROS_PER_SECOND
 from chainsift.operators import alert_metrics, alerts, notifications
-from chainsift.plans.production import record_alerts
 from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
+from chainsift.sources.inputs import stream_files
 from chainsift.sources.logs import KeyedLog
 from chainsift.sources.warehouse import Warehouse
-from chainsift.streaming.runner import start
+from chainsift.streaming.runner import start, wait_for
 
 
 def start_alert_handling(
@@ -26,37 +29,103 @@ def start_alert_handling(
 ) -> StreamingQuery:
     """Merge both alert topics, grade and rate-limit their alerts, and count, route and record those that pass.
 
+    A type and wallet may occur in both feeds, so an alert waits until both have reached its time, or until the
+    backlog ends. Feeds from the scoring job share no type and never wait.
+
     Cooldowns and totals are stored with every micro-batch and read as the batch before left them, so a
     batch that is run again reaches the same verdicts and adds nothing twice.
     """
+    streaming = settings.streaming
+    ends = streaming.trigger_seconds is None and streaming.backlog_is_complete
+    in_one_batch = not (streaming.max_files_per_trigger or streaming.max_offsets_per_trigger)
+    waits = not (settings.alerting.feeds_from_scoring or (ends and in_one_batch))
+    service = _AlertService(read_recipients, warehouse, settings, waits)
+
+    # A file in this folder reaches the stream as a row without a feed, and releases all that waits.
+    warehouse.backlog_ends.create()
+    end_marks = stream_files(warehouse.spark, warehouse.backlog_ends.path, "value string", "text").toDF("payload")
+    merged = alerts.merge_feeds(transaction_alerts, wallet_updates).unionByName(end_marks, allowMissingColumns=True)
+
+    def follow() -> StreamingQuery:
+        outputs = [warehouse.handled_alerts, warehouse.cooldowns]
+        return start(merged, service.handle, warehouse.checkpoints / "alert_handling", outputs, streaming)
+
+    if waits and ends:
+        wait_for(follow())
+        warehouse.backlog_ends.write_json(uuid.uuid4().hex, True)
+    return follow()
+
+
+class _AlertService:
+    """The work on one micro-batch."""
+
+    def __init__(self, read_recipients: Callable[[], DataFrame], warehouse: Warehouse, settings: Settings, waits: bool):
+        self._read_recipients = read_recipients
+        self._tables = warehouse
+        self._alerting = settings.alerting
+        self._waits = waits
 
-    def handle(messages: DataFrame, batch_id: int) -> None:
-        decoded = alerts.decode_alerts(messages)
-        cooldowns = None
-        if batch_id > 0:
-            decoded = checkpoint(decoded)
-            cooldowns = warehouse.cooldowns.read(before=batch_id, matching=alerts.with_cooldown_key(decoded))
-        passed = checkpoint(alerts.passed_alerts(decoded, settings.alerting, cooldowns))
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Fill the outboxes, and then keep the books. A message without a time of its own gets its share of that."""
+        started, tables = time.perf_counter(), self._tables
+        decoded = checkpoint(alerts.decode_messages(batch, self._alerting))
+        n_rows, n_messages = decoded.agg(F.count("*"), F.count("feed")).first()
+        messages = decoded.where(F.col("feed").isNotNull())
+        due = self._due(messages.where(F.col("reject_reason").isNull()), batch_id, is_last=n_rows > n_messages)
+        passed = checkpoint(alerts.passed_alerts(due, self._alerting, self._earlier_passes(due, batch_id)))
+        run_together(
+            batch.sparkSession,
+            [
+                lambda: tables.chat_outbox.append(notifications.chat_messages(passed), batch_id),
+                lambda: tables.email_outbox.append(notifications.emails(passed, self._alerting), batch_id),
+                lambda: tables.deliveries.append(alerts.deliveries(passed, self._read_recipients()), batch_id),
+            ],
+        )
+
+        share = F.lit((time.perf_counter() - started) / max(n_messages, 1))
+        timed = {"processing_seconds": F.nanvl(F.coalesce("processing_seconds", share), share)}
+        latency = alert_metrics.latency_histogram(messages.withColumns(timed))
         counts = passed.groupBy("alert_type", "severity").agg(F.count("*").alias("passed_alerts"))
+        marks = passed.select("feed", "message_id", F.lit(True).alias("passed"))
+        verdicts = due.join(marks, ["feed", "message_id"], "left").fillna({"passed": False})
         run_together(
-            messages.sparkSession,
+            batch.sparkSession,
             [
-                lambda: warehouse.chat_outbox.append(notifications.chat_messages(passed), batch_id),
-                lambda: warehouse.email_outbox.append(notifications.emails(passed, settings.alerting), batch_id),
-                lambda: warehouse.deliveries.append(alerts.deliveries(passed, read_recipients()), batch_id),
-                lambda: record_alerts(passed, warehouse),
-                lambda: _move_gauges(warehouse.alert_gauges, passed, batch_id),
-                lambda: _add_to_totals(warehouse.alert_counts, counts, batch_id),
-                lambda: _add_to_totals(warehouse.alert_latency, alert_metrics.latency_histogram(messages), batch_id),
-                lambda: warehouse.cooldowns.append(alerts.running_cooldowns(passed), batch_id),
-                lambda: warehouse.broken_alerts.append(alerts.broken_messages(messages), batch_id),
-                lambda: warehouse.passed_alerts.append(passed, batch_id),
+                lambda: _move_gauges(tables.alert_gauges, passed, batch_id),
+                lambda: _add_to_totals(tables.alert_counts, counts, batch_id),
+                lambda: _add_to_totals(tables.alert_latency, latency, batch_id),
+                lambda: tables.alert_history.append(alerts.history_entries(passed), batch_id),
+                lambda: tables.cooldowns.append(alerts.running_cooldowns(passed), batch_id),
+                lambda: tables.broken_alerts.append(messages.where(F.col("reject_reason").isNotNull()), batch_id),
+                lambda: tables.handled_alerts.append(verdicts.withColumns(timed), batch_id),
             ],
         )
 
-    merged = alerts.merge_feeds(transaction_alerts, wallet_updates)
-    outputs = [warehouse.passed_alerts, warehouse.cooldowns]
-    return start(merged, handle, warehouse.checkpoints / "alert_handling", outputs, settings.streaming)
+    def _due(self, arrived: DataFrame, batch_id: int, is_last: bool) -> DataFrame:
+        """Of the new alerts and those that the last batch left waiting, the ones to judge now. The rest are stored."""
+        waiting = self._tables.waiting_alerts
+        pending = arrived.select(*waiting.schema.names)
+        if waiting.has(batch_id - 1):
+            pending = pending.union(waiting.read_batches([batch_id - 1]))
+        if is_last or not (self._waits or waiting.has(batch_id)):
+            return pending
+        is_due = alerts.reached_by_both_feeds(pending)
+        waiting.append(pending.where(~is_due), batch_id)
+        return pending.where(is_due)
+
+    def _earlier_passes(self, due: DataFrame, batch_id: int) -> DataFrame | None:
+        """Each key's last pass. An alert that turns up older than that needs the passes around its own time too."""
+        if batch_id == 0:
+            return None
+        keyed, key = alerts.with_cooldown_key(due), list(alerts.COOLDOWN_KEY)
+        last = checkpoint(self._tables.cooldowns.read(before=batch_id, matching=keyed).toDF(*key, "passed_at"))
+        oldest = keyed.groupBy(*key).agg(F.min("received_at").alias("oldest")).join(last, key)
+        late_since = oldest.where("oldest < passed_at").agg(F.unix_micros(F.min("oldest"))).first()[0]
+        if late_since is None:
+            return last
+        since = F.timestamp_micros(F.lit(late_since - self._alerting.cooldown_seconds * MICROS_PER_SECOND))
+        around = self._tables.handled_alerts.read(before=batch_id).where(F.col("received_at") > since)
+        return last.union(alerts.with_cooldown_key(around.where("passed")).select(*key, "received_at"))
 
 
 def _add_to_totals(table: KeyedLog, increments: DataFrame, batch_id: int) -> None:

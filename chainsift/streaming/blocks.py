@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,30 +12,32 @@ from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
 from chainsift.sources.topics import Topic
 from chainsift.sources.warehouse import Warehouse
-from chainsift.streaming.runner import start
+from chainsift.streaming.runner import publish, start
 
 
 def start_block_publisher(
-    blocks: DataFrame,
-    read_receipts: Callable[[], DataFrame],
-    topic: Topic,
-    warehouse: Warehouse,
-    settings: Settings = Settings(),
+    blocks: DataFrame, receipts: DataFrame, topic: Topic, warehouse: Warehouse, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Publish each transaction of a stream of blocks once, with its receipt data.
+    """Publish each transaction of a stream of blocks once, with the data of its receipt if that has landed.
 
     A ledger of published block numbers, rather than a cursor, lets a late block through and holds a
-    repeated one back. Receipts are read afresh for every micro-batch, as they keep landing too.
+    repeated one back. The receipts are a stream too: each is decoded once, into a table keyed by hash.
     """
-    ledger, quarantine = warehouse.published_blocks, warehouse.unpublished_entries
+    ledger, outcomes, quarantine = warehouse.published_blocks, warehouse.receipt_outcomes, warehouse.unpublished_entries
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpoint(ledger.unseen(chain.distinct_blocks(batch), ["block_number"], before=batch_id))
-        transactions = chain.look_up_receipts(chain.block_transactions(fresh), read_receipts())
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        landed = chain.distinct_blocks(batch.where(F.col("block_number").isNotNull()).select(*blocks.columns))
+        decoded = chain.receipt_outcomes(batch.where(F.col("transaction_hash").isNotNull()))
+        fresh, _ = run_together(
+            batch.sparkSession,
+            [lambda: checkpoint(ledger.unseen(landed, before=batch_id)), lambda: outcomes.append(decoded, batch_id)],
+        )
+        listed = chain.block_transactions(fresh)
+        transactions = chain.with_outcomes(listed, outcomes.read(before=batch_id + 1, matching=listed))
         run_together(
             batch.sparkSession,
             [
-                lambda: topic.append(transaction_messages(transactions), batch_id),
+                lambda: publish(transaction_messages(transactions), topic, batch_id, settings.streaming),
                 lambda: quarantine.append(chain.rejected_entries(fresh), batch_id),
                 lambda: ledger.append(fresh, batch_id),
             ],
@@ -45,5 +45,5 @@ def start_block_publisher(
 
     if settings.streaming.start_block is not None:
         blocks = blocks.where(F.col("block_number") >= settings.streaming.start_block)
-    outputs = [topic, quarantine, ledger]
-    return start(blocks, publish, warehouse.checkpoints / "block_publisher", outputs, settings.streaming)
+    both, outputs = blocks.unionByName(receipts, allowMissingColumns=True), [topic, quarantine, ledger, outcomes]
+    return start(both, pass_on, warehouse.checkpoints / "block_publisher", outputs, settings.streaming)

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from chainsift.operators import live, transactions
 from chainsift.operators.feed import ARRIVAL_ORDER, parse_transactions
 from chainsift.operators.rows import first_per_key
-from chainsift.session import checkpoint
+from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
 from chainsift.sources.warehouse import Warehouse
-from chainsift.streaming.runner import start, start_aggregate
+from chainsift.streaming.runner import start, start_aggregate, start_with_new_keys
 
 
 def start_wallet_state(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
@@ -25,13 +25,13 @@ def start_wallet_state(messages: DataFrame, warehouse: Warehouse, settings: Sett
 
 def start_hourly_bursts(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the table of hourly bursts. Counts only grow, so a burst once listed is never withdrawn."""
-    bursts = live.hourly_bursts(parse_transactions(messages), settings.streaming.max_lateness_hours)
+    bursts = live.hourly_bursts(parse_transactions(messages))
     return start_aggregate(bursts, warehouse.hourly_bursts, warehouse.checkpoints / "hourly_bursts", settings.streaming)
 
 
 def start_feed_delay(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the hourly figures on how long transactions take to arrive."""
-    delay = live.feed_delay(parse_transactions(messages), settings.alerting, settings.streaming.max_lateness_hours)
+    delay = live.feed_delay(parse_transactions(messages), settings.alerting)
     return start_aggregate(delay, warehouse.feed_delay, warehouse.checkpoints / "feed_delay", settings.streaming)
 
 
@@ -64,16 +64,28 @@ def start_known_wallet_moves(
 def start_daily_stats(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the daily report on alerted transactions, each hash counting once, by its first message.
 
-    The alerted transactions are stored, and every micro-batch reports anew on the days that it touches.
+    A micro-batch adds its new transactions to the stored rows of their days. A ledger says which wallets a day
+    has already counted.
     """
-    alerted, report = warehouse.live_alerted_transactions, warehouse.live_daily_stats
+    alerted, ledger, report = warehouse.live_alerted_transactions, warehouse.daily_wallets, warehouse.live_daily_stats
+
+    def update(batch: DataFrame, new_hashes: DataFrame, batch_id: int) -> None:
+        firsts = first_per_key(batch, ["transaction_hash"], ARRIVAL_ORDER)
+        firsts = checkpoint(firsts.join(new_hashes, "transaction_hash", "left_semi"))
+        new_wallets = checkpoint(ledger.unseen(firsts.select(*ledger.keys).dropna().distinct(), before=batch_id))
+        days = transactions.add_to_daily_stats(report.read(before=batch_id, matching=firsts), firsts, new_wallets)
+        run_together(
+            batch.sparkSession,
+            [
+                lambda: alerted.append(firsts.withColumnRenamed("received_at", "processed_at"), batch_id),
+                lambda: ledger.append(new_wallets, batch_id),
+                lambda: report.append(days, batch_id),
+            ],
+        )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        scored = transactions.score_messages(parse_transactions(batch), settings.scoring)
-        raised = transactions.reaching(scored, settings.scoring.threshold).dropna(subset=["hash", "block_timestamp"])
-        records = transactions.alert_records(raised, *ARRIVAL_ORDER)
-        firsts = checkpoint(first_per_key(records, ["transaction_hash"], ARRIVAL_ORDER))
-        alerted.insert_missing(firsts, ["transaction_hash"])
-        report.append(transactions.daily_alert_stats(alerted.read(alerted.days_in(firsts))), batch_id)
-
-    return start(messages, update, warehouse.checkpoints / "daily_stats", [report], settings.streaming)
+    scored = transactions.score_messages(parse_transactions(messages), settings.scoring)
+    raised = transactions.reaching(scored, settings.scoring.threshold).dropna(subset=["hash", "block_timestamp"])
+    records = transactions.alert_records(raised, *ARRIVAL_ORDER)
+    progress, outputs = warehouse.checkpoints / "daily_stats", [alerted, ledger, report]
+    hashes = records.select("transaction_hash")
+    return start_with_new_keys(records, hashes, update, progress, outputs, settings.streaming)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chainsift import session
 from chainsift.errors import BadSettings
 from chainsift.settings import Streaming
 from chainsift.sources.folders import Folder
@@ -57,6 +60,39 @@ def start_aggregate(aggregate: DataFrame, table: KeyedLog, checkpoint: Folder, s
         return start(aggregate, store, checkpoint, [table], streaming, output_mode="update")
 
 
+def start_with_new_keys(
+    stream: DataFrame,
+    keys: DataFrame,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+    checkpoint: Folder,
+    outputs: Sequence[BatchLog],
+    streaming: Streaming,
+) -> StreamingQuery:
+    """Call `handle` with every micro-batch, those of its `keys` that no earlier batch had, and its number.
+
+    Spark's state store remembers the keys, so telling new from old costs the same however many there have been.
+    """
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        both = session.checkpoint(batch)
+        rows, new = both.where("_new IS NULL").drop("_new"), both.where("_new IS NOT NULL").select("_new.*")
+        handle(rows, new, batch_id)
+
+    first_sightings = keys.distinct().select(F.struct("*").alias("_new"))
+    marked = stream.unionByName(first_sightings, allowMissingColumns=True)
+    with _state_on_disk(stream.sparkSession):
+        return start(marked, split, checkpoint, outputs, streaming)
+
+
+def publish(messages: DataFrame, topic: Topic, batch_id: int, streaming: Streaming) -> None:
+    """Publish a micro-batch of messages, and print every one of them too if the settings ask for that."""
+    if streaming.echo:
+        messages = session.checkpoint(messages)
+        for message in messages.select("payload").toLocalIterator():
+            sys.stdout.write(f"{message.payload}\n")
+    topic.append(messages, batch_id)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, or the wait is interrupted, the others are stopped."""
     running = list(queries)

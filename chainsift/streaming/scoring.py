@@ -12,7 +12,7 @@ from chainsift.session import checkpoint, run_together
 from chainsift.settings import Settings
 from chainsift.sources.topics import Topic
 from chainsift.sources.warehouse import Warehouse
-from chainsift.streaming.runner import start
+from chainsift.streaming.runner import publish, start
 
 _COMMON_FIELDS = ("hash", "from_address", "to_address", "value", "gas_price")
 _ALERT_FIELDS = (*_COMMON_FIELDS, "stated_gas_price", "block_number", "call_data", "moves_tokens")
@@ -35,15 +35,19 @@ def start_transaction_alerts(
     """Publish an alert for each message that reaches the threshold, and set rejected messages aside."""
     quarantine = warehouse.unscored_messages
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = feed.sort_out(feed.parse_transactions(batch), _ALERT_FIELDS)
         alerts = alert_messages(score_messages(accepted, settings.scoring), settings.scoring)
         run_together(
-            batch.sparkSession, [lambda: topic.append(alerts, batch_id), lambda: quarantine.append(rejected, batch_id)]
+            batch.sparkSession,
+            [
+                lambda: publish(alerts, topic, batch_id, settings.streaming),
+                lambda: quarantine.append(rejected, batch_id),
+            ],
         )
 
     outputs = [topic, quarantine]
-    return start(messages, publish, warehouse.checkpoints / "transaction_alerts", outputs, settings.streaming)
+    return start(messages, raise_alerts, warehouse.checkpoints / "transaction_alerts", outputs, settings.streaming)
 
 
 def start_wallet_updates(
@@ -61,10 +65,11 @@ def start_wallet_updates(
         transactions = checkpoint(batch)
         opening = checkpoint(state.read(before=batch_id, matching=transactions))
         history = checkpoint(running.running_totals(transactions, feed.ARRIVAL_ORDER, opening))
+        updates = running.update_messages(history, settings.scoring)
         run_together(
             batch.sparkSession,
             [
-                lambda: topic.append(running.update_messages(history, settings.scoring), batch_id),
+                lambda: publish(updates, topic, batch_id, settings.streaming),
                 lambda: state.append(running.closing_state(history, opening), batch_id),
             ],
         )

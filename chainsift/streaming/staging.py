@@ -9,27 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 from chainsift.functions.signals import block_date
 from chainsift.operators import feed
 from chainsift.operators.rows import first_per_key
-from chainsift.session import run_together
 from chainsift.settings import Settings
 from chainsift.sources.warehouse import Warehouse
-from chainsift.streaming.runner import start
+from chainsift.streaming.runner import start_with_new_keys
+
+_BEGAN_EMPTY = "began_empty.json"
 
 
 def start_staging_load(messages: DataFrame, warehouse: Warehouse, settings: Settings = Settings()) -> StreamingQuery:
     """Insert each hash from its first valid message, and set invalid messages aside with the reason.
 
-    The table itself says which hashes are known, so loading any message again changes nothing.
+    The stream's state says which hashes are known. The table itself is searched only where that is not enough: in a
+    batch that is run again, and if the table is older than the stream. So loading any message again changes nothing.
     """
     table, quarantine = warehouse.staged_transactions, warehouse.unstaged_messages
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = feed.sort_out(feed.require_stored_columns(feed.parse_transactions(batch)), feed.FIELDS)
-        rows = first_per_key(valid, ["hash"], feed.ARRIVAL_ORDER).withColumns(
-            {"created_at": F.col("received_at"), "block_date": block_date()}
-        )
-        run_together(
-            batch.sparkSession,
-            [lambda: table.insert_missing(rows, ["hash"]), lambda: quarantine.append(invalid, batch_id)],
-        )
-
-    return start(messages, load, warehouse.checkpoints / "staging_load", [quarantine], settings.streaming)
+    progress = warehouse.checkpoints / "staging_load"
+
+    def load(batch: DataFrame, new_hashes: DataFrame, batch_id: int) -> None:
+        rows = first_per_key(feed.accepted(batch), ["hash"], feed.ARRIVAL_ORDER).join(new_hashes, "hash", "left_semi")
+        rows = rows.withColumns({"created_at": F.col("received_at"), "block_date": block_date()})
+        if batch_id == 0 and not table.days() and not (progress / _BEGAN_EMPTY).exists():
+            progress.write_json(_BEGAN_EMPTY, True)
+        # The quarantine is written first, so that it shows whether an earlier attempt may have inserted anything.
+        is_first_attempt = not quarantine.has(batch_id)
+        quarantine.append(batch.where(F.col("reject_reason").isNotNull()), batch_id)
+        if is_first_attempt and (progress / _BEGAN_EMPTY).exists():
+            table.insert(rows)
+        else:
+            table.insert_missing(rows, ["hash"])
+
+    parsed = feed.without_accepted_payloads(feed.require_stored_columns(feed.parse_transactions(messages)), feed.FIELDS)
+    hashes = feed.accepted(parsed).select("hash")
+    return start_with_new_keys(parsed, hashes, load, progress, [quarantine], settings.streaming)

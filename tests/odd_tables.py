@@ -93,6 +93,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         flaw = pick([{}, {}, {}, {"address": None}, {"topics": None}, {"log_data": "0x"}, {"log_data": "0xF"}])
         return transfer_log(rng.getrandbits(pick([1, 64, 65, 121, 256])), **flaw)
 
+    def lending_call(number):
+        def event():
+            topics = [pick(["0xE1", "0xe2", None]), pick(ADDRESSES)][: pick([0, 1, 2, 2])]
+            return pick([{"address": pick(ADDRESSES), "topics": topics}, log(), transfer_log(700, address="0xt")])
+
+        return stored(number) | {"from_address": "0x" + pick("abc") * 40, "logs": some(event)}
+
     def feed(fields, count):
         def text():
             chosen = {name: pick([*options * 4, None, ABSENT, "5", True]) for name, options in fields().items()}
@@ -180,6 +187,20 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             published(address, pick(SCORES), wallet_category=pick(CATEGORIES))
             for address in ("0xhot", "0xHOT", "0xa", "0xb", "", "0xpool", "0xsilent")
         ],
+        "token_prices": [
+            {
+                "token": pick(["0xt", "0xT", "0xtoken", None]),
+                "quoted_at": time(),
+                "price_eth": pick([None, -1.0, 0.0, 0.5, 2.0, 2.0, float("nan"), float("inf")]),
+                "decimals": pick([None, -1, 0, 2, 26, 255, 256]),
+            }
+            for _ in range(80)
+        ],
+        "lending_transactions": with_copies([lending_call(number) for number in range(200)]),
+        "lending_markets": [
+            {"market": market, "liquidation_method": method, "liquidation_topic": topic}
+            for market, method, topic in 2 * [("0xPOOL", "0xa9059CBB", "0xe1"), ("0xhot", None, "0xE2"), (None,) * 3]
+        ],
         "watchlist": [{"address": address} for address in (None, "", "0XC", "0xc", " 0xb", "0xnever")],
         "alert_recipients": [
             {"channel": pick(["chat", "email", "Chat", None]), "recipient": pick(["one", "two", "", None])}

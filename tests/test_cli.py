@@ -13,6 +13,7 @@ from chainsift.errors import BadSettings
 from chainsift.queries.catalog import all_queries
 from chainsift.session import shared_folder
 from chainsift.settings import Locations, Settings
+from tests.support import tuples
 
 SETTINGS = """
 [locations]
@@ -20,6 +21,9 @@ warehouse = "{root}"
 blocks = "{data}/raw_blocks.parquet"
 receipts = "{data}/raw_receipts.parquet"
 balances = "{data}/wallet_balances.parquet"
+prices = "{data}/token_prices.parquet"
+lending_transactions = "{data}/lending_transactions.parquet"
+lending_markets = "{data}/lending_markets.parquet"
 watchlist = "{data}/watchlist.parquet"
 recipients = "{data}/alert_recipients.parquet"
 transaction_topic = "{root}/topics/transactions"
@@ -77,17 +81,22 @@ def test_every_job_feeds_the_next(spark, data_root, warehouse, tmp_path, capsys)
 
     run("import-lake", data / "blockchain_transactions.parquet")
     run("import-wallets", data / "published_wallets.parquet")
-    run("ingest", "--merge")
+    imported = set(tuples(warehouse.transactions.read(), "hash"))
+    run("ingest", "--last", "2024-04-05")
+    run("ingest", "--merge", "--first", "2024-04-06")
+    assert imported < set(tuples(warehouse.transactions.read(), "hash"))
     assert "repeated_hash" in run("validate")
     run("wallet-stats")
     assert "qualified_wallets" in run("--set", "scoring.start=2024-03-01", "score")
     run("publish")
+    run("earnings")
     assert "random_forest" in run("train")
     run("predict")
     run("stream", *STREAMS)
+    run("compact")
 
-    # The job's own messages are never broken, and the best model may be the linear one.
-    may_be_empty = {"unscored_messages", "unstaged_messages", "broken_alerts", "feature_importances"}
+    # The job's own messages are never broken, none waits after a backlog, and the best model may be the linear one.
+    may_be_empty = {"unscored_messages", "unstaged_messages", "broken_alerts", "waiting_alerts", "feature_importances"}
     assert {name for name, table in warehouse.tables().items() if table.read().isEmpty()} <= may_be_empty
 
     assert "Very High" in run("sql", "SELECT * FROM top_wallets")

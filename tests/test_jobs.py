@@ -51,6 +51,21 @@ def test_a_replayed_day_replaces_only_that_day(spark, warehouse):
     assert data_files(warehouse.transactions.folder / "block_date=2024-03-01") == untouched
 
 
+def test_blocks_that_cover_part_of_a_stored_day_lose_none_of_it(spark, warehouse):
+    stored = [block(1, [entry("0x1"), None]), block(2, [entry("0x2")]), block(3, [entry("0xorphan")], at(days=1))]
+    lake.ingest_blocks(blocks(spark, *stored), receipts(spark), warehouse)
+    landed = blocks(spark, stored[1], block(3, [entry("0x3")], at(days=1)))
+    lake.ingest_blocks(landed, receipts(spark, receipt("0x2")), warehouse)
+    assert keyed(warehouse.transactions.read(), "hash", "has_receipt") == {"0x1": False, "0x2": True, "0x3": False}
+    assert tuples(warehouse.rejected_entries.read(), "block_number") == [(1,)]
+
+
+def test_a_range_of_days_takes_both_ends_whole(spark):
+    times = [at(seconds=-1), START, at(days=2, seconds=-1), at(days=2)]
+    landed = blocks(spark, *(block(number, [], time) for number, time in enumerate(times)))
+    assert tuples(lake.blocks_of_days(landed, START.date(), at(days=1).date()), "block_number") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("landing_format", ["parquet", "json"])
 def test_unreadable_blocks_fail_the_run(spark, warehouse, tmp_path, landing_format):
     # A deliberately damaged file, made up for the test.
@@ -166,11 +181,12 @@ def test_refreshing_production_again_changes_nothing(spark, warehouse):
     names = ("wallets", "wallet_insights", "enriched_transactions", "alerted_transactions", "daily_performance")
     names += ("daily_pnl", "wallet_risk")
 
-    production.refresh_production(sent, balances, warehouse)
+    prices = table(spark, schemas.TOKEN_PRICES, [])
+    production.refresh_production(sent, prices, warehouse, balances=balances)
     before = {name: tuples(warehouse.tables()[name].read()) for name in names}
     assert [len(found) for found in before.values()] == [3, 2, 2, 1, 2, 4, 3]
     production.import_wallets(table(spark, schemas.PUBLISHED_WALLETS, known), warehouse)
-    production.refresh_production(sent, balances, warehouse, since=at(days=1).date())
+    production.refresh_production(sent, prices, warehouse, balances=balances, since=at(days=1).date())
     assert {name: tuples(warehouse.tables()[name].read()) for name in names} == before
 
     columns = ("wallet_address", "wallet_category", "confidence_level", "first_detected", "last_updated")
@@ -182,6 +198,25 @@ def test_refreshing_production_again_changes_nothing(spark, warehouse):
     assert keyed(warehouse.wallet_insights.read(), "wallet_address", "is_whale") == {"0xa": True, "0xnew": False}
 
 
+def test_a_later_run_keeps_first_stamps_and_stores_risk_and_profit(spark, warehouse):
+    sent = [transaction("0xwhale", 1_000, gas_price=200 * GWEI, gas_used=0) for _ in range(10)]
+    prices = table(spark, schemas.TOKEN_PRICES, [])
+    first_run, second_run = at(days=1, hours=3), at(days=2, hours=4)
+    for run_time in (first_run, second_run):
+        sent.append(transaction("0xsmall", block_timestamp=run_time, gas_used=0))
+        totals = production.refresh_warehouse(transactions(spark, *sent), prices, warehouse)
+
+    assert tuples(warehouse.wallet_features.read(), "from_address", "created_at", "updated_at") == [
+        ("0xsmall", second_run, second_run),
+        ("0xwhale", first_run, second_run),
+    ]
+    assert tuples(warehouse.ranked_wallets.read(), "first_detected", "last_updated") == [(first_run, second_run)]
+    assert tuples(warehouse.alerted_transactions.read(), "processed_at") == [(first_run,)] * 10
+    assert tuples(warehouse.daily_performance.read(), "pnl_estimate") == [(-10_000,), (-1,), (-1,)]
+    assert all(0 < risk < 1 for (risk,) in tuples(warehouse.wallets.read(), "risk_score"))
+    assert ("performance", 3, -10_002, None, None) in tuples(totals)
+
+
 def test_a_recomputed_day_without_alerts_is_emptied(spark, warehouse):
     sent = transactions(spark, transaction(value=20, gas_price=200 * GWEI))
     production.publish_alerted_transactions(sent, warehouse)

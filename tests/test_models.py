@@ -5,17 +5,20 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from chainsift.errors import NoTrainedModel, TooFewWallets
 from chainsift.ml import features, metrics, selection, training
-from chainsift.ml.classifier import LOGISTIC_REGRESSION, MODEL_TYPES, load_classifier, save_classifier
+from chainsift.ml.classifier import LOGISTIC_REGRESSION, MODEL_TYPES, RANDOM_FOREST, load_classifier, save_classifier
 from chainsift.operators.rows import literal_rows
 from chainsift.plans.models import predict_wallets, train_classifier
 from chainsift.queries import models
+from chainsift.session import run_together
 from chainsift.settings import Settings, Training
 from chainsift.sources.dataset import Dataset
 from tests.builders import transaction, transactions
@@ -182,6 +185,42 @@ def test_a_training_run_records_every_model_and_saves_the_best(profiles, warehou
     assert warehouse.feature_importances.read().count() == (0 if best["model"] == LOGISTIC_REGRESSION else 15)
 
 
+def test_the_ready_made_training_run_compares_three_good_models(spark, folder):
+    compared = rows(models.train_wallet_classifier(spark, folder))
+    assert [row["model"] for row in compared] == list(MODEL_TYPES)
+    assert sum(row["is_best"] for row in compared) == 1 and all(row["auc"] >= 0.9 for row in compared)
+
+
+def test_the_default_settings_reach_the_fitted_models(profiles):
+    data = training.prepare(profiles)
+    forest, boosted, linear = (
+        fitted.model
+        for fitted in run_together(profiles.sparkSession, [partial(training.fit, data, kind) for kind in MODEL_TYPES])
+    )
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (200, 10, 2)
+    assert (boosted.getNumTrees, boosted.getMaxDepth(), set(boosted.treeWeights[1:])) == (150, 8, {0.1})
+    assert (linear.getMaxIter(), linear.getRegParam()) == (1_000, 1 / sum(data.class_sizes()))
+    weights = forest.summary.predictions.groupBy("label").agg(F.sum(forest.getWeightCol()).alias("weight"))
+    assert keyed(weights, "label", "weight") == pytest.approx(dict.fromkeys((0, 1), sum(data.class_sizes()) / 2))
+
+
+def test_one_seed_gives_one_forest_on_any_number_of_cores(prepared, monkeypatch):
+    data, forests = replace(prepared, training=Training(forest_depth=3)), []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.append(training.fit(data, RANDOM_FOREST).model.toDebugString.partition("\n")[2])
+    assert forests[0] == forests[1]
+
+
+def test_a_bounded_fit_keeps_the_class_shares_and_rates_every_wallet(prepared):
+    sizes = prepared.class_sizes()
+    data = replace(prepared, training=replace(SMALL.training, max_labelled_rows=200))
+    classifier = training.fit(data, RANDOM_FOREST)
+    learnt_from = keyed(classifier.model.summary.predictions.groupBy("label").count(), "label", "count")
+    assert learnt_from == {label: size * 200 // sum(sizes) for label, size in enumerate(sizes)}
+    assert training.classify(classifier, data.wallets).count() == sum(data.sizes.values()) > 200
+
+
 def test_five_wallets_in_a_class_are_too_few_and_six_are_enough(profiles, warehouse, caplog):
     labelled = features.training_set(profiles)
 

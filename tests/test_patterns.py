@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -9,15 +10,15 @@ from decimal import Decimal
 import pytest
 
 from chainsift import schemas
-from chainsift.operators import exposure, graph, mev, tokens
+from chainsift.operators import exposure, graph, mev, tokens, valuation
+from chainsift.operators.blocks import TRANSFER_TOPIC
 from chainsift.operators.rows import literal_rows
 from tests.builders import (
     ETH,
     GWEI,
     START,
+    at,
     published,
-    receipt,
-    receipts,
     table,
     transaction,
     transactions,
@@ -89,18 +90,81 @@ def test_arbitrage_needs_an_unbroken_profitable_loop(spark):
     assert tuples(found, "hash", "token", "hops", "profit") == [("good", "0xt", 3, str(HUGE - 9))]
 
 
-def test_liquidations_are_known_by_method_or_by_event(spark):
-    moves = {
-        "token_transfers": [transfer("0xa", "0xpool", 100, "debt"), transfer("0xborrower", "0xa", 7, "collateral")]
-    }
-    direct = {"input_data": mev.LIQUIDATION_METHODS[0].upper() + "00", **moves}
+def quotes(spark, *records: tuple):
+    return literal_rows(spark, records, schemas.TOKEN_PRICES)
+
+
+def test_a_transfer_takes_the_last_usable_quote_before_it(spark, at_any_size):
+    prices = quotes(
+        spark,
+        *(("0xT", at(hours=12), price, 2) for price in (1.0, 2.0, math.nan)),
+        *(("0xt", at(days=2), price, places) for price, places in [(-1.0, 2), (None, 2), (5.0, None), (math.inf, 2)]),
+        ("0xt", at(days=9), 3.0, 1),
+        (None, START, 9.0, 0),
+    )
+    times = [at(hours=11), at(hours=12), at(days=5), at(days=9, microseconds=-1), at(days=9), at(days=900)]
+    moved = [None, transfer("0xa", "0xb", 150), transfer("0xa", "0xb", HUGE)]
+    sent = [transaction(block_timestamp=time, token_transfers=moved) for time in times]
+    valued = valuation.valued_transfers(transactions(spark, *sent, *sent), prices)
+    assert keyed(valued.where("transfer_index = 1"), "block_timestamp", "value_eth") == dict(
+        zip(times, [None, 3, 3, 3, 45, 45])
+    )
+    assert tuples(valued.where("transfer_index <> 1"), "value_eth") == [(None,)] * 6
+
+
+def test_liquidations_are_known_by_a_listed_method_or_event(spark):
+    bot, pool = ("0x" + digit * 40 for digit in "ab")
+
+    def moved(token, giver, taker, amount):
+        parties = ["0x" + party[2:].zfill(64) for party in (giver, taker)]
+        return transfer_log(amount, address=token, topics=[TRANSFER_TOPIC, *parties])
+
+    def call(to_address, input_data, *logs, status=1):
+        costs = {"gas_price": 10**6 * GWEI, "gas_used": 100, "status": status}
+        return transaction(bot, to_address=to_address, input_data=input_data, logs=list(logs), **costs)
+
+    def event(market, borrower):
+        return transfer_log(address=market, topics=["0xEVENT", borrower])
+
+    swap = moved("debt", bot, pool, 100), moved("collateral", pool, bot, 7)
     sent = [
-        transaction(**direct), transaction(hash="0xbot", **moves), transaction(status=0, **direct), transaction(**moves)
+        call("0xmarket", "0x1234ABCD00", *swap, moved("unquoted", pool, bot, 1), moved("debt", bot, bot, 999)),
+        call("0xhelper", None, None, *(event("0xMARKET", borrower) for borrower in ("0x1", "0x1", "0x2")), *swap),
+        call("0xmarket", "0x1234abcd", *swap, status=0),
+        call("0xmarket", "0xdeadbeef", *swap),
+        call("0xother", "0x1234abcd", event("0xother", "0x3"), *swap),
     ]
-    logged = receipts(spark, receipt("0xbot", [None, transfer_log(topics=[mev.LIQUIDATION_TOPICS[1]])]))
-    assert tuples(mev.liquidation_gains(transactions(spark, *sent, *sent), logged)) == [
-        ("0xa", "collateral", 0, 2, "0", "14", "14", True),
-        ("0xa", "debt", 2, 0, "200", "0", "-200", False),
+    markets = [("0xMarket", "0x1234abcd", "0xevent")] * 2 + [("0xother", None, None), (None, "0xdeadbeef", "0xevent")]
+    found = mev.liquidators(
+        table(spark, schemas.LENDING_TRANSACTIONS, sent * 2),
+        literal_rows(spark, markets, schemas.LENDING_MARKETS),
+        quotes(spark, ("debt", START, 1.0, 1), ("collateral", START, 2.0, 0)),
+    )
+    assert tuples(found) == [(bot, 3, 1, 4, 2, 28.0, 20.0, 1, Decimal("0.3"), 7.7)]
+
+
+def test_a_call_between_two_sandwiches_is_paid_for_once(spark):
+    def call(sender, index, *moved):
+        place = {"block_number": 1, "transaction_index": index, "to_address": "0xpool", "input_data": "0x123456789"}
+        return transaction(sender, 1, token_transfers=list(moved), gas_price=10**6 * GWEI, gas_used=100, **place)
+
+    bought, sold = transfer("0xbot", "0xpool", 10), transfer("0xpool", "0xbot", 12)
+    sent = [call("0xbot", 0, bought), call("0xv", 1), call("0xbot", 2, sold, bought), call("0xw", 3), call("0xbot", 4)]
+    nobody = table(spark, schemas.LIQUIDATORS, [])
+    earned = mev.earnings(transactions(spark, *sent, *sent), nobody, quotes(spark, ("0xt", START, 1.0, 0)))
+    assert tuples(earned) == [("0xbot", "sandwich", 2, 12.0, 23.0, 0, Decimal("0.3"), -11.3)]
+
+
+def test_streaks_skip_idle_days_and_drawdowns_start_from_zero(spark):
+    results = {"mixed": [5.0, -2.0, 1.0, -3.0], "loser": [-1.0], "steady": [1.0, 1e-10, 2.0, 3.0]}
+    days = [(name, at(days=3 * n).date(), pnl) for name, own in results.items() for n, pnl in enumerate(own)]
+    judged = exposure.profit_consistency(
+        literal_rows(spark, days, "wallet_address string, date_recorded date, pnl_estimate double")
+    )
+    assert tuples(judged, "wallet_address", "win_rate", "longest_streak", "max_drawdown") == [
+        ("loser", 0.0, 0, 1.0),
+        ("mixed", 0.5, 1, 4.0),
+        ("steady", 0.75, 2, 0.0),
     ]
 
 
@@ -188,9 +252,10 @@ def test_profit_is_what_came_in_less_what_went_out_and_gas(spark):
         spark, paid, paid, transaction("0xa", 99, status=0, **gas), transaction("0xb", 2, to_address="0xa", **gas)
     )
     balances = table(spark, schemas.BALANCES, [{"address": "0xA", "balance_wei": 32 * ETH, "fetched_at": START}])
-    assert tuples(exposure.daily_pnl(sent, balances), "wallet_address", "pnl_estimate", "return_on_balance") == [
-        ("0xa", Decimal("-3.2"), -0.1),
-        ("0xb", Decimal("2.9"), None),
+    days = exposure.with_return_on_balance(exposure.daily_pnl(sent, quotes(spark)), balances)
+    assert tuples(days, "wallet_address", "pnl_estimate", "return_on_balance") == [
+        ("0xa", -3.2, -0.1),
+        ("0xb", 2.9, None),
     ]
 
 

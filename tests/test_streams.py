@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
+from itertools import batched, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +15,10 @@ from pyspark.errors import StreamingQueryException
 
 from chainsift import schemas
 from chainsift.errors import BadSettings
-from chainsift.operators import live
+from chainsift.operators import alerts, live
 from chainsift.operators.feed import read_payloads
 from chainsift.operators.rows import literal_rows
+from chainsift.queries.alerts import stream_transactions_to_outbox
 from chainsift.queries.catalog import all_statements
 from chainsift.settings import Settings
 from chainsift.sources.dataset import Dataset
@@ -22,10 +27,11 @@ from chainsift.sources.topics import FileTopic, KafkaTopic, messages_from_kafka,
 from chainsift.streaming import monitors, scoring
 from chainsift.streaming.alerts import start_alert_handling
 from chainsift.streaming.blocks import start_block_publisher
+from chainsift.streaming.live_path import start_live_path
 from chainsift.streaming.runner import wait_for
 from chainsift.streaming.staging import start_staging_load
-from tests.builders import ABSENT, START, at, block, entry, message, messages, payload, receipts
-from tests.support import assert_near_rank, assert_same_rows, rows, sql_rows, tuples
+from tests.builders import ABSENT, START, at, block, entry, message, messages, payload, table, transaction
+from tests.support import assert_near_rank, assert_same_rows, data_files, keyed, rows, sql_rows, tuples
 
 STATEMENTS = all_statements()
 CUTS = 3
@@ -80,8 +86,8 @@ def topic(warehouse):
 
 def test_each_block_is_published_once(replay, warehouse, topic):
     def start():
-        blocks = replay.landed.stream("raw_blocks")
-        return [start_block_publisher(blocks, lambda: replay.sample.table("raw_receipts"), topic, warehouse)]
+        landing = replay.landed.stream("raw_blocks"), replay.sample.stream("raw_receipts")
+        return [start_block_publisher(*landing, topic, warehouse)]
 
     replay.run(start, "raw_blocks")
     published = read_payloads(topic.read(), schemas.TRANSACTIONS).drop("message_id")
@@ -96,9 +102,9 @@ def test_scoring_carries_wallet_state_across_restarts(replay, warehouse, topic):
     feed = "transaction_feed"
     replay.run(lambda: scoring.start_scoring(replay.landed.stream(feed), topic, wallet_topic, warehouse), feed)
 
-    alerts = read_payloads(topic.read(), schemas.TRANSACTION_ALERT)
+    raised = read_payloads(topic.read(), schemas.TRANSACTION_ALERT)
     updates = read_payloads(wallet_topic.read(), schemas.WALLET_UPDATE).drop("alert_type")
-    for published, query in ((alerts, "stream_transaction_alerts"), (updates, "stream_wallet_updates")):
+    for published, query in ((raised, "stream_transaction_alerts"), (updates, "stream_wallet_updates")):
         assert_same_rows(rows(published.withColumnRenamed("timestamp", "alert_time")), replay.expected(query))
     assert_same_rows(
         rows(warehouse.unscored_messages.read().select("message_id", "reject_reason")),
@@ -130,8 +136,8 @@ def test_the_live_tables(replay, warehouse):
         "stream_daily_stats": warehouse.live_daily_stats.read(),
         "stream_known_wallet_moves": warehouse.known_wallet_moves.read(),
     }
-    for query, table in stored.items():
-        assert_same_rows(rows(table), replay.expected(query))
+    for query, kept in stored.items():
+        assert_same_rows(rows(kept), replay.expected(query))
 
     per_hour = f"""SELECT date_trunc('hour', received_at) AS hour,
                list(epoch_ms(received_at) - epoch_ms(block_timestamp)) AS ms
@@ -160,23 +166,140 @@ def test_the_alert_service_keeps_cooldowns_and_totals_across_restarts(replay, wa
         "email_outbox": warehouse.email_outbox.read().drop("body"),
         "alert_history": warehouse.alert_history.read().drop("feed", "message_id", "alert_date"),
         "latest_alert_gauges": warehouse.alert_gauges.read().drop("series", "feed", "message_id"),
-        "alert_latency_histogram": warehouse.alert_latency.read(),
     }
-    for query, table in stored.items():
-        assert_same_rows(rows(table), replay.expected(query))
+    for query, kept in stored.items():
+        assert_same_rows(rows(kept), replay.expected(query))
     passed = replay.expected("stream_alert_handling", "* EXCLUDE (chat_deliveries, email_deliveries)")
-    assert_same_rows(rows(warehouse.passed_alerts.read()), passed)
+    assert_same_rows(rows(warehouse.handled_alerts.read().where("passed").select(*passed[0])), passed)
     counts = replay.expected("alert_counts", "* EXCLUDE (suppressed_alerts)", "passed_alerts > 0")
     assert_same_rows(rows(warehouse.alert_counts.read()), counts)
     delivered = sum(replay.sample.table(name).count() for name in feeds)
     assert warehouse.broken_alerts.read().count() == delivered - len(replay.expected("union_alerts")) > 0
 
+    # Messages that state their time fall into its bucket. The service has timed the others itself.
+    histogram = keyed(warehouse.alert_latency.read(), "bucket")
+    for stated in replay.expected("alert_latency_histogram"):
+        kept, untimed = histogram[stated["bucket"]], delivered - stated["total_count"]
+        assert kept["total_count"] == delivered
+        assert 0 <= kept["cumulative_count"] - stated["cumulative_count"] <= untimed
+
+    appended = tuples(warehouse.alert_history.read())
+    assert not data_files(warehouse.alert_history.folder / "days")
+    warehouse.alert_history.compact()
+    assert tuples(warehouse.alert_history.read()) == appended
+    assert all("/days/" in name for name in warehouse.alert_history.read().inputFiles())
+
+
+def handle_alerts(spark, warehouse, feeds, settings=Settings()):
+    nobody = table(spark, schemas.RECIPIENTS, [])
+    wait_for(start_alert_handling(*(feed.subscribe() for feed in feeds), lambda: nobody, warehouse, settings))
+    return tuples(warehouse.handled_alerts.read(), "feed", "message_id", "passed")
+
+
+def test_a_key_in_both_feeds_does_not_depend_on_where_each_is_cut(spark, warehouse):
+    rng, paced = random.Random(0), Settings().updated({"streaming": {"max_files_per_trigger": 1}})
+    feeds = [FileTopic(warehouse.root / "topics" / name, paced.streaming) for name in alerts.FEEDS]
+    for feed, cuts in zip(feeds, [(0, 30, 38, 40), (0, 3, 12, 40)]):
+        sent = [message("{}", at(minutes=10 * step)) for step in sorted(rng.choices(range(90), k=40))]
+        for batch_id, (start, stop) in enumerate(pairwise(cuts)):
+            feed.append(messages(spark, *sent[start:stop]), batch_id)
+    at_once = alerts.cooldown_verdicts(alerts.decode_alerts(alerts.merge_feeds(*(feed.read() for feed in feeds))))
+    assert handle_alerts(spark, warehouse, feeds, paced) == tuples(at_once, "feed", "message_id", "passed")
+
+
+@pytest.mark.parametrize("is_complete, passes", [(True, [True, True, False]), (False, [False, True, True])])
+def test_older_alerts_in_a_later_backlog_pass_where_they_are_clear_of_what_was_sent(
+    spark, warehouse, is_complete, passes
+):
+    feeds = [FileTopic(warehouse.root / "topics" / name) for name in alerts.FEEDS]
+    feeds[0].append(messages(spark, message("{}", at(hours=5))), 0)
+    handle_alerts(spark, warehouse, feeds, Settings().updated({"streaming": {"backlog_is_complete": is_complete}}))
+    feeds[1].append(messages(spark, message("{}", at(hours=1)), message("{}", at(hours=4.5))), 0)
+    assert [passed for *_, passed in handle_alerts(spark, warehouse, feeds)] == passes
+
+
+@pytest.mark.parametrize("batches_at_once", [None, 1, 3])
+def test_the_live_path_gives_the_same_alerts_at_any_pace(spark, replay, warehouse, batches_at_once):
+    settings = Settings().updated({"streaming": {"max_files_per_trigger": batches_at_once}})
+    source, *topics = (FileTopic(warehouse.root / "topics" / name, settings.streaming) for name in "tab")
+    sent = sorted(rows(replay.sample.table("transaction_feed")), key=itemgetter("received_at", "message_id"))
+    for batch_id, part in enumerate(batched(sent, len(sent) // 4 + 1)):
+        source.append(messages(spark, *part).repartition(3, "message_id"), batch_id)
+    recipients = replay.sample.table("alert_recipients")
+    wait_for(*start_live_path(source.subscribe(), *topics, lambda: recipients, warehouse, settings))
+
+    columns = ("alert_type", "message_id", "score", "passed")
+    expected = [{name: row[name] for name in columns} for row in judged_one_by_one(replay)]
+    assert_same_rows(rows(warehouse.handled_alerts.read().select(*columns)), expected)
+    assert set(tuples(warehouse.alert_latency.read(), "total_count")) == {(len(expected),)}
+
+
+def test_the_live_path_grades_routes_and_times_every_alert(spark, replay):
+    found = rows(stream_transactions_to_outbox(spark, str(replay.source)))
+    assert all(0 < row.pop("processing_seconds") < 600 for row in found)
+    assert_same_rows(found, judged_one_by_one(replay))
+
+
+def judged_one_by_one(replay) -> list[dict]:
+    recipients = sql_rows(replay.source, "SELECT DISTINCT * FROM alert_recipients WHERE recipient <> ''")
+    channels, last_passed, judged = Counter(row["channel"] for row in recipients), {}, []
+    values = {row["message_id"]: row["value"] for row in replay.expected("stream_transaction_alerts")}
+    for row in sorted(replay.expected("stream_transaction_scoring"), key=itemgetter("alert_time", "message_id")):
+        key, score = (row["alert_type"], row["wallet_address"] or None), round(row["score"], 9)
+        passed = key not in last_passed or (row["alert_time"] - last_passed[key]).total_seconds() >= 3_600
+        if passed:
+            last_passed[key] = row["alert_time"]
+        if row["alert_type"] == "transaction":
+            value = values[row["message_id"]]
+            level = (value > 100 or score > 0.8) + (value > 1_000 or score > 0.95)
+        else:
+            level = (score > 0.8 and row["total_volume"] > 100) + (score > 0.9 and row["total_volume"] > 500)
+        judged.append(
+            {name: row[name] for name in ("alert_type", "message_id", "alert_time")}
+            | {"wallet_address": key[1], "score": row["score"], "severity": ("MEDIUM", "HIGH", "CRITICAL")[level]}
+            | {"passed": passed, "chat_deliveries": passed * channels["chat"]}
+            | {"email_deliveries": (passed and level > 0) * channels["email"]}
+        )
+    return judged
+
+
+def test_a_batch_that_its_publisher_had_to_write_again_is_followed_once(spark, warehouse, topic):
+    first, second = (messages(spark, *(message(payload(value=500)) for _ in range(3))) for _ in range(2))
+    topic.append(first, 0)
+    # As a publisher that was killed leaves it: the files are there, but nothing marks them as whole.
+    second.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        (topic.folder / "batch-0000000001").path
+    )
+    for expected in (3, 6, 6):
+        wait_for(monitors.start_threshold_alerts(topic.subscribe(), warehouse))
+        assert warehouse.threshold_alerts.read().count() == expected
+        topic.append(second, 1)
+
+
+def test_every_published_message_can_be_printed_too(spark, data_root, warehouse, topic, capsys):
+    plain_file = open_topic(spark, str(data_root / "sf0.01" / "transaction_feed.parquet"))
+    settings = Settings().updated({"streaming": {"echo": True}})
+    wait_for(scoring.start_transaction_alerts(plain_file.subscribe(), topic, warehouse, settings))
+    printed = sorted(capsys.readouterr().out.splitlines())
+    assert len(printed) > 20 and printed == [text for (text,) in tuples(topic.read(), "payload")]
+
+
+def test_a_new_staging_stream_respects_the_rows_of_an_older_table(spark, warehouse, topic):
+    older = transaction(hash="0x1", value=7) | {"created_at": START, "block_date": START.date()}
+    warehouse.staged_transactions.insert(table(spark, schemas.STAGED_TRANSACTIONS, [older]))
+    for batch_id, name in enumerate(("0x2", "0x1")):
+        topic.append(messages(spark, message(payload(hash=name))), batch_id)
+        wait_for(start_staging_load(topic.subscribe(), warehouse))
+    assert tuples(warehouse.staged_transactions.read(), "hash", "value") == [("0x1", 7), ("0x2", 1)]
+
 
 def test_blocks_before_the_start_block_are_skipped(spark, warehouse, topic, tmp_path):
     (tmp_path / "blocks.json").write_text("\n".join(json.dumps(block(n, [entry(f"0x{n}")])) for n in (4, 5, 6)))
     landed = stream_files(spark, str(tmp_path / "blocks.json"), schemas.BLOCKS, "json")
     settings = Settings().updated({"streaming": {"start_block": 5}})
-    wait_for(start_block_publisher(landed, lambda: receipts(spark), topic, warehouse, settings))
+    (tmp_path / "receipts").mkdir()
+    no_receipts = stream_files(spark, str(tmp_path / "receipts"), schemas.RECEIPTS)
+    wait_for(start_block_publisher(landed, no_receipts, topic, warehouse, settings))
     assert tuples(read_payloads(topic.read(), schemas.TRANSACTIONS), "hash") == [("0x5",), ("0x6",)]
 
 
@@ -189,19 +312,15 @@ def test_staging_keeps_the_first_valid_message_of_a_hash(spark, warehouse, topic
     assert set(tuples(warehouse.unstaged_messages.read(), "reject_reason")) == {("missing_value",)}
 
 
-@pytest.mark.parametrize("max_lateness_hours, counted", [(None, 7), (30, 7), (24, 6)])
-def test_a_late_message_counts_in_its_own_hour_unless_it_is_too_late(
-    spark, warehouse, topic, max_lateness_hours, counted
-):
+def test_a_late_message_counts_in_its_own_hour(spark, warehouse, topic):
     next_day = at(hours=30)
     stamps = "2024-03-02T06:00:00", "2999-01-01T00:00:00"
     in_time = [message(payload()) for _ in range(6)]
     in_time += [message(payload(block_timestamp=stamp), next_day) for stamp in stamps]
-    settings = Settings().updated({"streaming": {"max_lateness_hours": max_lateness_hours}})
     for batch_id, batch in enumerate((in_time, [message(payload(), next_day)])):
         topic.append(messages(spark, *batch), batch_id)
-        wait_for(monitors.start_hourly_bursts(topic.subscribe(), warehouse, settings))
-    assert tuples(warehouse.hourly_bursts.read(), "hour_start", "transaction_count") == [(START, counted)]
+        wait_for(monitors.start_hourly_bursts(topic.subscribe(), warehouse))
+    assert tuples(warehouse.hourly_bursts.read(), "hour_start", "transaction_count") == [(START, 7)]
 
 
 def test_a_failing_query_stops_the_others_and_both_resume(spark, warehouse, topic, monkeypatch):
@@ -227,12 +346,11 @@ def test_an_output_is_not_reused_under_a_new_checkpoint(spark, warehouse, topic)
         scoring.start_transaction_alerts(topic.subscribe(), topic, warehouse)
 
 
-def test_topic_locations(spark, capsys):
+def test_topic_locations(spark):
     assert isinstance(open_topic(spark, "kafka://broker.invalid:9092/alerts"), KafkaTopic)
-    with pytest.raises(BadSettings):
-        open_topic(spark, "kafka://broker.invalid:9092")
-    open_topic(spark, "console").append(messages(spark, message({"score": 0.8})), 0)
-    assert '{"score": 0.8}' in capsys.readouterr().out
+    for location in ("kafka://broker.invalid:9092", "console"):
+        with pytest.raises(BadSettings):
+            open_topic(spark, location)
 
 
 def test_kafka_records_get_distinct_ids_in_offset_order(spark):

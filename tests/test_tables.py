@@ -97,6 +97,7 @@ def test_a_merge_that_stops_halfway_through_a_day_loses_nothing(folder, dated, m
         patch.setattr(table, "_overwrite", stop_with_the_day_gone)
         table.merge(dated(("b", 2, 0)), ["key"], is_larger)
 
+    assert amounts(table) == keyed(table.read(table.days()), "key", "amount") == {"a": 1, "b": 2}
     table.merge(dated(("b", 2, 0)), ["key"], is_larger)
     assert amounts(table) == {"a": 1, "b": 2}
     table.merge(dated(("a", 3, 0)), ["key"], is_larger)
@@ -124,3 +125,20 @@ def test_a_keyed_log_needs_only_the_batches_since_its_last_fold(folder, dated):
         assert amounts(log) == expected
     assert {Path(name).parent.name for name in log.read().inputFiles()} == {"batch-0000000003", "batch-0000000004"}
     assert keyed(log.read(matching=dated(("a", 0, 0), ("a", 0, 0), ("z", 0, 0))), "key", "amount") == {"a": 0}
+
+
+def test_a_keyed_log_rewrites_old_rows_ever_more_rarely(folder, dated):
+    log = KeyedLog(folder, SCHEMA, ["key"], fold_every=2)
+    for batch_id in range(9):
+        log.append(dated((str(batch_id), batch_id, 0)), batch_id)
+    assert [log.read_batches([number]).count() for number in range(9)] == [1, 1, 3, 1, 5, 1, 2, 1, 9]
+    assert [log.read(before=number).count() for number in range(10)] == list(range(10))
+
+
+def test_a_few_keys_are_fetched_from_a_large_keyed_log_without_a_scan(spark, folder, dated):
+    log = KeyedLog(folder, SCHEMA, ["key"])
+    log.append(spark.range(0, 500_000, 1, 1).selectExpr("string(id) key", "int(id) amount", "date(null) block_date"), 0)
+    found = log.read(matching=dated(("7", 0, 0), ("499999", 0, 0), ("absent", 0, 0)))
+    assert sorted(row["amount"] for row in found.collect()) == [7, 499_999]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2_000

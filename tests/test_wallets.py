@@ -38,7 +38,8 @@ def test_one_wallet_has_four_different_scores(spark, at_any_size):
 
 
 def test_a_single_free_transaction(spark):
-    (profile,) = rows(scoring.scored_wallets(transactions(spark, transaction(gas_price=0, to_address=None))))
+    sent = transactions(spark, transaction(gas_price=0, to_address=None))
+    profile = rows(profiles.wallet_profiles(sent))[0] | rows(scoring.scored_wallets(sent))[0]
     expected = {"value_volatility": None, "activity_days": 0, "transactions_per_day": 1.0, "unique_recipients": 0}
     expected |= {"gas_price_90th": 0, "gas_efficiency": None, "gas_efficiency_score": 1.0}
     assert {name: profile[name] for name in expected} == expected
