@@ -32,6 +32,7 @@ _GROWTH = 2.0
 _SMALLEST_RADIUS, _DIAMETER = 1e-3, 2.0
 # So many of a shard's own vectors suggest the radius to start from, which affects only the work.
 _SCOUTS = 32
+_MOST_TASKS = 100_000
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
 
@@ -42,27 +43,29 @@ def nearest_neighbours(
     k: int = 20,
     miss_chance: float = 0.05,
     seed: int = 0,
-    block_rows: int = 4096,
+    shard_rows: int = 16_384,
+    block_queries: int = 1_024,
 ) -> DataFrame:
     """Each query's `k` largest inner products found: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
     Both tables have `vec_id` and `embedding`. A true neighbour is missed with about `miss_chance` at most. Ties go
     to the smaller id, and a query never finds its own id. Rows take no part if the id is null, or the vector is null,
     zero or has a null or non-finite component. Vectors meet only those of the same length. Repeated rows count
-    once. A task works on about `block_rows` vectors and as many queries.
+    once. A task works on about `shard_rows` vectors and `block_queries` queries.
     """
-    if k < 1 or block_rows < 1 or not 0 < miss_chance < 1:
-        raise BadSettings("k and the block size must be positive, and the miss chance must lie between 0 and 1")
+    if min(k, shard_rows, block_queries) < 1 or not 0 < miss_chance < 1:
+        raise BadSettings("k and the sizes must be positive, and the miss chance must lie between 0 and 1")
     ship_library(vectors.sparkSession)
     indexed, asking = _usable(vectors), _usable(queries)
-    shards, blocks = (frame.count() // block_rows + 1 for frame in (indexed, asking))
+    shards, blocks = indexed.count() // shard_rows + 1, asking.count() // block_queries + 1
     indexed = indexed.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
     asking = asking.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
 
     def by_cell(side: DataFrame):
         # A cell is little data but much work, so Spark is not left to put several into one task.
-        cells = side.withColumn("cell", F.col("shard") * blocks + F.col("block"))
-        return cells.repartition(min(4 * shards * blocks, 100_000), "cell").groupBy("cell", "width")
+        tasks = min(shards * blocks, _MOST_TASKS)
+        cells = side.withColumn("task", F.pmod(F.col("shard") * blocks + F.col("block"), F.lit(tasks)).cast("int"))
+        return cells.repartitionById(tasks, "task").groupBy("task", "shard", "block", "width")
 
     search = partial(_search_shard, k, miss_chance, seed)
     found = by_cell(asking).cogroup(by_cell(indexed))
@@ -115,9 +118,13 @@ class CollisionIndex:
         centres = (self._directions @ query).astype(np.float32)[:, None]
         first = (self._page_starts < centres - _REACH * radius).sum(axis=1, dtype=np.uint8, keepdims=True)
         last = (self._page_starts <= centres + _REACH * radius).sum(axis=1, dtype=np.uint8, keepdims=True)
-        # Pages before the first wrap round to large numbers, so one comparison tests both ends.
-        collides = self._page_of - first <= last - first
-        return collides.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self._threshold
+        counts = np.zeros(len(self._ids), np.uint8)
+        # A few arrays at a time stay in the processor's cache.
+        for some in (slice(start, start + 16) for start in range(0, _PROJECTIONS, 16)):
+            # Pages before the first wrap round to large numbers, so one comparison tests both ends.
+            collides = self._page_of[some] - first[some] <= last[some] - first[some]
+            counts += collides.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return counts >= self._threshold
 
     def search(self, query_id: int, query: np.ndarray, k: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k` vectors found, best first."""
@@ -128,8 +135,8 @@ class CollisionIndex:
             unseen[fresh] = False
             ids = np.append(ids, self._ids[fresh])
             # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
-            scores = np.append(scores, (self._vectors[fresh] * query).sum(axis=1))
-            best = np.lexsort((ids, -scores))[:k]
+            scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query))
+            best = _best(ids, scores, k)
             ids, scores = ids[best], scores[best]
             needed = self._distance(scores[-1] / length) if len(ids) == k else _DIAMETER
             if needed <= radius:
@@ -163,6 +170,12 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.hypot.reduce(np.abs(vectors), axis=-1)
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` highest scores in order, ties by id. Only those in the running are sorted."""
+    running = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(ids) > k else np.arange(len(ids))
+    return running[np.lexsort((ids[running], -scores[running]))[:k]]
+
+
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, once = np.unique(rows["vec_id"].to_numpy(), return_index=True)
     return ids, rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)[once]

@@ -41,7 +41,7 @@ def test_recall_holds_for_clusters_of_unequal_lengths_over_many_shards(spark):
     points = chance.standard_normal((7, 24))[np.arange(1500) % 7] + 0.4 * chance.standard_normal((1500, 24))
     vectors = dict(enumerate((points * chance.lognormal(0, 0.7, (1500, 1))).tolist()))
     frame = table(spark, list(vectors.items()))
-    found = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), k=10, block_rows=70)
+    found = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), k=10, shard_rows=70, block_queries=70)
     assert recall(tuples(found), vectors, 10) >= 0.9
 
 
@@ -56,7 +56,7 @@ def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     usable = [(i, [1.0, 1.0]) for i in range(10, 40)] + [(0, [1.0, 0.0]), (10, [1.0, 1.0]), (50, [3.0, 0.0])]
     unusable = [(1, None), (2, [0.0, 0.0]), (3, [9.0, None]), (4, [math.nan, 9.0]), (5, [math.inf, 0.0]), (6, [])]
     frame = table(spark, [*usable, *unusable, (None, [9.0, 9.0]), (7, [2.0]), (8, [-4.0])])
-    assert tuples(nearest_neighbours(frame, frame.where("vec_id < 8"), k=3, block_rows=8)) == [
+    assert tuples(nearest_neighbours(frame, frame.where("vec_id < 8"), k=3, shard_rows=8)) == [
         (0, 1, 50, 3.0),
         (0, 2, 10, 1.0),
         (0, 3, 11, 1.0),
