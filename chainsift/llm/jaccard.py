@@ -125,30 +125,49 @@ class _Join:
 
     def links(self, members: DataFrame, at_home: bool) -> DataFrame:
         """A link from each member to every group of a lower rank that it has any with."""
-        rank = F.struct((~F.col("is_led")).alias("follows"), "group")
-        n_rarest = F.size("shingles") - self._least_overlap(F.col("size")) + 1
+        routes = settle(self._routes(members, at_home))
+        columns = ("shard", "doc_id", "size", "shingles", "group", "is_led")
+        visitors = members.drop("shard").join(routes, "doc_id").select(*columns)
+        hosts = members.select(*(F.col(name).alias(name) for name in columns))
+        search = partial(_search_shard, self._threshold)
+        return visitors.groupBy("shard").cogroup(hosts.groupBy("shard")).applyInArrow(search, _LINKS)
+
+    def _routes(self, members: DataFrame, at_home: bool) -> DataFrame:
+        """The shards that each member has to search.
+
+        The rarest shingle that two linked sets share is among the first few of both, and what follows it must
+        suffice for their overlap. So a member goes only where a set of a lower rank, and small enough, has one.
+        """
+        top, bottom = self._threshold.as_integer_ratio()
+        listed = F.size("shingles").cast("long")
+        first_few = F.slice("shingles", 1, listed - self._least_overlap(F.col("size")) + 1)
         rarest = members.select(
-            "doc_id", "shard", rank.alias("rank"), F.explode(F.slice("shingles", 1, n_rarest)).alias("shingle")
+            *("doc_id", "shard", "size", listed.alias("listed")),
+            F.struct((~F.col("is_led")).alias("follows"), "group").alias("rank"),
+            F.posexplode(first_few).alias("at", "shingle"),
+        )
+        holders = rarest.groupBy("shingle", F.col("shard").alias("target")).agg(
+            F.min("rank").alias("lowest"), F.max("rank").alias("highest"), F.min("size").alias("smallest")
         )
+        holders = checkpoint(holders)
         contested = (
-            rarest.groupBy("shingle")
-            .agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"), F.collect_set("shard").alias("shards"))
-            .where((F.col("lowest") < F.col("highest")) & (F.lit(at_home) | (F.size("shards") > 1)))
+            holders.groupBy("shingle")
+            .agg(
+                *(F.min(name).alias(name) for name in ("lowest", "smallest")),
+                ((F.min("lowest") < F.max("highest")) & (F.lit(at_home) | (F.count("*") > 1))).alias("is_contested"),
+            )
+            .where("is_contested")
         )
-        contested = checkpoint(contested)
-        asking = lookup_join(rarest, contested.select("shingle", "lowest"), ["shingle"], "doc_id", "inner")
-        routes = (
-            asking.where(F.col("rank") > F.col("lowest"))
-            .join(contested.select("shingle", F.explode("shards").alias("target")), "shingle")
-            .where(F.lit(at_home) | (F.col("target") != F.col("shard")))
+        suffices = (F.col("listed") - F.col("at")) * (top + bottom) >= (F.col("size") + F.col("smallest")) * top
+        may_link = (F.col("rank") > F.col("lowest")) & suffices
+        # Tested against all shards together first, the members of a large group never meet the list of its shards.
+        asking = lookup_join(rarest, contested, ["shingle"], "doc_id", "inner").where(may_link).select(*rarest.columns)
+        return (
+            asking.join(holders, "shingle")
+            .where(may_link & (F.lit(at_home) | (F.col("target") != F.col("shard"))))
             .select("doc_id", F.col("target").alias("shard"))
+            .distinct()
         )
-        routes = settle(routes.distinct())
-        columns = ("shard", "doc_id", "size", "shingles", "group", "is_led")
-        visitors = members.drop("shard").join(routes, "doc_id").select(*columns)
-        hosts = members.select(*(F.col(name).alias(name) for name in columns))
-        search = partial(_search_shard, self._threshold)
-        return visitors.groupBy("shard").cogroup(hosts.groupBy("shard")).applyInArrow(search, _LINKS)
 
     def _least_overlap(self, size: Column) -> Column:
         top, bottom = self._threshold.as_integer_ratio()
