@@ -12,11 +12,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from chainsift.llm.arrays import run_bounds, slices
+from chainsift.llm.frames import shuffle_partitions
 
-PARCELS = "address long, content binary"
+PARCELS = "address int, content binary"
 
 # A bucket is worked on in memory, so there is one for every so many entries.
 BUCKET_ENTRIES = 1_000_000
@@ -79,21 +80,26 @@ class Buckets:
 
     def apply(self, parcels: DataFrame, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
         """Call `work` with the columns of each bucket."""
-        for group_size in self._group_sizes[1:]:
-            parcels = self._divide(parcels, group_size)
+        for arriving, leaving in pairwise(self._group_sizes):
+            parcels = self._divide(self._delivered(parcels, arriving), leaving)
 
         def work_on(bucket: pa.Table) -> pa.Table:
             return pa.table(work(*unpack(bucket["content"].to_pylist(), self._width)))
 
-        return parcels.groupBy("address").applyInArrow(work_on, schema)
+        return self._delivered(parcels, group_size=1).applyInArrow(work_on, schema)
 
-    def _divide(self, parcels: DataFrame, group_size: int) -> DataFrame:
+    def _delivered(self, parcels: DataFrame, group_size: int) -> GroupedData:
+        # Addresses are dense and equally busy, so dealing them out in turn is more even than hashing them.
+        tasks = min(-(-self.count // group_size), shuffle_partitions(parcels))
+        return parcels.repartitionById(tasks, "address").groupBy("address")
+
+    def _divide(self, groups: GroupedData, group_size: int) -> DataFrame:
         def divide(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in slices(group, "content"):
                 *columns, buckets = unpack(rows["content"].to_pylist(), self._width + 1)
                 yield _parcels(buckets, columns, group_size)
 
-        return parcels.groupBy("address").applyInArrow(divide, PARCELS)
+        return groups.applyInArrow(divide, PARCELS)
 
 
 def _parcels(buckets: np.ndarray, columns: Sequence[np.ndarray], group_size: int) -> pa.RecordBatch:
@@ -102,7 +108,7 @@ def _parcels(buckets: np.ndarray, columns: Sequence[np.ndarray], group_size: int
         addresses, columns = buckets // group_size, [*columns, buckets]
     # The addresses are within one fan-out of each other, so 16 bits tell them apart, and those sort in linear time.
     order = np.argsort(addresses.astype(np.uint16), kind="stable")
-    addresses, columns = addresses[order], [column[order] for column in columns]
+    addresses, columns = addresses[order].astype(np.int32), [column[order] for column in columns]
     bounds = run_bounds(addresses)
     contents = [pack([column[start:stop] for column in columns]) for start, stop in pairwise(bounds)]
     return pa.record_batch({"address": addresses[bounds[:-1]], "content": pa.array(contents, pa.binary())})
