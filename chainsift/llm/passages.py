@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.errors import BadSettings
-from chainsift.llm.arrays import bounds_of, count_between, covered, mix, portions, run_bounds, slices
+from chainsift.llm.arrays import SLICE_BYTES, bounds_of, count_between, covered, mix, portions, run_bounds, slices
 from chainsift.llm.frames import settle, text_bytes, texts
 from chainsift.llm.parcels import PARCELS, Buckets
 from chainsift.llm.words import Words
@@ -142,10 +142,12 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         whole = starts + lengths <= words.counts[owners]
         owners, starts, lengths = owners[whole], starts[whole], lengths[whole]
         first = words.bounds[owners] + starts
-        cut = pa.array([spaced[a : b + 1] for a, b in zip(spaces[first], spaces[first + lengths])], pa.binary())
-        yield pa.record_batch(
-            {"source": rows["doc_id"].take(owners), "start": starts, "length": lengths, "passage": cut}
-        )
+        places = pa.record_batch({"source": rows["doc_id"].take(owners), "start": starts, "length": lengths})
+        opens, closes = spaces[first], spaces[first + lengths] + 1
+        # The passages of a text with many near copies overlap, and can be far larger than the text.
+        for start, stop in portions(closes - opens, SLICE_BYTES):
+            cut = [spaced[a:b] for a, b in zip(opens[start:stop], closes[start:stop])]
+            yield places[start:stop].append_column("passage", pa.array(cut))
 
 
 def _single_spaced(words: Words) -> tuple[bytes, np.ndarray]:
