@@ -8,12 +8,13 @@ read as a variant instead, which keeps its JSON type, and is converted only if t
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainsift import schemas
+from chainsift.functions.reuse import computed_once, using
 
 SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -44,19 +45,10 @@ def parse_object(payload: Column, fields: Sequence[str]) -> Column:
 
     document = _only_object(payload, fields, "variant")
     if fields:
-        document = F.coalesce(document, _using(_only_object(payload, fields, "string"), field_by_field))
+        document = F.coalesce(document, using(_only_object(payload, fields, "string"), field_by_field))
     return computed_once(document)
 
 
-def computed_once(value: Column) -> Column:
-    """The value as a one-row generator, to be selected as a column of its own.
-
-    The optimizer copies an ordinary column's expression into every filter that tests it. Filters are not
-    pushed through generators, so this one is evaluated once per row however many conditions use it.
-    """
-    return F.explode(F.array(value))
-
-
 def text(value: Column) -> Column:
     """A JSON string; null for any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -133,11 +125,6 @@ def _is_double(value: Column) -> Column:
     return F.schema_of_variant(value) == "DOUBLE"
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """As the argument of a lambda, a value is computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _only_object(payload: Column, fields: Sequence[str], field_type: str) -> Column:
     """The payload is read as the first item of a list whose second is an end mark, so trailing text is noticed.
 
@@ -150,7 +137,7 @@ def _only_object(payload: Column, fields: Sequence[str], field_type: str) -> Col
         items = result[_ITEMS]
         return F.when(result["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
 
-    return _using(F.from_json(wrapped, f"{_ITEMS} array<struct<{item}>>, corrupt string", _STRICT), first_of_two)
+    return using(F.from_json(wrapped, f"{_ITEMS} array<struct<{item}>>, corrupt string", _STRICT), first_of_two)
 
 
 def _without_exponent(marked: Column) -> Column:

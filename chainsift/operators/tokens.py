@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def is_complete_transfer(transfer: Column) -> Column:
     return has_parties & uint256.is_amount(transfer["value"])
 
 
-def token_movements(transactions: DataFrame, *columns: str) -> DataFrame:
+def token_movements(transactions: DataFrame) -> DataFrame:
     """Two rows per complete token transfer of each distinct transaction, one for either `address`.
 
     The amount is given as its limbs, ready to be summed.
@@ -32,16 +30,16 @@ def token_movements(transactions: DataFrame, *columns: str) -> DataFrame:
         F.struct(transfer["from_address"].alias("address"), F.lit(False).alias("is_inflow")),
     )
     return (
-        once_per_hash(transactions.where(signals.has_token_transfers()), *columns, "token_transfers")
+        once_per_hash(transactions.where(signals.has_token_transfers()), "token_transfers")
         .withColumn("transfer", F.explode("token_transfers"))
         .where(is_complete_transfer(transfer))
         .withColumns(dict(zip(_LIMBS, uint256.to_limbs(transfer["value"]))))
-        .select(*columns, transfer["contract_address"].alias("token"), *_LIMBS, F.inline(ends))
+        .select(transfer["contract_address"].alias("token"), *_LIMBS, F.inline(ends))
     )
 
 
-def net_flows(movements: DataFrame, keys: Sequence[str] = ("token", "address")) -> DataFrame:
-    """Transfers in and out per key, with the exact `received`, `sent` and `net` amounts as text."""
+def net_flows(movements: DataFrame) -> DataFrame:
+    """Transfers in and out per token and address, with the exact `received`, `sent` and `net` amounts as text."""
     inflow = F.col("is_inflow")
 
     def sums(counted: Column) -> Column:
@@ -51,7 +49,7 @@ def net_flows(movements: DataFrame, keys: Sequence[str] = ("token", "address"))
         return uint256.from_limbs([F.col(summed)[limb] for limb in _LIMBS])
 
     return (
-        movements.groupBy(*keys)
+        movements.groupBy("token", "address")
         .agg(
             F.count_if(inflow).alias("transfers_in"),
             F.count_if(~inflow).alias("transfers_out"),
