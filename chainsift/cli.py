@@ -147,9 +147,9 @@ class Commands:
     def _landed(self, name: str, schema: str) -> DataFrame:
         return read_files(self._spark, self._locations.require(name), schema, self._locations.landing_format)
 
-    def _landing(self, name: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
-        path, file_format = self._locations.require(name), self._locations.landing_format
-        return stream_files(self._spark, path, schema, file_format, files_per_trigger)
+    def _landing(self, name: str, schema: str) -> DataFrame:
+        """Landed files are in no known order, so a micro-batch takes all that are new."""
+        return stream_files(self._spark, self._locations.require(name), schema, self._locations.landing_format)
 
     def _topic(self, name: str) -> Topic:
         return open_topic(self._spark, self._locations.require(f"{name}_topic"), self._settings.streaming)
@@ -158,8 +158,7 @@ class Commands:
         job = self._warehouse, self._settings
         recipients = partial(self._input, "recipients", schemas.RECIPIENTS)
         if name == "blocks":
-            blocks = self._landing("blocks", schemas.BLOCKS, self._settings.streaming.max_files_per_trigger)
-            receipts = self._landing("receipts", schemas.RECEIPTS)
+            blocks, receipts = self._landing("blocks", schemas.BLOCKS), self._landing("receipts", schemas.RECEIPTS)
             return [start_block_publisher(blocks, receipts, self._topic("transaction"), *job)]
         if name == "alerts":
             feeds = self._topic("alert").subscribe(), self._topic("wallet").subscribe()

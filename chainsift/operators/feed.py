@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from chainsift import schemas
 from chainsift.functions import json_values as J
 from chainsift.functions.clock import parse_utc
+from chainsift.functions.reuse import computed_once
 from chainsift.session import checkpoint
 
 ARRIVAL_ORDER = ("received_at", "message_id")
@@ -54,7 +55,7 @@ def parse_transactions(messages: DataFrame) -> DataFrame:
     return (
         messages.select(*ARRIVAL_ORDER, "payload", J.parse_object(F.col("payload"), FIELDS).alias("_document"))
         .withColumns(numbers)
-        .withColumn("reject_reason", J.computed_once(reason))
+        .withColumn("reject_reason", computed_once(reason))
         .withColumns({name: F.when(is_accepted, field) for name, field in fields.items()})
         .drop("_document")
     )
@@ -87,12 +88,15 @@ def require_stored_columns(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", F.coalesce("reject_reason", *missing))
 
 
-def transaction_messages(transactions: DataFrame) -> DataFrame:
-    """One message per transaction. Id and time come from the chain, so a replay gives the same messages."""
+def transaction_messages(transactions: DataFrame, earliest_micros: int | None = None) -> DataFrame:
+    """One message per transaction. Id and time come from the chain, so a replay gives the same messages.
+
+    Those of blocks older than `earliest_micros` arrive at that time instead.
+    """
     record = F.struct(*StructType.fromDDL(schemas.TRANSACTIONS).names)
     return transactions.select(
         (F.shiftleft("block_number", _POSITION_BITS) + F.col("transaction_index")).alias("message_id"),
-        F.col("block_timestamp").alias("received_at"),
+        F.greatest("block_timestamp", F.timestamp_micros(F.lit(earliest_micros).cast("long"))).alias("received_at"),
         _unquote_token_amounts(J.to_payload(record, J.SECONDS_FORMAT)).alias("payload"),
     )
 

@@ -86,7 +86,7 @@ class Streaming:
     """Pace of the streams. Without a trigger interval a stream reads its backlog and stops."""
 
     trigger_seconds: int | None = None
-    # Of landed blocks, this counts files; of a topic in files, whole published batches.
+    # This counts a file topic's commit records, and so whole published batches.
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     starting_offsets: str = "earliest"

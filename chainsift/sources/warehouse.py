@@ -56,6 +56,7 @@ class Warehouse:
 
         live = self.root / "live"
         self.published_blocks = KeyedLog(live / "published_blocks", "block_number bigint", ["block_number"])
+        self.publisher_clock = BatchLog(live / "publisher_clock", "next_micros bigint")
         self.receipt_outcomes = KeyedLog(live / "receipt_outcomes", schemas.RECEIPT_OUTCOMES, ["hash"])
         self.unpublished_entries = BatchLog(live / "unpublished_entries", schemas.REJECTED_ENTRIES)
         self.unscored_messages = BatchLog(live / "unscored_messages", schemas.REJECTED_MESSAGES)

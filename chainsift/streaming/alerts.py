@@ -30,7 +30,8 @@ def start_alert_handling(
     """Merge both alert topics, grade and rate-limit their alerts, and count, route and record those that pass.
 
     A type and wallet may occur in both feeds, so an alert waits until both have reached its time, or until the
-    backlog ends. Feeds from the scoring job share no type and never wait.
+    backlog ends; a paced backlog is therefore read before this returns. Feeds from the scoring job share no type
+    and never wait.
 
     Cooldowns and totals are stored with every micro-batch and read as the batch before left them, so a
     batch that is run again reaches the same verdicts and adds nothing twice.
@@ -45,10 +46,11 @@ def start_alert_handling(
     warehouse.backlog_ends.create()
     end_marks = stream_files(warehouse.spark, warehouse.backlog_ends.path, "value string", "text").toDF("payload")
     merged = alerts.merge_feeds(transaction_alerts, wallet_updates).unionByName(end_marks, allowMissingColumns=True)
+    decoded = alerts.decode_messages(merged, settings.alerting)
 
     def follow() -> StreamingQuery:
         outputs = [warehouse.handled_alerts, warehouse.cooldowns]
-        return start(merged, service.handle, warehouse.checkpoints / "alert_handling", outputs, streaming)
+        return start(decoded, service.handle, warehouse.checkpoints / "alert_handling", outputs, streaming)
 
     if waits and ends:
         wait_for(follow())
@@ -68,7 +70,7 @@ class _AlertService:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Fill the outboxes, and then keep the books. A message without a time of its own gets its share of that."""
         started, tables = time.perf_counter(), self._tables
-        decoded = checkpoint(alerts.decode_messages(batch, self._alerting))
+        decoded = checkpoint(batch)
         n_rows, n_messages = decoded.agg(F.count("*"), F.count("feed")).first()
         messages = decoded.where(F.col("feed").isNotNull())
         due = self._due(messages.where(F.col("reject_reason").isNull()), batch_id, is_last=n_rows > n_messages)

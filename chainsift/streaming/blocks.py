@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chainsift.functions.clock import MICROS_PER_SECOND
 from chainsift.operators import blocks as chain
 from chainsift.operators.feed import transaction_messages
 from chainsift.session import checkpoint, run_together
@@ -21,9 +22,13 @@ def start_block_publisher(
     """Publish each transaction of a stream of blocks once, with the data of its receipt if that has landed.
 
     A ledger of published block numbers, rather than a cursor, lets a late block through and holds a
-    repeated one back. The receipts are a stream too: each is decoded once, into a table keyed by hash.
+    repeated one back. A late block arrives just after all that was published before, so the topic stays in arrival
+    order and its followers may take it at any pace.
+
+    The receipts are a stream too: each is decoded once, into a table keyed by hash.
     """
     ledger, outcomes, quarantine = warehouse.published_blocks, warehouse.receipt_outcomes, warehouse.unpublished_entries
+    clock = warehouse.publisher_clock
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         landed = chain.distinct_blocks(batch.where(F.col("block_number").isNotNull()).select(*blocks.columns))
@@ -34,10 +39,13 @@ def start_block_publisher(
         )
         listed = chain.block_transactions(fresh)
         transactions = chain.with_outcomes(listed, outcomes.read(before=batch_id + 1, matching=listed))
+        earliest = clock.read_batches([batch_id - 1]).first().next_micros if batch_id > 0 else None
+        latest = F.greatest(F.max("block_time") * MICROS_PER_SECOND, F.lit(earliest))
         run_together(
             batch.sparkSession,
             [
-                lambda: publish(transaction_messages(transactions), topic, batch_id, settings.streaming),
+                lambda: publish(transaction_messages(transactions, earliest), topic, batch_id, settings.streaming),
+                lambda: clock.append(fresh.agg((latest + 1).alias("next_micros")), batch_id),
                 lambda: quarantine.append(chain.rejected_entries(fresh), batch_id),
                 lambda: ledger.append(fresh, batch_id),
             ],

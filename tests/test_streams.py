@@ -95,6 +95,8 @@ def test_each_block_is_published_once(replay, warehouse, topic):
     assert_same_rows(
         rows(warehouse.unpublished_entries.read().drop("entry")), replay.expected("rejected_block_entries")
     )
+    arrivals = [tuples(topic.read_batches([number]), "received_at", "message_id") for number in topic.batches()]
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(arrivals))
 
 
 def test_scoring_carries_wallet_state_across_restarts(replay, warehouse, topic):
