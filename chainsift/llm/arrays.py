@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Tasks work on this much text at a time. Their temporary arrays take about twenty times as much.
-SLICE_BYTES = 4 << 20
+# Tasks work on this much text at a time. Their temporary arrays take about thirty times as much.
+SLICE_BYTES = 2 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,6 +65,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         for start, stop in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would keep what the largest of them ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flatten_binary(values: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
