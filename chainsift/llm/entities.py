@@ -8,21 +8,22 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chainsift.functions.reuse import using
 from chainsift.llm.names import GIVEN_NAMES, LETTER_CLASSES, SURNAME_ENDINGS, TITLES
 
 # What words consist of in the scripts that put spaces between them: ASCII, Latin, Greek and Cyrillic.
-_WORD = r"0-9A-Za-z_À-ɏͰ-ԯ"
+_LETTER = r"A-Za-z_\x{C0}-\x{24F}\x{370}-\x{52F}\x{1E00}-\x{1EFF}"
+_WORD = f"0-9{_LETTER}"
 WORD_START, WORD_END = f"(?<![{_WORD}])", f"(?![{_WORD}])"
 
 _GIVEN_NAME = "|".join(chain.from_iterable(GIVEN_NAMES.values()))
 _NAME = rf"(?!(?:{'|'.join(TITLES)}){WORD_END})(?:O')?\p{{Lu}}\p{{Ll}}{{1,30}}(?:-?\p{{Lu}}\p{{Ll}}{{1,30}})?{WORD_END}"
-# A title or a known given name, and then one or two capitalised words. The group leaves the title out.
+# Up to three capitalised words that follow a title, or start with a known given name. The group leaves the title out.
 FULL_NAME = (
     rf"(?=\p{{Lu}}){WORD_START}(?=\p{{L}}{{2,20}}+\.? \p{{Lu}})"
     rf"(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN_NAME}) {_NAME}))({_NAME}(?: {_NAME}){{0,2}})"
@@ -67,16 +68,11 @@ def scramble(value: Column, seed: Column, classes: Sequence[str] = _LETTERS) ->
     def replaced(character: Column, place: Column) -> Column:
         own = F.get(F.filter(F.lit(list(classes)), lambda members: F.contains(members, character)), 0)
         members = F.coalesce(own, F.when(character.rlike(r"\p{L}"), string.ascii_lowercase), character)
-        return _with(members, lambda found: found.substr(draw(seed, place, F.length(found)) + 1, F.lit(1)))
+        return using(members, lambda found: found.substr(draw(seed, place, F.length(found)) + 1, F.lit(1)))
 
     return F.array_join(F.transform(_characters(value), replaced), "")
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _characters(value: Column) -> Column:
     return F.array_remove(F.split(value, ""), "")
 
@@ -135,7 +131,7 @@ def _card(value: Column, seed: Column) -> Column:
         total = F.aggregate(digits, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term))
         return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
-    return _with(_scramble_between(F.left(value, F.length(value) - 1), seed, ".", "", _DIGITS), checked)
+    return using(_scramble_between(F.left(value, F.length(value) - 1), seed, ".", "", _DIGITS), checked)
 
 
 def _iban(value: Column, seed: Column) -> Column:
@@ -149,7 +145,7 @@ def _iban(value: Column, seed: Column) -> Column:
         left_over = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), remainder)
         return F.concat(country, F.lpad((98 - left_over).cast("string"), 2, "0"), account)
 
-    return _with(scramble(F.substr(value, F.lit(5)), seed, (string.digits, string.ascii_uppercase)), checked)
+    return using(scramble(F.substr(value, F.lit(5)), seed, (string.digits, string.ascii_uppercase)), checked)
 
 
 def _phone_mention(mention: Column, surrogate: Column) -> Column:
@@ -200,7 +196,7 @@ KINDS = STRUCTURED | {
 }
 
 # Every shape but a secret's has a digit, an @ or a colon near its start. Testing that first spares most words.
-_MAY_BE_STRUCTURED = rf"(?=[A-Za-z_À-ԯ.%+/(-]{{0,256}}+[\d@:]|{_KEY_PREFIX})"
+_MAY_BE_STRUCTURED = rf"(?=[{_LETTER}.%+/(-]{{0,256}}+[\d@:]|{_KEY_PREFIX})"
 ANY_STRUCTURED = (
     f"{_MAY_BE_STRUCTURED}(?:" + "|".join(f"{kind.context}(?:{kind.shape})" for kind in STRUCTURED.values()) + ")"
 )
@@ -213,4 +209,4 @@ def kind_of(mention: Column) -> Column:
 
 def by_kind(expression: Callable[[Kind], Column]) -> Column:
     """For each row, the expression of the kind that its `kind` column names."""
-    return reduce(lambda cases, name: cases.when(F.col("kind") == name, expression(KINDS[name])), KINDS, F)
+    return F.coalesce(*(F.when(F.col("kind") == name, expression(kind)) for name, kind in KINDS.items()))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chainsift.errors import JobError
 from chainsift.functions.literals import literal_map
+from chainsift.functions.reuse import using
 from chainsift.llm.arrays import flatten_binary, slices
 from chainsift.operators.skew import lookup_join
 from chainsift.session import checkpoint, ship_library
@@ -182,8 +183,7 @@ def _normalised(values: Column) -> Column:
     def divided(once: Column) -> Column:
         return F.aggregate(once, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(once, lambda v: v / total))
 
-    # As the argument of a lambda, the values are computed once.
-    return F.transform(F.array(values), divided)[0]
+    return using(values, divided)
 
 
 def _product(left: Column, right: Column) -> Column:

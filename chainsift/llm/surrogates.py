@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chainsift.errors import BadSettings
 from chainsift.functions.literals import literal_map
+from chainsift.functions.reuse import using
 from chainsift.llm import entities
 from chainsift.llm.names import GIVEN_NAMES
 from chainsift.operators.skew import lookup_join
@@ -124,7 +125,7 @@ def _candidate(key: str) -> Column:
         own = entities.by_kind(lambda kind: kind.invent(F.col("value"), seed))
         return F.concat(own, entities.scramble(extra, F.reverse(seed)))
 
-    return F.transform(F.array(F.sha2(F.concat(secret, inner), 256)), invented)[0]
+    return using(F.sha2(F.concat(secret, inner), 256), invented)
 
 
 def _given_name_swaps(key: str) -> dict[str, str]:
