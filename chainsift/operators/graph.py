@@ -11,7 +11,7 @@ from chainsift.functions import signals
 from chainsift.functions.amounts import eth
 from chainsift.operators.candidates import watched_addresses
 from chainsift.operators.skew import lookup_join, stored_for
-from chainsift.session import checkpoint, write_through
+from chainsift.session import WorkTable, checkpoint, write_through
 
 # A plain transfer of more ETH than this suggests a common owner or a trading circle.
 LINKING_VALUE_ETH = 100
@@ -51,10 +51,10 @@ def reachable(links: DataFrame, sources: DataFrame) -> DataFrame:
     def shortest(paths: DataFrame) -> DataFrame:
         return paths.groupBy("address").agg(F.min("path").alias("path"))
 
-    links = write_through(links.distinct().withColumn("length", F.lit(1)))
+    ways = WorkTable(links.distinct().withColumn("length", F.lit(1)))
     start = F.struct(F.lit(0).alias("hops"), F.col("address").alias("origin"))
     reached = frontier = checkpoint(sources.select("address", start.alias("path")))
-    n_links, n_improved = links.count(), 0
+    n_links, n_improved = ways.rows.count(), 0
     for passes in count():
         size = frontier.count()
         if size == 0:
@@ -63,13 +63,13 @@ def reachable(links: DataFrame, sources: DataFrame) -> DataFrame:
         if n_improved > n_links * _PRUNING_SHARE:
             # All paths of so few hops have been tried, so no link into their ends can improve anything.
             settled = reached.where(F.col("path.hops") <= passes).select(F.col("address").alias("neighbour"))
-            links = write_through(lookup_join(links, settled, ["neighbour"], spread_by="address", how="left_anti"))
-            n_links, n_improved = links.count(), 0
+            ways.replace(lookup_join(ways.rows, settled, ["neighbour"], spread_by="address", how="left_anti"))
+            n_links, n_improved = ways.rows.count(), 0
         if passes >= _SHALLOW_PASSES:
-            links = _bypass_relays(links, reached)
+            ways.replace(_bypass_relays(ways.rows, reached))
 
         longer = F.struct((F.col("path.hops") + F.col("length")).alias("hops"), "path.origin")
-        onward = lookup_join(links, frontier, ["address"], spread_by="neighbour", how="inner", lookup_rows=size)
+        onward = lookup_join(ways.rows, frontier, ["address"], spread_by="neighbour", how="inner", lookup_rows=size)
         offers = checkpoint(shortest(onward.select(F.col("neighbour").alias("address"), longer.alias("path"))))
         known = shortest(stored_for(reached, offers, ["address"])).withColumnRenamed("path", "known")
         improved = offers.join(known, "address", "left").where("known IS NULL OR path < known")
@@ -91,21 +91,21 @@ def components(links: DataFrame) -> DataFrame:
         return lookup_join(pairs, lowest, [key], spread_by=other, how=how)
 
     # A link always points from the larger address to the smaller.
-    pairs = write_through(
+    pairs = WorkTable(
         links.where(address != neighbour)
         .select(F.greatest(address, neighbour).alias("address"), F.least(address, neighbour).alias("neighbour"))
         .distinct()
     )
-    while not _only_stars(pairs):
+    while not _only_stars(pairs.rows):
         # Large star: every link skips ahead to the smallest address that its target points to.
-        skipped = with_smallest(pairs, "neighbour", "address", "left")
-        pairs = checkpoint(skipped.select(address, F.coalesce(smallest, neighbour).alias("neighbour")).distinct())
+        skipped = with_smallest(pairs.rows, "neighbour", "address", "left")
+        skipped = checkpoint(skipped.select(address, F.coalesce(smallest, neighbour).alias("neighbour")).distinct())
         # Small star: an address and all that it points to are attached to the smallest of those.
-        gathered = with_smallest(pairs, "address", "neighbour", "inner")
+        gathered = with_smallest(skipped, "address", "neighbour", "inner")
         moved = F.when(neighbour == smallest, address).otherwise(neighbour)
-        pairs = write_through(gathered.select(moved.alias("address"), smallest.alias("neighbour")).distinct())
-    centres = pairs.select(neighbour, neighbour).distinct()
-    return pairs.union(centres).toDF("address", "group_id")
+        pairs.replace(gathered.select(moved.alias("address"), smallest.alias("neighbour")).distinct())
+    centres = pairs.rows.select(neighbour, neighbour).distinct()
+    return pairs.rows.union(centres).toDF("address", "group_id")
 
 
 def _bypass_relays(links: DataFrame, reached: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _bypass_relays(links: DataFrame, reached: DataFrame) -> DataFrame:
         .join(reached, "address", "left_anti")
     )
     # In a closed ring of relays the lengths double without end. Nothing reaches it, so overflow may drop it.
-    return write_through(
+    return (
         lookup_join(links, relays, ["address"], spread_by="neighbour")
         .groupBy(F.coalesce("before", "address").alias("address"), "neighbour")
         .agg(F.min(F.try_add("length", F.zeroifnull("lead_in"))).alias("length"))

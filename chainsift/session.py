@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.errors import BadSettings
-from chainsift.sources.folders import Folder
+from chainsift.sources.folders import Folder, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -67,17 +67,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_through(frame: DataFrame) -> DataFrame:
+def write_through(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, so that the planner sees its true size.
 
     A checkpoint inherits the size estimate of the plan behind it. In a loop of self-joins that
     estimate squares on every pass, until merely computing it takes longer than the data does.
     """
-    folder = scratch_folder(frame.sparkSession)
+    folder = folder or scratch_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class WorkTable:
+    """A table that a loop computes from itself again and again. Only its latest version takes up room."""
+
+    def __init__(self, rows: DataFrame):
+        self._shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+        self._folder = WorkFolder(self._shared)
+        self.rows = write_through(rows, self._folder.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store new `rows`. Frames that still read the old ones can no longer be computed."""
+        outdated, self._folder = self._folder, WorkFolder(self._shared)
+        self.rows = write_through(rows, self._folder.path)
+        outdated.remove()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that their Python tasks need no installed copy."""
     context = spark.sparkContext

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from chainsift.operators.rows import literal_rows
+from chainsift.session import WorkTable
 from chainsift.sources.folders import Folder
 from chainsift.sources.logs import BatchLog, KeyedLog
 from chainsift.sources.tables import DayTable, SnapshotTable
@@ -142,3 +144,11 @@ def test_a_few_keys_are_fetched_from_a_large_keyed_log_without_a_scan(spark, fol
     assert sorted(row["amount"] for row in found.collect()) == [7, 499_999]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 2_000
+
+
+def test_a_work_table_keeps_only_its_latest_version(dated):
+    table = WorkTable(dated(("a", 1, 0)))
+    first_files = [Path(urlparse(name).path) for name in table.rows.inputFiles()]
+    table.replace(table.rows.withColumn("amount", F.col("amount") + 1))
+    assert keyed(table.rows, "key", "amount") == {"a": 2}
+    assert first_files and not any(path.exists() for path in first_files)
