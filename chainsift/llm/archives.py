@@ -199,14 +199,14 @@ def _capture(record: formats.ArcRecord, original: dict | None, info_id: str | No
     }
     if original is None:
         return fields, record.block
-    reference = {
+    revisited = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
         "Payload-Length": str(len(record.payload)),
     }
-    return fields | reference, record.block.removesuffix(record.payload)
+    return fields | revisited, record.block.removesuffix(record.payload)
 
 
 def _read_records(with_payload: bool, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,6 +128,7 @@ class _Join:
         routes = settle(self._routes(members, at_home))
         columns = ("shard", "doc_id", "size", "shingles", "group", "is_led")
         visitors = members.drop("shard").join(routes, "doc_id").select(*columns)
+        # Both sides come from one frame, and a cogroup needs their columns to be told apart.
         hosts = members.select(*(F.col(name).alias(name) for name in columns))
         search = partial(_search_shard, self._threshold)
         return visitors.groupBy("shard").cogroup(hosts.groupBy("shard")).applyInArrow(search, _LINKS)
@@ -209,7 +210,7 @@ class _Join:
         weight = F.sum(F.size("shingles"))
         shared_shards = 2 * (records.agg(weight).first()[0] or 0) // self._shard_shingles + 1
         families = records.groupBy("family").agg(
-            F.ceil(weight / self._shard_shingles).alias("parts"),
+            F.least(F.ceil(weight / self._shard_shingles), F.count("*")).alias("parts"),
             F.min(F.struct("oddness", "doc_id"))["doc_id"].alias("leader"),
         )
         own_shard = _family_shard(F.pmod(F.xxhash64("doc_id"), F.col("parts")))

@@ -87,6 +87,14 @@ def test_a_similarity_exactly_at_the_threshold_links_and_the_smallest_id_stays(s
     assert tuples(kept, "doc_id") == [(2,), (4,), (5,), (6,), (7,)]
 
 
+def test_texts_larger_than_a_shard_are_compared_to_their_ends(spark):
+    chance = random.Random(6)
+    long = prose(chance, 120_000)
+    texts = [long, edited(chance, long, 500), long[:90_000] + prose(chance, 30_000)]
+    found = similarity_components(documents(spark, list(enumerate(map(" ".join, texts)))), shard_shingles=1_000)
+    assert tuples(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(similarity_components(documents(spark, []))) == []
 
