@@ -6,6 +6,7 @@ puts all that it has for one bucket into a single compressed row, a parcel, and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -66,9 +67,9 @@ class Buckets:
     def __init__(self, entries: int, width: int, bucket_entries: int = BUCKET_ENTRIES, fan_out: int = 2048):
         self.count = entries // bucket_entries + 1
         self._width = width
-        self._group_sizes = [1]
-        while self._group_sizes[0] * fan_out < self.count:
-            self._group_sizes.insert(0, self._group_sizes[0] * fan_out)
+        shuffles = max(math.ceil(math.log(self.count, fan_out)), 1)
+        step = math.ceil(self.count ** (1 / shuffles))
+        self._group_sizes = [step**left for left in reversed(range(shuffles))]
 
     def of(self, fingerprints: np.ndarray) -> np.ndarray:
         """The bucket of each evenly spread unsigned value. Larger values have later buckets."""
