@@ -38,7 +38,7 @@ MANIFEST = "manifest.json"
 
 _FEISTEL_ROUNDS = 8
 # Documents with consecutive ids are stored as one row of about this many tokens, which has a single position.
-_RUN_TOKENS = 1 << 13
+_RUN_TOKENS = 1 << 18
 _INDEX = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, crc32 long"
 
 
