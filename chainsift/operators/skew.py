@@ -71,6 +71,19 @@ def lookup_join(
         lookup_rows = lookup.count()
     if lookup_rows <= _limit(facts, BROADCAST_ROWS):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how, key_counts=key_counts)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    *,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Like `lookup_join`, for a lookup whose number of rows does not bound its size: it is not marked for broadcast."""
     hot = hot_keys(facts, keys) if key_counts is None else oversized(key_counts)
     if hot is None:
         return facts.join(lookup, list(keys), how)
