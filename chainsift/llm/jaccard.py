@@ -33,7 +33,7 @@ from chainsift.llm.frames import settle, texts, without_documents
 from chainsift.llm.parcels import PARCELS, Buckets
 from chainsift.llm.words import Words
 from chainsift.operators.graph import components
-from chainsift.operators.skew import lookup_join, stored_for
+from chainsift.operators.skew import lookup_join, salted_join, stored_for
 from chainsift.session import checkpoint
 
 _LINKS = "doc_id long, other_id long, group long, other_group long, overlap long, union long"
@@ -148,7 +148,10 @@ class _Join:
             F.posexplode(first_few).alias("at", "shingle"),
         )
         holders = rarest.groupBy("shingle", F.col("shard").alias("target")).agg(
-            F.min("rank").alias("lowest"), F.max("rank").alias("highest"), F.min("size").alias("smallest")
+            F.min("rank").alias("lowest"),
+            F.max("rank").alias("highest"),
+            F.min("size").alias("smallest"),
+            F.count("*").alias("count"),
         )
         holders = checkpoint(holders)
         contested = (
@@ -163,8 +166,9 @@ class _Join:
         may_link = (F.col("rank") > F.col("lowest")) & suffices
         # Tested against all shards together first, the members of a large group never meet the list of its shards.
         asking = lookup_join(rarest, contested, ["shingle"], "doc_id", "inner").where(may_link).select(*rarest.columns)
+        most_askers = holders.groupBy("shingle").agg(F.sum("count").alias("count"))
         return (
-            asking.join(holders, "shingle")
+            salted_join(asking, holders, ["shingle"], spread_by="doc_id", key_counts=most_askers)
             .where(may_link & (F.lit(at_home) | (F.col("target") != F.col("shard"))))
             .select("doc_id", F.col("target").alias("shard"))
             .distinct()
@@ -179,7 +183,7 @@ class _Join:
         total = self._profiles.agg(F.sum("n_shingles")).first()[0] or 0
         buckets = Buckets(total, width=2)
         shingles = self._corpus.mapInArrow(partial(_post_shingles, self._width, buckets), PARCELS)
-        counts = buckets.apply(shingles, partial(_count_private, buckets), PARCELS)
+        counts = buckets.stream(shingles, partial(_count_private, buckets), PARCELS)
         private = buckets.apply(counts, _add_up, "doc_id long, n_private long")
         shared = F.col("n_shingles") - F.zeroifnull("n_private")
         hopeful = self.classes.join(private, "doc_id", "left").where(shared >= self._least_overlap(F.col("n_shingles")))
@@ -260,19 +264,30 @@ def _post_shingles(width: int, buckets: Buckets, batches: Iterator[pa.RecordBatc
     for rows in slices(batches):
         sets = _shingle_sets(rows["text"], width)
         shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        ascending = shingles[order]
-        posted = np.ones(len(order), bool)
-        posted[2:] = ascending[2:] != ascending[:-2]
-        doc_ids = np.repeat(rows["doc_id"].to_numpy(), [len(found) for found in sets])[order[posted]]
-        yield buckets.deal(buckets.of(ascending[posted]), ascending[posted] >> dropped_bits, doc_ids)
+        posted = _two_of_each(shingles)
+        doc_ids = np.repeat(rows["doc_id"].to_numpy(), [len(found) for found in sets])
+        shingles, doc_ids = shingles[posted], doc_ids[posted]
+        yield buckets.deal(buckets.of(shingles), shingles >> dropped_bits, doc_ids)
 
 
-def _count_private(buckets: Buckets, shingles: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+def _two_of_each(shingles: np.ndarray) -> np.ndarray:
+    """The places of up to two occurrences of each shingle, by ascending shingle."""
     order = np.argsort(shingles)
-    bounds = run_bounds(shingles[order])
-    owners, counts = np.unique(doc_ids[order[bounds[:-1][np.diff(bounds) == 1]]], return_counts=True)
-    return buckets.deal(buckets.of(mix(owners)), owners, counts)
+    ascending, wanted = shingles[order], np.ones(len(order), bool)
+    wanted[2:] = ascending[2:] != ascending[:-2]
+    return order[wanted]
+
+
+def _count_private(buckets: Buckets, loads: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Tell each document how many of a bucket's shingles it alone has."""
+    entries = np.empty((2, 0), np.int64)
+    for load in loads:
+        entries = np.concatenate([entries, load], axis=1)
+        entries = entries.take(_two_of_each(entries[0]), axis=1)
+    shingles, doc_ids = entries
+    bounds = run_bounds(shingles)
+    owners, counts = np.unique(doc_ids[bounds[:-1][np.diff(bounds) == 1]], return_counts=True)
+    yield buckets.deal(buckets.of(mix(owners)), owners, counts)
 
 
 def _add_up(doc_ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

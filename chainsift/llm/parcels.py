@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from chainsift.llm.arrays import run_bounds, slices
+from chainsift.llm.arrays import run_bounds
 from chainsift.llm.frames import shuffle_partitions
 
 PARCELS = "address int, content binary"
@@ -66,10 +67,10 @@ class Buckets:
 
     def __init__(self, entries: int, width: int, bucket_entries: int = BUCKET_ENTRIES, fan_out: int = 2048):
         self.count = entries // bucket_entries + 1
-        self._width = width
-        shuffles = max(math.ceil(math.log(self.count, fan_out)), 1)
-        step = math.ceil(self.count ** (1 / shuffles))
-        self._group_sizes = [step**left for left in reversed(range(shuffles))]
+        self.shuffles = max(math.ceil(math.log(self.count, fan_out)), 1)
+        self._width, self._load_entries = width, 2 * bucket_entries
+        step = math.ceil(self.count ** (1 / self.shuffles))
+        self._group_sizes = [step**left for left in reversed(range(self.shuffles))]
 
     def of(self, fingerprints: np.ndarray) -> np.ndarray:
         """The bucket of each evenly spread unsigned value. Larger values have later buckets."""
@@ -80,27 +81,55 @@ class Buckets:
         return _parcels(buckets, columns, self._group_sizes[0])
 
     def apply(self, parcels: DataFrame, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        """Call `work` with the columns of each bucket."""
-        for arriving, leaving in pairwise(self._group_sizes):
-            parcels = self._divide(self._delivered(parcels, arriving), leaving)
+        """Call `work` with the columns of each whole bucket. No key may have more entries than fit in memory."""
 
         def work_on(bucket: pa.Table) -> pa.Table:
             return pa.table(work(*unpack(bucket["content"].to_pylist(), self._width)))
 
-        return self._delivered(parcels, group_size=1).applyInArrow(work_on, schema)
+        return self._delivered(parcels).applyInArrow(work_on, schema)
+
+    def stream(self, parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Call `work` with each bucket as a series of loads, which are matrices of a bounded number of entries.
+
+        An ordinary bucket is one load. One that a frequent key overfills comes in several, in no fixed order.
+        """
 
-    def _delivered(self, parcels: DataFrame, group_size: int) -> GroupedData:
-        # Addresses are dense and equally busy, so dealing them out in turn is more even than hashing them.
-        tasks = min(-(-self.count // group_size), shuffle_partitions(parcels))
-        return parcels.repartitionById(tasks, "address").groupBy("address")
+        def work_on(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(self._loads(bucket, self._width))
+
+        return self._delivered(parcels).applyInArrow(work_on, schema)
+
+    def _delivered(self, parcels: DataFrame) -> GroupedData:
+        for arriving, leaving in pairwise(self._group_sizes):
+            parcels = self._divided(parcels, -(-self.count // arriving), leaving)
+        return _by_address(parcels, self.count)
 
-    def _divide(self, groups: GroupedData, group_size: int) -> DataFrame:
-        def divide(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in slices(group, "content"):
-                *columns, buckets = unpack(rows["content"].to_pylist(), self._width + 1)
+    def _divided(self, parcels: DataFrame, groups: int, group_size: int) -> DataFrame:
+        def divide(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *columns, buckets in self._loads(lane, self._width + 1):
                 yield _parcels(buckets, columns, group_size)
 
-        return groups.applyInArrow(divide, PARCELS)
+        # A group need not be together to be divided, so a few large ones are spread over all tasks. The lane goes
+        # by the sender, so that a task that is run again sends the same entries the same way.
+        lanes = max(shuffle_partitions(parcels) // groups, 1)
+        spread = parcels.withColumn("address", F.col("address") * lanes + F.spark_partition_id() % lanes)
+        return _by_address(spread, groups * lanes).applyInArrow(divide, PARCELS)
+
+    def _loads(self, parcels: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+        load, entries = [], 0
+        for content in chain.from_iterable(batch["content"].to_pylist() for batch in parcels):
+            load.append(content)
+            entries += zstandard.frame_content_size(content) // (8 * width)
+            if entries >= self._load_entries:
+                yield unpack(load, width)
+                load, entries = [], 0
+        if load:
+            yield unpack(load, width)
+
+
+def _by_address(parcels: DataFrame, addresses: int) -> GroupedData:
+    # Addresses are dense and equally busy, so dealing them out in turn is more even than hashing them.
+    return parcels.repartitionById(min(addresses, shuffle_partitions(parcels)), "address").groupBy("address")
 
 
 def _parcels(buckets: np.ndarray, columns: Sequence[np.ndarray], group_size: int) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, chain, combinations
 
 import pytest
@@ -14,8 +15,9 @@ from hypothesis import strategies as st
 from chainsift.llm import queries
 from chainsift.llm.divide_skip import merge_skip
 from chainsift.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
+from chainsift.llm.parcels import Buckets
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stated_rows, words_of
-from tests.support import assert_same_rows, rows, tuples
+from tests.support import assert_same_rows, configured, rows, tuples
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -71,6 +73,17 @@ def test_components_match_all_pairs(spark, corpus, width, threshold, shard_shing
     assert tuples(found) == sorted((doc_id, len(sets[doc_id]), labels[doc_id]) for doc_id, _ in repeated)
 
 
+def test_shingles_in_every_slice_overfill_their_buckets_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("chainsift.llm.jaccard.Buckets", partial(Buckets, bucket_entries=20, fan_out=16))
+    chance = random.Random(7)
+    passage, endings = prose(chance, 12), [prose(chance, 12) for _ in range(80)]
+    corpus = [(i, " ".join(passage + chance.choice(endings) + prose(chance, 1))) for i in range(150)]
+    labels = smallest_reachable({doc_id: shingles(text, 5) for doc_id, text in corpus}, 0.8)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = similarity_components(documents(spark, corpus))
+    assert tuples(found, "doc_id", "component_id") == sorted(labels.items())
+
+
 def test_pairs_hold_every_link_between_different_sets(spark, corpus, as_if_large):
     sets = {doc_id: shingles(text, 5) for doc_id, text in corpus}
     classes = {doc_id: min(i for i in sets if sets[i] == own) if own else doc_id for doc_id, own in sets.items()}

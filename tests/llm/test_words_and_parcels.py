@@ -50,3 +50,24 @@ def test_equal_keys_meet_in_one_bucket_through_any_number_of_shuffles(spark, fan
 
     counted = buckets.apply(spark.range(0, 1000, 1, 3).mapInArrow(post, PARCELS), count, "key long, count long")
     assert tuples(counted) == [(key, 10) for key in range(100)]
+
+
+@pytest.mark.parametrize("fan_out", [3, 2048])
+def test_a_key_with_a_third_of_all_entries_arrives_whole_in_small_loads(spark, fan_out):
+    ship_library(spark)
+    buckets = Buckets(3000, width=1, bucket_entries=50, fan_out=fan_out)
+
+    def post(batches):
+        for batch in batches:
+            for ids in batch["id"].to_numpy().reshape(-1, 10):
+                keys = np.where(ids % 3 == 0, 0, ids)
+                yield buckets.deal(buckets.of(mix(keys)), keys)
+
+    def measure(loads):
+        sizes = [load.shape[1] for load in loads]
+        yield pa.record_batch({"entries": [sum(sizes)], "largest_load": [max(sizes)]})
+
+    parcels = spark.range(0, 3000, 1, 3).mapInArrow(post, PARCELS)
+    entries, loads = zip(*tuples(buckets.stream(parcels, measure, "entries long, largest_load long")))
+    assert sum(entries) == 3000 and max(entries) >= 1000
+    assert max(loads) <= 100 * buckets.shuffles + 10
