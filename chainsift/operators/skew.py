@@ -35,9 +35,14 @@ def oversized(key_counts: DataFrame) -> DataFrame | None:
     return broadcast_if_few(found, size) if size else None
 
 
+def few_enough(frame: DataFrame, rows: int) -> bool:
+    """Whether this frame's session broadcasts a lookup table of so many rows."""
+    return rows <= _limit(frame, BROADCAST_ROWS)
+
+
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     """A frame of at most so many rows, marked for broadcast if that is few enough."""
-    return F.broadcast(frame) if rows <= _limit(frame, BROADCAST_ROWS) else frame
+    return F.broadcast(frame) if few_enough(frame, rows) else frame
 
 
 def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -69,7 +74,7 @@ def lookup_join(
     if lookup_rows is None:
         lookup = checkpoint(lookup)
         lookup_rows = lookup.count()
-    if lookup_rows <= _limit(facts, BROADCAST_ROWS):
+    if few_enough(facts, lookup_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, spread_by, how, key_counts=key_counts)
 
