@@ -11,7 +11,7 @@ So a document meets one shard's automaton however large the corpus is, and no wo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -26,7 +26,7 @@ from chainsift.llm.arrays import SLICE_BYTES, bounds_of, count_between, covered,
 from chainsift.llm.frames import settle, text_bytes, texts
 from chainsift.llm.parcels import PARCELS, Buckets
 from chainsift.llm.words import Words
-from chainsift.operators.skew import stored_for
+from chainsift.operators.skew import salted_join, stored_for
 
 _BYTES_PER_WORD = 6
 # Long repeats are cut into passages of at most this many windows, at places that all their copies agree on.
@@ -66,10 +66,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_bytes
 
 def _passages_by_shard(corpus: DataFrame, shard: Column, window: int, n_words: int) -> DataFrame:
     """Each `passage` that a `shard` must look for, with an earlier document that has it as its `source`."""
-    by_window, by_document = Buckets(n_words, width=3), Buckets(n_words, width=4)
-    # Sorted, a task that is run again cuts the same slices.
-    windows = corpus.sortWithinPartitions("doc_id").mapInArrow(partial(_post_windows, window, by_window), PARCELS)
-    repeats = by_window.apply(windows, partial(_match_windows, by_document), PARCELS)
+    by_document = Buckets(n_words, width=4)
+    repeats = _repeated_windows(corpus, window, n_words, by_document)
     stretches = by_document.apply(
         repeats, partial(_join_windows, window), "doc_id long, source long, start long, length long"
     )
@@ -78,11 +76,33 @@ def _passages_by_shard(corpus: DataFrame, shard: Column, window: int, n_words: i
     places = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set(F.struct("start", "length")).alias("at"))
     sources = stored_for(corpus, places, ["doc_id"]).join(places, "doc_id")
     passages = sources.mapInArrow(_cut_passages, "source long, start long, length long, passage binary")
-    return wanted.join(passages, ["source", "start", "length"]).select("shard", "source", "passage")
+    # Every shard wants a passage that a third of the corpus has.
+    dealt = salted_join(wanted, passages, ["source", "start", "length"], spread_by="shard")
+    return dealt.select("shard", "source", "passage")
+
+
+def _repeated_windows(corpus: DataFrame, window: int, n_words: int, by_document: Buckets) -> DataFrame:
+    """The parcels that tell each document of its windows that an earlier one has.
+
+    Fingerprints take more disk than anything else here, once for each shuffle on their way. So they go in as many
+    waves as they would need shuffles, and each wave frees its disk for the next.
+    """
+    waves = Buckets(n_words, width=3).shuffles
+    by_window = Buckets(n_words // waves, width=3)
+    # Sorted, a task that is run again cuts the same slices.
+    ordered = corpus.sortWithinPartitions("doc_id")
+
+    def matched(wave: int) -> DataFrame:
+        windows = ordered.mapInArrow(partial(_post_windows, window, by_window, wave, waves), PARCELS)
+        return settle(by_window.stream(windows, partial(_match_windows, by_document), PARCELS))
+
+    return reduce(DataFrame.union, map(matched, range(waves)))
 
 
-def _post_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window's fingerprint, document and position.
+def _post_windows(
+    window: int, buckets: Buckets, wave: int, waves: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The fingerprint, document and position of each window of one wave.
 
     A slice posts a fingerprint only for its first document that has it. Later documents meet that one under
     a key of the slice's own, so a passage that a third of the corpus shares does not fill one bucket.
@@ -92,6 +112,8 @@ def _post_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatc
         keys, first_words, counts = words.windows(window)
         doc_ids = np.repeat(rows["doc_id"].to_numpy(), counts)
         positions = first_words - np.repeat(words.bounds[:-1], counts)
+        in_wave = keys % waves == wave
+        keys, doc_ids, positions = keys[in_wave], doc_ids[in_wave], positions[in_wave]
 
         later, first = _later_and_first(keys, doc_ids)
         own_keys = mix(keys[first] ^ mix(~doc_ids[first]))
@@ -102,12 +124,19 @@ def _post_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatc
         yield buckets.deal(buckets.of(keys), keys, doc_ids[posted], positions[posted])
 
 
-def _match_windows(buckets: Buckets, keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
-    """Tell each document which of its windows an earlier one has, and how much further on."""
-    order = np.argsort(doc_ids, kind="stable")
-    later, first = (order[found] for found in _later_and_first(keys[order], doc_ids[order]))
-    shifts = positions[first] - positions[later]
-    return buckets.deal(buckets.of(mix(doc_ids[later])), doc_ids[later], positions[later], doc_ids[first], shifts)
+def _match_windows(buckets: Buckets, loads: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Tell each document which of its windows an earlier one has, and how much further on.
+
+    Any earlier document will do, so only each window's earliest so far is carried from one load to the next.
+    """
+    entries, later = np.empty((3, 0), np.int64), []
+    for load in loads:
+        earliest = np.delete(entries, later, axis=1)
+        keys, doc_ids, positions = entries = np.concatenate([earliest, load], axis=1)
+        order = np.argsort(doc_ids, kind="stable")
+        later, first = (order[found] for found in _later_and_first(keys[order], doc_ids[order]))
+        shifts = positions[first] - positions[later]
+        yield buckets.deal(buckets.of(mix(doc_ids[later])), doc_ids[later], positions[later], doc_ids[first], shifts)
 
 
 def _later_and_first(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +151,7 @@ def _later_and_first(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray,
 
 def _join_windows(window: int, *matches: np.ndarray) -> pa.RecordBatch:
     """Join windows that follow each other in both documents into stretches of the earlier one."""
-    order = np.lexsort((matches[1], matches[0]))
+    order = np.lexsort(matches[::-1])
     doc_ids, positions, sources, shifts = (column[order] for column in matches)
     starts = positions + shifts
     bounds = run_bounds(doc_ids, sources, shifts, positions - np.arange(len(order)), starts // _PASSAGE_WINDOWS)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
 from chainsift.llm import queries
+from chainsift.llm.parcels import Buckets
 from chainsift.llm.passages import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stated_rows, words_of
-from tests.support import assert_same_rows, rows, tuples
+from tests.support import assert_same_rows, configured, rows, tuples
 
 
 def kept_by_loop(corpus: list[tuple], window: int) -> list[tuple]:
@@ -40,6 +42,17 @@ def test_copies_edits_and_shared_passages_match_the_loop(spark, window):
     assert kept_by_operator(spark, corpus, window, shard_bytes=10_000) == kept_by_loop(corpus, window)
 
 
+def test_a_passage_in_every_slice_matches_the_loop_in_waves_and_overfull_buckets(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("chainsift.llm.passages.Buckets", partial(Buckets, bucket_entries=30, fan_out=16))
+    chance = random.Random(2)
+    passage = prose(chance, 12)
+    texts = [" ".join(prose(chance, 3) + edited(chance, passage, chance.randint(0, 1))) for _ in range(300)]
+    corpus = list(zip(chance.sample(range(1000), len(texts)), texts))
+    corpus += corpus[:20]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert kept_by_operator(spark, corpus, 7, shard_bytes=100) == kept_by_loop(corpus, 7)
+
+
 def test_a_very_long_copy_is_removed_to_its_end(spark, as_if_large):
     chance = random.Random(1)
     long = prose(chance, 250_000)
