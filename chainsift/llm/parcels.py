@@ -45,8 +45,8 @@ def pack_bytewise(columns: np.ndarray) -> bytes:
     planes = columns.view(np.uint8).reshape(*columns.shape, columns.itemsize).transpose(0, 2, 1)
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=columns.nbytes)
     blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in planes
+        stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for column in planes.copy()
         for plane in column
     ]
     return b"".join([*blocks, stream.flush()])
@@ -55,7 +55,11 @@ def pack_bytewise(columns: np.ndarray) -> bytes:
 def unpack_bytewise(content: bytes, dtype: np.typing.DTypeLike, width: int) -> np.ndarray:
     """The matrix of `width` rows that `pack_bytewise` was given."""
     planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(width, np.dtype(dtype).itemsize, -1)
-    return planes.transpose(0, 2, 1).copy().view(dtype)[:, :, 0]
+    items = np.empty((width, planes.shape[2], planes.shape[1]), np.uint8)
+    # Copied in one go, the transposed planes would move only a few bytes at a time.
+    for significance in range(planes.shape[1]):
+        items[:, :, significance] = planes[:, significance]
+    return items.view(dtype)[:, :, 0]
 
 
 class Buckets:
