@@ -28,7 +28,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint the small result of large shuffles, and free their disk at once for the next step."""
+    """Checkpoint the result of large shuffles, and free their disk at once for the next step."""
     settled = checkpoint(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return settled

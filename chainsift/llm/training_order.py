@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from chainsift.errors import BadSettings
 from chainsift.llm.arrays import binary_array, flatten_binary, mix, run_bounds, slices
 from chainsift.llm.files import empty_folder, new_file, open_file
-from chainsift.llm.frames import shuffle_partitions
+from chainsift.llm.frames import settle, shuffle_partitions
 from chainsift.llm.packing import cut_at_multiples, store_tokens, stream_positions, tokenizable
 from chainsift.llm.vocabulary import SharedVocabulary
-from chainsift.operators.skew import lookup_join
+from chainsift.operators.skew import few_enough, lookup_join
 from chainsift.session import shared_folder
 from chainsift.sources.folders import Folder, WorkFolder
 
@@ -125,6 +125,10 @@ def write_training_order(
 
         placed = lookup_join(runs, stream_positions(runs, ["doc_id"]), ["row"], "row", "inner", lookup_rows=n_runs)
         pieces = placed.mapInArrow(partial(_cut, layout, order), "slot long, offset long, packed binary")
+        if not few_enough(runs, n_runs):
+            # The join shuffles the ids. With the pieces stored, that shuffle and the runs make room for the shards.
+            pieces = settle(pieces)
+            work.remove()
         # Slots are dense, so their ranges are known without sampling: whole shards, equally many for each task.
         task_slots = (layout.n_sequences // (shard_sequences * shuffle_partitions(pieces)) + 1) * shard_sequences
         task = F.floor(F.col("slot") / task_slots).cast("int")
