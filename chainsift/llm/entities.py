@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainsift.functions.reuse import using
-from chainsift.llm.names import GIVEN_NAMES, LETTER_CLASSES, SURNAME_ENDINGS, TITLES
+from chainsift.llm.names import GIVEN_NAMES, LETTER_CLASSES, STREET_PARTICLES, STREET_TYPES, SURNAME_ENDINGS, TITLES
 
 # What words consist of in the scripts that put spaces between them: ASCII, Latin, Greek and Cyrillic.
 _LETTER = r"A-Za-z_\x{C0}-\x{24F}\x{370}-\x{52F}\x{1E00}-\x{1EFF}"
@@ -29,6 +29,17 @@ FULL_NAME = (
     rf"(?:(?:{'|'.join(TITLES)})\.? |(?=(?:{_GIVEN_NAME}) {_NAME}))({_NAME}(?: {_NAME}){{0,2}})"
 )
 
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_TYPES.items()}
+_PARTICLE = f"(?:{'|'.join(STREET_PARTICLES)})"
+_STREET_NAME = rf"(?:{_PARTICLE} ){{0,2}}{_NAME}(?: {_NAME}){{0,2}}"
+# A house's number is neither a year, as in "in 2008 Wall Street fell", nor the start of a phone or card number.
+_HOUSE = r"(?!(?:1[89]|20)\d\d(?!\d))[1-9]\d{0,4}+(?![.:-]\d| \d{4}(?!\d))[A-Za-z]?"
+# The words of an address that say nothing about whose it is.
+_COMMON_IN_ADDRESS = (
+    rf"{WORD_START}(?:{_STREET['english']}$|(?:{_STREET['french']}|{_STREET['spanish']}|{_PARTICLE})(?= ))"
+    rf"|{_STREET['german']}(?= \d)"
+)
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|sk[-_]"
 _KEY_CHARACTER = r"[\w+/-]"
@@ -73,6 +84,11 @@ def scramble(value: Column, seed: Column, classes: Sequence[str] = _LETTERS) ->
     return F.array_join(F.transform(_characters(value), replaced), "")
 
 
+def interleave(first: Column, second: Column) -> Column:
+    """The strings of two arrays in turn, as one string."""
+    return F.array_join(F.zip_with(first, second, lambda one, other: F.concat_ws("", one, other)), "")
+
+
 def _characters(value: Column) -> Column:
     return F.array_remove(F.split(value, ""), "")
 
@@ -88,8 +104,7 @@ def _digits(mention: Column) -> Column:
 
 def _pour(template: Column, surrogate: Column) -> Column:
     """Put the surrogate's characters in the places of the template's letters and digits."""
-    separators = F.split(template, "[0-9A-Za-z]")
-    return F.array_join(F.zip_with(separators, _characters(surrogate), lambda gap, own: F.concat_ws("", gap, own)), "")
+    return interleave(F.split(template, "[0-9A-Za-z]"), _characters(surrogate))
 
 
 def _in_case_of(mention: Column, surrogate: Column) -> Column:
@@ -153,6 +168,20 @@ def _phone_mention(mention: Column, surrogate: Column) -> Column:
     return F.concat(F.regexp_extract(mention, _COUNTRY_CODE, 0), _pour(national, surrogate))
 
 
+def _street(value: Column, seed: Column) -> Column:
+    return F.regexp_replace(scramble(value, seed), r"(?<!\d)0", "1")
+
+
+def _street_value(mention: Column) -> Column:
+    """The house and the street's name, with a bar for each common word, so that "St" and "Street" are alike."""
+    return F.lower(F.regexp_replace(mention, _COMMON_IN_ADDRESS, "|"))
+
+
+def _street_mention(mention: Column, surrogate: Column) -> Column:
+    common = F.regexp_extract_all(mention, F.lit(_COMMON_IN_ADDRESS), 0)
+    return _in_case_of(mention, interleave(F.split(surrogate, r"\|"), common))
+
+
 # Where two shapes match, the earlier one decides.
 STRUCTURED = {
     "email": Kind(
@@ -183,6 +212,15 @@ STRUCTURED = {
         lambda mention: _digits(F.regexp_replace(mention, _COUNTRY_CODE, "")),
         _phone_mention,
     ),
+    "street_address": Kind(
+        rf"{_HOUSE}(?: {_NAME}){{1,3}} {_STREET['english']}"
+        rf"|{_HOUSE},? {_STREET['french']} {_STREET_NAME}"
+        rf"|{_STREET['spanish']} {_STREET_NAME},? {_HOUSE}"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['german']} {_HOUSE}",
+        _street,
+        _street_value,
+        _street_mention,
+    ),
     "secret": Kind(
         rf"(?=[A-Za-z_+/-]{{0,511}}\d|{_KEY_PREFIX}){_KEY_CHARACTER}{{16,512}}+",
         _secret,
@@ -195,8 +233,8 @@ KINDS = STRUCTURED | {
     "surname": Kind(".*", _surname, F.lower, _in_case_of),
 }
 
-# Every shape but a secret's has a digit, an @ or a colon near its start. Testing that first spares most words.
-_MAY_BE_STRUCTURED = rf"(?=[{_LETTER}.%+/(-]{{0,256}}+[\d@:]|{_KEY_PREFIX})"
+# Every shape has a known prefix, or a digit, an @ or a colon near its start. Testing that first spares most words.
+_MAY_BE_STRUCTURED = rf"(?=[{_LETTER}.%+/(-]{{0,256}}+(?:[@:]| ?\d)|{_KEY_PREFIX}|{_STREET['spanish']})"
 ANY_STRUCTURED = (
     f"{_MAY_BE_STRUCTURED}(?:" + "|".join(f"{kind.context}(?:{kind.shape})" for kind in STRUCTURED.values()) + ")"
 )

@@ -1,4 +1,4 @@
-"""Word lists for finding and replacing personal names."""
+"""Word lists for finding and replacing personal names and street addresses."""
 
 # Common given names by script and gender. Names that are also everyday words, such as Mark or Rose, are left out.
 GIVEN_NAMES = {
@@ -30,6 +30,17 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor
 # Endings that show a surname's gender or origin, and so are kept.
 SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский енко ος ης ας ου ska ski cka cki ová dóttir son".split()
 
+# Words for a street: English ones follow its name, French and Spanish ones precede it, and German ones end it.
+STREET_TYPES = {
+    "english": "Street Avenue Road Boulevard Lane St Ave Rd Blvd".split(),
+    "french": "rue avenue boulevard allée impasse quai".split(),
+    "spanish": "Calle Avenida Paseo Carretera".split(),
+    "german": "straße strasse allee gasse".split(),
+}
+
+# What can stand between such a word and the street's name.
+STREET_PARTICLES = "de des du del la las los".split()
+
 # Letters that can stand in for each other: the vowels and the consonants of each script.
 LETTER_CLASSES = (
     "aeiou",

@@ -33,8 +33,8 @@ _TRIES_IN_FORMAT = 16
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Every row with all its columns, surrogates in `text`, and `n_replaced`, which replaces a column of that name.
 
-    Found are emails, phone, card, account and social security numbers, IP addresses, access keys, and names that
-    follow a title or start with a known given name. Each word of such a name is then replaced throughout its
+    Found are emails, phone, card, account and social security numbers, street and IP addresses, access keys, and names
+    that follow a title or start with a known given name. Each word of such a name is then replaced throughout its
     document. A text without any, or a null one, is unchanged. Rows without an id and repeated rows are treated like
     all others. The result depends only on the key and on which entities the corpus has.
     """
@@ -57,8 +57,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
             F.collect_set(F.when(is_name, F.col("mention"))).alias("names"),
         )
     )
-    between = F.split("text", _mention_pattern(F.col("names")))
-    rewritten = F.array_join(F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new)), "")
+    rewritten = entities.interleave(F.split("text", _mention_pattern(F.col("names"))), F.col("replacements"))
     columns = (
         F.col("columns")
         .withField("text", F.when(F.col("replacements").isNull(), F.col("text")).otherwise(rewritten))
