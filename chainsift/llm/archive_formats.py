@@ -26,7 +26,16 @@ _ARC_HEADERS = {
 }
 _VERSION_BLOCK = b"filedesc:"
 _LINE_BYTES = 1 << 20
-_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_UNPRINTABLE = re.compile(rb"[^\x21-\x7e]")
+
+_SHA1_FIELD = re.compile(r"sha1:(?:([A-Z2-7]{32})|([0-9a-f]{40}))", re.IGNORECASE | re.ASCII)
+# The base32 alphabet, and the digits in which `int` reads base 32.
+_BASE32_DIGITS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789abcdefghijklmnopqrstuv")
+
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# What follows a member's end in one step of input is copied, so the steps are about as small as a record.
+_GZIP_STEP = 1 << 13
 
 
 @dataclass
@@ -60,12 +69,46 @@ class ArcRecord:
         return http_body(self.block) if self.is_http else self.block
 
 
+class _Inflated(io.RawIOBase):
+    """The contents of a series of gzip members, between which zeros may stand.
+
+    An archive has a member for each record, and the `gzip` module spends as long on starting one as on inflating it.
+    """
+
+    def __init__(self, members: BinaryIO):
+        self._members, self._inflater, self._pending = members, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and ((step := self._pending or self._members.read(_GZIP_STEP)) or self._inflater):
+            data = self._inflate(step, len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def _inflate(self, step: bytes, most: int) -> bytes:
+        if self._inflater is None:
+            self._pending = step.lstrip(b"\0")
+            self._inflater = zlib.decompressobj(_GZIP_FORMAT) if self._pending else None
+            return b""
+        data = self._inflater.decompress(step, most)
+        if self._inflater.eof:
+            self._inflater, self._pending = None, self._inflater.unused_data
+        elif step or data:
+            self._pending = self._inflater.unconsumed_tail
+        else:
+            raise EOFError("the file ends inside a gzip member")
+        return data
+
+
 @contextmanager
 def open_archive(uri: str) -> Iterator[BinaryIO]:
     """The contents of a plain or gzipped file."""
     with open_file(uri) as raw:
         stream = io.BufferedReader(raw, 1 << 20)
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(b"\x1f\x8b") else stream
+        yield io.BufferedReader(_Inflated(stream), 1 << 16) if stream.peek(2).startswith(b"\x1f\x8b") else stream
 
 
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
@@ -85,7 +128,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
             elif line.strip() and not skipping:
                 skipping = True
                 yield ArcRecord(problem="bad_header")
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield ArcRecord(problem="bad_compression")
 
 
@@ -119,8 +162,8 @@ def labelled_digest(content: bytes) -> str:
 
 def hex_digest(labelled: str | None) -> str | None:
     """The SHA-1 in a WARC field as lower-case hex, or None if it holds no SHA-1."""
-    if found := re.fullmatch(r"sha1:(?:([A-Z2-7]{32})|([0-9a-f]{40}))", labelled or "", re.IGNORECASE):
-        return base64.b32decode(found[1], casefold=True).hex() if found[1] else found[2].lower()
+    if found := _SHA1_FIELD.fullmatch(labelled or ""):
+        return f"{int(found[1].upper().translate(_BASE32_DIGITS), 32):040x}" if found[1] else found[2].lower()
     return None
 
 
@@ -131,7 +174,7 @@ def http_body(message: bytes) -> bytes:
 
 
 def _arc_record(header: re.Match, block: bytes) -> ArcRecord:
-    url = re.sub(rb"[^\x21-\x7e]", lambda byte: b"%%%02X" % byte[0][0], header["url"]).decode()
+    url = _UNPRINTABLE.sub(lambda byte: b"%%%02X" % byte[0][0], header["url"]).decode()
     ip, content_type = (" ".join(header[name].decode("latin-1").split()) for name in ("ip", "content_type"))
     record = ArcRecord(url, None if ip in ("0", "0.0.0.0", "-") else ip, block=block)
     record.content_type = content_type if "/" in content_type else "application/octet-stream"

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
+import zlib
 
 import pytest
 
 from chainsift.errors import JobError
+from chainsift.llm.archive_formats import hex_digest, labelled_digest, open_archive
 from chainsift.llm.archives import convert_arc_to_warc, read_warc_records
 from tests.support import keyed, rows, tuples
 
@@ -106,3 +109,33 @@ def test_converting_again_gives_the_same_bytes_but_never_overwrites(spark, tmp_p
 
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert [rows(frame) for frame in convert(spark, tmp_path, {})] == [[], []]
+
+
+def inflated(tmp_path, content: bytes) -> bytes:
+    (tmp_path / "some.gz").write_bytes(content)
+    with open_archive(str(tmp_path / "some.gz")) as stream:
+        return stream.read()
+
+
+@pytest.mark.parametrize("padding", [0, 1, 20_000])
+def test_members_of_any_size_are_inflated_as_the_gzip_module_does(tmp_path, padding):
+    parts = [b"", b"x" * 3_000_000, *(random.Random(size).randbytes(size) for size in (1, *range(8150, 8200), 200_000))]
+    content = b"".join(gzip.compress(part) + bytes(padding) for part in parts)
+    assert inflated(tmp_path, content) == gzip.decompress(content) == b"".join(parts)
+
+
+def test_a_member_that_is_cut_or_fails_its_checksum_is_noticed(tmp_path):
+    member = gzip.compress(LARGE)
+    for size in range(2, len(member)):
+        with pytest.raises(EOFError):
+            inflated(tmp_path, member[:size])
+    with pytest.raises(zlib.error):
+        inflated(tmp_path, member[:-8] + bytes(4) + member[-4:])
+
+
+def test_digests_are_read_in_base32_and_hex_of_either_case():
+    for content in (b"%d" % number for number in range(300)):
+        digest = hashlib.sha1(content).hexdigest()
+        spellings = (labelled_digest(content), labelled_digest(content).lower(), f"SHA1:{digest.upper()}")
+        assert {hex_digest(spelling) for spelling in spellings} == {digest}
+    assert [hex_digest(field) for field in (None, "", "md5:" + "A" * 32, "sha1:" + "İ" * 32)] == [None] * 4
