@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -21,6 +22,9 @@ from chainsift.settings import Scoring
 # A score that moves by more than this from one week to the next is a change of behaviour.
 _SIGNIFICANT_MOVE = 0.1
 
+# A task's aggregates hold about a kilobyte for each copy of a transaction in a run.
+_COPIES_PER_TASK = 300_000
+
 
 def scored_wallets(transactions: DataFrame, scoring: Scoring = Scoring(), per: Sequence[str] = ()) -> DataFrame:
     """Each sender's full profile with the six score components, the `score` and `is_qualified`."""
@@ -58,8 +62,11 @@ def daily_score_history(transactions: DataFrame, scoring: Scoring = Scoring()) -
 
     Every transaction belongs to a week of runs. An ordinary wallet's transactions are brought together
     before they are copied into their runs, so that the copies are aggregated without being shuffled.
+    Spark would size those tasks by the few bytes that it shuffles, so their number is set by the copies instead.
     """
     first, last = date_span(transactions)
+    copies = transactions.count() * scoring.window_days
+    tasks = max(math.ceil(copies / _COPIES_PER_TASK), transactions.sparkSession.sparkContext.defaultParallelism)
     columns = ["run_date", "from_address", "transaction_count", "total_volume", "score"]
 
     def score_every_run(rows: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def daily_score_history(transactions: DataFrame, scoring: Scoring = Scoring()) -
         return scored_wallets(in_runs, scoring, per=["run_date"]).select(*columns, "is_qualified")
 
     ordinary, oversized = split_hot(transactions, ["from_address"])
-    scored = score_every_run(ordinary.repartition("from_address"))
+    scored = score_every_run(ordinary.repartition(tasks, "from_address"))
     scored = checkpoint(scored if oversized is None else scored.union(score_every_run(oversized)))
     unranked = scored.where(~F.col("is_qualified"))
     return rank_qualified(scored, ["run_date"]).unionByName(unranked, allowMissingColumns=True).select(*columns, "rank")

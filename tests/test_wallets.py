@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainsift import schemas
 from chainsift.operators import periods, profiles, running, scoring
@@ -129,6 +130,22 @@ def test_a_transaction_at_midnight_is_in_eight_runs(spark):
     assert keyed(runs, "from_address", "count") == {"first": 7, "midnight": 8, "later": 7}
 
 
+@pytest.mark.parametrize("senders", [10_000, 60_000])
+def test_a_longer_history_is_scored_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch, senders):
+    score, copies_by_task = scoring.scored_wallets, []
+
+    def count_copies(in_runs, *settings, **options):
+        copies_by_task.extend(row["count"] for row in in_runs.groupBy(F.spark_partition_id()).count().collect())
+        return score(in_runs.limit(0), *settings, **options)
+
+    monkeypatch.setattr(scoring, "scored_wallets", count_copies)
+    addresses = spark.range(senders).select(F.col("id").cast("string").alias("from_address"))
+    first_day = addresses.crossJoin(transactions(spark, transaction(block_timestamp=at())).drop("from_address"))
+    sent = first_day.unionByName(transactions(spark, transaction(block_timestamp=at(days=100, hours=1))))
+    scoring.daily_score_history(sent, Scoring(window_days=100))
+    assert sum(copies_by_task) == 100 * senders and max(copies_by_task) < 400_000
+
+
 def test_trends_between_two_weeks(spark):
     previous, current, today = ({"block_timestamp": at(days=day)} for day in (0, 7, 14))
     sent = [
