@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import threading
+import time
 from collections import Counter
 from dataclasses import replace
 from functools import partial
@@ -18,7 +20,7 @@ from chainsift.ml.classifier import LOGISTIC_REGRESSION, MODEL_TYPES, RANDOM_FOR
 from chainsift.operators.rows import literal_rows
 from chainsift.plans.models import predict_wallets, train_classifier
 from chainsift.queries import models
-from chainsift.session import run_together
+from chainsift.session import MemoryBudget, run_together
 from chainsift.settings import Settings, Training
 from chainsift.sources.dataset import Dataset
 from tests.builders import transaction, transactions
@@ -221,6 +223,38 @@ def test_a_bounded_fit_keeps_the_class_shares_and_rates_every_wallet(prepared):
     assert training.classify(classifier, data.wallets).count() == sum(data.sizes.values()) > 200
 
 
+def test_fits_at_the_row_bound_run_side_by_side_on_one_sample_per_fold(prepared, monkeypatch):
+    data = replace(prepared, training=replace(SMALL.training, max_labelled_rows=200))
+    fit, two_at_once, samples = training.fit, threading.Barrier(2, timeout=120), set()
+
+    def fit_beside_another(*run, drawn=None):
+        two_at_once.wait()
+        samples.add(id(drawn[0]))
+        return fit(*run, drawn=drawn)
+
+    monkeypatch.setattr(training, "fit", fit_beside_another)
+    forest, _, _ = training.compare(data)
+    assert len(samples) == 1 + data.training.folds
+    together, alone = forest.classifier.model, fit(data, RANDOM_FOREST).model
+    assert together.toDebugString.partition("\n")[2] == alone.toDebugString.partition("\n")[2]
+
+
+def test_a_memory_budget_is_exceeded_only_by_an_action_that_runs_alone(spark):
+    memory, running, seen = MemoryBudget(10), [], []
+
+    def hold(size):
+        with memory.reserved(size):
+            running.append(size)
+            time.sleep(0.05)
+            seen.append(list(running))
+            running.remove(size)
+
+    with pytest.raises(ValueError), memory.reserved(10):
+        raise ValueError
+    run_together(spark, [partial(hold, size) for size in (4, 4, 4, 25, 7, 3, 10)])
+    assert len(seen) == 7 and all(sum(sizes) <= 10 or sizes == [25] for sizes in seen)
+
+
 def test_five_wallets_in_a_class_are_too_few_and_six_are_enough(profiles, warehouse, caplog):
     labelled = features.training_set(profiles)
 
