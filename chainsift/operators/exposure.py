@@ -10,7 +10,7 @@ from chainsift.functions import scores, signals
 from chainsift.functions.amounts import fee_wei, wei_to_eth
 from chainsift.functions.clock import utc_date
 from chainsift.operators.profiles import additive_totals, with_balances
-from chainsift.operators.rows import once_per_hash
+from chainsift.operators.rows import distinct_payments, once_per_hash
 from chainsift.operators.valuation import valued_transfers
 
 # Weight of each warning sign in the risk score.
@@ -27,14 +27,16 @@ _ESTABLISHED_HISTORY = 100
 _TOKEN_VALUE = "decimal(38,14)"
 
 
-def daily_pnl(transactions: DataFrame, prices: DataFrame) -> DataFrame:
+def daily_pnl(transactions: DataFrame, prices: DataFrame, payments: DataFrame | None = None) -> DataFrame:
     """Per address and day: the ETH and tokens that it received and sent, its gas, and their net as `pnl_estimate`.
 
     All are in ETH, tokens at the last price known when they moved. Those without one are left out and counted in
-    `unvalued_transfers`. A failed transaction moves nothing but still costs gas.
+    `unvalued_transfers`. A failed transaction moves nothing but still costs gas. `payments` are the transactions'
+    `distinct_payments`, if the caller has them.
     """
     keys = ["wallet_address", "date_recorded"]
-    entries = _eth_entries(transactions).unionByName(_token_entries(transactions, prices), allowMissingColumns=True)
+    payments = distinct_payments(transactions) if payments is None else payments
+    entries = _eth_entries(payments).unionByName(_token_entries(transactions, prices), allowMissingColumns=True)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in entries.columns if name not in keys)
     received, sent, gas = (F.col(name).cast(schemas.AMOUNT) for name in ("eth_received", "eth_sent", "gas_spent"))
     in_eth, in_tokens = received - sent - gas, F.col("tokens_received") - F.col("tokens_sent")
@@ -79,19 +81,19 @@ def profit_consistency(days: DataFrame) -> DataFrame:
     )
 
 
-def risk_scores(transactions: DataFrame, published: DataFrame) -> DataFrame:
+def risk_scores(transactions: DataFrame, published: DataFrame, payments: DataFrame | None = None) -> DataFrame:
     """How risky it is to follow each published wallet, from 0 to 1, with the five signs behind the score.
 
     The signs are shares: of transactions that fail, of those that bid high for gas, of the volume that
     goes to one counterparty, of the volume in one transfer, and of an established history still missing.
     A wallet without transactions is rated by its published figures. Signs that cannot be told are null
-    and the other weights grow to fill their place.
+    and the other weights grow to fill their place. `payments` are the transactions' `distinct_payments`,
+    if the caller has them.
     """
     needed = ["from_address", "to_address", "block_timestamp", "value", "status", "gas_price"]
-    per_counterparty = (
-        once_per_hash(transactions, *needed)
-        .groupBy(F.col("from_address").alias("wallet_address"), "to_address")
-        .agg(*additive_totals(), F.max("value").alias("largest"))
+    payments = once_per_hash(transactions, *needed) if payments is None else payments
+    per_counterparty = payments.groupBy(F.col("from_address").alias("wallet_address"), "to_address").agg(
+        *additive_totals(), F.max("value").alias("largest")
     )
     count, volume = F.sum("transaction_count"), F.sum("total_volume").cast("double")
     observed = per_counterparty.groupBy("wallet_address").agg(
@@ -118,7 +120,7 @@ def risk_scores(transactions: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def _eth_entries(transactions: DataFrame) -> DataFrame:
+def _eth_entries(payments: DataFrame) -> DataFrame:
     nothing = F.lit(0).cast(schemas.TOTAL)
 
     def entry(address: Column, received: Column = nothing, sent: Column = nothing, gas: Column = nothing) -> Column:
@@ -130,12 +132,8 @@ def _eth_entries(transactions: DataFrame) -> DataFrame:
         entry(F.col("from_address"), sent=moved, gas=wei_to_eth(fee_wei())),
         entry(F.when(moved > 0, signals.recipient()), received=moved),
     )
-    needed = ["block_timestamp", "from_address", "to_address", "value", "status", "gas_price", "gas_used"]
-    return (
-        once_per_hash(transactions, *needed)
-        .select(utc_date("block_timestamp").alias("date_recorded"), F.inline(entries))
-        .where(F.col("wallet_address").isNotNull())
-    )
+    dated = payments.select(utc_date("block_timestamp").alias("date_recorded"), F.inline(entries))
+    return dated.where(F.col("wallet_address").isNotNull())
 
 
 def _token_entries(transactions: DataFrame, prices: DataFrame) -> DataFrame:

@@ -79,25 +79,19 @@ def top_wallets(published: DataFrame) -> DataFrame:
     )
 
 
-def daily_performance(transactions: DataFrame) -> DataFrame:
-    """Per sender and day: volume, transactions, success rate, gas spent in ETH and hourly bursts."""
-    hourly = (
-        once_per_hash(
-            transactions,
-            "from_address",
-            "to_address",
-            utc_hour("block_timestamp").alias("hour"),
-            "value",
-            "status",
-            fee_wei().alias("fee"),
-        )
-        .groupBy("from_address", "to_address", "hour")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(signals.succeeded()).alias("successes"),
-            F.sum("value").alias("volume"),
-            F.sum("fee").alias("fees"),
-        )
+def daily_performance(transactions: DataFrame, payments: DataFrame | None = None) -> DataFrame:
+    """Per sender and day: volume, transactions, success rate, gas spent in ETH and hourly bursts.
+
+    `payments` are the transactions' `distinct_payments`, if the caller has them.
+    """
+    hour, fee = utc_hour("block_timestamp").alias("hour"), fee_wei().alias("fee")
+    needed = ["from_address", "to_address", hour, "value", "status", fee]
+    distinct = once_per_hash(transactions, *needed) if payments is None else payments.select(*needed)
+    hourly = distinct.groupBy("from_address", "to_address", "hour").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(signals.succeeded()).alias("successes"),
+        F.sum("value").alias("volume"),
+        F.sum("fee").alias("fees"),
     )
     return hourly.groupBy(F.col("from_address").alias("wallet_address"), utc_date("hour").alias("date_recorded")).agg(
         F.sum("volume").alias("daily_volume"),

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.clock import as_instant, utc_date
+from chainsift.functions.signals import block_date
+from chainsift.session import checkpoint
 from chainsift.settings import Scoring
 
 
@@ -32,6 +34,15 @@ def between(
     return transactions
 
 
+def day_ends(transactions: DataFrame) -> DataFrame:
+    """The latest `block_timestamp` of each `block_date`, computed once.
+
+    With its one row a day, it stands in for the transactions wherever only their days or latest time are asked for.
+    """
+    latest = transactions.groupBy(block_date()).agg(F.max("block_timestamp").alias("block_timestamp"))
+    return checkpoint(latest).coalesce(1)
+
+
 def date_span(transactions: DataFrame) -> tuple[date | None, date | None]:
     """The first and last UTC date that have transactions; both None if there are none."""
     day = F.col("block_date") if "block_date" in transactions.columns else utc_date("block_timestamp")
@@ -51,6 +62,9 @@ def scoring_period(scoring: Scoring, find_last_day: Callable[[], date | None]) -
     return scoring.start or (end and end - timedelta(days=scoring.window_days)), end
 
 
-def in_scoring_period(transactions: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """Those of the transactions that a scoring run works on."""
-    return between(transactions, *scoring_period(scoring, lambda: date_span(transactions)[1]))
+def in_scoring_period(
+    transactions: DataFrame, scoring: Scoring = Scoring(), calendar: DataFrame | None = None
+) -> DataFrame:
+    """Those of the transactions that a scoring run works on. Their `day_ends`, given as `calendar`, save a scan."""
+    dated = transactions if calendar is None else calendar
+    return between(transactions, *scoring_period(scoring, lambda: date_span(dated)[1]))

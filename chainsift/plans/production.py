@@ -1,4 +1,8 @@
-"""Jobs that keep the production tables."""
+"""Jobs that keep the production tables.
+
+Each step can run alone. A run of several computes what they have in common once, and hands it on: the
+`distinct_payments` of a step's transactions as `payments`, and their `day_ends` as `calendar`.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,8 @@ from pyspark.sql import functions as F
 from chainsift.functions.signals import block_date
 from chainsift.operators import exposure, marts, mev
 from chainsift.operators.alerts import history_entries
-from chainsift.operators.periods import between, in_scoring_period, latest_time
+from chainsift.operators.periods import between, day_ends, in_scoring_period, latest_time
+from chainsift.operators.rows import distinct_payments
 from chainsift.operators.scoring import scored_wallets
 from chainsift.operators.transactions import alerted_transactions
 from chainsift.plans.scoring import score_wallets
@@ -31,8 +36,12 @@ def refresh_warehouse(
     since: date | None = None,
 ) -> DataFrame:
     """The scheduled run: score the period into staging, run `refresh_production`, and give the `control_totals`."""
-    score_wallets(in_scoring_period(transactions, settings.scoring), warehouse, settings, latest_time(transactions))
-    refresh_production(transactions, prices, warehouse, settings, features=features, balances=balances, since=since)
+    calendar = day_ends(transactions)
+    period = in_scoring_period(transactions, settings.scoring, calendar)
+    score_wallets(period, warehouse, settings, latest_time(calendar))
+    refresh_production(
+        transactions, prices, warehouse, settings, features=features, balances=balances, since=since, calendar=calendar
+    )
     return control_totals(warehouse)
 
 
@@ -45,20 +54,25 @@ def refresh_production(
     features: DataFrame | None = None,
     balances: DataFrame | None = None,
     since: date | None = None,
+    calendar: DataFrame | None = None,
 ) -> None:
-    """Bring the production tables up to date, scoring the wallets once for all of them.
+    """Bring the production tables up to date. They share one scoring of the wallets and one list of payments.
 
     Wallets are scored on all `transactions`, and take their category from `features`, by default the staging
     profiles. The tables by day are renewed only from the date `since` on. With `balances`, the insights and the
     enriched transactions are renewed too.
     """
-    changed_days, run_time = between(transactions, since), latest_time(transactions)
+    calendar = day_ends(transactions) if calendar is None else calendar
+    changed_days, changed_calendar = between(transactions, since), between(calendar, since)
+    run_time = latest_time(calendar)
     features = warehouse.wallet_features.read() if features is None else features
     scored = checkpoint(scored_wallets(transactions, settings.scoring))
+    # Risk is rated on the whole history, so it has the same payments as the profits only if all days are renewed.
+    payments = checkpoint(distinct_payments(transactions)) if since is None else None
     steps = [
-        lambda: publish_wallets(transactions, scored, features, warehouse, run_time),
-        lambda: publish_alerted_transactions(changed_days, warehouse, settings, run_time),
-        lambda: publish_profits(changed_days, prices, warehouse),
+        lambda: publish_wallets(transactions, scored, features, warehouse, run_time, payments=payments),
+        lambda: publish_alerted_transactions(changed_days, warehouse, settings, run_time, calendar=changed_calendar),
+        lambda: publish_profits(changed_days, prices, warehouse, payments=payments, calendar=changed_calendar),
     ]
     if balances is not None:
         steps += [
@@ -103,6 +117,8 @@ def publish_wallets(
     features: DataFrame,
     warehouse: Warehouse,
     run_time: datetime | None = None,
+    *,
+    payments: DataFrame | None = None,
 ) -> None:
     """Merge the wallets that were scored on `transactions` into the production wallet table, and rate every risk.
 
@@ -110,7 +126,7 @@ def publish_wallets(
     """
     run_time = run_time or latest_time(transactions)
     merged = checkpoint(marts.merge_wallets(warehouse.wallets.read().drop("risk_score"), scored, features, run_time))
-    warehouse.wallet_risk.replace(exposure.risk_scores(transactions, merged))
+    warehouse.wallet_risk.replace(exposure.risk_scores(transactions, merged, payments))
     risks = warehouse.wallet_risk.read().select("wallet_address", "risk_score")
     warehouse.wallets.replace(merged.join(risks, "wallet_address", "left"))
 
@@ -132,30 +148,50 @@ def publish_enriched_transactions(
 
 
 def publish_alerted_transactions(
-    whole_days: DataFrame, warehouse: Warehouse, settings: Settings = Settings(), run_time: datetime | None = None
+    whole_days: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings = Settings(),
+    run_time: datetime | None = None,
+    *,
+    calendar: DataFrame | None = None,
 ) -> None:
     """Replace the given days of the table of alerted transactions. One that was there keeps its `processed_at`."""
-    table = warehouse.alerted_transactions
-    days = table.days_in(whole_days.select(block_date())) if table.days() else []
+    table, dated = warehouse.alerted_transactions, whole_days if calendar is None else calendar
+    days = table.days_in(dated.select(block_date())) if table.days() else []
     alerted, run_time = alerted_transactions(whole_days, settings.scoring), run_time or latest_time(whole_days)
     table.replace_days(marts.stamped(alerted, table.read(days), "transaction_hash", "processed_at", run_time), days)
 
 
-def publish_daily_performance(whole_days: DataFrame, warehouse: Warehouse) -> None:
+def publish_daily_performance(
+    whole_days: DataFrame,
+    warehouse: Warehouse,
+    *,
+    payments: DataFrame | None = None,
+    calendar: DataFrame | None = None,
+) -> None:
     """Replace the given days of the table of daily wallet performance, with their profit as far as it is stored."""
     table, keys = warehouse.daily_pnl, ["wallet_address", "date_recorded"]
-    days = table.days_in(whole_days.select(block_date().alias(table.day))) if table.days() else []
+    dated = whole_days if calendar is None else calendar
+    days = table.days_in(dated.select(block_date().alias(table.day))) if table.days() else []
     profits = table.read(days).select(*keys, "pnl_estimate")
-    warehouse.daily_performance.replace_days(marts.daily_performance(whole_days).join(profits, keys, "left"))
+    warehouse.daily_performance.replace_days(marts.daily_performance(whole_days, payments).join(profits, keys, "left"))
 
 
-def publish_profits(whole_days: DataFrame, prices: DataFrame, warehouse: Warehouse) -> None:
+def publish_profits(
+    whole_days: DataFrame,
+    prices: DataFrame,
+    warehouse: Warehouse,
+    *,
+    payments: DataFrame | None = None,
+    calendar: DataFrame | None = None,
+) -> None:
     """Replace the given days of profit and of performance, and judge each wallet's consistency over all days."""
-    warehouse.daily_pnl.replace_days(exposure.daily_pnl(whole_days, prices))
+    payments = checkpoint(distinct_payments(whole_days)) if payments is None else payments
+    warehouse.daily_pnl.replace_days(exposure.daily_pnl(whole_days, prices, payments))
     run_together(
         warehouse.spark,
         [
-            lambda: publish_daily_performance(whole_days, warehouse),
+            lambda: publish_daily_performance(whole_days, warehouse, payments=payments, calendar=calendar),
             lambda: warehouse.profit_consistency.replace(exposure.profit_consistency(warehouse.daily_pnl.read())),
         ],
     )

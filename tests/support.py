@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsift.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -85,6 +86,18 @@ def assert_near_rank(estimate: int, values, percent: int, one_in: int) -> None:
     assert estimate in ordered[max(place - slack - 1, 0) : place + slack]
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs have read."""
+    seen = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), seen
+
+
 def data_files(folder: Folder) -> set[tuple[Path, int]]:
     """The Parquet files below a folder, each with the time it was written."""
     return {(path, path.stat().st_mtime_ns) for path in Path(folder.path).rglob("*.parquet")}

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from chainsift import schemas
 from chainsift.errors import SchemaMismatch
 from chainsift.ml.features import STORED_FEATURES
-from chainsift.operators.marts import top_wallets
+from chainsift.operators import exposure
+from chainsift.operators.marts import daily_performance, top_wallets
 from chainsift.operators.rows import literal_rows
 from chainsift.plans import lake, production
 from chainsift.plans.scoring import ScoringReport, score_wallets
@@ -35,7 +36,7 @@ from tests.builders import (
     transactions,
     transfer,
 )
-from tests.support import configured, data_files, keyed, rows, tuples
+from tests.support import assert_same_rows, configured, counting_reads, data_files, keyed, rows, tuples
 
 
 def test_a_replayed_day_replaces_only_that_day(spark, warehouse):
@@ -217,6 +218,43 @@ def test_a_later_run_keeps_first_stamps_and_stores_risk_and_profit(spark, wareho
     assert ("performance", 3, -10_002, None, None) in tuples(totals)
 
 
+def test_the_steps_of_a_refresh_share_their_scans(spark, warehouse):
+    stored = transactions(spark, *(transaction(block_timestamp=at(days=day, hours=1)) for day in range(20)))
+    sent, seen = counting_reads(stored)
+    production.refresh_warehouse(sent, table(spark, schemas.TOKEN_PRICES, []), warehouse)
+    # Two for each scoring, and one each for the calendar, the test for an empty period, payments, tokens and alerts.
+    assert seen.value <= 9 * stored.count()
+
+
+def test_shared_payments_give_what_each_table_gives_alone(spark, warehouse):
+    repeated = transaction(value=5, token_transfers=[transfer("0xa", "0xb", 7), transfer("0xa", None, 1)])
+    twins = [transaction(value=2), transaction(value=2)]
+    odd = [transaction(to_address=None), transaction(to_address="", status=0), transaction(None, hash=None)]
+    sent = transactions(spark, repeated, repeated, *twins, *odd, transaction("0xc", block_timestamp=at(days=1)))
+    prices = table(spark, schemas.TOKEN_PRICES, [])
+    production.refresh_production(sent, prices, warehouse)
+
+    risk, performance = warehouse.wallet_risk.read(), warehouse.daily_performance.read().drop("pnl_estimate")
+    assert keyed(performance, "wallet_address", "daily_transactions") == {"0xa": 5, "0xc": 1, None: 1}
+    for stored, alone in [
+        (risk, exposure.risk_scores(sent, warehouse.wallets.read().drop("risk_score"))),
+        (performance, daily_performance(sent)),
+        (warehouse.daily_pnl.read(), exposure.daily_pnl(sent, prices)),
+    ]:
+        assert_same_rows(rows(stored), rows(alone.select(*stored.columns)))
+
+
+def test_a_refresh_since_a_date_leaves_earlier_days_and_rates_risk_on_all(spark, warehouse):
+    notable = [transaction(value=20, gas_price=200 * GWEI, block_timestamp=at(days=day)) for day in range(2)]
+    sent, prices = transactions(spark, *notable), table(spark, schemas.TOKEN_PRICES, [])
+    production.publish_alerted_transactions(sent, warehouse)
+    stricter = Settings().updated({"scoring": {"threshold": 0.85}})
+    production.refresh_production(sent, prices, warehouse, stricter, since=at(days=1).date())
+    assert tuples(warehouse.alerted_transactions.read(), "block_timestamp") == [(START,)]
+    assert tuples(warehouse.daily_performance.read(), "date_recorded") == [(at(days=1).date(),)]
+    assert tuples(warehouse.wallet_risk.read(), "observed_transactions") == [(2,)]
+
+
 def test_a_recomputed_day_without_alerts_is_emptied(spark, warehouse):
     sent = transactions(spark, transaction(value=20, gas_price=200 * GWEI))
     production.publish_alerted_transactions(sent, warehouse)
