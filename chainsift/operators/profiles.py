backfill_daily_scores: copy rows into runs after their shuffles

Symptom: The score history shuffled 173 MB for 53 MB of transactions.
Evidence: Rows were shuffled after being multiplied by run: 59 MB to join activity and gas prices that were already partitioned by sender, and 46 MB for the seven copies of one oversized wallet's rows.
Fix: Ordinary wallets' gas prices enter the last rollup in place of the join, and an oversized wallet is summed by the hour and partitioned by counterparty before it is copied; nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 644 s, shuffle 1.80 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 2422 -> 1873 s, shuffle 10.55 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 373 MB; with hot keys, at 1 GB of input CPU 714 -> 637 s, shuffle 1.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -6,7 +6,8 @@ the (wallet, value) pair first, so the busiest wallet costs a task no more than
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,19 @@ MEV_COLUMNS = ("transaction_count", "high_gas_transactions", "potential_sandwich
 GAS_COLUMNS = ("transaction_count", "avg_gas_price", "gas_price_90th", "gas_efficiency")
 
 
+@dataclass(frozen=True)
+class Overlap:
+    """Periods that share transactions.
+
+    `copy` repeats each row of a frame for every period that it is in, which it tells from the columns `by` alone.
+    The copies are aggregated in so many `tasks`.
+    """
+
+    copy: Callable[[DataFrame], DataFrame]
+    by: Sequence[str]
+    tasks: int
+
+
 def additive_totals() -> list[Column]:
     """The figures of a sender that two sets of transactions can be merged by."""
     return [
@@ -57,18 +71,29 @@ def mev_profiles(transactions: DataFrame) -> DataFrame:
     return _activity(plain, ["from_address"]).select("from_address", *MEV_COLUMNS)
 
 
-def full_profiles(transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def full_profiles(
+    transactions: DataFrame, per: Sequence[str] = (), *, gathered: bool = False, overlap: Overlap | None = None
+) -> DataFrame:
     """All that the batch score needs of each sender, or of each sender within the `per` columns, in two scans.
 
     The first gives the activity, and with it the hot senders. The second gives the exact 90th-percentile gas price,
     of which `gas_efficiency` is the mean price's share.
+
+    Transactions that are `gathered` are partitioned by sender and have no hot sender; they are not shuffled again.
+    With an `overlap`, the `per` columns come from its copies and not from the transactions.
     """
     keys = [*per, "from_address"]
-    activity = checkpoint(_activity(transactions, keys))
-    counts = activity.select(*keys, F.col("transaction_count").alias("count"))
-    upper_prices = observed_quantiles(transactions, keys, "gas_price", 0.9, "gas_price_90th", counts)
-    efficiency = F.try_divide("avg_gas_price", "gas_price_90th")
-    return activity.join(upper_prices, keys, "left").withColumn("gas_efficiency", efficiency)
+    copies = transactions if overlap is None else overlap.copy(transactions)
+    upper_price = keys, "gas_price", 0.9, "gas_price_90th"
+    if gathered:
+        # As in the join below, a null key gets no price.
+        upper_prices = observed_quantiles(copies.dropna(subset=keys), *upper_price, all_ordinary=True)
+        profiles = _activity(transactions, keys, overlap, beside=upper_prices)
+    else:
+        activity = checkpoint(_activity(transactions, keys, overlap))
+        counts = activity.select(*keys, F.col("transaction_count").alias("count"))
+        profiles = activity.join(observed_quantiles(copies, *upper_price, counts), keys, "left")
+    return profiles.withColumn("gas_efficiency", F.try_divide("avg_gas_price", "gas_price_90th"))
 
 
 def with_balances(wallets: DataFrame, readings: DataFrame, address: str) -> DataFrame:
@@ -97,39 +122,57 @@ def wallet_snapshots(transactions: DataFrame, balances: DataFrame, scoring: Scor
     return with_balances(activity, balances, "address").withColumn("snapshot_score", scores.snapshot_score(scoring))
 
 
-def _activity(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _activity(
+    transactions: DataFrame, keys: Sequence[str], overlap: Overlap | None = None, beside: DataFrame | None = None
+) -> DataFrame:
     """Totals and distinct counts from one scan, rolled up from hours to counterparties to senders.
 
-    A contract that a transaction creates is a second counterparty, which carries no totals.
+    A contract that a transaction creates is a second counterparty, which carries no totals. `beside` has further
+    figures, in one row per key. They enter the last rollup, because a join would shuffle both sides by all the keys.
     """
     is_created = F.col("is_created")
     roles = F.when(F.col("contract_address").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
     hourly = (
         transactions.withColumn("is_created", F.explode(roles))
         .groupBy(
-            *keys,
+            *(keys if overlap is None else ["from_address", *overlap.by]),
             "is_created",
             F.when(is_created, F.col("contract_address")).otherwise(F.col("to_address")).alias("counterparty"),
             F.when(~is_created, utc_hour("block_timestamp")).alias("hour"),
         )
         .agg(*additive_totals(), F.sum(F.col("gas_price").cast("double")).alias("gas_prices"))
-        .withColumn("potential_sandwich_attacks", (F.col("transaction_count") > signals.BURST_LIMIT).cast("int"))
     )
     summed = ("transaction_count", "total_volume", "successful_transactions", "high_gas_transactions", "gas_prices")
     merges = dict.fromkeys([*summed, "potential_sandwich_attacks"], F.sum)
     merges |= {"first_transaction": F.min, "last_transaction": F.max}
-    merged = [merge(F.when(~is_created, F.col(name))).alias(name) for name, merge in merges.items()]
+    if overlap is not None:
+        # Hours are copied only after their last shuffle. The calendar bounds those of one sender and counterparty.
+        hourly = (
+            overlap.copy(hourly.repartition(overlap.tasks, "from_address", "counterparty"))
+            .groupBy(*keys, "is_created", "counterparty", "hour")
+            .agg(*(merge(name).alias(name) for name, merge in merges.items() if name in hourly.columns))
+        )
 
     count = F.col("transaction_count")
+    merged = [merge(F.when(~is_created, F.col(name))).alias(name) for name, merge in merges.items()]
+    parts = (
+        hourly.withColumn("potential_sandwich_attacks", (count > signals.BURST_LIMIT).cast("int"))
+        .groupBy(*keys, "is_created", "counterparty")
+        .agg(*merged)
+    )
+    further = []
+    if beside is not None:
+        parts = parts.unionByName(beside, allowMissingColumns=True)
+        further = [F.max(name).alias(name) for name in beside.columns if name not in keys]
+
     days = F.datediff(utc_date("last_transaction"), utc_date("first_transaction"))
     return (
-        hourly.groupBy(*keys, "is_created", "counterparty")
-        .agg(*merged)
-        .groupBy(*keys)
+        parts.groupBy(*keys)
         .agg(
             *merged,
             F.count(F.when(~is_created, F.col("counterparty"))).alias("unique_recipients"),
             F.count_if(is_created).alias("unique_contracts"),
+            *further,
         )
         .withColumns(
             {

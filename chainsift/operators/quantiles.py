@@ -15,12 +15,20 @@ from chainsift.session import checkpoint
 
 
 def observed_quantiles(
-    frame: DataFrame, keys: Sequence[str], column: str, share: float, name: str, key_counts: DataFrame | None = None
+    frame: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    share: float,
+    name: str,
+    key_counts: DataFrame | None = None,
+    *,
+    all_ordinary: bool = False,
 ) -> DataFrame:
     """Per key, the value at position ceil(share * n) of its n sorted values. Nothing may be null.
 
     An ordinary key sorts its few values in an array. The values of an oversized key are counted and
     sorted across the cluster instead. If `key_counts` has each key's `count`, the frame is read only once.
+    A caller that has split the oversized keys off says so with `all_ordinary`, and they are not looked for.
     """
 
     def position(count: Column) -> Column:
@@ -31,7 +39,7 @@ def observed_quantiles(
         return in_order.select(*keys, F.element_at("values", position(F.size("values")).cast("int")).alias(name))
 
     values = frame.select(*keys, column)
-    hot = oversized(values.groupBy(*keys).count() if key_counts is None else key_counts)
+    hot = None if all_ordinary else oversized(values.groupBy(*keys).count() if key_counts is None else key_counts)
     if hot is None:
         return by_array(values)
 

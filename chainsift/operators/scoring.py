@@ -14,7 +14,7 @@ from chainsift.functions import scores
 from chainsift.functions.clock import is_utc_midnight, utc_date
 from chainsift.operators.ordering import with_position
 from chainsift.operators.periods import between, date_span
-from chainsift.operators.profiles import full_profiles
+from chainsift.operators.profiles import Overlap, full_profiles
 from chainsift.operators.skew import split_hot
 from chainsift.session import checkpoint
 from chainsift.settings import Scoring
@@ -26,10 +26,17 @@ _SIGNIFICANT_MOVE = 0.1
 _COPIES_PER_TASK = 300_000
 
 
-def scored_wallets(transactions: DataFrame, scoring: Scoring = Scoring(), per: Sequence[str] = ()) -> DataFrame:
-    """Each sender's full profile with the six score components, the `score` and `is_qualified`."""
+def scored_wallets(
+    transactions: DataFrame,
+    scoring: Scoring = Scoring(),
+    per: Sequence[str] = (),
+    *,
+    gathered: bool = False,
+    overlap: Overlap | None = None,
+) -> DataFrame:
+    """Each row of `full_profiles` with the six score components, the `score` and `is_qualified`."""
     return (
-        full_profiles(transactions, per)
+        full_profiles(transactions, per, gathered=gathered, overlap=overlap)
         .withColumns(scores.batch_components(scoring))
         .withColumn("score", scores.weighted_sum(scores.BATCH_WEIGHTS))
         .withColumn("is_qualified", scores.qualifies(scoring))
@@ -62,26 +69,31 @@ def daily_score_history(transactions: DataFrame, scoring: Scoring = Scoring()) -
 
     Every transaction belongs to a week of runs. An ordinary wallet's transactions are brought together
     before they are copied into their runs, so that the copies are aggregated without being shuffled.
+    An oversized wallet's are summed by the hour first, and brought together by counterparty.
     Spark would size those tasks by the few bytes that it shuffles, so their number is set by the copies instead.
     """
     first, last = date_span(transactions)
     copies = transactions.count() * scoring.window_days
     tasks = max(math.ceil(copies / _COPIES_PER_TASK), transactions.sparkSession.sparkContext.defaultParallelism)
     columns = ["run_date", "from_address", "transaction_count", "total_volume", "score"]
+    dates = {"_date": utc_date("block_timestamp"), "_at_midnight": is_utc_midnight("block_timestamp")}
 
-    def score_every_run(rows: DataFrame) -> DataFrame:
+    def into_runs(rows: DataFrame) -> DataFrame:
         # A run ends on the midnight that starts its date, so only a row at midnight is in its own date's run.
-        days_ahead = F.sequence((~is_utc_midnight("block_timestamp")).cast("int"), F.lit(scoring.window_days))
-        in_runs = (
+        days_ahead = F.sequence((~F.col("_at_midnight")).cast("int"), F.lit(scoring.window_days))
+        return (
             rows.withColumn("_days_ahead", F.explode(days_ahead))
-            .withColumn("run_date", F.date_add(utc_date("block_timestamp"), "_days_ahead"))
+            .withColumn("run_date", F.date_add("_date", "_days_ahead"))
             .where((F.col("run_date") > F.lit(first)) & (F.col("run_date") <= F.lit(last)))
         )
-        return scored_wallets(in_runs, scoring, per=["run_date"]).select(*columns, "is_qualified")
 
     ordinary, oversized = split_hot(transactions, ["from_address"])
-    scored = score_every_run(ordinary.repartition(tasks, "from_address"))
-    scored = checkpoint(scored if oversized is None else scored.union(score_every_run(oversized)))
+    in_runs = into_runs(ordinary.repartition(tasks, "from_address").withColumns(dates))
+    scored = scored_wallets(in_runs, scoring, ["run_date"], gathered=True)
+    if oversized is not None:
+        runs = Overlap(into_runs, list(dates), tasks)
+        scored = scored.unionByName(scored_wallets(oversized.withColumns(dates), scoring, ["run_date"], overlap=runs))
+    scored = checkpoint(scored.select(*columns, "is_qualified"))
     unranked = scored.where(~F.col("is_qualified"))
     return rank_qualified(scored, ["run_date"]).unionByName(unranked, allowMissingColumns=True).select(*columns, "rank")
 

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from chainsift.operators.periods import between
-from chainsift.operators.scoring import scored_wallets
+from chainsift.operators.scoring import daily_score_history, scored_wallets
+from chainsift.operators.skew import HOT_KEY_ROWS
 from chainsift.queries.catalog import all_queries
 from chainsift.sources.dataset import INPUT_SCHEMAS, Dataset
 from tests.builders import at
@@ -95,6 +96,19 @@ def test_scoring_reads_the_transactions_twice_in_all_its_jobs(spark, data_root,
     assert seen.value == 2 * stored.count()
 
 
+@pytest.mark.parametrize("oversized", [False, True])
+def test_the_copies_of_a_transaction_in_its_runs_are_not_shuffled(spark, data_root, monkeypatch, capsys, oversized):
+    sent = Dataset(spark, str(data_root / "sf0.001")).transactions()
+    store = type(sent).checkpoint
+    monkeypatch.setattr(type(sent), "checkpoint", lambda frame: frame.explain() or store(frame))
+    with configured(spark, {HOT_KEY_ROWS: "5" if oversized else "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        daily_score_history(sent)
+    by_run = re.findall(r"Exchange hashpartitioning\(run_date.*", capsys.readouterr().out)
+    # Only an oversized wallet's totals and gas prices have to meet by run.
+    assert bool(by_run) == oversized
+    assert not any("is_created" in keys for keys in by_run)
+
+
 def test_parts_of_a_profile_that_are_not_selected_are_not_computed(plan):
     assert "contract_address" not in plan("wallet_mev_features")
 

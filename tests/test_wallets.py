@@ -12,7 +12,7 @@ from chainsift.operators import periods, profiles, running, scoring
 from chainsift.operators.transactions import alerted_transactions, backtest_thresholds
 from chainsift.settings import Scoring
 from tests.builders import ETH, GWEI, START, at, published, table, transaction, transactions
-from tests.support import configured, keyed, rows, tuples
+from tests.support import assert_same_rows, configured, keyed, rows, tuples
 
 
 def strong(sender="0xa", count=10, **changes):
@@ -130,6 +130,29 @@ def test_a_transaction_at_midnight_is_in_eight_runs(spark):
     assert keyed(runs, "from_address", "count") == {"first": 7, "midnight": 8, "later": 7}
 
 
+def test_each_past_run_scores_as_its_period_does_alone(spark, at_any_size):
+    midnight, after = at(days=1), at(days=1, minutes=5)
+    repeated = transaction("0xsmall", gas_price=90 * GWEI, to_address="")
+    sent = transactions(
+        spark,
+        # These are a burst only in the runs that have both halves.
+        *strong("0xbusy", 3, block_timestamp=midnight),
+        *strong("0xbusy", 3, block_timestamp=after),
+        *(transaction("0xbusy", to_address=None, contract_address="0xb", block_timestamp=t) for t in (START, after)),
+        *(transaction(None, gas_price=price * GWEI) for price in [1] * 9 + [900]),
+        transaction("0xsmall", gas_price=None),
+        transaction("0xbusy", block_timestamp=None),
+        repeated,
+        repeated,
+        transaction("0xsmall", block_timestamp=at(days=2, hours=1)),
+    )
+    history = scoring.daily_score_history(sent)
+    columns = ["from_address", "transaction_count", "total_volume", "score"]
+    for run_date in (midnight.date(), at(days=2).date()):
+        run, alone = history.where(F.col("run_date") == run_date), periods.between(sent, end=run_date)
+        assert_same_rows(rows(run.select(*columns)), rows(scoring.scored_wallets(alone).select(*columns)))
+
+
 @pytest.mark.parametrize("senders", [10_000, 60_000])
 def test_a_longer_history_is_scored_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch, senders):
     score, copies_by_task = scoring.scored_wallets, []
