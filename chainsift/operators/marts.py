@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from chainsift.functions import scores, signals
 from chainsift.functions.amounts import eth, fee_wei, wei_to_eth
 from chainsift.functions.clock import utc_date, utc_hour
+from chainsift.operators.layout import DayLayout
 from chainsift.operators.profiles import with_balances
 from chainsift.operators.rows import once_per_hash
-from chainsift.operators.skew import lookup_join
+from chainsift.operators.skew import few_enough, is_hot, lookup_join
+from chainsift.session import checkpoint
 from chainsift.settings import Scoring
 
 # Columns of the production wallet table that every run renews, and where in a scored profile they come from.
@@ -26,6 +28,9 @@ _RENEWED_FROM = {
     "last_activity": "last_transaction",
 }
 
+# A hash, two addresses and a dozen short fields, as Spark holds them.
+_ENRICHED_ROW_BYTES = 320
+
 
 def merge_wallets(published: DataFrame, scored: DataFrame, features: DataFrame, run_time: datetime | None) -> DataFrame:
     """The production wallets after a run: scored wallets are inserted or renewed, the others stay as they are.
@@ -103,14 +108,33 @@ def daily_performance(transactions: DataFrame, payments: DataFrame | None = None
 
 
 def enriched_transactions(transactions: DataFrame, scored: DataFrame, features: DataFrame, chain: str) -> DataFrame:
-    """Each transaction once, with its fee, its chain, and its sender's score, qualification and tier."""
+    """Each transaction once, with its fee, its chain, and its sender's score, qualification and tier.
+
+    The rows are dealt out by day, ready to be stored. Copies meet in that shuffle and need none of their own.
+    """
     kept = ["block_number", "block_timestamp", "from_address", "to_address", "value", "gas_price", "gas_used"]
     senders = _with_category(scored, features).select(
         "from_address", "is_qualified", F.col("score").alias("confidence"), F.col("category").alias("wallet_tier")
     )
-    distinct = once_per_hash(transactions, *kept)
-    per_sender = transactions.groupBy("from_address").count()
-    return lookup_join(distinct, senders, ["from_address"], spread_by="hash", key_counts=per_sender).select(
+    senders, layout = checkpoint(senders), DayLayout.of(transactions)
+    sender_rows, per_sender = senders.count(), transactions.groupBy("from_address").count()
+
+    def joined(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return lookup_join(rows, lookup, ["from_address"], "hash", lookup_rows=sender_rows, key_counts=per_sender)
+
+    def dealt_once(rows: DataFrame) -> DataFrame:
+        dealt = layout.deal(rows, _ENRICHED_ROW_BYTES)
+        return once_per_hash(dealt, *dealt.drop("hash").columns, sorted_by=["block_date", "block_timestamp", "_slice"])
+
+    # Copies share their block, so only in a hot one can they be too many for the task in which they meet.
+    may_flood = is_hot(transactions, layout.largest_block)
+    sent = once_per_hash(transactions, *kept) if may_flood else transactions.select("hash", *kept)
+    if few_enough(senders, sender_rows):
+        enriched = joined(dealt_once(sent), senders)
+    else:
+        # This join shuffles, so it comes first. The number tells the matches of a sender listed twice from copies.
+        enriched = dealt_once(joined(sent, senders.withColumn("_listing", F.monotonically_increasing_id())))
+    return enriched.select(
         F.col("hash").alias("transaction_hash"),
         *kept,
         wei_to_eth(fee_wei()).alias("transaction_fee"),
@@ -118,7 +142,7 @@ def enriched_transactions(transactions: DataFrame, scored: DataFrame, features:
         "is_qualified",
         "confidence",
         "wallet_tier",
-        utc_date("block_timestamp").alias("block_date"),
+        "block_date",
     )
 
 

@@ -144,7 +144,7 @@ def publish_enriched_transactions(
 ) -> None:
     """Replace the given days of the table of enriched transactions."""
     rows = marts.enriched_transactions(whole_days, scored, features, settings.locations.chain)
-    warehouse.enriched_transactions.replace_days(rows)
+    warehouse.enriched_transactions.replace_days(rows, dealt=True)
 
 
 def publish_alerted_transactions(

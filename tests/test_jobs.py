@@ -13,8 +13,9 @@ from chainsift import schemas
 from chainsift.errors import SchemaMismatch
 from chainsift.ml.features import STORED_FEATURES
 from chainsift.operators import exposure
-from chainsift.operators.marts import daily_performance, top_wallets
+from chainsift.operators.marts import daily_performance, enriched_transactions, top_wallets
 from chainsift.operators.rows import literal_rows
+from chainsift.operators.scoring import scored_wallets
 from chainsift.plans import lake, production
 from chainsift.plans.scoring import ScoringReport, score_wallets
 from chainsift.settings import Settings
@@ -255,6 +256,35 @@ def test_a_refresh_since_a_date_leaves_earlier_days_and_rates_risk_on_all(spark,
     assert tuples(warehouse.wallet_risk.read(), "observed_transactions") == [(2,)]
 
 
+def test_enriching_removes_only_exact_copies(spark, warehouse, at_any_size):
+    repeated, altered = transaction("0xa", hash="0x1", to_address=None), transaction("0xnew", hash="0x2")
+    unnamed = transaction(None, hash=None, block_number=None, block_timestamp=None)
+    listed_twice = transaction("0xc", hash="0x3", block_timestamp=at(days=400))
+    sent = transactions(spark, repeated, repeated, altered, altered | {"gas_used": 0}, unnamed, unnamed, listed_twice)
+    tiers = [{"from_address": address, "category": "whale"} for address in ("0xa", "0xc", "0xc", None)]
+    scored, features = scored_wallets(sent), table(spark, schemas.WALLET_FEATURES, tiers)
+    for given in (sent, sent, sent.limit(0)):
+        production.publish_enriched_transactions(given, scored, features, warehouse)
+    assert tuples(warehouse.enriched_transactions.read(), "transaction_hash", "gas_used", "wallet_tier") == [
+        (None, 21_000, None),
+        ("0x1", 21_000, "whale"),
+        ("0x2", 0, None),
+        ("0x2", 21_000, None),
+        ("0x3", 21_000, "whale"),
+        ("0x3", 21_000, "whale"),
+    ]
+
+
+def test_a_large_day_is_enriched_in_several_tasks_and_a_small_one_in_one(spark, at_any_size):
+    busy = [transaction() for _ in range(100)]
+    sent = transactions(spark, *busy, *busy, *(transaction(block_timestamp=at(days=1)) for _ in range(10)))
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        enriched = enriched_transactions(sent, scored_wallets(sent), table(spark, schemas.WALLET_FEATURES, []), "test")
+        tasks = enriched.select(F.dayofmonth("block_date")).rdd.keys().glom().collect()
+    assert sorted(day for task in tasks for day in set(task)) == [1, 1, 1, 1, 2]
+    assert sum(map(len, tasks)) == 110
+
+
 def test_a_recomputed_day_without_alerts_is_emptied(spark, warehouse):
     sent = transactions(spark, transaction(value=20, gas_price=200 * GWEI))
     production.publish_alerted_transactions(sent, warehouse)

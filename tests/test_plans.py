@@ -8,12 +8,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from chainsift import schemas
 from chainsift.operators.periods import between
 from chainsift.operators.scoring import daily_score_history, scored_wallets
-from chainsift.operators.skew import HOT_KEY_ROWS
+from chainsift.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
+from chainsift.plans.production import publish_enriched_transactions
 from chainsift.queries.catalog import all_queries
 from chainsift.sources.dataset import INPUT_SCHEMAS, Dataset
-from tests.builders import at
+from tests.builders import at, table, transaction, transactions
 from tests.support import configured
 
 
@@ -109,6 +111,23 @@ def test_the_copies_of_a_transaction_in_its_runs_are_not_shuffled(spark, data_ro
     assert not any("is_created" in keys for keys in by_run)
 
 
+@pytest.mark.parametrize(
+    "broadcast_rows, copies, shuffles",
+    [(10, 2, 1), (0, 2, 3), (10, 6, 2)],
+    ids=["few senders", "many senders shuffle both sides of the join", "a flood of copies collapses first"],
+)
+def test_copies_are_removed_in_the_shuffle_that_stores_enriched_transactions(
+    spark, warehouse, monkeypatch, capsys, broadcast_rows, copies, shuffles
+):
+    sent = transactions(spark, *[transaction()] * copies)
+    writer = type(sent).write.fget
+    monkeypatch.setattr(type(sent), "write", property(lambda frame: frame.explain("formatted") or writer(frame)))
+    limits = {BROADCAST_ROWS: str(broadcast_rows), HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, limits):
+        publish_enriched_transactions(sent, scored_wallets(sent), table(spark, schemas.WALLET_FEATURES, []), warehouse)
+    assert steps(capsys.readouterr().out, "Exchange") == shuffles
+
+
 def test_parts_of_a_profile_that_are_not_selected_are_not_computed(plan):
     assert "contract_address" not in plan("wallet_mev_features")
 
